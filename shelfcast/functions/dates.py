@@ -78,6 +78,16 @@ def days_after(day: Column, count: int) -> Column:
     return F.array(*[F.date_add(day, step) for step in range(1, count + 1)])
 
 
+def distinct_days(day: Column | str) -> Column:
+    """The number of different days in a group that covers one month, or one weekday of one year.
+
+    No two such days lie a multiple of 64 days apart, so each has a bit of its own in one long. Unlike
+    ``count_distinct``, this combines before the shuffle and needs no second one.
+    """
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.unix_date(day), 64))
+    return F.bit_count(F.bit_or(day_bit)).cast("bigint")
+
+
 def calendar_columns(day: Column | str) -> dict[str, Column]:
     """The calendar features of a date; weekdays run from 1 for Sunday to 7 for Saturday.
 

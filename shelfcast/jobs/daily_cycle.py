@@ -12,9 +12,8 @@ from shelfcast.jobs.documents import import_realtime_alerts
 from shelfcast.jobs.forecast import ForecastSettings
 from shelfcast.jobs.history import merge_updates, start_store
 from shelfcast.models.forest import SalesForest
-from shelfcast.sources.documents import snapshot_as_documents
+from shelfcast.sources.documents import alerts_at, forecasts_at
 from shelfcast.storage import files
-from shelfcast.storage.alert_store import AlertStore
 from shelfcast.storage.history_store import HistoryStore
 from shelfcast.storage.tables import Table
 
@@ -77,7 +76,9 @@ class DailyCycle:
 
     def _merge(self, updates: DataFrame, initial_history: DataFrame | None) -> dict:
         started = {} if initial_history is None else start_store(initial_history, self.history_path)
-        return started | merge_updates(updates, self.history_path, self.quarantine_path)
+        merged = merge_updates(updates, self.history_path, self.quarantine_path)
+        HistoryStore(self.spark, self.history_path).settle()
+        return started | merged
 
     def _train(self) -> dict:
         forest, levels = forecast.train(self._history(), self.settings)
@@ -100,6 +101,6 @@ class DailyCycle:
     def _refresh_dashboard(self) -> dict:
         return self.dashboard.refresh(
             self._history(),
-            snapshot_as_documents(Table(self.spark, self.forecasts_path).read()),
-            AlertStore(self.spark, self.alerts_path).read(),
+            forecasts_at(self.spark, self.forecasts_path),
+            alerts_at(self.spark, self.alerts_path),
         )

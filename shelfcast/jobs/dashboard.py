@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import kpis, panels
+from shelfcast.schemas import HISTORY_ORDER
 from shelfcast.scratch import materialize_counted
 from shelfcast.storage.layout import read_stores, table_by_store, with_store_block
 from shelfcast.storage.tables import Table, replace_together
 
-# The panels that are read one series at a time, and the day column that orders each.
-_BY_SERIES = {"trend": "point_date", "latest_rows": "sale_date"}
+# The panels that are read one series at a time, and the order of their rows.
+_BY_SERIES = {"trend": panels.POINT_ORDER, "latest_rows": HISTORY_ORDER}
 
 
 class EmptyHistoryError(ValueError):
@@ -37,7 +38,7 @@ class Dashboard:
         if not series_count:
             raise EmptyHistoryError("the sales history is empty; load it before the dashboard")
         contents = {
-            "trend": with_store_block(panels.trend_points(history, forecasts)),
+            "trend": with_store_block(panels.trend_lines(history, forecasts)),
             "latest_rows": with_store_block(panels.latest_history(history)),
             "kpis": kpis.headline(totals),
             "selectors": kpis.selector_choices(totals),
@@ -54,7 +55,7 @@ class Dashboard:
     def series_panel(self, name: str, store: int, family: str) -> DataFrame:
         """One series' rows of ``trend`` or ``latest_rows`` in date order."""
         rows = panels.one_series(read_stores(self._table(name), store), store, family)
-        return rows.orderBy(_BY_SERIES[name])
+        return rows.orderBy(*_BY_SERIES[name])
 
     def _table(self, name: str) -> Table:
         path = f"{self.path}/{name}"

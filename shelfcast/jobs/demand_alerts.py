@@ -5,8 +5,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.rules import DemandRules
-from shelfcast.operators.alerts import attach_baselines, batch_alerts, classify_forecasts
-from shelfcast.operators.features import PERIOD_START, period_baselines
+from shelfcast.operators.alerts import batch_alerts, classify_forecasts, compare_with_history
+from shelfcast.operators.features import PERIOD_START
 from shelfcast.storage.alert_store import AlertStore
 
 
@@ -22,6 +22,6 @@ def publish_demand_alerts(
 
     A run that finds nothing to report clears the old batch alerts. Real-time alerts are not touched.
     """
-    compared = attach_baselines(forecasts, period_baselines(history, since))
+    compared = compare_with_history(forecasts, history, since)
     alerts = batch_alerts(classify_forecasts(compared, rules, baseline))
     return {"alerts": AlertStore(history.sparkSession, alerts_path).batch.replace(alerts)}

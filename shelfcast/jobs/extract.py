@@ -23,6 +23,8 @@ def extract_stores(
 
     The export is read once and nothing is shuffled; the report's figures are gathered on the way.
     """
+    if not stores:
+        raise ValueError("name at least one store to extract")
     seen, taken = Observation(), Observation()
     lines = read_csv_files(spark, csv_path).observe(seen, F.count("reason").alias("malformed"))
     extract = filter_sales(well_formed(lines), year=year, stores=stores).observe(

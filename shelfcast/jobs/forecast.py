@@ -12,6 +12,7 @@ from shelfcast.models.cells import sales_cells
 from shelfcast.models.forecasts import chain_forecast
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest
 from shelfcast.models.grid import HORIZON
+from shelfcast.models.inputs import CALENDAR
 from shelfcast.operators.alerts import attach_baselines, batch_alerts, classify_forecasts
 from shelfcast.operators.averages import baselines
 from shelfcast.operators.cleaning import filter_sales, selection
@@ -66,7 +67,7 @@ def train(
 ) -> tuple[SalesForest, DataFrame]:
     """The forest and the series' baselines for the period and stores of ``settings``."""
     rows = training_table(filter_sales(history, stores=settings.stores), settings.since, order)
-    rows = materialize(rows, "training")
+    rows = materialize(rows.drop(*CALENDAR), "training")
     forest = fit_forest(sales_cells(rows, "onpromotion"), settings=settings.forest)
     return forest, materialize(baselines(rows, order), "baselines")
 

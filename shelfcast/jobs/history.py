@@ -1,18 +1,45 @@
 """Filling the historical store from CSV exports and keeping it current with nightly batches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.operators.cleaning import has_full_key
+from shelfcast.operators.ordered import number_rows
 from shelfcast.operators.revisions import delivered_revisions, loaded_revisions
+from shelfcast.schemas import TABLES
 from shelfcast.scratch import materialize
-from shelfcast.sources.csv_exports import malformed, parse_csv_lines, well_formed
+from shelfcast.sources.csv_exports import (
+    RAW_LINE_ORDER,
+    malformed,
+    parse_csv_lines,
+    read_raw_lines,
+    well_formed,
+)
 from shelfcast.storage.history_store import HistoryStore
 from shelfcast.storage.tables import Table
 
 MISSING_KEY = "missing_key"
 
 
+def archive_exports(spark: SparkSession, csv_path: str, archive_path: str) -> dict[str, int]:
+    """Add the lines of CSV files to the line archive, passing over file names that it already has.
+
+    Line ids continue from the archive's last, so the lines of a later export win over earlier ones.
+    """
+    archive = Table(spark, archive_path)
+    archive.create_if_missing(StructType.fromDDL(TABLES["sales_csv_lines"]))
+    known = materialize(
+        archive.read().groupBy("file_name").agg(F.max("line_id").alias("last_id")), "archived-files"
+    )
+    last_id = known.agg(F.max("last_id")).first()[0] or 0
+    new = materialize(read_raw_lines(spark, csv_path).join(known, "file_name", "anti"), "new-lines")
+    lines = number_rows(new, [], RAW_LINE_ORDER, "place").select(
+        (F.col("place") + last_id).alias("line_id"), "file_name", "line"
+    )
+    return {"archived_lines": archive.append(lines, batch_id=last_id).row_count}
+
+
 def quarantine_malformed_lines(lines: DataFrame, quarantine_path: str) -> dict[str, int]:
     """Validate archived export lines, and replace the quarantine with those that are malformed."""
     rejects = malformed(parse_csv_lines(lines))

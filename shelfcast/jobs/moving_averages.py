@@ -7,7 +7,11 @@ from shelfcast.functions.numbers import finite
 from shelfcast.operators.averages import MOVING_AVERAGE, WEEK
 from shelfcast.operators.daily import series_by_day
 from shelfcast.operators.keyed import newest
-from shelfcast.operators.revisions import PRECEDENCE, delivered_revisions, loaded_revisions
+from shelfcast.operators.revisions import (
+    PRECEDENCE,
+    delivered_revisions,
+    loaded_revisions_by_series,
+)
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.scratch import materialize
 from shelfcast.storage.tables import Table
@@ -29,7 +33,7 @@ def _table(spark: SparkSession, path: str) -> Table:
 
 def build_averages(history: DataFrame, table_path: str) -> int:
     """Replace the table with each day's winning sales and the mean of its last seven finite ones."""
-    days = loaded_revisions(history).select(*_REVISION)
+    days = loaded_revisions_by_series(history).select(*_REVISION)
     return _table(history.sparkSession, table_path).replace(_with_average(days))
 
 

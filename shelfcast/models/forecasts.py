@@ -1,8 +1,8 @@
-"""The forecasting methods. Each takes sales rows that are fit to train on and looks a week ahead."""
+"""The forecasting methods. Those that fit a model take rows that are fit to train on."""
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import promo_flag
@@ -14,6 +14,8 @@ from shelfcast.models.inputs import CALENDAR, FEATURES
 from shelfcast.models.linear import FamilyInterceptModel, fit_family_intercepts
 from shelfcast.models.numbering import FamilyNumbering
 from shelfcast.operators.averages import WEEK, recent_mean
+from shelfcast.operators.cleaning import measured_rows
+from shelfcast.operators.daily import daily_totals
 from shelfcast.operators.keyed import last_rows
 from shelfcast.operators.ordered import trailing_mean
 from shelfcast.schemas import HISTORY_ORDER, SERIES
@@ -92,22 +94,23 @@ def promotion_uplift(
     )
 
 
-def by_recursive_average(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def by_recursive_average(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """A forecast without a model: each day is the mean of the seven before, forecast or actual.
 
-    ``daily`` has one row per series and day. All series start from the last day of the whole table.
+    Gaps are ignored, and all series start from the last day of the whole history.
     """
-    last_week = F.array_sort(F.collect_list(F.struct("sale_date", "sales")))["sales"]
-    known = last_rows(daily, SERIES, ["sale_date"], WEEK).groupBy(*SERIES).agg(last_week.alias("v"))
+    in_order = F.sort_array(F.collect_list(F.struct("sale_date", "sales")))["sales"]
+    last_week = last_rows(daily_totals(history), SERIES, ["sale_date"], WEEK)
+    known = last_week.groupBy(*SERIES).agg(in_order.alias("known"))
 
-    def extend(values, _step):
+    def extend(values: Column, _step: Column) -> Column:
         recent = F.slice(values, -F.least(F.size(values), F.lit(WEEK)), WEEK)
         return F.array_append(values, array_mean(recent))
 
-    rolled = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), "v", extend)
+    rolled = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), "known", extend)
     steps = F.posexplode(F.slice(rolled, -horizon, horizon)).alias("offset", "predicted_sales")
     step = F.col("offset") + 1
-    last_date = daily.agg(F.max("sale_date")).scalar()
+    last_date = measured_rows(history).agg(F.max("sale_date")).scalar()
     return known.select(*SERIES, steps).select(
         *SERIES,
         step.alias("step"),

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_columns, days_after
 from shelfcast.models.numbering import FamilyNumbering
+from shelfcast.operators.partitioning import over_all_cores
 from shelfcast.schemas import SERIES
 from shelfcast.scratch import materialize
 
 HORIZON = 7
 
+# The days of a catalogue up to this size are sent to every task; a larger one is shuffled.
+MAX_BROADCAST_FAMILIES = 10_000
+
 
 def with_coming_days(
     rows: DataFrame, last_date: dt.date | None, horizon: int = HORIZON
@@ -30,11 +34,12 @@ def for_every_store(
     memory, and the only rows ever formed are those of the result.
     """
     # A short list of stores becomes a large result, so it is spread out before it grows.
-    tasks = stores.sparkSession.sparkContext.defaultParallelism
-    distinct_stores = stores.select("store_nbr").distinct().repartition(tasks)
+    distinct_stores = over_all_cores(stores.select("store_nbr").distinct())
     numbers = F.explode(F.sequence(F.lit(0), F.lit(numbering.size - 1))).alias("family_idx")
     slots = distinct_stores.select("store_nbr", numbers)
-    return slots.join(numbering.encode(by_family), "family_idx").drop("family_idx")
+    # Spark takes the slots for no larger than the stores, and left to itself might broadcast them.
+    strategy = "broadcast" if numbering.size <= MAX_BROADCAST_FAMILIES else "merge"
+    return slots.join(numbering.encode(by_family).hint(strategy), "family_idx").drop("family_idx")
 
 
 def forecast_grid(sales: DataFrame, horizon: int = HORIZON) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A fully grown random forest for the few thousand cells of a single series.
+"""Fully grown random forests, one per series, for a handful of series at a time.
 
 MLlib fits one model per job and stops at depth 30, which rules it out for a model per series. This
 runs inside a task instead. All trees grow together, level by level, and only along the branches that
@@ -7,89 +7,107 @@ lead to a question; the other branches could not change an answer.
 The module imports nothing from the package, so it can be shipped to executors by value.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
+_FIXED_POINT = 2.0**50
+
 
 def forest_answers(
-    cells: np.ndarray,
+    bounds: np.ndarray,
+    features: np.ndarray,
     row_counts: np.ndarray,
     means: np.ndarray,
-    questions: np.ndarray,
+    asked: np.ndarray,
     trees: int,
     seed: int,
 ) -> np.ndarray:
-    """The forest's prediction for each row of ``questions``.
+    """A prediction for each of the cells whose positions ``asked`` lists.
 
-    ``cells`` and ``questions`` have one column per feature, of small non-negative integers. Each cell
-    stands for ``row_counts`` training rows whose sales average ``means``.
+    A cell has a row of small non-negative integer ``features`` and stands for ``row_counts`` training
+    rows, possibly none, whose sales average ``means``. Each pair of neighbouring ``bounds`` encloses
+    the cells of one series.
     """
-    canonical = np.lexsort(cells.T)
-    cells, row_counts, means = cells[canonical], row_counts[canonical], means[canonical]
-    total = row_counts.sum()
-    resamples = np.random.default_rng(seed).multinomial(total, row_counts / total, size=trees)
+    resamples = [_resample(row_counts[a:b], trees, seed) for a, b in pairwise(bounds)]
+    draws = np.concatenate(resamples)
+    first_root = np.repeat(np.arange(len(resamples)) * trees, np.diff(bounds))
 
-    # Every drawn cell and every open question sits in a node; at first that is its tree's root.
-    node, cell = np.nonzero(resamples)
-    weight = resamples[node, cell]
-    question_node, question = np.divmod(np.arange(trees * len(questions)), len(questions))
-    question_tree = question_node
-    answers = np.empty((len(questions), trees))
+    # Every drawn cell, and every question in every tree, sits in a node: at first a root.
+    cell, tree = np.nonzero(draws)
+    node, weight = first_root[cell] + tree, draws[cell, tree]
+    question = np.arange(asked.size * trees)
+    question_node = first_root[asked[question // trees]] + question % trees
+    answers = np.empty(question.size)
 
     while question.size:
         sales = means[cell]
         node_mean = np.bincount(node, weight * sales) / np.bincount(node, weight)
-        answers[question, question_tree] = node_mean[question_node]
-        feature, threshold = _best_splits(node, cells[cell], weight, sales - node_mean[node])
+        answers[question] = node_mean[question_node]
+        feature, threshold = _best_splits(node, features[cell], weight, sales - node_mean[node])
 
         # A node whose cells all sell the same is a leaf, and its questions are answered.
         some_sales = np.empty(node_mean.size)
         some_sales[node] = sales
         is_open = (np.bincount(node, sales != some_sales[node]) > 0)[question_node]
-        question, question_tree = question[is_open], question_tree[is_open]
-        parent = question_node[is_open]
-        question_child = 2 * parent + (questions[question, feature[parent]] > threshold[parent])
-        cell_child = 2 * node + (cells[cell, feature[node]] > threshold[node])
+        question, parent = question[is_open], question_node[is_open]
+        goes_right = features[asked[question // trees], feature[parent]] > threshold[parent]
+        question_child = 2 * parent + goes_right
+        cell_child = 2 * node + (features[cell, feature[node]] > threshold[node])
 
-        is_wanted = np.zeros(2 * node_mean.size, dtype=bool)
-        is_wanted[question_child] = True
+        is_wanted = np.bincount(question_child, minlength=2 * node_mean.size) > 0
         renumbered = np.cumsum(is_wanted) - 1
-        keep = is_wanted[cell_child]
+        keep = np.flatnonzero(is_wanted[cell_child])
         node, cell, weight = renumbered[cell_child[keep]], cell[keep], weight[keep]
         question_node = renumbered[question_child]
 
-    return answers.mean(axis=1).clip(means.min(), means.max())
+    by_tree = answers.reshape(-1, trees)
+    return by_tree.mean(axis=1).clip(by_tree.min(axis=1), by_tree.max(axis=1))
+
+
+def _resample(row_counts: np.ndarray, trees: int, seed: int) -> np.ndarray:
+    """How often each tree draws from each cell, when it draws as many rows as the series has."""
+    known = np.flatnonzero(row_counts)
+    total = row_counts.sum()
+    draws = np.zeros((row_counts.size, trees), dtype=np.int64)
+    draws[known] = np.random.default_rng(seed).multinomial(total, row_counts[known] / total, trees).T
+    return draws
 
 
 def _best_splits(
     node: np.ndarray, values: np.ndarray, weight: np.ndarray, residual: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the feature and threshold that remove the most squared error."""
-    node_weight = np.bincount(node, weight)
-    features, span = values.shape[1], values.max() + 1
+    """Per node, the feature and threshold that remove the most squared error; of equals the first."""
+    width = values.shape[1]
+    value_bits, index_bits = int(values.max()).bit_length(), node.size.bit_length()
 
     # One sort lines up each node's cells along each feature in turn; such a stretch is a lane.
-    codes = ((node[:, None] * features + np.arange(features)) * span + values).ravel()
-    order = np.argsort(codes)
-    lane, value = np.divmod(codes[order], span)
-    sample = order // features
+    places = (node[:, None] * width + np.arange(width)) << value_bits | values
+    lined_up = np.sort((places << index_bits | np.arange(node.size)[:, None]).ravel())
+    place, sample = lined_up >> index_bits, lined_up & (2**index_bits - 1)
+    lane, value = place >> value_bits, place & (2**value_bits - 1)
     cuts = np.flatnonzero((lane[1:] == lane[:-1]) & (value[1:] != value[:-1]))
-    cut_node, cut_feature = np.divmod(lane[cuts], features)
-
-    # Residuals add up to 0 over a lane, so their running sum restarts by itself.
-    left_residual = np.cumsum((weight * residual)[sample])[cuts]
-    lane_end = np.cumsum(np.repeat(node_weight, features))
-    right_weight = lane_end[lane[cuts]] - np.cumsum(weight[sample])[cuts]
-    left_weight = node_weight[cut_node] - right_weight
-    # Single precision makes equally good cuts tie, where rounding noise would pick among them.
-    merit = (np.abs(left_residual) / np.sqrt(left_weight * right_weight)).astype(np.float32)
-
-    top = np.zeros(node_weight.size, dtype=np.float32)
+    cut_node = node[sample[cuts]]
+    lane_start = np.flatnonzero(np.diff(lane, prepend=-1))[lane[cuts]]
+
+    def left_of_cuts(amounts: np.ndarray) -> np.ndarray:
+        running = np.concatenate(([0], np.cumsum(amounts[sample])))
+        return running[cuts + 1] - running[lane_start]
+
+    # The running sums are in integers, so no rounding error leaks from one node into the next.
+    pull = weight * residual
+    scale = np.maximum(np.bincount(node, np.abs(pull)), np.finfo(float).tiny)
+    left_pull = left_of_cuts((pull / scale[node] * _FIXED_POINT).astype(np.int64))
+    left_weight = left_of_cuts(weight)
+    right_weight = np.bincount(node, weight)[cut_node] - left_weight
+    merit = (np.abs(left_pull) / np.sqrt(left_weight * right_weight)).astype(np.float32)
+
+    top = np.zeros(scale.size, dtype=np.float32)
     np.maximum.at(top, cut_node, merit)
-    winners = np.flatnonzero(merit == top[cut_node])
-    winners = winners[np.diff(cut_node[winners], prepend=-1) > 0]
+    best = np.flatnonzero(merit == top[cut_node])
+    best = best[np.diff(cut_node[best], prepend=-1) > 0]
 
-    feature = np.zeros(node_weight.size, dtype=np.intp)
-    threshold = np.zeros(node_weight.size)
-    feature[cut_node[winners]] = cut_feature[winners]
-    threshold[cut_node[winners]] = (value[cuts[winners]] + value[cuts[winners] + 1]) / 2
+    feature, threshold = np.zeros(scale.size, dtype=np.intp), np.zeros(scale.size)
+    feature[cut_node[best]] = lane[cuts[best]] % width
+    threshold[cut_node[best]] = (value[cuts[best]] + value[cuts[best] + 1]) / 2
     return feature, threshold

@@ -4,6 +4,8 @@ Both methods return every scenario with its series' ``history_rows`` and ``predi
 no prediction for a scenario without a date, or whose series has too little history to learn from.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,6 +29,11 @@ POOLED_SETTINGS = ForestSettings(depth=8, features_per_split="all")
 _FEATURES = ("day_of_year", "day_of_week", "promo_flag")
 _ANSWER = ("scenario_id", *SERIES, "target_date", "is_promo", "history_rows", "predicted_sales")
 
+# Enough series to spread NumPy's cost per call, and few enough for their arrays to stay in cache.
+_SERIES_PER_CALL = 16
+
+Batches = Iterator[pa.RecordBatch]
+
 cloudpickle.register_pickle_by_value(series_forest)
 
 
@@ -39,44 +46,74 @@ def answer_per_series(
 ) -> DataFrame:
     """Answer each scenario from a fully grown forest trained on its own series alone.
 
-    Both the history and the questions of a series are reduced to distinct combinations of day of
-    year, weekday and promotion first. A task thus gets at most 366 * 7 * 2 of each per series,
-    however many rows or scenarios that series has.
+    A series' sales and questions are first reduced to cells, one per day of year, weekday and
+    promotion flag. It reaches Python as one row of at most 366 * 7 * 2 cells, however many sales or
+    scenarios it has.
     """
     sales = measured_rows(history)
     questions = materialize(_questions(scenarios, _series_sizes(sales)), "questions")
     questions = questions.withColumns(calendar_columns("target_date"))
     key = [*SERIES, *_FEATURES]
-    asked = questions.where(has_enough_history()).select(*key).dropna().distinct()
+    asked = questions.where(has_enough_history()).select(*key).dropna()
+    known = sales.withColumns({**calendar_columns("sale_date"), "promo_flag": promo_flag()})
     cells = (
-        sales.join(asked, list(SERIES), "semi")
-        .withColumns({**calendar_columns("sale_date"), "promo_flag": promo_flag()})
+        known.select(*key, "sales")
+        .unionByName(asked, allowMissingColumns=True)
         .groupBy(*key)
-        .agg(F.count("*").alias("row_count"), F.avg("sales").alias("mean_sales"))
-    )
-
-    def answer_series(known: pa.Table, wanted: pa.Table) -> pa.Table:
-        def features(table: pa.Table) -> np.ndarray:
-            return np.column_stack([table[name].to_numpy() for name in _FEATURES])
-
-        counts, means = known["row_count"].to_numpy(), known["mean_sales"].to_numpy()
-        predictions = series_forest.forest_answers(
-            features(known), counts, means, features(wanted), trees, seed
+        .agg(
+            F.count("sales").alias("row_count"),
+            F.avg("sales").alias("mean_sales"),
+            F.bool_or(F.isnull("sales")).alias("is_asked"),
         )
-        return wanted.append_column("predicted_sales", pa.array(predictions))
-
+        .join(asked.select(*SERIES).distinct(), list(SERIES), "semi")
+    )
     # Training costs far more than the size of its input suggests, so the number of tasks is fixed
     # rather than left to adaptive coalescing.
     tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = F.struct(*_FEATURES, "row_count", "mean_sales", "is_asked")
     answers = (
         cells.repartition(tasks, *SERIES)
         .groupBy(*SERIES)
-        .cogroup(asked.repartition(tasks, *SERIES).groupBy(*SERIES))
-        .applyInArrow(answer_series, asked.withColumn("predicted_sales", F.lit(0.0)).schema)
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+        .mapInArrow(_answerer(trees, seed), asked.withColumn("predicted_sales", F.lit(0.0)).schema)
     )
     return questions.join(answers, key, "left").select(*_ANSWER)
 
 
+def _answerer(trees: int, seed: int) -> Callable[[Batches], Batches]:
+    """A function from rows of a series and its cells to a row per question, with its answer."""
+
+    def answer(series: pa.RecordBatch) -> pa.RecordBatch:
+        cells = series["cells"].flatten()
+        values = {f.name: cells.field(f.name).to_numpy(zero_copy_only=False) for f in cells.type}
+        offsets = series["cells"].offsets.to_numpy()
+        asked = np.flatnonzero(values["is_asked"])
+        predictions = series_forest.forest_answers(
+            bounds=offsets - offsets[0],
+            features=np.column_stack([values[name] for name in _FEATURES]),
+            row_counts=values["row_count"],
+            means=values["mean_sales"],
+            asked=asked,
+            trees=trees,
+            seed=seed,
+        )
+        owners = series["cells"].value_parent_indices().take(asked)
+        return pa.record_batch(
+            {
+                **{name: series[name].take(owners) for name in SERIES},
+                **{name: values[name][asked] for name in _FEATURES},
+                "predicted_sales": predictions,
+            }
+        )
+
+    def answer_all(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _SERIES_PER_CALL):
+                yield answer(batch.slice(start, _SERIES_PER_CALL))
+
+    return answer_all
+
+
 def answer_pooled(
     history: DataFrame, scenarios: DataFrame, settings: ForestSettings = POOLED_SETTINGS
 ) -> DataFrame:
@@ -86,7 +123,7 @@ def answer_pooled(
     is a feature which trees can generalise over, for any number of stores.
     """
     sales = measured_rows(history)
-    sizes = materialize(_series_sizes(sales), "series-sizes")
+    sizes = _series_sizes(sales)
     flag = promo_flag().alias("promo_flag")
     cells = sales_cells(sales.join(sizes, list(SERIES)), flag, "level_band")
     forest = fit_forest(cells, (*_FEATURES, "family_idx", "level_band"), settings)
@@ -96,9 +133,10 @@ def answer_pooled(
 
 
 def _series_sizes(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(*SERIES).agg(
+    sizes = sales.groupBy(*SERIES).agg(
         F.count("*").alias("history_rows"), level_band(F.avg("sales")).alias("level_band")
     )
+    return materialize(sizes, "series-sizes")
 
 
 def _questions(scenarios: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Judging forecasts and actual sales by the restock, spike and drop rules."""
 
-import itertools
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +17,10 @@ from shelfcast.functions.rules import (
     demand_message,
 )
 from shelfcast.operators.averages import BASELINE_COLUMNS, MOVING_AVERAGE, daily_moving_average
+from shelfcast.operators.features import PERIOD_START, period_baselines
 from shelfcast.operators.keyed import newest
 from shelfcast.schemas import SERIES
+from shelfcast.scratch import materialize
 
 FORECAST_KEY = (*SERIES, "forecast_date")
 
@@ -49,6 +51,13 @@ def attach_baselines(forecasts: DataFrame, baselines: DataFrame, how: str = "inn
     return compared.select(*forecasts.columns, *BASELINE_COLUMNS.values())
 
 
+def compare_with_history(
+    forecasts: DataFrame, history: DataFrame, since: dt.date = PERIOD_START
+) -> DataFrame:
+    """The usable forecasts of the series that have a history from ``since``, with its baselines."""
+    return attach_baselines(forecasts, materialize(period_baselines(history, since), "baselines"))
+
+
 def classify_forecasts(
     compared: DataFrame, rules: DemandRules = DemandRules(), baseline: str = "max"
 ) -> DataFrame:
@@ -95,24 +104,26 @@ def threshold_sweep(
 
     The forecasts are read once, and only the counts per combination are shuffled.
     """
-    names = ("stock_limit", "baseline_gate", "change_percent")
-    settings = F.inline(
-        F.array(
-            *[
-                F.struct(*[F.lit(value).alias(name) for name, value in zip(names, setting)])
-                for setting in itertools.product(stock_limits, baseline_gates, change_percents)
-            ]
-        )
-    )
+    choices = {
+        "stock_limit": stock_limits,
+        "baseline_gate": baseline_gates,
+        "change_percent": change_percents,
+    }
+
+    def under_every_setting(rows: DataFrame) -> DataFrame:
+        for name, values in choices.items():
+            rows = rows.withColumn(name, F.explode(F.lit(sorted(set(values)))))
+        return rows
+
     rules = DemandRules(F.col("stock_limit"), F.col("baseline_gate"), F.col("change_percent") / 100)
     verdict = rules.classify(F.col("predicted_sales"), F.col(BASELINE_COLUMNS[baseline]))
-    verdicts = compared.select("*", settings).select(*names, verdict.alias("alert_type"))
+    verdicts = under_every_setting(compared).select(*choices, verdict.alias("alert_type"))
     # Every combination appears once without a verdict, so that it is reported even with no forecasts.
-    unjudged = compared.sparkSession.range(1).select(settings)
+    unjudged = under_every_setting(compared.sparkSession.range(1)).select(*choices)
     counts = {"restocks": RESTOCK, "spikes": SPIKE, "drops": DROP, "normals": NORMAL}
     return (
         verdicts.unionByName(unjudged, allowMissingColumns=True)
-        .groupBy(*names)
+        .groupBy(*choices)
         .agg(*[F.count_if(F.col("alert_type") == kind).alias(name) for name, kind in counts.items()])
     )
 

@@ -8,9 +8,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import in_year
-from shelfcast.functions.numbers import is_finite
-from shelfcast.schemas import SERIES_DAY
+from shelfcast.functions.dates import distinct_days, in_year
+from shelfcast.functions.numbers import is_finite, sum_or_zero
+from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.scratch import materialize
 
 
@@ -86,12 +86,13 @@ def quality_report(history: DataFrame) -> DataFrame:
         "negative_sales": F.col("sales") < 0,
         "incomplete_rows": ~has_full_key() | missing_sales | F.col("onpromotion").isNull(),
     }
-    days = history.groupBy(*SERIES_DAY).agg(
+    months = history.groupBy(*SERIES, F.trunc("sale_date", "month")).agg(
         F.count("*").alias("row_count"),
+        distinct_days("sale_date").alias("day_count"),
         *[F.count_if(fault).alias(name) for name, fault in faults.items()],
     )
-    is_known_day = F.col("family").isNotNull() & F.col("sale_date").isNotNull()
-    return days.groupBy("store_nbr").agg(
+    repeats = F.when(F.col("family").isNotNull(), F.col("row_count") - F.col("day_count"))
+    return months.groupBy("store_nbr").agg(
         *[F.sum(name).alias(name) for name in ("row_count", *faults)],
-        F.sum(F.when(is_known_day, F.col("row_count") - 1).otherwise(0)).alias("repeated_days"),
+        sum_or_zero(repeats).alias("repeated_days"),
     )

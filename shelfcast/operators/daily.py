@@ -4,11 +4,14 @@ At this grain a series has no more rows than the calendar has days, however ofte
 loaded. That is what makes plain window functions safe on it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.cleaning import keyed_rows, measured_rows
+from shelfcast.operators.partitioning import gather_unless_skewed
 from shelfcast.schemas import PAIR, SERIES, SERIES_DAY
 
 
@@ -18,17 +21,23 @@ def series_by_day() -> WindowSpec:
 
 def daily_totals(history: DataFrame) -> DataFrame:
     """The sum of each series' finite sales per day; repeated rows all count."""
-    return measured_rows(history).groupBy(*SERIES_DAY).agg(F.sum("sales").alias("sales"))
+    return _summed_per_day(measured_rows(history), SERIES)
 
 
 def product_daily_totals(product_sales: DataFrame) -> DataFrame:
     """The units of each product in each store per day, from the rows without a null."""
-    return product_sales.dropna().groupBy(*PAIR, "sale_date").agg(F.sum("sales").alias("sales"))
+    return _summed_per_day(product_sales.dropna(), PAIR)
+
+
+def _summed_per_day(sales: DataFrame, key: Sequence[str]) -> DataFrame:
+    days = gather_unless_skewed(sales, key).groupBy(*key, "sale_date")
+    return days.agg(F.sum("sales").alias("sales"))
 
 
 def deduplicated_daily_totals(history: DataFrame) -> DataFrame:
     """Daily totals in which a double load, a row that differs only in its id, counts once."""
-    versions = keyed_rows(history).groupBy(*SERIES_DAY, "sales", "onpromotion").count()
+    rows = gather_unless_skewed(keyed_rows(history), SERIES)
+    versions = rows.groupBy(*SERIES_DAY, "sales", "onpromotion").count()
     return versions.groupBy(*SERIES_DAY).agg(
         F.sum(finite("sales")).alias("sales"),
         F.sum("onpromotion").alias("onpromotion"),

@@ -1,8 +1,7 @@
 """Row numbers, trailing means and running totals over groups of any size.
 
 A window function gives each group to one task, and adaptive execution cannot split it. These
-operators therefore count the groups first, which reads only the key columns and shuffles one row per
-group and partition. Ordinary groups then get the plain window. Oversized ones are range-sorted
+operators therefore count the groups first. Ordinary groups then get the plain window. Oversized ones are range-sorted
 across the cluster and cut into blocks of consecutive rows, and each block is handed the little it
 needs from those before it. The results are the same either way.
 
@@ -11,25 +10,18 @@ needs from those before it. The results are the same either way.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators.keyed import join_null_safe
+from shelfcast.operators.partitioning import max_group_rows, oversized_groups
 from shelfcast.scratch import materialize
 
-MAX_GROUP_ROWS = "spark.shelfcast.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
-
 _POSITION = "_position"
 _BLOCK = "_block"
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
 def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: each row's place in its group, from 1. An empty key numbers all rows."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
@@ -120,8 +112,7 @@ def _by_group_size(
     split: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply ``whole`` to the ordinary groups, and ``split`` to the oversized ones with positions."""
-    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    oversized = sizes.where(F.col("_rows") > max_group_rows(rows.sparkSession))
+    oversized = oversized_groups(rows, key)
     if oversized.isEmpty():
         return whole(rows)
     if key:

@@ -13,6 +13,9 @@ from shelfcast.scratch import materialize
 
 PANEL_ROWS = 10
 
+# The order of a line's points: by day, then as their rows or documents were stored.
+POINT_ORDER = ("point_date", "id", "doc_id")
+
 # The names of the chart's two lines, and the feed's icon for each alert type.
 HISTORY_LINE = "Historical Sales"
 FORECAST_LINE = "Forecasted Sales"
@@ -30,10 +33,8 @@ def picked_series(rows: DataFrame, picks: DataFrame) -> DataFrame:
     return rows.join(wanted, list(SERIES), "semi")
 
 
-def trend_points(
-    history: DataFrame, forecasts: DataFrame, picks: DataFrame | None = None
-) -> DataFrame:
-    """The history and forecast lines of the picked series, or of all, numbered in date order."""
+def trend_lines(history: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The dated points of every series' history line and forecast line; see ``POINT_ORDER``."""
     past = history.select(
         *SERIES,
         F.lit(HISTORY_LINE).alias("kind"),
@@ -49,10 +50,13 @@ def trend_points(
         "doc_id",
     )
     points = past.unionByName(future, allowMissingColumns=True)
-    points = points.dropna(subset=[*SERIES, "point_date"])
-    if picks is not None:
-        points = picked_series(points, picks)
-    numbered = number_rows(points, [*SERIES, "kind"], ["point_date", "id", "doc_id"], "point_no")
+    return points.dropna(subset=[*SERIES, "point_date"])
+
+
+def picked_trends(history: DataFrame, forecasts: DataFrame, picks: DataFrame) -> DataFrame:
+    """The lines of the picked series, with each line's points numbered from 1."""
+    points = materialize(picked_series(trend_lines(history, forecasts), picks), "points")
+    numbered = number_rows(points, [*SERIES, "kind"], POINT_ORDER, "point_no")
     return numbered.select(*SERIES, "kind", "point_no", "point_date", "units")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import keyed_rows
 from shelfcast.operators.keyed import newest
-from shelfcast.schemas import SERIES_DAY
+from shelfcast.operators.partitioning import gather_unless_skewed
+from shelfcast.schemas import SERIES, SERIES_DAY
 
 # Loaded rows have no delivery time, and null ranks lowest.
 PRECEDENCE = ("delivered_at", "id")
@@ -22,6 +23,11 @@ def loaded_revisions(history: DataFrame, **summaries: Column) -> DataFrame:
     return winners.withColumn("delivered_at", F.lit(None).cast("timestamp"))
 
 
+def loaded_revisions_by_series(history: DataFrame) -> DataFrame:
+    """:func:`loaded_revisions`, partitioned for a window over each series to follow."""
+    return loaded_revisions(gather_unless_skewed(keyed_rows(history), SERIES))
+
+
 def delivered_revisions(updates: DataFrame) -> DataFrame:
     """The winning update of each series' day in the nightly batches."""
     return newest(keyed_rows(updates).withColumnRenamed("update_id", "id"), SERIES_DAY, PRECEDENCE)

@@ -3,18 +3,21 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import SATURDAY, SUNDAY
+from shelfcast.functions.dates import SATURDAY, SUNDAY, distinct_days
 from shelfcast.schemas import SERIES
 
 
-def weekday_pattern(daily: DataFrame) -> DataFrame:
+def weekday_pattern(sales: DataFrame) -> DataFrame:
     """Per series and weekday, its mean daily sales and their ratio to the series' average day."""
     series = Window.partitionBy(*SERIES)
     mean_sales = F.col("units") / F.col("day_count")
     average_day = F.sum("units").over(series) / F.sum("day_count").over(series)
     return (
-        daily.groupBy(*SERIES, F.dayofweek("sale_date").alias("day_of_week"))
-        .agg(F.count("*").alias("day_count"), F.sum("sales").alias("units"))
+        sales.groupBy(*SERIES, F.dayofweek("sale_date").alias("day_of_week"), F.year("sale_date"))
+        .agg(distinct_days("sale_date").alias("day_count"), F.sum("sales").alias("units"))
+        .repartition(*SERIES)
+        .groupBy(*SERIES, "day_of_week")
+        .agg(F.sum("day_count").alias("day_count"), F.sum("units").alias("units"))
         .withColumns(
             {"mean_sales": mean_sales, "weekday_index": F.try_divide(mean_sales, average_day)}
         )
@@ -24,8 +27,6 @@ def weekday_pattern(daily: DataFrame) -> DataFrame:
 
 def monthly_pattern(sales: DataFrame) -> DataFrame:
     """Per series and month, its sales, daily mean and growth over the calendar month before."""
-    # One bit per day of the month counts the distinct days within the same single aggregation.
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("sale_date"))
     by_month = Window.partitionBy(*SERIES).orderBy("month_start")
     follows_directly = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
     mean_before = F.when(follows_directly, F.lag("daily_mean").over(by_month))
@@ -33,7 +34,7 @@ def monthly_pattern(sales: DataFrame) -> DataFrame:
         sales.groupBy(*SERIES, F.trunc("sale_date", "month").alias("month_start"))
         .agg(
             F.sum("sales").alias("total_sales"),
-            F.bit_count(F.bit_or(day_bit)).cast("bigint").alias("day_count"),
+            distinct_days("sale_date").alias("day_count"),
         )
         .withColumn("daily_mean", F.col("total_sales") / F.col("day_count"))
         .withColumn("growth_ratio", F.try_divide("daily_mean", mean_before))

@@ -6,7 +6,6 @@ from shelfcast.jobs.demand_alerts import publish_demand_alerts
 from shelfcast.jobs.documents import compact_realtime_alerts, publish_forecast_snapshot
 from shelfcast.operators import alerts, hindsight, panels
 from shelfcast.operators.daily import daily_totals
-from shelfcast.operators.features import period_baselines
 from shelfcast.operators.views import register_demand_views
 from shelfcast.plans import sql
 from shelfcast.scratch import scratch_folder
@@ -20,8 +19,8 @@ from shelfcast.streaming.runner import StreamOptions, finish
 
 
 def _forecasts_with_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    baselines = period_baselines(read_table(spark, data_dir, "sales_history"))
-    return alerts.attach_baselines(read_forecasts(spark, data_dir), baselines)
+    history = read_table(spark, data_dir, "sales_history")
+    return alerts.compare_with_history(read_forecasts(spark, data_dir), history)
 
 
 def demand_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:

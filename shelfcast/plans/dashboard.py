@@ -108,7 +108,7 @@ FROM sales_history WHERE family IS NOT NULL GROUP BY family
 
 def series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend chart's history and forecast points for every picked series."""
-    points = panels.trend_points(
+    points = panels.picked_trends(
         read_table(spark, data_dir, "sales_history"),
         read_forecasts(spark, data_dir),
         read_table(spark, data_dir, "dashboard_picks"),

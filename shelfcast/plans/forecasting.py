@@ -7,7 +7,6 @@ from shelfcast.jobs.forecast import forecast_from_csv
 from shelfcast.jobs.what_if import publish_answers
 from shelfcast.models import forecasts, selection, what_if
 from shelfcast.operators.cleaning import trainable_rows
-from shelfcast.operators.daily import daily_totals
 from shelfcast.plans import sql
 from shelfcast.scratch import scratch_folder
 from shelfcast.sources.csv_exports import restore_files
@@ -80,7 +79,7 @@ def promotion_uplift_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven days for every series by rolling its moving average forward."""
-    return forecasts.by_recursive_average(daily_totals(read_table(spark, data_dir, "sales_history")))
+    return forecasts.by_recursive_average(read_table(spark, data_dir, "sales_history"))
 
 
 RECURSIVE_AVERAGE_FORECAST_SQL = f"""
@@ -125,4 +124,4 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = stream_table(spark, data_dir, "sales_updates")
     options = StreamOptions(f"{work}/checkpoint")
     finish(scoring.start_scoring(updates, f"{work}/model", f"{work}/scores", options))
-    return scoring.read_scores(spark, f"{work}/scores")
+    return Table(spark, f"{work}/scores").read()

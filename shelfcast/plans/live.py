@@ -17,14 +17,16 @@ from shelfcast.streaming import monitor
 from shelfcast.streaming.feed_health import FeedHealth
 from shelfcast.streaming.first_alerts import FirstAlerts
 from shelfcast.streaming.product_days import DailySpikes, start_daily_totals
-from shelfcast.streaming.runner import StreamOptions, finish, finish_replay
+from shelfcast.streaming.runner import WITHOUT_PAUSE, StreamOptions, finish, finish_replay
 from shelfcast.streaming.series_baselines import LiveBaselines
 
 
-def _fresh_run(spark: SparkSession, purpose: str) -> tuple[str, StreamOptions]:
+def _fresh_run(
+    spark: SparkSession, purpose: str, every: str | None = None
+) -> tuple[str, StreamOptions]:
     """An unused output path, and options with an unused checkpoint."""
     work = scratch_folder(spark, purpose)
-    return f"{work}/output", StreamOptions(f"{work}/checkpoint")
+    return f"{work}/output", StreamOptions(f"{work}/checkpoint", every)
 
 
 def spike_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +62,9 @@ WINDOW_TOTALS_SQL = f"WITH {sql.windows_of('pos_events')} SELECT * FROM totals"
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that close, two minutes after their end, as the events replay in arrival order."""
-    output, options = _fresh_run(spark, "closed-windows")
+    output, options = _fresh_run(spark, "closed-windows", every=WITHOUT_PAUSE)
     replay = Replay(read_table(spark, data_dir, "pos_events"), ["received_at", "event_id"])
-    finish_replay(replay, lambda events: monitor.start_closed_windows(events, output, options))
+    finish_replay(monitor.start_closed_windows(replay.stream, output, options), replay)
     return monitor.read_closed_windows(spark, output)
 
 
@@ -106,8 +108,7 @@ def stream_baseline_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     spikes = DailySpikes(spark, output)
     events = stream_table(spark, data_dir, "pos_events")
     finish(spikes.start(events, read_table(spark, data_dir, "product_daily_sales"), options))
-    columns = ["product_id", "store_id", "sale_date", "total_sales", "baseline", "relative_change"]
-    return spikes.alerts.read().select(*columns)
+    return spikes.alerts.read()
 
 
 DAILY_SPIKES_SQL = f"""

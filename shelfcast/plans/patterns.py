@@ -7,7 +7,6 @@ from shelfcast.functions.numbers import is_finite
 from shelfcast.functions.rules import DemandRules
 from shelfcast.operators import seasonality
 from shelfcast.operators.cleaning import measured_rows, trainable_rows
-from shelfcast.operators.daily import daily_totals
 from shelfcast.operators.quantiles import threshold_profile
 from shelfcast.plans import sql
 from shelfcast.sources.tables import read_table
@@ -40,7 +39,7 @@ FROM weekdays LEFT JOIN weekends USING (family)
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each weekday compares with the average day of its series."""
-    return seasonality.weekday_pattern(daily_totals(read_table(spark, data_dir, "sales_history")))
+    return seasonality.weekday_pattern(measured_rows(read_table(spark, data_dir, "sales_history")))
 
 
 WEEKDAY_PROFILE_SQL = f"""

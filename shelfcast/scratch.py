@@ -40,8 +40,9 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to scratch and return them read back.
 
-    This computes a result once for several readers and cuts its lineage. It also tells Spark the
-    result's true size, so a later join broadcasts it only if it really is small.
+    This computes a result once for several readers and cuts its lineage. It also makes a good side
+    for a join. Spark knows its true size, and broadcasts it only if it really is small. If it isn't,
+    adaptive execution can split the other side's hot keys, which it won't do next to an aggregation.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)

@@ -22,6 +22,9 @@ FIELDS = {
 }
 HEADER = ",".join(FIELDS)
 
+# The columns that put raw lines back into the order of their files.
+RAW_LINE_ORDER = ("file_name", "file_block_start", "read_order")
+
 # Inference picks the first of these that fits; each number type fits those before it.
 NUMBER_TYPES = ("int", "bigint", "double")
 INFERRED_TYPES = (*NUMBER_TYPES, "date", "string")
@@ -56,6 +59,16 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return _validate(fields.where(~is_header), F.when(F.col("reason").isNotNull(), line))
 
 
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of the files at ``path`` with its ``file_name``; see ``RAW_LINE_ORDER``."""
+    return spark.read.text(path).select(
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line"),
+    )
+
+
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """:func:`read_csv_files` for an archive with a ``line`` column. Its own columns are kept."""
     return _validate(_split(lines.where(_is_data_line())), F.col("line"))

@@ -1,13 +1,21 @@
 """Forecast and alert documents from a schemaless store, whose dates are text."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_day, parse_utc_time, utc_midnight
 from shelfcast.functions.rules import REALTIME_SPIKE
 from shelfcast.operators.keyed import newest
-from shelfcast.schemas import PAIR
-from shelfcast.sources.tables import read_table
+from shelfcast.schemas import PAIR, TABLES
+from shelfcast.session import empty_frame
+from shelfcast.sources.tables import read_as, read_table
+from shelfcast.storage import files
+from shelfcast.storage.alert_store import AlertStore
+from shelfcast.storage.tables import Table
+
+log = logging.getLogger(__name__)
 
 # The longest run of digits that is sure to fit a 64-bit integer.
 _MAX_DIGITS = 18
@@ -21,12 +29,35 @@ def read_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_alerts(read_table(spark, data_dir, "stored_alerts"))
 
 
+def forecasts_at(spark: SparkSession, path: str) -> DataFrame:
+    """Typed forecasts from a published table or Parquet documents; none if nothing is there."""
+    published = Table(spark, path)
+    if published.exists():
+        return _as_documents(published.read())
+    return typed_forecasts(_documents_at(spark, path, "stored_forecasts"))
+
+
+def alerts_at(spark: SparkSession, path: str) -> DataFrame:
+    """Typed alerts from an alert store or Parquet documents; none if nothing is there."""
+    store = AlertStore(spark, path)
+    if store.exists():
+        return store.read()
+    return typed_alerts(_documents_at(spark, path, "stored_alerts"))
+
+
+def _documents_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    if files.exists(spark, path):
+        return read_as(spark, path, name)
+    log.warning("nothing is stored at %s; going on without", path)
+    return empty_frame(spark, TABLES[name])
+
+
 def typed_forecasts(documents: DataFrame) -> DataFrame:
     """The documents with ``forecast_date`` as a date; null where it is unreadable."""
     return documents.withColumn("forecast_date", parse_day(F.col("forecast_date")))
 
 
-def snapshot_as_documents(snapshot: DataFrame) -> DataFrame:
+def _as_documents(snapshot: DataFrame) -> DataFrame:
     """A published forecast table in the shape of :func:`typed_forecasts`.
 
     Its rows were all stored at once, so their ids order them by day, store and family.

@@ -70,5 +70,5 @@ def load_first_usable(
         if rows is not None:
             log.info("reading the sales history from %s at %s", source.name, source.path)
             return LoadedHistory(source.name, rows)
-    log.warning("no sales history at %s", ", ".join(source.path for source in sources))
+    log.warning("no sales history in any of %s", [source.name for source in sources])
     return LoadedHistory(NO_SOURCE, empty_frame(spark, TABLES["sales_history"]))

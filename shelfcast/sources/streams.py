@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shelfcast.operators.partitioning import over_all_cores
 from shelfcast.schemas import TABLES
 from shelfcast.scratch import scratch_folder
-from shelfcast.sources.tables import table_path
+from shelfcast.sources.tables import is_worth_spreading, scan, table_path
 from shelfcast.storage import files
 
 LINE_FORMATS = ("text", "parquet", "kafka", "socket")
@@ -34,7 +35,9 @@ def _watchable(spark: SparkSession, path: str) -> str:
 
 def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files at ``path``, and those that land later, as the standard table ``name``."""
-    return _file_reader(spark).schema(TABLES[name]).parquet(_watchable(spark, path))
+    rows = _file_reader(spark).schema(TABLES[name]).parquet(_watchable(spark, path))
+    is_small_for_good = files.is_file(spark, path) and is_worth_spreading(scan(spark, path, name))
+    return over_all_cores(rows) if is_small_for_good else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,8 +71,7 @@ class Replay:
     """An archived table played back as a stream in a given order, one slice at a time.
 
     Jobs that use a watermark need this, since Spark would otherwise take the archive's files in any
-    order. Iterating releases the next slice to ``stream`` and says whether it is the last; let the
-    job catch up before going on.
+    order. Slices reach ``stream`` by renaming their folder, which the scratch space must do in one step.
     """
 
     def __init__(self, archive: DataFrame, order: Sequence[str], min_slices: int = 3):
@@ -87,10 +89,8 @@ class Replay:
         reader = self._spark.readStream.schema(archive.schema)
         self.stream = reader.parquet(self._released, recursiveFileLookup=True)
 
-    def __iter__(self) -> Iterator[bool]:
-        names = files.matching_names(self._spark, f"{self._waiting}/slice=*")
-        for name in names:
+    def release_slices(self) -> Iterator[str]:
+        """Release one slice per step, giving its name. Let the job catch up between steps."""
+        for name in files.matching_names(self._spark, f"{self._waiting}/slice=*"):
             files.move(self._spark, f"{self._waiting}/{name}", f"{self._released}/{name}")
-            yield name == names[-1]
-        if not names:
-            yield True
+            yield name

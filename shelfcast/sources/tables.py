@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.partitioning import leaves_cores_idle, over_all_cores
 from shelfcast.schemas import TABLES
 
 
@@ -10,9 +11,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
+def is_worth_spreading(rows: DataFrame) -> bool:
+    """Raw lines cost far more to parse than to move, so a few splits of them are shared out."""
+    return "line" in rows.columns and leaves_cores_idle(rows)
+
+
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet data at ``path`` as the standard table ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+    rows = scan(spark, path, name)
+    return over_all_cores(rows) if is_worth_spreading(rows) else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -25,6 +25,9 @@ class AlertStore:
         self.batch = Table(spark, f"{path}/batch")
         self.realtime = Table(spark, f"{path}/realtime", key=[*PAIR, "alert_date"])
 
+    def exists(self) -> bool:
+        return self.batch.exists() or self.realtime.exists()
+
     def read(self) -> DataFrame:
         """Both kinds as typed alerts; ``units`` is the predicted or the observed quantity."""
         alerts = empty_frame(self.spark, _SCHEMA)

@@ -10,6 +10,8 @@ from shelfcast.scratch import materialize
 from shelfcast.session import empty_frame
 from shelfcast.storage.layout import STORE_BLOCK, read_stores, table_by_store, with_store_block
 
+MAX_PENDING_ROWS = 1_000_000
+
 _SCHEMA = (
     "store_nbr bigint, family string, sale_date date, sales double, onpromotion int, "
     "delivered_at timestamp, id bigint, file_name string, versions bigint"
@@ -25,7 +27,7 @@ class HistoryStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = table_by_store(spark, path, "sale_date", key=[STORE_BLOCK, *SERIES_DAY])
+        self.table = table_by_store(spark, path, ["sale_date"], key=[STORE_BLOCK, *SERIES_DAY])
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -43,7 +45,9 @@ class HistoryStore:
         if not self.exists():
             return self.table.replace(with_store_block(incoming))
         incoming = materialize(incoming, "revisions")
-        stored = read_stores(self.table).join(incoming, list(SERIES_DAY), "semi")
+        first, last = incoming.agg(F.min("sale_date"), F.max("sale_date")).first()
+        in_reach = read_stores(self.table).where(F.col("sale_date").between(first, last))
+        stored = in_reach.join(incoming, list(SERIES_DAY), "semi")
         merged = newest(
             stored.unionByName(incoming),
             SERIES_DAY,
@@ -52,6 +56,14 @@ class HistoryStore:
         )
         return self.table.upsert(with_store_block(merged)).row_count
 
+    def settle(self) -> None:
+        """Fold the merged changes into the store if there are too many for readers to broadcast.
+
+        Until then each read would shuffle the store to apply them, so do this before several reads.
+        """
+        if self.table.pending_rows() > MAX_PENDING_ROWS:
+            self.table.compact()
+
     def read(self, store: int | None = None) -> DataFrame:
         """The stored days of all stores or of one, each with a ``status``.
 

@@ -25,9 +25,11 @@ def with_store_block(rows: DataFrame) -> DataFrame:
     return rows.withColumn(STORE_BLOCK, _block_of(F.col("store_nbr")))
 
 
-def table_by_store(spark: SparkSession, path: str, day: str, key: Sequence[str] = ()) -> Table:
-    """A table for rows that went through :func:`with_store_block`, ordered by series and ``day``."""
-    return Table(spark, path, key, partition_by=[STORE_BLOCK], sort_by=[*SERIES, day])
+def table_by_store(
+    spark: SparkSession, path: str, order: Sequence[str], key: Sequence[str] = ()
+) -> Table:
+    """A table for rows that went through :func:`with_store_block`, each series sorted by ``order``."""
+    return Table(spark, path, key, partition_by=[STORE_BLOCK], sort_by=[*SERIES, *order])
 
 
 def read_stores(table: Table, store: int | None = None) -> DataFrame:

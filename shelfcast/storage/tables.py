@@ -119,6 +119,16 @@ class Table:
             self._add(written, batch_id=batch_id)
         return written
 
+    def pending_rows(self) -> int:
+        """How many rows have been upserted or appended since the table was last written whole."""
+        return sum(self.folder.require_latest()["sizes"][1:])
+
+    def compact(self) -> None:
+        """Write the table whole. Its rows stay the same."""
+        commit = self.folder.require_latest()
+        if len(commit["parts"]) > 1:
+            self._merge_parts(commit, first=0)
+
     def _prepare_for(self, rows: DataFrame) -> dict:
         """The table's current commit, after making sure that it exists and that ``rows`` fit it."""
         self.create_if_missing(rows.schema)
@@ -152,9 +162,13 @@ class Table:
         A small stream of changes therefore never causes a large table to be rewritten.
         """
         commit = self.folder.require_latest()
-        parts, sizes = commit["parts"], commit["sizes"]
+        sizes = commit["sizes"]
         outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
-        first = next(outweighed, len(parts) - 2)
+        self._merge_parts(commit, first=next(outweighed, max(len(sizes) - 2, 0)))
+
+    def _merge_parts(self, commit: dict, first: int) -> None:
+        """Rewrite the parts from ``first`` on as one. Withdrawals stay while older parts do."""
+        parts, sizes = commit["parts"], commit["sizes"]
         merged = self._combine(commit, parts[first:])
         written = self.stage(merged if first else _live(merged))
         content = {

@@ -9,6 +9,7 @@ from shelfcast.functions.numbers import relative_change
 from shelfcast.functions.rules import DemandRules
 from shelfcast.operators.averages import recent_mean
 from shelfcast.operators.daily import product_daily_totals
+from shelfcast.operators.partitioning import thin_out_copies
 from shelfcast.operators.surges import purchased_units
 from shelfcast.schemas import PAIR
 from shelfcast.storage.tables import Table
@@ -30,8 +31,8 @@ def start_daily_totals(
     An event that is delivered again counts once, however much later and across restarts. Tills do
     reuse ids, so a redelivery is recognised by its id and its content together.
     """
-    distinct = events.select("event_id", *_SALE).dropna(subset=_SALE).dropDuplicates()
-    totals = _by_product_day(distinct).agg(
+    complete = events.select("event_id", *_SALE).dropna(subset=_SALE)
+    totals = _by_product_day(thin_out_copies(complete).dropDuplicates()).agg(
         F.sum("sales").alias("sales"), F.count("*").alias("event_count")
     )
     return start_upserts(totals, Table(events.sparkSession, table_path, key=_PRODUCT_DAY), options)

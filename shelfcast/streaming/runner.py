@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.session import default_settings
 from shelfcast.sources.streams import Replay
+from shelfcast.storage import files
 from shelfcast.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,7 @@ STATE_SETTINGS = {
 }
 
 PROGRESS_POLL_SECONDS = 5
+WITHOUT_PAUSE = "0 seconds"
 
 
 @dataclass(frozen=True)
@@ -70,39 +72,53 @@ def start_upserts(
 
 def start_appends(rows: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
     """Append final rows to a Parquet folder. Spark's file sink shows each to readers exactly once."""
+    files.make_folder(rows.sparkSession, path)
     return _start(rows, rows.writeStream.format("parquet").option("path", path), options)
 
 
-def finish(query: StreamingQuery) -> Counter:
-    """Wait for a job to end, raising whatever made it fail, and add up what its batches report.
+class _Tally:
+    """Adds up what a job's batches report. Spark keeps only the last few, so ask often."""
 
-    The counts are ``batches``, ``input_rows``, ``dropped_as_late`` and anything the job observes.
-    Spark counts late data after summing it, so that figure is one per window, key and batch.
-    """
-    report = Counter()
-    last_batch_id, ended = -1, False
-    while not ended:
-        ended = query.awaitTermination(PROGRESS_POLL_SECONDS)
-        for progress in query.recentProgress:
-            if progress.batchId <= last_batch_id or "addBatch" not in progress.durationMs:
+    def __init__(self, query: StreamingQuery):
+        self.query = query
+        self.totals = Counter()
+        self._last_batch_id = -1
+
+    def catch_up(self) -> None:
+        for progress in self.query.recentProgress:
+            if progress.batchId <= self._last_batch_id or "addBatch" not in progress.durationMs:
                 continue
-            last_batch_id = progress.batchId
+            self._last_batch_id = progress.batchId
             late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
             batch = {"batches": 1, "input_rows": progress.numInputRows, "dropped_as_late": late}
             for observed in progress.observedMetrics.values():
                 batch |= observed.asDict()
             log.info("batch %d: %s", progress.batchId, batch)
-            report.update(batch)
-    return report
-
-
-def finish_replay(replay: Replay, start_job: Callable[[DataFrame], StreamingQuery]) -> Counter:
-    """Take a job through all the slices of a replay, resuming it from its checkpoint for each."""
-    # Until the last slice, the batch that only advances the watermark can wait for the next one.
-    more_to_come = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    report = Counter()
-    for is_last in replay:
-        with default_settings(replay.stream.sparkSession, {} if is_last else more_to_come):
-            query = start_job(replay.stream)
-        report.update(finish(query))
-    return report
+            self.totals.update(batch)
+
+
+def finish(query: StreamingQuery) -> Counter:
+    """Wait for a job to end, raising whatever made it fail, and report on its batches.
+
+    The counts are ``batches``, ``input_rows``, ``dropped_as_late`` and anything the job observes.
+    Spark counts late data after summing it, so that figure is one per window, key and batch.
+    """
+    tally = _Tally(query)
+    while not query.awaitTermination(PROGRESS_POLL_SECONDS):
+        tally.catch_up()
+    tally.catch_up()
+    return tally.totals
+
+
+def finish_replay(query: StreamingQuery, replay: Replay) -> Counter:
+    """Play all slices to a job started with ``every=WITHOUT_PAUSE``, then stop it and report."""
+    tally = _Tally(query)
+    try:
+        for _ in replay.release_slices():
+            query.processAllAvailable()
+            if not query.isActive:
+                raise RuntimeError("the job ended before the replay did")
+            tally.catch_up()
+    finally:
+        query.stop()
+    return tally.totals

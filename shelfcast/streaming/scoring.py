@@ -1,6 +1,6 @@
 """Scoring arriving sales with a stored model, to see where demand departs from expectation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,9 +8,8 @@ from shelfcast.functions.numbers import finite
 from shelfcast.models.cells import sales_cells
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest
 from shelfcast.operators.cleaning import trainable_rows
-from shelfcast.streaming.runner import StreamOptions, start_appends
-
-_SCHEMA = "update_id bigint, sales double, predicted_sales double, residual double"
+from shelfcast.storage.tables import Table
+from shelfcast.streaming.runner import StreamOptions, start_batches
 
 
 def train_once(
@@ -22,19 +21,19 @@ def train_once(
         fit_forest(cells, settings=settings).save(model_path)
 
 
+def score_updates(updates: DataFrame, forest: SalesForest) -> DataFrame:
+    """Each update's prediction, and by how much its sales exceed it."""
+    residual = finite("sales") - F.col("predicted_sales")
+    scored = forest.predict(updates)
+    return scored.select("update_id", "sales", "predicted_sales", residual.alias("residual"))
+
+
 def start_scoring(
-    updates: DataFrame, model_path: str, output_path: str, options: StreamOptions
+    updates: DataFrame, model_path: str, table_path: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Append each update's prediction and residual once, however often it is delivered."""
-    forest = SalesForest.load(updates.sparkSession, model_path)
-    scores = forest.predict(updates.dropDuplicates(["update_id"])).select(
-        "update_id",
-        "sales",
-        "predicted_sales",
-        (finite("sales") - F.col("predicted_sales")).alias("residual"),
-    )
-    return start_appends(scores, output_path, options)
-
-
-def read_scores(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.schema(_SCHEMA).parquet(output_path)
+    """Keep a table with one score per update, however often the update is delivered."""
+    spark = updates.sparkSession
+    scores = score_updates(updates, SalesForest.load(spark, model_path))
+    table = Table(spark, table_path, key=["update_id"])
+    table.create_if_missing(scores.schema)
+    return start_batches(scores, lambda batch, _: table.upsert(batch.distinct()), options)

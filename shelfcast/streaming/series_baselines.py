@@ -7,7 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.functions.numbers import array_mean, is_finite
 from shelfcast.operators.averages import WEEK
 from shelfcast.operators.keyed import last_rows, newest
-from shelfcast.operators.revisions import PRECEDENCE, delivered_revisions, loaded_revisions
+from shelfcast.operators.revisions import (
+    PRECEDENCE,
+    delivered_revisions,
+    loaded_revisions_by_series,
+)
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.storage.tables import Table
 from shelfcast.streaming.runner import StreamOptions, start_batches
@@ -44,7 +48,7 @@ class LiveBaselines:
     ) -> StreamingQuery:
         """Follow a stream of updates; the first start fills the table from ``history``."""
         if not self._table.exists():
-            self._table.replace(_summarise(loaded_revisions(history)))
+            self._table.replace(_summarise(loaded_revisions_by_series(history)))
         return start_batches(updates, self._apply, options)
 
     def read(self) -> DataFrame:

@@ -1,11 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
+import json
 import os
 
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfcast.operators.ordered import MAX_GROUP_ROWS
+from shelfcast.cli import main
+from shelfcast.operators.partitioning import MAX_GROUP_ROWS
 from shelfcast.scratch import CHECKPOINT_DIR
 from shelfcast.session import default_settings
 from tests.awkward_tables import awkward_rows, write_tables
@@ -59,3 +61,20 @@ def any_data_dir(request):
     if request.param == "awkward":
         request.getfixturevalue("small_tasks")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def run(spark, capsys):
+    """Run a command as from the shell, with keywords for its options, and return its report."""
+
+    def run_command(command: str, **options) -> dict:
+        arguments = [command]
+        for name, value in options.items():
+            values = value if isinstance(value, list) else [value]
+            arguments += [f"--{name.replace('_', '-')}", *map(str, values)]
+        main(arguments)
+        *printed, report = capsys.readouterr().out.splitlines()
+        run_command.printed = "\n".join(printed)
+        return json.loads(report)
+
+    return run_command

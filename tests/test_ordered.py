@@ -1,0 +1,94 @@
+"""Oversized groups are split across tasks and still give what a plain loop gives."""
+
+import random
+from collections import defaultdict
+
+import pytest
+from pyspark.sql import functions as F
+
+from shelfcast.operators.ordered import number_rows, running_total, trailing_mean
+from shelfcast.operators.partitioning import MAX_GROUP_ROWS, gather_unless_skewed, thin_out_copies
+from shelfcast.session import default_settings
+from tests.helpers import NAN, assert_rows, frame, rows_of
+
+GROUP_SIZES = {"dominant": 400, None: 90, "just over": 41, "just fits": 40, "single": 1}
+UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@pytest.fixture(scope="module")
+def rows():
+    dice = random.Random(1)
+    keys = [key for key, size in GROUP_SIZES.items() for _ in range(size)]
+    dice.shuffle(keys)
+    steps = dice.sample(range(-(10**15), 10**15), len(keys))
+    values = [dice.choice([None, *map(float, range(-3, 9))]) for _ in keys]
+    return list(zip(keys, steps, values))
+
+
+def table(spark, rows):
+    return frame(spark, "key string, step bigint, value double", rows)
+
+
+def by_loop(rows, figure):
+    """Each row with ``figure`` of its group's values up to and including its own."""
+    so_far = defaultdict(list)
+    for key, step, value in sorted(rows, key=lambda row: row[1]):
+        so_far[key].append(value)
+        yield key, step, value, figure(so_far[key])
+
+
+def mean(values):
+    known = [value for value in values if value is not None]
+    return sum(known) / len(known) if known else None
+
+
+def largest_task_share(result, key):
+    of_key = F.count_if(F.col("key") == key)
+    per_task = result.groupBy(F.spark_partition_id()).agg(of_key, F.max(result.columns[-1]))
+    return max(row[1] for row in rows_of(per_task)) / GROUP_SIZES[key]
+
+
+def test_rows_are_numbered_within_groups(spark, small_tasks, rows):
+    assert_rows(number_rows(table(spark, rows), ["key"], ["step"], "place"), by_loop(rows, len))
+
+
+def test_rows_are_numbered_across_the_whole_table(spark, small_tasks, rows):
+    expected = [(*row, place) for place, row in enumerate(sorted(rows, key=lambda r: r[1]), 1)]
+    assert_rows(number_rows(table(spark, rows), [], ["step"], "place"), expected)
+
+
+@pytest.mark.parametrize("task_rows", [2, 40, 1000])
+def test_trailing_means_reach_across_block_borders(spark, rows, task_rows):
+    rows = [*rows, ("dominant", 0, NAN)]
+    with default_settings(spark, {MAX_GROUP_ROWS: str(task_rows)}):
+        result = trailing_mean(table(spark, rows), ["key"], ["step"], "value", "mean", 7)
+    assert_rows(result, by_loop(rows, lambda values: mean(values[-7:])))
+
+
+def test_a_trailing_mean_can_leave_out_the_row_itself(spark, small_tasks, rows):
+    result = trailing_mean(table(spark, rows), ["key"], ["step"], "value", "mean", 7, False)
+    assert_rows(result, by_loop(rows, lambda values: mean(values[-8:-1])))
+
+
+def test_running_totals_carry_over_block_borders(spark, small_tasks, rows):
+    result = running_total(table(spark, rows), ["key"], ["step"], "value", "total")
+    assert_rows(result, by_loop(rows, lambda values: float(sum(filter(None, values)))))
+
+
+def test_no_task_gets_the_dominant_group_whole(spark, small_tasks, rows):
+    with default_settings(spark, UNCOALESCED):
+        result = trailing_mean(table(spark, rows), ["key"], ["step"], "value", "mean", 7)
+        assert largest_task_share(result, "dominant") <= 0.5
+
+
+def test_rows_are_gathered_by_key_only_if_every_key_fits_a_task(spark, rows):
+    scattered = table(spark, rows).repartition(8)
+    with default_settings(spark, UNCOALESCED):
+        assert largest_task_share(gather_unless_skewed(scattered, ["key"]), "dominant") == 1
+        with default_settings(spark, {MAX_GROUP_ROWS: "399"}):
+            assert largest_task_share(gather_unless_skewed(scattered, ["key"]), "dominant") < 0.3
+
+
+def test_thinning_out_copies_keeps_every_distinct_row(spark):
+    distinct = [("a", 1, 1.0), ("a", 1, None), (None, 1, 1.0), ("", 1, 1.0)]
+    assert_rows(thin_out_copies(table(spark, distinct * 50).coalesce(1)), distinct)
