@@ -5,14 +5,16 @@ import json
 import logging
 from collections.abc import Sequence
 
-from shelfcast.cli import batch, streams
+from shelfcast.cli import batch, questions, streams
+from shelfcast.scratch import clear_scratch
 from shelfcast.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose result has the chosen command's function as ``run``."""
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for run, options in (*batch.COMMANDS, *streams.COMMANDS):
+    for run, options in (*batch.COMMANDS, *streams.COMMANDS, *questions.COMMANDS):
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
@@ -22,7 +24,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Whether it succeeds or raises, its intermediate results are cleared."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    print(json.dumps(args.run(build_session(), args)))
+    spark = build_session()
+    try:
+        print(json.dumps(args.run(spark, args)))
+    finally:
+        clear_scratch(spark)

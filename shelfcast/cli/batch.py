@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.cli import options
 from shelfcast.cli.options import Commands, Option
-from shelfcast.jobs import documents, history, moving_averages
+from shelfcast.jobs import document_database, documents, history, moving_averages
 from shelfcast.jobs.backfill import backfill_surge_alerts
 from shelfcast.jobs.daily_cycle import DailyCycle
 from shelfcast.jobs.dashboard import Dashboard
@@ -17,14 +17,13 @@ from shelfcast.jobs.what_if import publish_answers
 from shelfcast.operators.cleaning import cap_by_year, filter_sales
 from shelfcast.sources.documents import alerts_at, forecasts_at
 from shelfcast.sources.tables import read_as
-from shelfcast.storage import files
 from shelfcast.storage.tables import Table
 
 COMMANDS = Commands()
 
 _STORE = Option("--store", "the historical store")
 _LINES = Option("--lines", "line archive, or Parquet table of export lines")
-_FORECASTS = Option("--forecasts", "published forecasts, or Parquet forecast documents")
+_DATABASE = Option("--database", "MongoDB database with the collections forecasts and alerts")
 _INITIAL = Option("--initial-history", "Parquet sales history for the first run", default=None)
 
 
@@ -50,14 +49,14 @@ def forecast(spark: SparkSession, args: Namespace) -> dict:
     return forecast_from_csv(spark, args.csv, args.forecasts, args.alerts, args.quarantine, settings)
 
 
-@COMMANDS.add(*options.HISTORY, _FORECASTS, options.ALERT_STORE, *options.BASELINE, *options.RULES)
+@COMMANDS.add(
+    *options.HISTORY, options.FORECASTS, options.ALERT_STORE, *options.BASELINE, *options.RULES
+)
 def demand_alerts(spark: SparkSession, args: Namespace) -> dict:
     """Replace the batch alerts with those that existing forecasts raise."""
-    if not files.exists(spark, args.forecasts):
-        raise FileNotFoundError(f"there are no forecasts at {args.forecasts}")
     return publish_demand_alerts(
         options.history_from(spark, args).rows,
-        forecasts_at(spark, args.forecasts),
+        forecasts_at(spark, options.existing_path(spark, args.forecasts)),
         args.alerts,
         args.since,
         options.rules_from(args),
@@ -78,8 +77,8 @@ def extract(spark: SparkSession, args: Namespace) -> dict:
 
 @COMMANDS.add(
     *options.HISTORY,
-    _FORECASTS,
-    Option("--alerts", "the alert store, or Parquet alert documents"),
+    options.FORECASTS,
+    options.ALERTS,
     options.OUTPUT,
     options.STORES,
     Option("--max-rows", "show only --year of a history larger than this", type=int, default=None),
@@ -187,12 +186,15 @@ def daily_cycle(spark: SparkSession, args: Namespace) -> dict:
     )
 
 
-@COMMANDS.add(
-    Option("--table", "a published table"), Option("--rows", "rows to print", type=int, default=5)
-)
-def show(spark: SparkSession, args: Namespace) -> dict:
-    """Print the first rows of a published table, and list the folders that it no longer uses."""
-    table = Table(spark, args.table)
-    rows = table.read()
-    rows.show(args.rows, truncate=False)
-    return {"rows": rows.count(), "unused_folders": table.folder.unused_locations()}
+@COMMANDS.add(_DATABASE, Option("--data", "the data folder to copy them into"))
+def import_documents(spark: SparkSession, args: Namespace) -> dict:
+    """Copy the forecast and alert documents out of MongoDB."""
+    return document_database.import_documents(spark, args.database, args.data)
+
+
+@COMMANDS.add(options.FORECASTS, options.ALERTS, _DATABASE)
+def export_documents(spark: SparkSession, args: Namespace) -> dict:
+    """Replace the forecast and alert documents in MongoDB with the published ones."""
+    forecasts = forecasts_at(spark, options.existing_path(spark, args.forecasts))
+    alerts = alerts_at(spark, options.existing_path(spark, args.alerts))
+    return document_database.export_documents(forecasts, alerts, args.database)

@@ -12,11 +12,13 @@ from shelfcast.models.forest import ForestSettings
 from shelfcast.operators.averages import BASELINE_COLUMNS
 from shelfcast.sources.history import (
     NO_SOURCE,
+    CassandraSource,
     CsvSource,
     LoadedHistory,
     TableSource,
     load_first_usable,
 )
+from shelfcast.storage import files
 from shelfcast.streaming.runner import StreamOptions
 
 Command = Callable[[SparkSession, Namespace], dict]
@@ -52,28 +54,31 @@ UPDATES = Option("--updates", "Parquet table of nightly sales batches")
 OUTPUT = Option("--output", "where to publish the result")
 QUARANTINE = Option("--quarantine", "table for the rows that are set aside")
 ALERT_STORE = Option("--alerts", "the alert store")
+FORECASTS = Option("--forecasts", "published forecasts, or Parquet forecast documents")
+ALERTS = Option("--alerts", "the alert store, or Parquet alert documents")
 SEED = Option("--seed", "seed of the random forest", type=int, default=ForestSettings.seed)
 
 HISTORY = (
     Option("--history", "historical store or Parquet table of daily sales", default=None),
+    Option("--history-cassandra", "keyspace.table to fall back on", default=None),
     Option("--history-csv", "CSV exports to fall back on, in order", nargs="+", default=None),
 )
 
-RULES = (
-    Option("--stock-limit", "units that call for a restock", type=float, default=DemandRules.stock_limit),
-    Option(
-        "--baseline-gate",
-        "baseline that a series must exceed to spike or drop",
-        type=float,
-        default=DemandRules.baseline_gate,
-    ),
-    Option("--change", "relative change that is a spike or drop", type=float, default=DemandRules.change),
+RULES = tuple(
+    Option(flag, text, type=float, default=default)
+    for flag, text, default in (
+        ("--stock-limit", "units that call for a restock", DemandRules.stock_limit),
+        ("--baseline-gate", "baseline to exceed for a spike or drop", DemandRules.baseline_gate),
+        ("--change", "relative change that is a spike or drop", DemandRules.change),
+    )
+)
+
+SINCE = Option(
+    "--since", "first day of the period", type=dt.date.fromisoformat, default=ForecastSettings.since
 )
 
 BASELINE = (
-    Option(
-        "--since", "first day of the period", type=dt.date.fromisoformat, default=ForecastSettings.since
-    ),
+    SINCE,
     Option(
         "--baseline",
         "which moving average to compare with",
@@ -109,14 +114,24 @@ DEBUG = Option("--debug-rows", "changed rows to print per batch", type=int, defa
 
 
 def history_from(spark: SparkSession, args: Namespace) -> LoadedHistory:
+    """The history from the first usable source among the ``HISTORY`` options."""
     sources = [TableSource("table", args.history)] if args.history else []
+    if args.history_cassandra:
+        sources.append(CassandraSource("cassandra", args.history_cassandra))
     sources += [CsvSource(path, path) for path in args.history_csv or []]
     loaded = load_first_usable(spark, sources)
     if loaded.source == NO_SOURCE:
-        raise FileNotFoundError("neither --history nor --history-csv leads to any sales")
+        raise FileNotFoundError("none of the --history options leads to any sales")
     return loaded
 
 
+def existing_path(spark: SparkSession, path: str) -> str:
+    """``path``, for a command that would publish an empty result if it were mistyped."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"there is nothing at {path}")
+    return path
+
+
 def rules_from(args: Namespace) -> DemandRules:
     return DemandRules(args.stock_limit, args.baseline_gate, args.change)
 

@@ -56,6 +56,13 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_text(instant: str) -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
+    seconds = F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY)
+    clock = [F.floor(seconds / unit) % 60 for unit in (SECONDS_PER_HOUR, 60, 1)]
+    return F.concat(utc_day(instant), F.format_string(" %02d:%02d:%02d", *clock))
+
+
 def epoch_hour(instant: Column | str) -> Column:
     """Whole hours between the epoch and an instant."""
     return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
@@ -79,10 +86,10 @@ def days_after(day: Column, count: int) -> Column:
 
 
 def distinct_days(day: Column | str) -> Column:
-    """The number of different days in a group that covers one month, or one weekday of one year.
+    """The number of different days in a group that spans up to 64 days, or one weekday of a year.
 
-    No two such days lie a multiple of 64 days apart, so each has a bit of its own in one long. Unlike
-    ``count_distinct``, this combines before the shuffle and needs no second one.
+    No two such days lie a multiple of 64 days apart, so each has a bit of its own in one long.
+    Unlike ``count_distinct``, this combines before the shuffle and needs no second one.
     """
     day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.unix_date(day), 64))
     return F.bit_count(F.bit_or(day_bit)).cast("bigint")

@@ -1,9 +1,11 @@
 """Recomputing real-time alerts from archived events, to fill an outage of the live monitor."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.rules import SurgeRule
 from shelfcast.operators.surges import surge_candidates
+from shelfcast.scratch import observed
 from shelfcast.storage.alert_store import AlertStore
 
 
@@ -13,5 +15,6 @@ def backfill_surge_alerts(
     """Upsert the alerts that the monitor would end with on ``events``; others stay as they are."""
     table = AlertStore(events.sparkSession, alerts_path).realtime
     is_surge = rule.is_surge("total_sales")
-    written = table.upsert(surge_candidates(events, rule), withdraw=~is_surge)
-    return {"alerts": written.rows.where(is_surge).count()}
+    candidates, seen = observed(surge_candidates(events, rule), alerts=F.count_if(is_surge))
+    table.upsert(candidates, withdraw=~is_surge)
+    return {"alerts": seen.get["alerts"]}

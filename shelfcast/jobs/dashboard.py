@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import kpis, panels
 from shelfcast.schemas import HISTORY_ORDER
-from shelfcast.scratch import materialize_counted
+from shelfcast.scratch import materialize_observed
 from shelfcast.storage.layout import read_stores, table_by_store, with_store_block
 from shelfcast.storage.tables import Table, replace_together
 
@@ -34,8 +34,8 @@ class Dashboard:
 
         Without forecasts or alerts their panels are empty. Without history nothing is replaced.
         """
-        totals, series_count = materialize_counted(kpis.series_totals(history), "series-totals")
-        if not series_count:
+        totals, series = materialize_observed(kpis.series_totals(history), "series-totals")
+        if not series["rows"]:
             raise EmptyHistoryError("the sales history is empty; load it before the dashboard")
         contents = {
             "trend": with_store_block(panels.trend_lines(history, forecasts)),

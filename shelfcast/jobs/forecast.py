@@ -19,6 +19,7 @@ from shelfcast.operators.cleaning import filter_sales, selection
 from shelfcast.operators.features import PERIOD_START, training_table
 from shelfcast.schemas import HISTORY_ORDER
 from shelfcast.scratch import materialize
+from shelfcast.session import concurrently
 from shelfcast.sources.csv_exports import malformed, read_csv_files, well_formed
 from shelfcast.storage.alert_store import AlertStore
 from shelfcast.storage.tables import Table
@@ -56,8 +57,11 @@ def forecast_from_csv(
     lines = read_csv_files(spark, csv_path).where(wanted | F.col("reason").isNotNull())
     # Parsing is the costly part, so it happens once and everything else reads typed columns.
     lines = materialize(lines.withColumn("row_no", F.monotonically_increasing_id()), "export")
-    rejected = Table(spark, quarantine_path).replace(malformed(lines).drop("row_no"))
-    forest, levels = train(well_formed(lines), settings, _EXPORT_ORDER)
+    rejected, (forest, levels) = concurrently(
+        spark,
+        lambda: Table(spark, quarantine_path).replace(malformed(lines).drop("row_no")),
+        lambda: train(well_formed(lines), settings, _EXPORT_ORDER),
+    )
     written = publish(forest, levels, forecasts_path, alerts_path, settings)
     return {"malformed_lines": rejected, **written}
 
@@ -68,8 +72,12 @@ def train(
     """The forest and the series' baselines for the period and stores of ``settings``."""
     rows = training_table(filter_sales(history, stores=settings.stores), settings.since, order)
     rows = materialize(rows.drop(*CALENDAR), "training")
-    forest = fit_forest(sales_cells(rows, "onpromotion"), settings=settings.forest)
-    return forest, materialize(baselines(rows, order), "baselines")
+    forest, levels = concurrently(
+        rows.sparkSession,
+        lambda: fit_forest(sales_cells(rows, "onpromotion"), settings=settings.forest),
+        lambda: materialize(baselines(rows, order), "baselines"),
+    )
+    return forest, levels
 
 
 def publish(
@@ -84,11 +92,10 @@ def publish(
     Every store gets a forecast for every family, but only a series with history can raise an alert.
     """
     spark = levels.sparkSession
-    last_date = levels.agg(F.max("last_date")).first()[0]
-    outlook = chain_forecast(forest, forest.numbering, levels, last_date, settings.horizon)
+    outlook = chain_forecast(forest, levels, settings.horizon)
     compared = attach_baselines(outlook, levels, how="left")
 
     forecasts, alerts = Table(spark, forecasts_path), AlertStore(spark, alerts_path).batch
     new_forecasts = forecasts.stage(classify_forecasts(compared, settings.rules, settings.baseline))
-    new_alerts = alerts.stage(batch_alerts(new_forecasts.rows))
+    new_alerts = alerts.stage(batch_alerts(new_forecasts.read()))
     return {"forecasts": forecasts.publish(new_forecasts), "alerts": alerts.publish(new_alerts)}

@@ -8,7 +8,8 @@ from shelfcast.operators.cleaning import has_full_key
 from shelfcast.operators.ordered import number_rows
 from shelfcast.operators.revisions import delivered_revisions, loaded_revisions
 from shelfcast.schemas import TABLES
-from shelfcast.scratch import materialize
+from shelfcast.scratch import materialize, materialize_observed
+from shelfcast.session import concurrently
 from shelfcast.sources.csv_exports import (
     RAW_LINE_ORDER,
     malformed,
@@ -29,10 +30,9 @@ def archive_exports(spark: SparkSession, csv_path: str, archive_path: str) -> di
     """
     archive = Table(spark, archive_path)
     archive.create_if_missing(StructType.fromDDL(TABLES["sales_csv_lines"]))
-    known = materialize(
-        archive.read().groupBy("file_name").agg(F.max("line_id").alias("last_id")), "archived-files"
-    )
-    last_id = known.agg(F.max("last_id")).first()[0] or 0
+    by_file = archive.read().groupBy("file_name").agg(F.max("line_id").alias("last_id"))
+    known, seen = materialize_observed(by_file, "archived-files", last_id=F.max("last_id"))
+    last_id = seen["last_id"] or 0
     new = materialize(read_raw_lines(spark, csv_path).join(known, "file_name", "anti"), "new-lines")
     lines = number_rows(new, [], RAW_LINE_ORDER, "place").select(
         (F.col("place") + last_id).alias("line_id"), "file_name", "line"
@@ -58,9 +58,13 @@ def load_exports(lines: DataFrame, store_path: str, quarantine_path: str) -> dic
     checked = materialize(
         checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), "export"
     )
-    rejected = Table(spark, quarantine_path, key=["line_id"]).upsert(malformed(checked))
+    store, quarantine = HistoryStore(spark, store_path), Table(spark, quarantine_path, ["line_id"])
     sales = well_formed(checked).drop("id").withColumnRenamed("line_id", "id")
-    days = HistoryStore(spark, store_path).merge(loaded_revisions(sales, versions=F.count("*")))
+    days, rejected = concurrently(
+        spark,
+        lambda: store.merge(loaded_revisions(sales, versions=F.count("*"))),
+        lambda: quarantine.upsert(malformed(checked)),
+    )
     return {"days": days, "quarantined_lines": rejected.row_count}
 
 
@@ -77,6 +81,9 @@ def merge_updates(updates: DataFrame, store_path: str, quarantine_path: str) ->
     """
     spark = updates.sparkSession
     keyless = updates.where(~has_full_key()).distinct().withColumn("reason", F.lit(MISSING_KEY))
-    rejected = Table(spark, quarantine_path, key=["update_id"]).upsert(keyless)
-    days = HistoryStore(spark, store_path).merge(delivered_revisions(updates))
+    days, rejected = concurrently(
+        spark,
+        lambda: HistoryStore(spark, store_path).merge(delivered_revisions(updates)),
+        lambda: Table(spark, quarantine_path, key=["update_id"]).upsert(keyless),
+    )
     return {"merged_days": days, "quarantined_updates": rejected.row_count}

@@ -16,6 +16,9 @@ from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.scratch import materialize
 from shelfcast.storage.tables import Table
 
+# The first of the days that a stored average covers.
+FRAME_START = "averaged_from"
+
 _REVISION = (*SERIES_DAY, "sales", *PRECEDENCE)
 
 
@@ -24,7 +27,12 @@ def _over_last_week(aggregate: Column) -> Column:
 
 
 def _with_average(days: DataFrame) -> DataFrame:
-    return days.withColumn(MOVING_AVERAGE, _over_last_week(F.avg(finite("sales"))))
+    return days.withColumns(
+        {
+            MOVING_AVERAGE: _over_last_week(F.avg(finite("sales"))),
+            FRAME_START: _over_last_week(F.min("sale_date")),
+        }
+    )
 
 
 def _table(spark: SparkSession, path: str) -> Table:
@@ -32,7 +40,7 @@ def _table(spark: SparkSession, path: str) -> Table:
 
 
 def build_averages(history: DataFrame, table_path: str) -> int:
-    """Replace the table with each day's winning sales and the mean of its last seven finite ones."""
+    """Replace the table with each day's winning sales and their mean over the last seven days."""
     days = loaded_revisions_by_series(history).select(*_REVISION)
     return _table(history.sparkSession, table_path).replace(_with_average(days))
 
@@ -40,12 +48,12 @@ def build_averages(history: DataFrame, table_path: str) -> int:
 def refresh_averages(updates: DataFrame, table_path: str) -> DataFrame:
     """Apply nightly batches, after which the table equals one rebuilt from scratch.
 
-    Only the updated series are recomputed, and only the days with an updated one among their seven
-    are written. Those days are returned, with the average they had before as ``previous_avg``.
+    Only the recent days of the updated series are shuffled, and only the days with an updated one
+    among their seven are written. Those are returned, with their former mean as ``previous_avg``.
     """
     table = _table(updates.sparkSession, table_path)
     delivered = materialize(delivered_revisions(updates).select(*_REVISION), "updates")
-    stored = table.read().join(delivered, list(SERIES), "semi")
+    stored = _days_in_reach(table.read(), delivered).drop(FRAME_START)
     revisions = stored.withColumn("is_update", F.lit(False)).unionByName(
         delivered.withColumn("is_update", F.lit(True)), allowMissingColumns=True
     )
@@ -58,8 +66,19 @@ def refresh_averages(updates: DataFrame, table_path: str) -> DataFrame:
         previous_avg=F.max(MOVING_AVERAGE),
     )
     reached = _with_average(days).withColumn("is_reached", _over_last_week(F.max("is_update")))
-    refreshed = materialize(
-        reached.where("is_reached").select(*_REVISION, MOVING_AVERAGE, "previous_avg"), "refreshed"
-    )
+    refreshed = materialize(reached.where("is_reached").drop("is_update", "is_reached"), "averages")
     table.upsert(refreshed.drop("previous_avg"))
     return refreshed.select(*SERIES_DAY, MOVING_AVERAGE, "previous_avg")
+
+
+def _days_in_reach(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each updated series' stored days from the frame that precedes its first update."""
+    first_updates = delivered.groupBy(*SERIES).agg(F.min("sale_date").alias("first_update"))
+    frame_before = F.max(F.when(F.col("sale_date") < F.col("first_update"), F.col(FRAME_START)))
+    starts = (
+        stored.join(first_updates, list(SERIES))
+        .groupBy(*SERIES)
+        .agg(F.coalesce(frame_before, F.min("sale_date")).alias("needed_from"))
+    )
+    marked = stored.join(materialize(starts, "first-days"), list(SERIES))
+    return marked.where(F.col("sale_date") >= F.col("needed_from")).drop("needed_from")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.what_if import answer_per_series, has_enough_history
+from shelfcast.scratch import observed
 from shelfcast.storage.tables import Table
 
 
@@ -11,12 +12,12 @@ def publish_answers(
     history: DataFrame, scenarios: DataFrame, output_path: str, seed: int = 42
 ) -> dict[str, int]:
     """Replace the answers table, using one forest per series, and report what was not answered."""
-    table = Table(history.sparkSession, output_path)
-    table.replace(answer_per_series(history, scenarios, seed=seed))
-    report = table.read().agg(
-        F.count("*").alias("scenarios"),
-        F.count("predicted_sales").alias("answered"),
-        F.count_if(~has_enough_history()).alias("refused_for_short_history"),
-        F.count_if(has_enough_history() & F.col("target_date").isNull()).alias("without_date"),
+    answers, seen = observed(
+        answer_per_series(history, scenarios, seed=seed),
+        answered=F.count("predicted_sales"),
+        refused_for_short_history=F.count_if(~has_enough_history()),
+        without_date=F.count_if(has_enough_history() & F.col("target_date").isNull()),
     )
-    return report.first().asDict()
+    Table(history.sparkSession, output_path).replace(answers)
+    report = seen.get
+    return {"scenarios": report.pop("rows"), **report}

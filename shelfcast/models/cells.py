@@ -2,38 +2,57 @@
 
 The pooled models see only the day, the family and a few small numbers, so rows that agree on those
 differ in nothing but their sales. A cell keeps their count, mean and variance, which is all that
-squared error depends on. The history is thus read once, and training and testing then run on a table
-whose size is set by the calendar and the catalogue rather than by the number of stores.
+squared error depends on. The history is thus read once, and training and testing then run on a
+table whose size is set by the calendar and the catalogue rather than by the number of stores.
 """
 
 import datetime as dt
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import sum_or_zero
-from shelfcast.scratch import materialize
+from shelfcast.scratch import materialize_observed
 
 # Sales levels are told apart in steps of about 1/12 of their size, which is finer than the
 # forty-odd thresholds that a forest tries on any one feature.
 BANDS_PER_E_FOLD = 12
 
 
-class CellTotals(NamedTuple):
+@dataclass(frozen=True)
+class SalesCells:
+    """A ``table`` of ``size`` cells, and the totals of the sales rows that they stand for."""
+
+    table: DataFrame
+    size: int
     row_count: int
     mean_sales: float | None
     last_date: dt.date | None
 
+    def where(self, condition: Column) -> "SalesCells":
+        """The cells that meet ``condition``, with their own totals."""
+        table = self.table.where(condition)
+        return SalesCells(table, *table.agg(F.count("*"), *_totals().values()).first())
+
+
+def _totals() -> dict[str, Column]:
+    return {
+        "row_count": sum_or_zero("row_count"),
+        "mean_sales": mean_over_rows("mean_sales"),
+        "last_date": F.max("sale_date"),
+    }
 
-def sales_cells(sales: DataFrame, *features: Column | str) -> DataFrame:
+
+def sales_cells(sales: DataFrame, *features: Column | str) -> SalesCells:
     """The cells of ``sales`` by day, family and ``features``, computed once and kept in scratch."""
     cells = sales.groupBy("sale_date", "family", *features).agg(
         F.count("*").alias("row_count"),
         F.avg("sales").alias("mean_sales"),
         F.var_pop("sales").alias("variance"),
     )
-    return materialize(cells, "cells")
+    table, totals = materialize_observed(cells, "cells", **_totals())
+    return SalesCells(table, size=totals.pop("rows"), **totals)
 
 
 def level_band(level: Column | str) -> Column:
@@ -41,17 +60,11 @@ def level_band(level: Column | str) -> Column:
     return F.rint(F.asinh(level) * BANDS_PER_E_FOLD)
 
 
-def mean_over_rows(value: Column | str) -> Column:
-    """The mean of a cell's ``value`` over the sales rows that the cells stand for."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.sum(F.col("row_count") * value.cast("double")) / F.sum("row_count")
-
-
-def rmse(prediction: Column) -> Column:
-    """The root mean squared error of ``prediction`` over the rows that the cells stand for."""
-    return F.sqrt(mean_over_rows(F.col("variance") + F.pow(F.col("mean_sales") - prediction, 2)))
+def mean_over_rows(expression: str) -> Column:
+    """The mean of a SQL ``expression`` on cells over the sales rows that they stand for."""
+    return F.expr(f"sum(row_count * double({expression})) / sum(row_count)")
 
 
-def cell_totals(cells: DataFrame) -> CellTotals:
-    figures = [sum_or_zero("row_count"), mean_over_rows("mean_sales"), F.max("sale_date")]
-    return CellTotals(*cells.agg(*figures).first())
+def rmse(prediction: str) -> Column:
+    """The root mean squared error of a column of cells over the rows that they stand for."""
+    return F.sqrt(mean_over_rows(f"variance + pow(mean_sales - {prediction}, 2)"))

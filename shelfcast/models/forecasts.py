@@ -1,18 +1,15 @@
 """The forecasting methods. Those that fit a model take rows that are fit to train on."""
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import promo_flag
+from shelfcast.functions.dates import SATURDAY, SUNDAY, distinct_days, promo_flag
 from shelfcast.functions.numbers import array_mean
-from shelfcast.models.cells import cell_totals, level_band, sales_cells
+from shelfcast.models.cells import level_band, sales_cells
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest
 from shelfcast.models.grid import HORIZON, for_every_store, with_coming_days
 from shelfcast.models.inputs import CALENDAR, FEATURES
 from shelfcast.models.linear import FamilyInterceptModel, fit_family_intercepts
-from shelfcast.models.numbering import FamilyNumbering
 from shelfcast.operators.averages import WEEK, recent_mean
 from shelfcast.operators.cleaning import measured_rows
 from shelfcast.operators.daily import daily_totals
@@ -20,21 +17,20 @@ from shelfcast.operators.keyed import last_rows
 from shelfcast.operators.ordered import trailing_mean
 from shelfcast.schemas import HISTORY_ORDER, SERIES
 
+# The weekday forecast looks back over this many days.
+RECENT_DAYS = 4 * WEEK
+
 
 def chain_forecast(
-    model: SalesForest | FamilyInterceptModel,
-    numbering: FamilyNumbering,
-    stores: DataFrame,
-    last_date: dt.date | None,
-    horizon: int = HORIZON,
+    model: SalesForest | FamilyInterceptModel, stores: DataFrame, horizon: int = HORIZON
 ) -> DataFrame:
     """A pooled model's forecast without promotions for every store, known family and coming day.
 
     The model doesn't see the store, so each family's days are scored once and then handed out.
     """
-    days = with_coming_days(numbering.table.select("family"), last_date, horizon)
+    days = with_coming_days(model.numbering.families(), model.last_date, horizon)
     scored = model.predict(days, day="forecast_date").drop("onpromotion")
-    grid = for_every_store(scored, numbering, stores)
+    grid = for_every_store(scored, model.numbering, stores)
     return grid.select(*SERIES, "forecast_date", "predicted_sales")
 
 
@@ -42,17 +38,13 @@ def by_forest(
     sales: DataFrame, settings: ForestSettings = ForestSettings(), horizon: int = HORIZON
 ) -> DataFrame:
     """The forecast of a forest on calendar, family and promotions; it is equal in all stores."""
-    cells = sales_cells(sales, "onpromotion")
-    forest = fit_forest(cells, FEATURES, settings)
-    return chain_forecast(forest, forest.numbering, sales, cell_totals(cells).last_date, horizon)
+    forest = fit_forest(sales_cells(sales, "onpromotion"), FEATURES, settings)
+    return chain_forecast(forest, sales, horizon)
 
 
 def by_linear_regression(sales: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """The least-squares forecast with an intercept per family; it is equal in all stores."""
-    cells = sales_cells(sales, "onpromotion")
-    model = fit_family_intercepts(cells)
-    numbering = FamilyNumbering.learn(cells)
-    return chain_forecast(model, numbering, sales, cell_totals(cells).last_date, horizon)
+    return chain_forecast(fit_family_intercepts(sales_cells(sales, "onpromotion")), sales, horizon)
 
 
 def by_store_level(
@@ -67,10 +59,11 @@ def by_store_level(
     )
     band = level_band("recent_level").alias("level_band")
     cells = sales_cells(levelled, "onpromotion", band)
-    forest = fit_forest(cells.dropna(subset="level_band"), (*FEATURES, "level_band"), settings)
+    with_level = cells.where(F.isnotnull("level_band"))
+    forest = fit_forest(with_level, (*FEATURES, "level_band"), settings)
 
     levels = recent_mean(sales, SERIES, HISTORY_ORDER, "recent_level").select("*", band)
-    days = with_coming_days(levels, cell_totals(cells).last_date, horizon)
+    days = with_coming_days(levels, cells.last_date, horizon)
     scored = forest.predict(days, day="forecast_date")
     return scored.select(*SERIES, "forecast_date", "recent_level", "predicted_sales")
 
@@ -82,13 +75,12 @@ def promotion_uplift(
     cells = sales_cells(sales, promo_flag().alias("is_promo"))
     forest = fit_forest(cells, (*CALENDAR, "family_idx", "is_promo"), settings)
 
-    families = forest.numbering.table.select("family")
-    days = with_coming_days(families, cell_totals(cells).last_date, horizon)
+    days = with_coming_days(forest.numbering.families(), forest.last_date, horizon)
     for flag, name in enumerate(("plain_sales", "promo_sales")):
         days = forest.predict(days.withColumn("is_promo", F.lit(flag)), "forecast_date", name)
     best_first = Window.partitionBy("family").orderBy(F.desc("uplift"), "forecast_date")
     return (
-        days.drop("onpromotion", "is_promo")
+        days.drop("family_idx", "onpromotion", "is_promo")
         .withColumn("uplift", F.col("promo_sales") - F.col("plain_sales"))
         .withColumn("is_best_day", F.row_number().over(best_first) == 1)
     )
@@ -117,3 +109,26 @@ def by_recursive_average(history: DataFrame, horizon: int = HORIZON) -> DataFram
         F.date_add(last_date, step).alias("forecast_date"),
         "predicted_sales",
     )
+
+
+def by_weekday_average(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """A forecast without a model: each day is its weekday's mean over the last four weeks.
+
+    A series that lacks the weekday gets its mean day of those weeks, and one that has no sales in
+    them gets no forecast. Only those weeks are aggregated, in one shuffle.
+    """
+    sales, day = measured_rows(history), F.col("sale_date")
+    last_date = sales.agg(F.max(day)).first()[0]
+
+    def mean_day(counts: Column) -> Column:
+        return F.sum(F.when(counts, F.col("sales"))) / distinct_days(F.when(counts, day))
+
+    weekdays = [mean_day(F.dayofweek(day) == weekday) for weekday in range(SUNDAY, SATURDAY + 1)]
+    means = (
+        sales.where(day > F.date_sub(F.lit(last_date).cast("date"), RECENT_DAYS))
+        .groupBy(*SERIES)
+        .agg(F.array(*weekdays).alias("by_weekday"), mean_day(F.lit(True)).alias("any_day"))
+    )
+    prediction = F.coalesce(F.element_at("by_weekday", F.dayofweek("forecast_date")), "any_day")
+    days = with_coming_days(means, last_date, horizon)
+    return days.select(*SERIES, "forecast_date", prediction.alias("predicted_sales"))

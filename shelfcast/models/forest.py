@@ -1,21 +1,29 @@
-"""The pooled random forest: one model of sales for all stores and families."""
+"""The pooled random forest: one MLlib model of sales for all stores and families."""
 
+import datetime as dt
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.models.cells import SalesCells
 from shelfcast.models.inputs import FEATURES, model_inputs
 from shelfcast.models.numbering import FamilyNumbering
-from shelfcast.session import concurrently
+from shelfcast.operators.cleaning import all_filled
+from shelfcast.session import cached, concurrently
 from shelfcast.storage.versions import VersionedFolder
 
-CELLS_PER_PARTITION = 10_000
-MAX_TRAINING_PARTITIONS = 2_000
+# Every level of the trees is one pass over the cells. With n tasks for n * n times this many cells,
+# the tasks' work and the cost of merging their statistics grow alike.
+_CELLS_FOR_ONE_TASK = 4_000
+
+# Of fewer cells than this, a resample might hold none, and its tree would predict 0.
+_MIN_CELLS_TO_RESAMPLE = 30
 
 _VECTOR = "_features"
 _PREDICTION = "_prediction"
@@ -34,7 +42,7 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class SalesForest:
-    """A fitted forest with the family numbering it was trained with.
+    """A fitted forest with the family numbering and the last day that it was trained with.
 
     A forest that had no rows to learn from has no ``model`` and predicts null.
     """
@@ -42,6 +50,7 @@ class SalesForest:
     model: RandomForestRegressionModel | None
     numbering: FamilyNumbering
     features: Sequence[str]
+    last_date: dt.date | None
 
     def predict(
         self, rows: DataFrame, day: str = "sale_date", name: str = "predicted_sales"
@@ -54,8 +63,8 @@ class SalesForest:
             return rows.withColumn(name, F.lit(None).cast("double"))
         inputs = model_inputs(rows, self.numbering, day)
         scored = self.model.transform(_with_vector(inputs, self.features, self.numbering))
-        is_complete = sum(F.col(feature).isNull().cast("int") for feature in self.features) == 0
-        return scored.select(*rows.columns, F.when(is_complete, F.col(_PREDICTION)).alias(name))
+        prediction = F.when(all_filled(self.features), F.col(_PREDICTION))
+        return scored.select(*rows.columns, prediction.alias(name))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error that the splits remove; all 0 if nothing splits."""
@@ -68,23 +77,23 @@ class SalesForest:
         published = VersionedFolder(self.numbering.table.sparkSession, path)
         part = published.new_part()
         self.numbering.table.write.parquet(f"{published.location(part)}/families")
+        details = {"features": list(self.features), "families": self.numbering.size}
         if self.model is not None:
             self.model.save(f"{published.location(part)}/trees")
-        published.publish(
-            part,
-            features=list(self.features),
-            families=self.numbering.size,
-            has_trees=self.model is not None,
-        )
+            details["last_date"] = self.last_date.isoformat()
+        published.publish(part, **details)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SalesForest":
+        """The forest that was saved at ``path`` last."""
         published = VersionedFolder(spark, path)
         saved = published.require_latest()
         folder = published.location(saved["parts"][0])
-        model = RandomForestRegressionModel.load(f"{folder}/trees") if saved["has_trees"] else None
         numbering = FamilyNumbering(spark.read.parquet(f"{folder}/families"), saved["families"])
-        return cls(model, numbering, saved["features"])
+        if not numbering.size:
+            return cls(None, numbering, saved["features"], None)
+        model = RandomForestRegressionModel.load(f"{folder}/trees")
+        return cls(model, numbering, saved["features"], dt.date.fromisoformat(saved["last_date"]))
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -92,7 +101,7 @@ class SalesForest:
 
 
 def fit_forest(
-    cells: DataFrame,
+    cells: SalesCells,
     features: Sequence[str] = FEATURES,
     settings: ForestSettings = ForestSettings(),
 ) -> SalesForest:
@@ -105,48 +114,51 @@ def fit_forest(
 
 
 def fit_forests(
-    cells: DataFrame, features: Sequence[str], candidates: Sequence[ForestSettings]
+    cells: SalesCells, features: Sequence[str], candidates: Sequence[ForestSettings]
 ) -> list[SalesForest]:
     """One forest per candidate, fitted side by side on the same cells."""
-    numbering = FamilyNumbering.learn(cells)
-    if numbering.size == 0:
-        return [SalesForest(None, numbering, features) for _ in candidates]
+    numbering = FamilyNumbering.learn(cells.table)
+    if not cells.size:
+        return [SalesForest(None, numbering, features, None) for _ in candidates]
 
     # MLlib resamples partition by partition. A layout that depends on the cells alone makes a seed
     # give the same forest whatever the cluster's size or the input's files.
-    partitions = min(math.ceil(cells.count() / CELLS_PER_PARTITION), MAX_TRAINING_PARTITIONS)
+    tasks = math.ceil(math.sqrt(cells.size / _CELLS_FOR_ONE_TASK))
     identity = ["sale_date", *features]
-    laid_out = model_inputs(cells, numbering).repartition(partitions, *identity)
-    training = _with_vector(laid_out.sortWithinPartitions(*identity), features, numbering)
-
-    def fit(settings: ForestSettings) -> SalesForest:
-        regressor = RandomForestRegressor(
-            featuresCol=_VECTOR,
-            labelCol="mean_sales",
-            weightCol="row_count",
-            predictionCol=_PREDICTION,
-            numTrees=settings.trees,
-            maxDepth=settings.depth,
-            maxBins=max(settings.bins, numbering.size + 1),
-            featureSubsetStrategy=settings.features_per_split,
-            seed=settings.seed,
-        )
-        return SalesForest(regressor.fit(training), numbering, features)
-
-    return concurrently(cells.sparkSession, fit, candidates)
+    laid_out = model_inputs(cells.table, numbering).repartition(tasks, *identity)
+    vectors = _with_vector(laid_out.sortWithinPartitions(*identity), features, numbering)
+
+    with cached(vectors.select(_VECTOR, "mean_sales", "row_count")) as training:
+        regressors = [_regressor(settings, numbering.size, cells.size) for settings in candidates]
+        fits = [partial(regressor.fit, training) for regressor in regressors]
+        models = concurrently(training.sparkSession, *fits)
+    return [SalesForest(model, numbering, features, cells.last_date) for model in models]
+
+
+def _regressor(settings: ForestSettings, families: int, cells: int) -> RandomForestRegressor:
+    return RandomForestRegressor(
+        featuresCol=_VECTOR,
+        labelCol="mean_sales",
+        weightCol="row_count",
+        predictionCol=_PREDICTION,
+        numTrees=settings.trees,
+        maxDepth=settings.depth,
+        maxBins=max(settings.bins, families),
+        bootstrap=cells >= _MIN_CELLS_TO_RESAMPLE,
+        featureSubsetStrategy=settings.features_per_split,
+        seed=settings.seed,
+    )
 
 
 def _with_vector(
     inputs: DataFrame, features: Sequence[str], numbering: FamilyNumbering
 ) -> DataFrame:
-    """Add the feature vector, with the family declared as a category and 0 in place of null."""
-    category = {"ml_attr": {"type": "nominal", "num_vals": numbering.size + 1}}
-    slots = {feature: f"_slot_{feature}" for feature in features}
-    values = [
-        F.coalesce(F.col(feature).cast("double"), F.lit(0.0)).alias(
-            slot, metadata=category if feature == "family_idx" else {}
-        )
-        for feature, slot in slots.items()
-    ]
-    assembler = VectorAssembler(inputCols=list(slots.values()), outputCol=_VECTOR)
-    return assembler.transform(inputs.select("*", *values))
+    """Add the feature vector, with the family declared as a category.
+
+    Only the known families are declared, since MLlib refuses more categories than training rows.
+    At each split the unseen family then goes the way that most families go.
+    """
+    category = {"ml_attr": {"type": "nominal", "num_vals": numbering.size}}
+    family = F.col("family_idx").cast("double").alias("family_idx", metadata=category)
+    assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR, handleInvalid="keep")
+    return assembler.transform(inputs.withColumn("family_idx", family))

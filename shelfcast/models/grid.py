@@ -9,7 +9,7 @@ from shelfcast.functions.dates import calendar_columns, days_after
 from shelfcast.models.numbering import FamilyNumbering
 from shelfcast.operators.partitioning import over_all_cores
 from shelfcast.schemas import SERIES
-from shelfcast.scratch import materialize
+from shelfcast.scratch import materialize_observed
 
 HORIZON = 7
 
@@ -44,13 +44,10 @@ def for_every_store(
 
 def forecast_grid(sales: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """The grid for the stores and families of ``sales``, also for pairs that have no history."""
-    series = materialize(
-        sales.groupBy(*SERIES).agg(
-            F.count("*").alias("row_count"), F.max("sale_date").alias("last_date")
-        ),
-        "series",
+    series = sales.groupBy(*SERIES).agg(
+        F.count("*").alias("row_count"), F.max("sale_date").alias("last_date")
     )
+    series, seen = materialize_observed(series, "series", last_date=F.max("last_date"))
     numbering = FamilyNumbering.learn(series)
-    last_date = series.agg(F.max("last_date")).first()[0]
-    days = with_coming_days(numbering.table.select("family"), last_date, horizon)
+    days = with_coming_days(numbering.families(), seen["last_date"], horizon)
     return for_every_store(days.withColumns(calendar_columns("forecast_date")), numbering, series)

@@ -5,6 +5,7 @@ pseudo-inverse. That stays exact when features are constant or collinear, as the
 the year are in a short history.
 """
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_columns
-from shelfcast.models.cells import mean_over_rows
+from shelfcast.models.cells import SalesCells, mean_over_rows
 from shelfcast.models.inputs import CALENDAR, FEATURES, model_inputs
 from shelfcast.models.numbering import FamilyNumbering
 from shelfcast.scratch import materialize
@@ -30,6 +31,8 @@ class FamilyInterceptModel:
 
     intercepts: DataFrame
     slopes: dict[str, float]
+    numbering: FamilyNumbering
+    last_date: dt.date | None
 
     def predict(
         self, rows: DataFrame, day: str = "sale_date", name: str = "predicted_sales"
@@ -54,10 +57,10 @@ class PlainLinearModel:
         return model_inputs(rows, self.numbering, day).select(*rows.columns, fitted.alias(name))
 
 
-def fit_family_intercepts(cells: DataFrame) -> FamilyInterceptModel:
-    """Subtracting each family's means removes its intercept, so no indicator columns are needed."""
+def fit_family_intercepts(cells: SalesCells) -> FamilyInterceptModel:
+    """Subtracting a family's means removes its intercept, so no indicator columns are needed."""
     features = (*CALENDAR, "onpromotion")
-    inputs = cells.withColumns(calendar_columns("sale_date"))
+    inputs = cells.table.withColumns(calendar_columns("sale_date"))
     names = [*features, _TARGET]
     means = materialize(
         inputs.groupBy("family").agg(*[mean_over_rows(name).alias(name) for name in names]),
@@ -67,16 +70,18 @@ def fit_family_intercepts(cells: DataFrame) -> FamilyInterceptModel:
         "row_count", *[(inputs[name] - means[name]).alias(name) for name in names]
     )
     slopes = _solve(centred, features)
-    intercept = (F.col(_TARGET) - _effect(slopes)).alias("intercept")
-    return FamilyInterceptModel(means.select("family", intercept), slopes)
+    intercepts = means.select("family", (F.col(_TARGET) - _effect(slopes)).alias("intercept"))
+    numbering = FamilyNumbering.learn(cells.table)
+    return FamilyInterceptModel(intercepts, slopes, numbering, cells.last_date)
 
 
-def fit_plain_linear(cells: DataFrame, numbering: FamilyNumbering) -> PlainLinearModel:
-    inputs = model_inputs(cells, numbering)
+def fit_plain_linear(cells: SalesCells, numbering: FamilyNumbering) -> PlainLinearModel:
+    """Least squares on the forest's own features; without cells the model predicts null."""
+    if not cells.size:
+        return PlainLinearModel(numbering, None, {})
+    inputs = model_inputs(cells.table, numbering)
     names = [*FEATURES, _TARGET]
     means = inputs.agg(*[mean_over_rows(name).alias(name) for name in names]).first()
-    if means[_TARGET] is None:
-        return PlainLinearModel(numbering, None, {})
     centred = inputs.withColumns({name: F.col(name) - means[name] for name in names})
     slopes = _solve(centred, FEATURES)
     intercept = means[_TARGET] - sum(means[name] * slope for name, slope in slopes.items())
@@ -90,11 +95,11 @@ def _effect(slopes: dict[str, float]) -> Column:
 def _solve(centred: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """The least-squares slopes for cells whose features and target have a mean of 0."""
     products = [
-        F.coalesce(mean_over_rows(F.col(feature) * F.col(other)), F.lit(0.0))
+        mean_over_rows(f"{feature} * {other}")
         for feature in features
         for other in (*features, _TARGET)
     ]
-    moments = np.array(centred.agg(*products).first()).reshape(len(features), -1)
+    moments = np.reshape([m or 0.0 for m in centred.agg(*products).first()], (len(features), -1))
     covariance, with_target = moments[:, :-1], moments[:, -1]
     spread = np.sqrt(np.diag(covariance))
     spread[spread == 0] = 1.0

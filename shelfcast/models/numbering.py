@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ordered import number_rows
-from shelfcast.scratch import materialize_counted
+from shelfcast.scratch import materialize_observed
 
 
 @dataclass(frozen=True)
@@ -27,12 +27,19 @@ class FamilyNumbering:
         ranked = number_rows(
             families.withColumn("rarity", -F.col("row_count")), [], ["rarity", "family"], "place"
         )
-        family_idx = (F.col("place") - 1).cast("int").alias("family_idx")
-        return cls(*materialize_counted(ranked.select(family_idx, "family", "row_count"), "families"))
+        numbered = ranked.selectExpr("int(place - 1) AS family_idx", "family", "row_count")
+        table, written = materialize_observed(numbered, "families")
+        return cls(table, written["rows"])
+
+    def families(self) -> DataFrame:
+        """Each known ``family`` with its ``family_idx``."""
+        return self.table.drop("row_count")
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``family_idx`` to a table or stream with a ``family`` column."""
-        known = rows.join(self.table.select("family", "family_idx"), "family", "left")
+        """Add ``family_idx`` to a table or stream with a ``family``, unless it has one already."""
+        if "family_idx" in rows.columns:
+            return rows
+        known = rows.join(self.families(), "family", "left")
         return known.withColumn("family_idx", F.coalesce("family_idx", F.lit(self.size)))
 
     def listing(self) -> DataFrame:

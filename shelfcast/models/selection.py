@@ -1,14 +1,16 @@
-"""Choosing and explaining models. Tests are chronological: no model sees the days it is tested on."""
+"""Choosing and explaining models. No model sees the days that it is tested on."""
 
 import datetime as dt
 import itertools
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.cells import cell_totals, rmse, sales_cells
+from shelfcast.models.cells import SalesCells, rmse, sales_cells
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest, fit_forests
 from shelfcast.models.inputs import FEATURES
 from shelfcast.models.linear import fit_plain_linear
@@ -18,51 +20,53 @@ from shelfcast.schemas import HISTORY_ORDER, SERIES
 from shelfcast.session import concurrently, small_frame
 
 
-def _split_at(rows: DataFrame, origin: dt.date | None) -> tuple[DataFrame, DataFrame]:
-    """The rows up to ``origin``, and those of the week after it."""
-    day, last_known = F.col("sale_date"), F.lit(origin).cast("date")
-    in_test_week = (day > last_known) & (day <= F.date_add(last_known, WEEK))
-    return rows.where(day <= last_known), rows.where(in_test_week)
+class _Score(NamedTuple):
+    """``mean_rmse``, the error of always predicting the training mean, is the mark to beat."""
 
+    test_rows: int | None
+    mean_rmse: float | None
+    forest_rmse: float | None
 
-def _weeks_before_end(cells: DataFrame, weeks: int) -> list[dt.date]:
-    """The days one to ``weeks`` weeks before the last day of ``cells``; none if there are no cells."""
-    last_date = cell_totals(cells).last_date
-    return [last_date - dt.timedelta(weeks=n) for n in range(1, weeks + 1)] if last_date else []
 
+class _HoldOut:
+    """Cells split at an ``origin``: those up to it train, and those of the next week test."""
 
-def _hold_out_origin(cells: DataFrame) -> dt.date | None:
-    return next(iter(_weeks_before_end(cells, 1)), None)
+    def __init__(self, cells: SalesCells, weeks_before_end: int = 1):
+        self.origin = cells.last_date and cells.last_date - dt.timedelta(weeks=weeks_before_end)
+        self.training = cells.where(F.col("sale_date") <= self.origin)
+        training_mean = F.lit(self.training.mean_sales).cast("double")
+        self.test = cells.table.where(self.is_tested()).withColumn("training_mean", training_mean)
 
+    def is_tested(self) -> Column:
+        origin = F.lit(self.origin).cast("date")
+        return F.col("sale_date").between(F.date_add(origin, 1), F.date_add(origin, WEEK))
 
-def _test(forest: SalesForest, test: DataFrame, training_mean: float) -> tuple[int, float, float]:
-    """The number of test rows, and the RMSE of the training mean and of the forest on them."""
-    figures = [F.sum("row_count"), rmse(F.lit(training_mean)), rmse(F.col("predicted_sales"))]
-    return tuple(forest.predict(test).agg(*figures).first())
+    def score(self, forest: SalesForest) -> _Score:
+        figures = [F.sum("row_count"), rmse("training_mean"), rmse("predicted_sales")]
+        return _Score(*forest.predict(self.test).agg(*figures).first())
 
 
 def compare_models(sales: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The last week's rows as predicted by linear regression and by the forest, with each RMSE.
 
-    ``mean_rmse``, the error of always predicting the training mean, is the mark to beat.
+    ``mean_rmse`` is the error of always predicting the training mean.
     """
-    cells = sales_cells(sales, "onpromotion")
-    origin = _hold_out_origin(cells)
-    training, test = _split_at(cells, origin)
-    forest = fit_forest(training, FEATURES, settings)
-    linear = fit_plain_linear(training, forest.numbering)
+    split = _HoldOut(sales_cells(sales, "onpromotion"))
+    forest = fit_forest(split.training, FEATURES, settings)
+    linear = fit_plain_linear(split.training, forest.numbering)
 
     def predict_both(rows: DataFrame) -> DataFrame:
-        return forest.predict(linear.predict(rows, name="linear_sales"), name="forest_sales")
+        by_line = linear.predict(forest.numbering.encode(rows), name="linear_sales")
+        return forest.predict(by_line, name="forest_sales")
 
-    errors = predict_both(test).agg(
-        rmse(F.col("linear_sales")).alias("linear_rmse"),
-        rmse(F.col("forest_sales")).alias("forest_rmse"),
-        rmse(F.lit(cell_totals(training).mean_sales)).alias("mean_rmse"),
+    errors = predict_both(split.test).agg(
+        rmse("linear_sales").alias("linear_rmse"),
+        rmse("forest_sales").alias("forest_rmse"),
+        rmse("training_mean").alias("mean_rmse"),
     )
-    overall = [F.lit(error).cast("double").alias(n) for n, error in errors.first().asDict().items()]
-    test_rows = predict_both(_split_at(sales, origin)[1]).dropna(subset="forest_sales")
-    return test_rows.select("id", "sales", "linear_sales", "forest_sales", *overall)
+    overall = {name: F.lit(error).cast("double") for name, error in errors.first().asDict().items()}
+    test_rows = predict_both(sales.where(split.is_tested() & F.lit(split.training.size > 0)))
+    return test_rows.select("id", "sales", "linear_sales", "forest_sales").withColumns(overall)
 
 
 def tune_forest(
@@ -73,19 +77,17 @@ def tune_forest(
 ) -> DataFrame:
     """The RMSE of each forest size and depth on the last week. Of equals, the smaller is best."""
     spark = sales.sparkSession
-    cells = sales_cells(sales, "onpromotion")
-    training, test = _split_at(cells, _hold_out_origin(cells))
-    known = cell_totals(training)
-    shapes = list(itertools.product(trees, depths)) if known.row_count else []
+    split = _HoldOut(sales_cells(sales, "onpromotion"))
+    shapes = list(itertools.product(trees, depths)) if split.training.size else []
     candidates = [replace(settings, trees=size, depth=depth) for size, depth in shapes]
-    forests = fit_forests(training, FEATURES, candidates)
-    scores = concurrently(spark, lambda forest: _test(forest, test, known.mean_sales), forests)
+    forests = fit_forests(split.training, FEATURES, candidates)
+    tests = [partial(split.score, forest) for forest in forests]
+    scores = dict(zip(shapes, concurrently(spark, *tests)))
 
-    results = [(*shape, known.row_count, *score) for shape, score in zip(shapes, scores)]
-    best = min(results, key=lambda result: (result[-1], *result[:2]), default=None)
+    best = min(shapes, key=lambda shape: (scores[shape].forest_rmse, shape), default=None)
     return small_frame(
         spark,
-        [(*result, result is best) for result in results],
+        [(*shape, split.training.row_count, *scores[shape], shape == best) for shape in shapes],
         "num_trees int, max_depth int, train_rows bigint, test_rows bigint, mean_rmse double, "
         "rmse double, is_best boolean",
     )
@@ -97,10 +99,9 @@ def rank_features(sales: DataFrame, settings: ForestSettings = ForestSettings())
     importances = fit_forest(cells, FEATURES, settings).importances()
     importances["family"] = importances.pop("family_idx")
     ranked = sorted(importances, key=lambda feature: (-importances[feature], feature))
-    train_rows = cell_totals(cells).row_count
     return small_frame(
         sales.sparkSession,
-        [(name, train_rows, importances[name], rank) for rank, name in enumerate(ranked, 1)],
+        [(name, cells.row_count, importances[name], rank) for rank, name in enumerate(ranked, 1)],
         "feature string, train_rows bigint, importance double, importance_rank int",
     )
 
@@ -116,15 +117,16 @@ def backtest(
     spark = sales.sparkSession
     cells = sales_cells(sales, "onpromotion")
 
-    def replay(origin: dt.date) -> tuple | None:
-        training, test = _split_at(cells, origin)
-        known = cell_totals(training)
-        if not known.row_count or test.isEmpty():
+    def replay(weeks_before_end: int) -> tuple | None:
+        split = _HoldOut(cells, weeks_before_end)
+        known = split.training
+        if not known.size:
             return None
-        scores = _test(fit_forest(training, FEATURES, settings), test, known.mean_sales)
-        return (origin, known.row_count, known.mean_sales, *scores)
+        score = split.score(fit_forest(known, FEATURES, settings))
+        return (split.origin, known.row_count, known.mean_sales, *score) if score.test_rows else None
 
-    replayed = [row for row in concurrently(spark, replay, _weeks_before_end(cells, weeks)) if row]
+    replays = [partial(replay, n) for n in range(1, weeks + 1)]
+    replayed = [row for row in concurrently(spark, *replays) if row]
     results = small_frame(
         spark,
         replayed,
@@ -133,7 +135,7 @@ def backtest(
     )
     error = F.col("sales") - F.coalesce("level", "training_mean")
     return (
-        _test_rows_with_levels(sales, [row[0] for row in replayed])
+        _test_rows_with_levels(sales, [origin for origin, *_ in replayed])
         .join(results, "origin_date")
         .groupBy("origin_date", "train_rows", "test_rows", "mean_rmse")
         .agg(

@@ -4,6 +4,7 @@ Both methods return every scenario with its series' ``history_rows`` and ``predi
 no prediction for a scenario without a date, or whose series has too little history to learn from.
 """
 
+import datetime as dt
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_columns, promo_flag
+from shelfcast.functions.numbers import whole_units
 from shelfcast.models import series_forest
 from shelfcast.models.cells import level_band, sales_cells
 from shelfcast.models.forest import ForestSettings, fit_forest
 from shelfcast.operators.cleaning import measured_rows
-from shelfcast.schemas import SERIES
+from shelfcast.operators.panels import one_series
+from shelfcast.schemas import SERIES, TABLES
 from shelfcast.scratch import materialize
+from shelfcast.session import small_frame
 
 # A series needs more rows than this to be asked about.
 MIN_HISTORY_ROWS = 10
@@ -38,6 +42,7 @@ cloudpickle.register_pickle_by_value(series_forest)
 
 
 def has_enough_history() -> Column:
+    """Whether a scenario's series is long enough to be asked about."""
     return F.col("history_rows") > MIN_HISTORY_ROWS
 
 
@@ -80,6 +85,17 @@ def answer_per_series(
     return questions.join(answers, key, "left").select(*_ANSWER)
 
 
+def answer_one(
+    history: DataFrame, store: int, family: str, day: dt.date, is_promo: bool, seed: int = 42
+) -> dict:
+    """:func:`answer_per_series` for a single scenario, with the prediction also as display text."""
+    asked = [(0, store, family, day, is_promo)]
+    scenario = small_frame(history.sparkSession, asked, TABLES["what_if_scenarios"])
+    answer = answer_per_series(one_series(history, store, family), scenario, seed=seed)
+    text = whole_units("predicted_sales").alias("predicted_sales_text")
+    return answer.select("history_rows", "predicted_sales", text).first().asDict()
+
+
 def _answerer(trees: int, seed: int) -> Callable[[Batches], Batches]:
     """A function from rows of a series and its cells to a row per question, with its answer."""
 

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import is_finite, relative_change
@@ -17,6 +17,7 @@ from shelfcast.functions.rules import (
     demand_message,
 )
 from shelfcast.operators.averages import BASELINE_COLUMNS, MOVING_AVERAGE, daily_moving_average
+from shelfcast.operators.daily import series_by_day
 from shelfcast.operators.features import PERIOD_START, period_baselines
 from shelfcast.operators.keyed import newest
 from shelfcast.schemas import SERIES
@@ -34,6 +35,7 @@ def forecast_fault() -> Column:
 
 
 def usable_forecasts(forecasts: DataFrame) -> DataFrame:
+    """The forecasts without a :func:`forecast_fault`."""
     return forecasts.where(forecast_fault().isNull())
 
 
@@ -93,6 +95,26 @@ def observed_alerts(daily: DataFrame, rules: DemandRules = DemandRules()) -> Dat
     )
 
 
+def alert_runs(observed: DataFrame) -> DataFrame:
+    """One row per stretch of consecutive days on which a series raised the same observed alert."""
+
+    def before(name: str) -> Column:
+        return F.lag(name).over(series_by_day())
+
+    is_next_day = F.datediff("sale_date", before("sale_date")) == 1
+    continues = is_next_day & (F.col("alert_type") == before("alert_type"))
+    return (
+        observed.withColumn("opened_on", F.when(continues, None).otherwise(F.col("sale_date")))
+        .withColumn("first_date", F.max("opened_on").over(series_by_day()))
+        .groupBy(*SERIES, "alert_type", "first_date")
+        .agg(
+            F.max("sale_date").alias("last_date"),
+            F.count("*").alias("day_count"),
+            F.sum("sales").alias("total_sales"),
+        )
+    )
+
+
 def threshold_sweep(
     compared: DataFrame,
     stock_limits: Sequence[int] = (250, 500, 1000),
@@ -128,20 +150,17 @@ def threshold_sweep(
     )
 
 
-def rank_restocks(forecasts: DataFrame, rules: DemandRules = DemandRules()) -> DataFrame:
-    """Per store, the families forecast above the stock limit, largest total excess first."""
-    demand = F.col("predicted_sales")
-    # One row per family is left to rank, so a store's window is no larger than the catalogue.
-    by_excess = Window.partitionBy("store_nbr").orderBy(F.desc("excess_units"), "family")
+def blind_spots(forecasts: DataFrame, baselines: DataFrame) -> DataFrame:
+    """The series that can raise no batch alert, with what each is ``missing``.
+
+    An alert needs both a usable ``forecast`` and a ``baseline``. A series that has only one of the
+    two drops out of the comparison without a trace, however high its demand.
+    """
+    outlooks = usable_forecasts(forecasts).groupBy(*SERIES)
+    peaks = outlooks.agg(F.max("predicted_sales").alias("peak_forecast"))
+    missing = F.when(F.isnull("peak_forecast"), "forecast").when(F.isnull("max_ma"), "baseline")
     return (
-        current_forecasts(forecasts)
-        .where(rules.needs_restock(demand))
-        .groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("restock_days"),
-            F.min("forecast_date").alias("first_date"),
-            F.max(demand).alias("peak_sales"),
-            F.sum(demand - rules.stock_limit).alias("excess_units"),
-        )
-        .withColumn("priority", F.row_number().over(by_excess))
+        baselines.join(peaks, list(SERIES), "full")
+        .select(*SERIES, missing.alias("missing"), "last_date", "latest_ma", "peak_forecast")
+        .dropna(subset="missing")
     )

@@ -2,8 +2,6 @@
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +12,18 @@ from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.scratch import materialize
 
 
+def all_filled(columns: Sequence[str]) -> Column:
+    """Whether none of ``columns`` is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
 def has_full_key() -> Column:
     """Whether a row names its store, family and day."""
-    return reduce(and_, [F.col(name).isNotNull() for name in SERIES_DAY])
+    return all_filled(SERIES_DAY)
 
 
 def keyed_rows(sales: DataFrame) -> DataFrame:
+    """Rows that name their store, family and day."""
     return sales.where(has_full_key())
 
 
@@ -35,11 +39,11 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 def trainable_rows(rows: DataFrame) -> DataFrame:
     """Rows that a model can learn from: nothing is null and every number is finite."""
-    usable = [
-        is_finite(name) if type_name == "double" else F.col(name).isNotNull()
-        for name, type_name in rows.dtypes
-    ]
-    return rows.where(reduce(and_, usable))
+    usable = all_filled(rows.columns)
+    for name, type_name in rows.dtypes:
+        if type_name == "double":
+            usable &= is_finite(name)
+    return rows.where(usable)
 
 
 def selection(

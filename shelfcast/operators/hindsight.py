@@ -8,15 +8,15 @@ from shelfcast.operators.alerts import FORECAST_KEY, current_forecasts
 from shelfcast.operators.averages import WEEK
 from shelfcast.operators.daily import daily_totals, series_by_day
 from shelfcast.schemas import SERIES, SERIES_DAY
-from shelfcast.scratch import materialize
+from shelfcast.scratch import materialize_observed
 
 
 def forecast_errors(forecasts: DataFrame, history: DataFrame) -> DataFrame:
     """RMSE, mean absolute error and bias per family and day, over forecasts with actual sales."""
-    current = materialize(current_forecasts(forecasts), "forecasts")
+    span = {"first": F.min("forecast_date"), "last": F.max("forecast_date")}
+    current, days = materialize_observed(current_forecasts(forecasts), "forecasts", **span)
     # Forecasts cover days and the history years; literal bounds let the scan skip the rest.
-    first, last = current.agg(F.min("forecast_date"), F.max("forecast_date")).first()
-    actuals = daily_totals(history.where(F.col("sale_date").between(first, last)))
+    actuals = daily_totals(history.where(F.col("sale_date").between(days["first"], days["last"])))
     error = F.col("predicted_sales") - F.col("sales")
     return (
         current.join(actuals.withColumnRenamed("sale_date", "forecast_date"), list(FORECAST_KEY))

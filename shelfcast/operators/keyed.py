@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 def newest(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **summaries: Column
 ) -> DataFrame:
-    """One row per key: the one that is greatest by ``order``, with nulls lowest.
+    """One row per key: the one that is greatest by ``order``.
 
-    Rows of a key that tie on ``order`` must be copies. ``summaries`` are aggregates over all the
-    key's rows; they add columns or take the place of existing ones.
+    A single ``order`` column must be filled; among several, null ranks lowest. Rows of a key that
+    tie must be copies. ``summaries`` are aggregates over all the key's rows; they add columns or
+    take the place of existing ones.
     """
-    # One plain max_by per column keeps fixed-width columns in Spark's hash aggregation.
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    winner = {name: F.max_by(name, rank) for name in rows.columns if name not in key}
-    columns = {**winner, **summaries}
-    return rows.groupBy(*key).agg(*[column.alias(name) for name, column in columns.items()])
+    names = [name for name in rows.columns if name not in key]
+    if len(order) == 1:
+        # Without a struct, fixed-width columns stay in Spark's hash aggregation.
+        winner = {name: f"max_by({name}, {order[0]})" for name in names}
+    else:
+        fields = ", ".join(dict.fromkeys([*order, *names]))
+        winner = {name: f"max(struct({fields})).{name}" for name in names}
+    columns = {name: F.expr(f"{value} AS {name}") for name, value in winner.items()}
+    columns |= {name: summary.alias(name) for name, summary in summaries.items()}
+    return rows.groupBy(*key).agg(*columns.values())
 
 
 def last_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
@@ -35,5 +41,5 @@ def last_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], count:
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An equi-join on ``key`` in which null matches null; the key columns are the left side's."""
     renamed = {name: f"_right_{name}" for name in key}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

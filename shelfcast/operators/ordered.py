@@ -1,9 +1,9 @@
 """Row numbers, trailing means and running totals over groups of any size.
 
 A window function gives each group to one task, and adaptive execution cannot split it. These
-operators therefore count the groups first. Ordinary groups then get the plain window. Oversized ones are range-sorted
-across the cluster and cut into blocks of consecutive rows, and each block is handed the little it
-needs from those before it. The results are the same either way.
+operators therefore size up the groups first. Ordinary groups then get the plain window. Oversized
+ones are range-sorted across the cluster and cut into blocks of consecutive rows, and each block is
+handed the little it needs from those before it. The results are the same either way.
 
 ``order`` must not tie within a group; end it with a unique id.
 """
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators.keyed import join_null_safe
-from shelfcast.operators.partitioning import max_group_rows, oversized_groups
-from shelfcast.scratch import materialize
+from shelfcast.operators.partitioning import fits_one_task, max_group_rows, oversized_groups
+from shelfcast.scratch import materialize, materialize_observed
 
 _POSITION = "_position"
 _BLOCK = "_block"
+_CARRY = "_carry"
 
 
 def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -89,10 +90,10 @@ def running_total(
         carried = (
             blocks.groupBy(*key, _BLOCK)
             .agg(sum_or_zero(value).alias(value))
-            .select(*key, _BLOCK, sum_until(key, [_BLOCK], -1).alias("_carry"))
+            .select(*key, _BLOCK, sum_until(key, [_BLOCK], -1).alias(_CARRY))
         )
         return join_null_safe(blocks, carried, [*key, _BLOCK], "inner").withColumn(
-            name, F.col("_carry") + sum_until([*key, _BLOCK], [_POSITION], 0)
+            name, F.col(_CARRY) + sum_until([*key, _BLOCK], [_POSITION], 0)
         )
 
     return _by_group_size(
@@ -111,18 +112,20 @@ def _by_group_size(
     whole: Callable[[DataFrame], DataFrame],
     split: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Apply ``whole`` to the ordinary groups, and ``split`` to the oversized ones with positions."""
-    oversized = oversized_groups(rows, key)
-    if oversized.isEmpty():
+    """Apply ``whole`` to ordinary groups, and ``split`` to oversized ones with their positions."""
+    if fits_one_task(rows):
         return whole(rows)
-    if key:
-        oversized = materialize(oversized, "oversized-groups")
-        small = join_null_safe(rows, oversized, key, "anti")
-        large = join_null_safe(rows, oversized, key, "semi")
-    else:
-        small, large = rows.limit(0), rows
-    result = whole(small)
-    return result.unionByName(split(_with_positions(large, key, order)).select(*result.columns))
+    oversized, found = materialize_observed(oversized_groups(rows, key), "oversized-groups")
+    if not found["rows"]:
+        return whole(rows)
+
+    def in_blocks(large: DataFrame) -> DataFrame:
+        return split(_with_positions(large, key, order)).drop(_POSITION, _BLOCK, _CARRY)
+
+    if not key:
+        return in_blocks(rows)
+    ordinary = whole(join_null_safe(rows, oversized, key, "anti"))
+    return ordinary.unionByName(in_blocks(join_null_safe(rows, oversized, key, "semi")))
 
 
 def _with_positions(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -131,7 +134,8 @@ def _with_positions(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
     sliced = materialize(
         rows.repartitionByRange(*key, *order)
         .sortWithinPartitions(*key, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_serial", F.monotonically_increasing_id()),
         "sorted-slices",
     )
     earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

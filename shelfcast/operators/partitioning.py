@@ -1,27 +1,47 @@
-"""Deciding how rows are spread over tasks, when one key may hold a large share of them."""
+"""Deciding how rows are spread over tasks, when one key may hold a large share of them.
+
+The estimates made here only choose which way rows take. Results are the same either way.
+"""
 
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS = "spark.shelfcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# At the default limit this makes 4 MB, the least that Spark ever gives one task to read.
+_BYTES_PER_ROW = 40
+
+# Seeing this many rows of a group at the limit tells its size to within about 5%.
+_PROBED_ROWS = 500
+
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
+    """About how many rows of one group a single task is given at most."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's figure for the size of ``rows``, which costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether ``rows`` are so few that it doesn't matter how they are spread."""
+    return estimated_bytes(rows) <= _BYTES_PER_ROW * max_group_rows(rows.sparkSession)
+
+
 def oversized_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that have too many rows for one task.
+    """The keys that have too many rows for one task. Write them down before using them twice.
 
-    Finding them reads only the key columns, and shuffles one count per key and partition.
+    Group sizes are estimated the way Spark finds range bounds. Counting them exactly would shuffle
+    nearly every row of a history, where a file holds few days of very many series.
     """
-    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    return sizes.where(F.col("_rows") > max_group_rows(rows.sparkSession))
+    limit = max_group_rows(rows.sparkSession)
+    share = min(1.0, _PROBED_ROWS / limit)
+    return rows.sample(share, seed=0).groupBy(*key).count().where(f"count > {limit * share}")
 
 
 def gather_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -30,23 +50,20 @@ def gather_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     If every key fits a task, the rows are shuffled by it, and both steps then run without another
     shuffle. Otherwise they stay where they are, so that the aggregation shrinks them first.
     """
-    return rows.repartition(*key) if oversized_groups(rows, key).isEmpty() else rows
-
-
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan has fewer partitions than half the cluster's cores."""
-    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    is_even = fits_one_task(rows) or oversized_groups(rows, key).isEmpty()
+    return rows.repartition(*key) if is_even else rows
 
 
-def over_all_cores(rows: DataFrame) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def over_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Share ``rows`` out evenly. A unique key saves the sort that dealing them out in turn needs."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *unique_key)
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:
     """Drop the repeats within each Arrow batch of ``rows``, without a shuffle.
 
-    On a stream, ``dropDuplicates`` has no step before its shuffle and would send every copy of a row
-    to one task. After this, that task gets at most one copy per batch.
+    On a stream, ``dropDuplicates`` has no step before its shuffle and would send every copy of a
+    row to one task. After this, that task gets at most one copy per batch.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

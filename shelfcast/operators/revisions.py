@@ -8,10 +8,12 @@ only on which revisions exist, never on the order in which they are applied.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import finite, sum_or_zero
 from shelfcast.operators.cleaning import keyed_rows
 from shelfcast.operators.keyed import newest
 from shelfcast.operators.partitioning import gather_unless_skewed
 from shelfcast.schemas import SERIES, SERIES_DAY
+from shelfcast.scratch import materialize
 
 # Loaded rows have no delivery time, and null ranks lowest.
 PRECEDENCE = ("delivered_at", "id")
@@ -31,3 +33,30 @@ def loaded_revisions_by_series(history: DataFrame) -> DataFrame:
 def delivered_revisions(updates: DataFrame) -> DataFrame:
     """The winning update of each series' day in the nightly batches."""
     return newest(keyed_rows(updates).withColumnRenamed("update_id", "id"), SERIES_DAY, PRECEDENCE)
+
+
+def audit_corrections(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per store, how the nightly batches would change its history.
+
+    A delivered day is new, or it corrects or confirms the sales that were loaded for it. The units
+    moved are summed over the corrections from one real number to another.
+    """
+    delivered = materialize(delivered_revisions(updates).select(*SERIES_DAY, "sales"), "updates")
+    # Spark moves the semi join ahead of the aggregation if the batches are small.
+    replaced = loaded_revisions(history).join(delivered, list(SERIES_DAY), "semi")
+    before = replaced.select(*SERIES_DAY, "id", F.col("sales").alias("loaded_sales"))
+
+    is_known, is_same = F.isnotnull("id"), F.equal_null("sales", "loaded_sales")
+    change = finite("sales") - finite("loaded_sales")
+    return (
+        delivered.join(before, list(SERIES_DAY), "left")
+        .groupBy("store_nbr")
+        .agg(
+            F.count_if(~is_known).alias("new_days"),
+            F.count_if(is_known & is_same).alias("confirmed_days"),
+            F.count_if(is_known & ~is_same).alias("corrected_days"),
+            F.min(F.when(is_known & ~is_same, F.col("sale_date"))).alias("first_corrected"),
+            sum_or_zero(change).alias("net_units"),
+            sum_or_zero(F.abs(change)).alias("moved_units"),
+        )
+    )

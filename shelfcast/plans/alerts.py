@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.demand_alerts import publish_demand_alerts
 from shelfcast.jobs.documents import compact_realtime_alerts, publish_forecast_snapshot
-from shelfcast.operators import alerts, hindsight, panels
+from shelfcast.operators import alerts, hindsight, panels, restock
+from shelfcast.operators.cleaning import filter_sales
 from shelfcast.operators.daily import daily_totals
+from shelfcast.operators.features import PERIOD_START, period_baselines
 from shelfcast.operators.views import register_demand_views
 from shelfcast.plans import sql
 from shelfcast.scratch import scratch_folder
@@ -115,7 +117,7 @@ QUALIFY row_number() OVER (
 
 def restock_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's families whose forecast exceeds the stock limit, most urgent first."""
-    return alerts.rank_restocks(read_forecasts(spark, data_dir))
+    return restock.rank_restocks(read_forecasts(spark, data_dir))
 
 
 RESTOCK_PRIORITIES_SQL = f"""
@@ -132,6 +134,29 @@ FROM short
 """
 
 
+def stock_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock that each series needs for its forecast days, with a safety stock."""
+    period = filter_sales(read_table(spark, data_dir, "sales_history"), since=PERIOD_START)
+    return restock.stock_targets(read_forecasts(spark, data_dir), daily_totals(period))
+
+
+STOCK_TARGETS_SQL = f"""
+WITH {sql.CURRENT_FORECASTS}, {sql.DAILY},
+demand AS (
+    SELECT store_nbr, family, count(*) AS forecast_days,
+        sum(greatest(predicted_sales, 0)) AS forecast_units
+    FROM current_forecasts GROUP BY ALL
+),
+swings AS (
+    SELECT store_nbr, family, var_samp(sales) AS variance
+    FROM daily WHERE sale_date >= DATE '2017-07-01' GROUP BY ALL
+)
+SELECT demand.*, 1.6448536269514722 * sqrt(variance * forecast_days) AS safety_stock,
+    forecast_units + coalesce(safety_stock, 0) AS target_stock
+FROM demand LEFT JOIN swings USING (store_nbr, family)
+"""
+
+
 def observed_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the whole history on which actual sales broke an alert rule."""
     return alerts.observed_alerts(daily_totals(read_table(spark, data_dir, "sales_history")))
@@ -151,6 +176,41 @@ FROM averaged WHERE alert_type <> 'NORMAL'
 """
 
 
+def demand_alert_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rush, slump or stretch over the stock limit once, instead of one alert for every day."""
+    return alerts.alert_runs(observed_demand_alerts(spark, data_dir))
+
+
+DEMAND_ALERT_RUNS_SQL = f"""
+SELECT store_nbr, family, alert_type, min(sale_date) AS first_date, max(sale_date) AS last_date,
+    count(*) AS day_count, sum(sales) AS total_sales
+FROM (
+    SELECT *, sale_date - (row_number() OVER (
+        PARTITION BY store_nbr, family, alert_type ORDER BY sale_date
+    ))::INTEGER AS run
+    FROM ({OBSERVED_DEMAND_ALERTS_SQL})
+)
+GROUP BY store_nbr, family, alert_type, run
+"""
+
+
+def alert_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series on which batch alerting is silent for lack of a forecast or of a baseline."""
+    baselines = period_baselines(read_table(spark, data_dir, "sales_history"))
+    return alerts.blind_spots(read_forecasts(spark, data_dir), baselines)
+
+
+ALERT_BLIND_SPOTS_SQL = f"""
+WITH {sql.BASELINES}, {sql.FORECASTS},
+usable AS (SELECT * FROM forecasts WHERE COLUMNS(*) IS NOT NULL AND isfinite(predicted_sales))
+SELECT store_nbr, family, 'forecast' AS missing, last_date, latest_ma, NULL AS peak_forecast
+FROM baselines ANTI JOIN usable USING (store_nbr, family)
+UNION ALL
+SELECT store_nbr, family, 'baseline', NULL, NULL, max(predicted_sales)
+FROM usable ANTI JOIN baselines USING (store_nbr, family) GROUP BY store_nbr, family
+"""
+
+
 def demand_classes_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL view that classifies every forecast against both of its series' baselines."""
     return register_demand_views(_forecasts_with_baselines(spark, data_dir))

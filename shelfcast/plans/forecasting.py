@@ -97,6 +97,21 @@ FROM rolled
 """
 
 
+def weekday_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven days for every active series from its same weekdays of the last four weeks."""
+    return forecasts.by_weekday_average(read_table(spark, data_dir, "sales_history"))
+
+
+WEEKDAY_AVERAGE_FORECAST_SQL = f"""
+WITH {sql.DAILY},
+recent AS (SELECT *, max(sale_date) OVER () AS last_date FROM daily QUALIFY sale_date > last_date - 28),
+steps AS (SELECT *, last_date + unnest([1, 2, 3, 4, 5, 6, 7]) AS forecast_date FROM recent)
+SELECT store_nbr, family, forecast_date,
+    coalesce(avg(sales) FILTER ((forecast_date - sale_date) % 7 = 0), avg(sales)) AS predicted_sales
+FROM steps GROUP BY store_nbr, family, forecast_date
+"""
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest against linear regression on the history's last week."""
     return selection.compare_models(_training_rows(spark, data_dir))

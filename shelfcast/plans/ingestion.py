@@ -9,6 +9,7 @@ from shelfcast.jobs.history import (
     quarantine_malformed_lines,
     start_store,
 )
+from shelfcast.operators.revisions import audit_corrections
 from shelfcast.plans import sql
 from shelfcast.schemas import PAIR, SERIES_DAY
 from shelfcast.scratch import scratch_folder
@@ -70,6 +71,29 @@ def history_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGED_HISTORY_SQL = f"WITH {sql.WINNERS} SELECT * FROM winners"
 
 
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, how many days and units of its history the nightly batches rewrite."""
+    history = read_table(spark, data_dir, "sales_history")
+    return audit_corrections(history, read_table(spark, data_dir, "sales_updates"))
+
+
+CORRECTION_AUDIT_SQL = f"""
+WITH {sql.WINNERS},
+changes AS (
+    SELECT store_nbr, sale_date, status, winners.sales - loaded.sales AS change,
+        status = 'updated' AND winners.sales IS DISTINCT FROM loaded.sales AS corrects
+    FROM winners LEFT JOIN loaded USING (store_nbr, family, sale_date) WHERE status <> 'kept'
+)
+SELECT store_nbr, count(*) FILTER (status = 'inserted') AS new_days,
+    count(*) FILTER (status = 'updated' AND NOT corrects) AS confirmed_days,
+    count(*) FILTER (corrects) AS corrected_days,
+    min(sale_date) FILTER (corrects) AS first_corrected,
+    coalesce(sum(change) FILTER (isfinite(change)), 0) AS net_units,
+    coalesce(sum(abs(change)) FILTER (isfinite(change)), 0) AS moved_units
+FROM changes GROUP BY store_nbr
+"""
+
+
 def csv_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed export line with its reason, as read back from the quarantine."""
     quarantine = scratch_folder(spark, "quarantine")

@@ -1,18 +1,27 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
+import atexit
 import functools
+import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.storage import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# All that this process puts into the scratch space lies in one folder that nothing else uses.
+_OWN_FOLDER = f"shelfcast-{uuid.uuid4().hex}"
+
 
 @functools.cache
 def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="shelfcast-")
+    root = tempfile.mkdtemp(prefix="shelfcast-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    return root
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -27,22 +36,28 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared scratch space that nothing has used yet."""
-    application = spark.sparkContext.applicationId
-    return f"{scratch_root(spark)}/shelfcast-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{scratch_root(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the folder that this process made there. Frames that read from it stop working."""
+    file_system, own_folder = files.resolve(spark, f"{scratch_root(spark)}/{_OWN_FOLDER}")
+    file_system.delete(own_folder, True)
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """``rows`` with a counter: after they are written, ``counter.get["rows"]`` says how many."""
-    counter = Observation()
-    return rows.observe(counter, F.count("*").alias("rows")), counter
+def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
+    """``rows``, and their count (as ``rows``) and ``figures``, gathered while they are written."""
+    observation = Observation()
+    named = [figure.alias(name) for name, figure in figures.items()]
+    return rows.observe(observation, F.expr("count(*) AS rows"), *named), observation
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to scratch and return them read back.
 
     This computes a result once for several readers and cuts its lineage. It also makes a good side
-    for a join. Spark knows its true size, and broadcasts it only if it really is small. If it isn't,
-    adaptive execution can split the other side's hot keys, which it won't do next to an aggregation.
+    for a join: Spark knows its true size, and broadcasts it only if it really is small. If not,
+    adaptive execution can split the other side's hot keys, which it won't do beside an aggregation.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
@@ -50,7 +65,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """:func:`materialize`, also giving the number of rows."""
-    rows, counter = counted(rows)
-    return materialize(rows, purpose), counter.get["rows"]
+def materialize_observed(
+    rows: DataFrame, purpose: str, **figures: Column
+) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, also giving the :func:`observed` figures at no further pass."""
+    rows, observation = observed(rows, **figures)
+    return materialize(rows, purpose), observation.get

@@ -1,6 +1,6 @@
 """Creating a Spark session for the jobs, and small helpers that work on one."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
@@ -24,8 +23,8 @@ def build_session(app_name: str = "shelfcast") -> SparkSession:
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows that the optimizer recognises as empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*columns).where(F.lit(False))
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in fields]
+    return spark.range(0).selectExpr(*columns).where("false")
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -37,15 +36,23 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*records)))
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit independent Spark actions side by side; results keep the order of ``items``."""
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark actions side by side, and give their results in the same order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the duration of the block, those ``settings`` that the session leaves unset."""

@@ -36,11 +36,15 @@ _READ_OPTIONS = {
     "columnNameOfCorruptRecord": _MISCOUNTED,
     # A parser that skips unused columns would no longer notice surplus fields.
     "columnPruning": "false",
+    # A line with more fields than this would stop the parser instead of being rejected.
+    "maxColumns": "1000000",
 }
 _WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # No line is a comment, so a leading "#" needs no quotes.
+    "comment": "\n",
 }
 
 
@@ -48,7 +52,8 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of CSV files as typed sales columns, with a ``reason`` on malformed ones.
 
     ``path`` is a file, a folder, a glob or the output of :func:`publish_csv`. A file whose header
-    names other columns is an error. Malformed rows also carry their text as ``line``.
+    names other columns is an error. Malformed rows also carry their text as ``line``, less any
+    quotes that weren't needed.
     """
     published = VersionedFolder(spark, path)
     location = published.current_location() if published.latest() else path

@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.schemas import TABLES
 from shelfcast.session import empty_frame
 from shelfcast.sources.csv_exports import read_csv_files, well_formed
+from shelfcast.sources.databases import read_cassandra_sales
 from shelfcast.sources.tables import read_as
 from shelfcast.storage import files
 from shelfcast.storage.history_store import HistoryStore
@@ -25,6 +26,28 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return store.read_sales() if store.exists() else read_as(spark, path, "sales_history")
 
 
+class HistorySource(Protocol):
+    """A place that may hold the sales history."""
+
+    name: str
+
+    def load(self, spark: SparkSession) -> DataFrame | None:
+        """Its rows as a sales history, or None if it isn't usable."""
+
+
+@dataclass(frozen=True)
+class CassandraSource:
+    """A Cassandra table, named as ``keyspace.table``. It is usable if it has rows."""
+
+    name: str
+    table: str
+
+    def load(self, spark: SparkSession) -> DataFrame | None:
+        keyspace, _, table = self.table.partition(".")
+        rows = read_cassandra_sales(spark, keyspace, table)
+        return None if rows.isEmpty() else rows
+
+
 @dataclass(frozen=True)
 class TableSource:
     """A history table. It is usable if it exists and has rows."""
@@ -57,9 +80,7 @@ class LoadedHistory(NamedTuple):
     rows: DataFrame
 
 
-def load_first_usable(
-    spark: SparkSession, sources: Sequence[TableSource | CsvSource]
-) -> LoadedHistory:
+def load_first_usable(spark: SparkSession, sources: Sequence[HistorySource]) -> LoadedHistory:
     """The history from the first usable source, or an empty one; the schema is always the same.
 
     Sources are never mixed, and one that exists but can't be read is an error, not a reason to fall
@@ -68,7 +89,7 @@ def load_first_usable(
     for source in sources:
         rows = source.load(spark)
         if rows is not None:
-            log.info("reading the sales history from %s at %s", source.name, source.path)
+            log.info("reading the sales history from %s", source)
             return LoadedHistory(source.name, rows)
     log.warning("no sales history in any of %s", [source.name for source in sources])
     return LoadedHistory(NO_SOURCE, empty_frame(spark, TABLES["sales_history"]))

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfcast.operators.partitioning import over_all_cores
 from shelfcast.schemas import TABLES
 from shelfcast.scratch import scratch_folder
-from shelfcast.sources.tables import is_worth_spreading, scan, table_path
+from shelfcast.sources.tables import spread_if_few_lines, table_path
 from shelfcast.storage import files
 
 LINE_FORMATS = ("text", "parquet", "kafka", "socket")
@@ -36,11 +35,12 @@ def _watchable(spark: SparkSession, path: str) -> str:
 def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files at ``path``, and those that land later, as the standard table ``name``."""
     rows = _file_reader(spark).schema(TABLES[name]).parquet(_watchable(spark, path))
-    is_small_for_good = files.is_file(spark, path) and is_worth_spreading(scan(spark, path, name))
-    return over_all_cores(rows) if is_small_for_good else rows
+    # Only a single file is sure to stay as small as it is.
+    return spread_if_few_lines(rows, path, name) if files.is_file(spark, path) else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The standard table ``name`` of a data folder as a stream."""
     return stream_as(spark, table_path(data_dir, name), name)
 
 

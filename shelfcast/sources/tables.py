@@ -2,29 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.partitioning import leaves_cores_idle, over_all_cores
+from shelfcast.operators.partitioning import estimated_bytes, over_all_cores
 from shelfcast.schemas import TABLES
 
+# The tables of raw lines, which cost far more to parse than to move.
+_LINE_TABLES = ("sales_csv_lines", "pos_lines")
+
+# Spark reads files in splits of at least twice this, so a smaller table leaves most cores idle.
+_IDLE_BYTES_PER_CORE = 2 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the standard table ``name``, as a Parquet file or folder."""
     return f"{data_dir}/{name}.parquet"
 
 
-def scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def is_worth_spreading(rows: DataFrame) -> bool:
-    """Raw lines cost far more to parse than to move, so a few splits of them are shared out."""
-    return "line" in rows.columns and leaves_cores_idle(rows)
+def spread_if_few_lines(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Share out ``rows``, read from ``path``, if they are raw lines that few tasks would parse."""
+    spark = rows.sparkSession
+    if name in _LINE_TABLES:
+        idle_below = _IDLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        if estimated_bytes(_scan(spark, path, name)) < idle_below:
+            return over_all_cores(rows, "line_id")
+    return rows
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet data at ``path`` as the standard table ``name``."""
-    rows = scan(spark, path, name)
-    return over_all_cores(rows) if is_worth_spreading(rows) else rows
+    return spread_if_few_lines(_scan(spark, path, name), path, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The standard table ``name`` of a data folder."""
     return read_as(spark, table_path(data_dir, name), name)

@@ -8,11 +8,8 @@ from shelfcast.functions.fields import unpack
 
 OK = "ok"
 
-# The time and the quantity are typed in a second step. That way no field can make the parser give
-# up, a bad one leaves the others intact, and ``_unreadable`` marks only broken JSON.
-_LINE_SCHEMA = (
-    "timestamp string, product_id string, store_id string, sales variant, _unreadable string"
-)
+# The time is read as text, because Spark's JSON parser would take it in the session's time zone.
+_LINE_SCHEMA = "timestamp string, product_id string, store_id string, sales int, _unreadable string"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_unreadable"}
 
 
@@ -23,13 +20,15 @@ def parse_till_lines(lines: DataFrame) -> DataFrame:
     ``sales`` must be a JSON integer of 32 bits. ``status`` is the first of ``not_object``,
     ``no_timestamp``, ``no_sales`` and ``no_id`` that applies, or ``ok``.
     """
-    is_object = F.col("_unreadable").isNull() & F.col("line").rlike(r"\A\s*\{")
-    is_integer = F.schema_of_variant("sales") == "BIGINT"
+    # The parser marks broken JSON and an unfit field alike, so only such lines get a second look.
+    is_object = F.expr(
+        "_unreadable IS NULL AND timestamp IS NOT NULL OR json_object_keys(line) IS NOT NULL"
+    )
     event = {
         "event_time": parse_iso_time(F.col("timestamp")),
         "product_id": F.col("product_id"),
         "store_id": F.col("store_id"),
-        "sales": F.when(is_integer, F.try_variant_get("sales", "$", "int")),
+        "sales": F.col("sales"),
         "_is_object": F.lit(True),
     }
     typed = F.struct(*[F.when(is_object, value).alias(name) for name, value in event.items()])

@@ -5,52 +5,52 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.exists(target)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.isFile(target)
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the entries that match a glob, in name order."""
-    file_system, target = _resolve(spark, pattern)
+    file_system, target = resolve(spark, pattern)
     return [status.getPath().getName() for status in file_system.globStatus(target) or []]
 
 
 def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
     """The last of :func:`matching_names`, without bringing the others into Python."""
-    file_system, target = _resolve(spark, pattern)
+    file_system, target = resolve(spark, pattern)
     found = file_system.globStatus(target)
     return found[-1].getPath().getName() if found else None
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     file_system.mkdirs(target)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder; an existing destination is an error, never replaced."""
-    file_system, target = _resolve(spark, destination)
+    file_system, target = resolve(spark, destination)
     if file_system.exists(target):
         raise FileExistsError(destination)
     file_system.mkdirs(target.getParent())
-    if not file_system.rename(_resolve(spark, source)[1], target):
+    if not file_system.rename(resolve(spark, source)[1], target):
         raise OSError(f"could not move {source} to {destination}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     stream = file_system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -61,7 +61,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that readers see either whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
-    file_system, target = _resolve(spark, draft)
+    file_system, target = resolve(spark, draft)
     stream = file_system.create(target, False)
     try:
         stream.write(text.encode())

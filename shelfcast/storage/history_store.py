@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.keyed import newest
 from shelfcast.operators.revisions import PRECEDENCE
 from shelfcast.schemas import SERIES_DAY
-from shelfcast.scratch import materialize
+from shelfcast.scratch import materialize_observed
 from shelfcast.session import empty_frame
 from shelfcast.storage.layout import STORE_BLOCK, read_stores, table_by_store, with_store_block
 
@@ -44,10 +44,11 @@ class HistoryStore:
         )
         if not self.exists():
             return self.table.replace(with_store_block(incoming))
-        incoming = materialize(incoming, "revisions")
-        first, last = incoming.agg(F.min("sale_date"), F.max("sale_date")).first()
-        in_reach = read_stores(self.table).where(F.col("sale_date").between(first, last))
-        stored = in_reach.join(incoming, list(SERIES_DAY), "semi")
+        incoming, days = materialize_observed(
+            incoming, "revisions", first=F.min("sale_date"), last=F.max("sale_date")
+        )
+        in_reach = F.col("sale_date").between(days["first"], days["last"])
+        stored = read_stores(self.table).where(in_reach).join(incoming, list(SERIES_DAY), "semi")
         merged = newest(
             stored.unionByName(incoming),
             SERIES_DAY,

@@ -3,14 +3,14 @@
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.keyed import join_null_safe, newest
-from shelfcast.scratch import counted
+from shelfcast.scratch import observed
 from shelfcast.session import concurrently, empty_frame
 from shelfcast.storage.versions import VersionedFolder
 
@@ -23,12 +23,16 @@ _PART_NUMBER = "_part_number"
 
 @dataclass(frozen=True)
 class Written:
-    """The outcome of one write: its subfolder, and its rows as read back from there."""
+    """The outcome of one write: the subfolder ``part``, which holds ``row_count`` rows."""
 
+    folder: VersionedFolder
     part: str
-    rows: DataFrame
+    schema: StructType
     row_count: int
 
+    def read(self) -> DataFrame:
+        return _read_part(self.folder, self.part, self.schema)
+
 
 class Table:
     """A published table: the rows it was last replaced with, plus a part per upsert or append since.
@@ -80,14 +84,14 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows, counter = counted(rows)
+        rows, counter = observed(rows)
         part = self.folder.new_part()
         rows.write.partitionBy(self.partition_by).parquet(self.folder.location(part))
-        return Written(part, self._read_part(part, rows.schema), counter.get["rows"])
+        return Written(self.folder, part, rows.schema, counter.get["rows"])
 
     def publish(self, staged: Written) -> int:
         """Make staged rows the whole table and return their number."""
-        schema = staged.rows.schema.jsonValue()
+        schema = staged.schema.jsonValue()
         self.folder.publish(staged.part, sizes=[staged.row_count], schema=schema, key=self.key)
         return staged.row_count
 
@@ -183,18 +187,20 @@ class Table:
     def _combine(self, commit: dict, parts: Sequence[str]) -> DataFrame:
         """The rows of consecutive parts, withdrawals included; of equal keys the newest stands."""
         schema = StructType.fromJson(commit["schema"]).add(_WITHDRAWN, "boolean")
-        oldest, *later = [self._read_part(part, schema) for part in parts]
+        oldest, *later = [_read_part(self.folder, part, schema) for part in parts]
         key = commit["key"]
         if not key or not later:
             return _union([oldest, *later])
-        # Only the changes are grouped. While they are small, the bulk streams past them unshuffled.
+        # Only changes are grouped. While they are small, the bulk streams past them unshuffled.
         changes = _union([rows.withColumn(_PART_NUMBER, F.lit(n)) for n, rows in enumerate(later)])
         untouched = join_null_safe(oldest, changes, key, "anti")
-        return _union([untouched, newest(changes, key, [_PART_NUMBER]).drop(_PART_NUMBER)])
+        standing = newest(changes, key, [_PART_NUMBER]) if len(later) > 1 else changes
+        return untouched.unionByName(standing.drop(_PART_NUMBER))
+
 
-    def _read_part(self, part: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(self.folder.location(part))
-        return rows.select(*schema.names)
+def _read_part(folder: VersionedFolder, part: str, schema: StructType) -> DataFrame:
+    # Spark puts partition columns last, wherever the schema has them.
+    return folder.spark.read.schema(schema).parquet(folder.location(part)).selectExpr(*schema.names)
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -202,11 +208,12 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.coalesce(_WITHDRAWN, F.lit(False))).drop(_WITHDRAWN)
+    return rows.where(f"{_WITHDRAWN} IS NOT TRUE").drop(_WITHDRAWN)
 
 
 def replace_together(contents: Mapping[Table, DataFrame]) -> list[int]:
     """Replace several tables, publishing none before all are written. Returns their row counts."""
     tables = list(contents)
-    staged = concurrently(tables[0].spark, lambda table: table.stage(contents[table]), tables)
+    writes = [partial(table.stage, rows) for table, rows in contents.items()]
+    staged = concurrently(tables[0].spark, *writes)
     return [table.publish(written) for table, written in zip(tables, staged)]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.dates import utc_hour
+from shelfcast.session import cached
 from shelfcast.sources.till_lines import OK, parse_till_lines
 from shelfcast.storage.tables import Table
 from shelfcast.streaming.runner import StreamOptions, start_batches
@@ -39,9 +40,6 @@ class FeedHealth:
         return by_hour.agg(F.sum("line_count").alias("line_count"))
 
     def _record(self, judged: DataFrame, batch_id: int) -> None:
-        judged.persist()
-        try:
+        with cached(judged):
             self.quarantine.append(judged.where(F.col("status") != OK), batch_id)
             self._batch_counts.append(_count_lines(judged), batch_id)
-        finally:
-            judged.unpersist()

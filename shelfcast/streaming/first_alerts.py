@@ -11,6 +11,8 @@ from shelfcast.operators.keyed import join_null_safe
 from shelfcast.operators.ordered import running_total
 from shelfcast.operators.surges import purchased_units
 from shelfcast.schemas import PAIR
+from shelfcast.scratch import observed
+from shelfcast.session import cached
 from shelfcast.storage.tables import Table
 from shelfcast.streaming.runner import StreamOptions, start_batches
 
@@ -24,10 +26,10 @@ _SCHEMA = (
 class FirstAlerts:
     """``alerts`` holds every window whose running total has at some point been over the threshold.
 
-    The running total follows ``received_at``, not the order of micro-batches, and a batch can split or
-    precede an instant that was already seen. The job therefore keeps a ledger of the units that each
-    window received at each instant, and every batch retraces the windows it touched. It reads only
-    the ledger's hours that those windows lie in.
+    The running total follows ``received_at``, not the order of micro-batches, and a batch can split
+    or precede an instant that was already seen. The job therefore keeps a ledger of the units that
+    each window received at each instant, and every batch retraces the windows it touched. It reads
+    only the ledger's hours that those windows lie in.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: SurgeRule = SurgeRule()):
@@ -36,37 +38,40 @@ class FirstAlerts:
         self._ledger = Table(spark, f"{path}/ledger", partition_by=["day"], sort_by=["hour"])
 
     def start(self, events: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Follow a stream of till events."""
         self.alerts.create_if_missing(StructType.fromDDL(_SCHEMA))
         return start_batches(events, self._record, options)
 
     def _record(self, events: DataFrame, batch_id: int) -> None:
-        arrived = self._ledger.append(self._arrivals(events), batch_id).rows
-        steps = self._steps_of_touched_windows(arrived).persist()
-        try:
+        arrivals, touched = observed(
+            self._arrivals(events, batch_id), days=F.collect_set("day"), hours=F.collect_set("hour")
+        )
+        if not self._ledger.append(arrivals, batch_id).row_count:
+            return
+        in_reach = F.col("day").isin(touched.get["days"]) & F.col("hour").isin(touched.get["hours"])
+        with cached(self._steps_to_retrace(self._ledger.read().where(in_reach), batch_id)) as steps:
             self.alerts.upsert(self._first_crossings(steps))
-        finally:
-            steps.unpersist()
 
-    def _arrivals(self, events: DataFrame) -> DataFrame:
+    def _arrivals(self, events: DataFrame, batch_id: int) -> DataFrame:
         return (
             events.dropna(subset="sales")
             .select(self.rule.window(), *PAIR, "received_at", "sales")
             .select(F.col("window.end").alias("window_end"), *PAIR, "received_at", "sales")
             .withColumns({"day": utc_day("window_end"), "hour": epoch_hour("window_end")})
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
 
-    def _steps_of_touched_windows(self, arrived: DataFrame) -> DataFrame:
-        """The units per instant of the touched windows that sold enough to have alerted at all."""
-        days, hours = arrived.agg(F.collect_set("day"), F.collect_set("hour")).first()
-        ledger = self._ledger.read().where(F.col("day").isin(days) & F.col("hour").isin(hours))
-        purchases = ledger.groupBy(*_GROUP).agg(purchased_units().alias("purchases"))
-        candidates = purchases.where(self.rule.is_surge("purchases"))
-        touched = join_null_safe(arrived.select(*_GROUP), candidates, _GROUP, "semi").distinct()
-        return (
-            join_null_safe(ledger, touched, _GROUP, "semi")
-            .groupBy(*_GROUP, "received_at")
-            .agg(F.sum("sales").alias("sales"))
+    def _steps_to_retrace(self, ledger: DataFrame, batch_id: int) -> DataFrame:
+        """The units per instant of the batch's windows that sold enough to have alerted at all."""
+        windows = (
+            ledger.groupBy(*_GROUP)
+            .agg(purchased_units().alias("purchases"), F.max("batch_id").alias("last_batch_id"))
+            .where(self.rule.is_surge("purchases") & (F.col("last_batch_id") == batch_id))
         )
+        # The join is written after the sums, so that a dominant window is reduced before it could
+        # be shuffled whole. When the windows are few enough to broadcast, Spark joins first.
+        steps = ledger.groupBy(*_GROUP, "received_at").agg(F.sum("sales").alias("sales"))
+        return join_null_safe(steps, windows, _GROUP, "semi")
 
     def _first_crossings(self, steps: DataFrame) -> DataFrame:
         alerting_at = F.when(self.rule.is_surge("so_far"), F.col("received_at"))

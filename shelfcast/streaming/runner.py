@@ -64,7 +64,7 @@ def start_upserts(
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         written = table.upsert(changed, withdraw)
         if options.debug_rows:
-            written.rows.show(options.debug_rows, truncate=False)
+            written.read().show(options.debug_rows, truncate=False)
 
     table.create_if_missing(rows.schema)
     return start_batches(rows, upsert, options)

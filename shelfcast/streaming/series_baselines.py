@@ -13,6 +13,7 @@ from shelfcast.operators.revisions import (
     loaded_revisions_by_series,
 )
 from shelfcast.schemas import SERIES, SERIES_DAY
+from shelfcast.session import cached
 from shelfcast.storage.tables import Table
 from shelfcast.streaming.runner import StreamOptions, start_batches
 
@@ -55,11 +56,8 @@ class LiveBaselines:
         return self._table.read().drop("recent_days")
 
     def _apply(self, updates: DataFrame, _batch_id: int) -> None:
-        delivered = delivered_revisions(updates).select(*SERIES, *_DAY).persist()
-        try:
+        with cached(delivered_revisions(updates).select(*SERIES, *_DAY)) as delivered:
             touched = self._table.read().join(delivered, list(SERIES), "semi")
             known = touched.select(*SERIES, F.inline("recent_days"))
             days = newest(known.unionByName(delivered), SERIES_DAY, PRECEDENCE)
             self._table.upsert(_summarise(days))
-        finally:
-            delivered.unpersist()

@@ -1,6 +1,7 @@
 """The models against brute force on the awkward tables, and their accuracy on the sample chain."""
 
 import datetime as dt
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -74,12 +75,21 @@ def test_a_forest_depends_on_its_seed_alone_and_survives_saving(spark, tmp_path)
     sales = history(spark, [(day(n % 11), 1, f"F{n % 60}", float(n % 97), n % 3) for n in range(900)])
     asked = history(spark, [(day(20), 1, name, 0.0, 0) for name in ("F1", "F59", "NEW", None)])
     fit_forest(sales_cells(sales, "onpromotion")).save(str(tmp_path))
-    again = fit_forest(sales_cells(sales.repartition(5), "onpromotion").repartition(3))
+    cells = sales_cells(sales.repartition(5), "onpromotion")
+    again = fit_forest(replace(cells, table=cells.table.repartition(3)))
     answers = rows_of(again.predict(asked))
     assert_rows(SalesForest.load(spark, str(tmp_path)).predict(asked), answers)
     assert all(0 <= answer[-1] <= 96 for answer in answers)
 
 
+@pytest.mark.parametrize("families", [1, 2, 45])
+def test_a_forest_can_be_fitted_to_a_single_row_per_family(spark, families):
+    sales = history(spark, [(day(1), 1, f"F{n}", 5.0 + n, 0) for n in range(families)])
+    predictions = [sold for (sold,) in rows_of(forecasts.by_forest(sales), "predicted_sales")]
+    assert len(predictions) == 7 * families
+    assert 5 <= min(predictions) <= max(predictions) <= 4 + families
+
+
 def test_the_store_aware_forecast_follows_each_series_level(spark, sample_dir):
     forecast = forecasting.store_aware_forecast(spark, sample_dir).toPandas()
     levels = trainable(sample_dir).groupby(SERIES).tail(7).groupby(SERIES).sales.mean()

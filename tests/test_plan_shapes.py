@@ -5,7 +5,16 @@ import re
 import pytest
 
 from shelfcast.models import grid
-from shelfcast.plans import alerts, dashboard, features, ingestion, live, patterns, preparation
+from shelfcast.plans import (
+    alerts,
+    dashboard,
+    features,
+    forecasting,
+    ingestion,
+    live,
+    patterns,
+    preparation,
+)
 from shelfcast.sources.csv_exports import parse_csv_lines, well_formed
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.till_lines import parse_till_lines
@@ -25,7 +34,10 @@ SHUFFLES = {
     dashboard.series_latest_rows: 1,
     alerts.observed_demand_alerts: 1,
     patterns.approx_sales_quantiles: 1,
-    ingestion.csv_type_inference: 1,
+    # One of these only shares out the lines of a table as small as this one.
+    ingestion.csv_type_inference: 2,
+    alerts.demand_alert_runs: 1,
+    forecasting.weekday_average_forecast: 1,
     live.event_lateness_audit: 1,
     live.surge_episodes: 2,
 }
@@ -34,7 +46,7 @@ SHUFFLES = {
 @pytest.mark.parametrize("query", SHUFFLES, ids=lambda query: query.__name__)
 def test_query_shuffles_no_more_than_it_must_and_stays_in_the_jvm(spark, awkward_dir, query):
     plan = physical_plan(query(spark, awkward_dir))
-    assert plan.count("Exchange hashpartitioning") == SHUFFLES[query]
+    assert len(re.findall(r"\bExchange ", plan)) == SHUFFLES[query]
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InArrow|InPandas", plan)
 
 

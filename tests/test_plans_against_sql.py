@@ -19,6 +19,7 @@ STATED_QUERIES = {
     ingestion.store_year_extract_job: ingestion.STORE_YEAR_EXTRACT_SQL,
     ingestion.history_load_job: ingestion.LOADED_HISTORY_SQL,
     ingestion.history_upsert_job: ingestion.MERGED_HISTORY_SQL,
+    ingestion.correction_audit: ingestion.CORRECTION_AUDIT_SQL,
     ingestion.csv_line_rejects: ingestion.CSV_LINE_REJECTS_SQL,
     ingestion.csv_type_inference: ingestion.CSV_COLUMN_TYPES_SQL,
     ingestion.pos_line_parse: ingestion.TILL_EVENTS_SQL,
@@ -52,7 +53,10 @@ STATED_QUERIES = {
     alerts.shared_alert_store_job: alerts.SHARED_ALERT_FEED_SQL,
     alerts.realtime_alert_compaction: alerts.COMPACTED_ALERTS_SQL,
     alerts.restock_priorities: alerts.RESTOCK_PRIORITIES_SQL,
+    alerts.stock_targets: alerts.STOCK_TARGETS_SQL,
     alerts.observed_demand_alerts: alerts.OBSERVED_DEMAND_ALERTS_SQL,
+    alerts.demand_alert_runs: alerts.DEMAND_ALERT_RUNS_SQL,
+    alerts.alert_blind_spots: alerts.ALERT_BLIND_SPOTS_SQL,
     alerts.demand_classes_view: alerts.DEMAND_CLASSES_SQL,
     alerts.alert_threshold_sweep: alerts.THRESHOLD_SWEEP_SQL,
     alerts.alert_hit_rates: alerts.ALERT_HIT_RATES_SQL,
@@ -71,6 +75,7 @@ STATED_QUERIES = {
     live.surge_episodes: live.SURGE_EPISODES_SQL,
     live.event_lateness_audit: live.EVENT_LATENESS_SQL,
     forecasting.recursive_average_forecast: forecasting.RECURSIVE_AVERAGE_FORECAST_SQL,
+    forecasting.weekday_average_forecast: forecasting.WEEKDAY_AVERAGE_FORECAST_SQL,
 }
 
 

@@ -49,6 +49,13 @@ def test_files_and_archived_lines_are_judged_alike(spark, awkward_dir, tmp_path)
     assert well_formed(checked).count() == len(rows_of(well_formed(checked)))
 
 
+def test_a_line_of_very_many_fields_is_rejected_like_any_other(spark, tmp_path):
+    lines, folder = frame(spark, "line string", [("," * 50_000,)]), str(tmp_path / "export")
+    csv_exports.restore_files(lines, folder)
+    for checked in (csv_exports.parse_csv_lines(lines), read_csv_files(spark, folder)):
+        assert rows_of(checked, "reason") == [("field_count",)]
+
+
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("store_nbr,date,id,family,sales,onpromotion\n1,2017-07-01,2,A,3,0")
     with pytest.raises(Exception, match="header does not conform"):
