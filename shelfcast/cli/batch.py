@@ -46,7 +46,9 @@ def _export_lines(spark: SparkSession, path: str) -> DataFrame:
 def forecast(spark: SparkSession, args: Namespace) -> dict:
     """Train on CSV exports, then publish the forecast and its restock, spike and drop alerts."""
     settings = options.forecast_settings_from(args)
-    return forecast_from_csv(spark, args.csv, args.forecasts, args.alerts, args.quarantine, settings)
+    return forecast_from_csv(
+        spark, args.csv, args.forecasts, args.alerts, args.quarantine, settings
+    )
 
 
 @COMMANDS.add(
@@ -105,7 +107,8 @@ def dashboard(spark: SparkSession, args: Namespace) -> dict:
 def what_if(spark: SparkSession, args: Namespace) -> dict:
     """Answer what-if scenarios with one forest per series."""
     scenarios = read_as(spark, args.scenarios, "what_if_scenarios")
-    return publish_answers(options.history_from(spark, args).rows, scenarios, args.output, args.seed)
+    sales = options.history_from(spark, args).rows
+    return publish_answers(sales, scenarios, args.output, args.seed)
 
 
 @COMMANDS.add(options.CSV, Option("--archive", "the line archive"))

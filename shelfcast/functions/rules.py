@@ -36,12 +36,15 @@ class DemandRules:
     change: float | Column = 0.30
 
     def needs_restock(self, demand: Column) -> Column:
+        """Whether demand exceeds what a store can stock."""
         return demand > self.stock_limit
 
     def is_spike(self, demand: Column, baseline: Column) -> Column:
+        """Whether demand is far above a baseline that is large enough to judge by."""
         return (baseline > self.baseline_gate) & (relative_change(demand, baseline) > self.change)
 
     def is_drop(self, demand: Column, baseline: Column) -> Column:
+        """Whether demand is far below a baseline that is large enough to judge by."""
         return (baseline > self.baseline_gate) & (relative_change(demand, baseline) < -self.change)
 
     def classify(self, demand: Column, baseline: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import kpis, panels
 from shelfcast.schemas import HISTORY_ORDER
 from shelfcast.scratch import materialize_observed
-from shelfcast.storage.layout import read_stores, table_by_store, with_store_block
+from shelfcast.storage.layout import Layout, by_store, of_stores, with_store_bucket
 from shelfcast.storage.tables import Table, replace_together
 
 # The panels that are read one series at a time, and the order of their rows.
@@ -17,7 +17,7 @@ class EmptyHistoryError(ValueError):
 
 
 class Dashboard:
-    """A folder of panel tables, each small or laid out so that a front end reads only what it shows.
+    """A folder of panel tables, from which a front end needs to read only what it shows.
 
     The panels are ``kpis``, ``selectors``, ``trend``, ``latest_rows``, ``latest_forecasts``,
     ``alert_feed`` and ``series_overview``.
@@ -38,8 +38,8 @@ class Dashboard:
         if not series["rows"]:
             raise EmptyHistoryError("the sales history is empty; load it before the dashboard")
         contents = {
-            "trend": with_store_block(panels.trend_lines(history, forecasts)),
-            "latest_rows": with_store_block(panels.latest_history(history)),
+            "trend": with_store_bucket(panels.trend_lines(history, forecasts)),
+            "latest_rows": with_store_bucket(panels.latest_history(history)),
             "kpis": kpis.headline(totals),
             "selectors": kpis.selector_choices(totals),
             "latest_forecasts": panels.latest_forecasts(forecasts),
@@ -50,15 +50,14 @@ class Dashboard:
         return dict(zip(contents, sizes))
 
     def panel(self, name: str) -> DataFrame:
-        return read_stores(self._table(name))
+        """All rows of one panel."""
+        return of_stores(self._table(name).read())
 
     def series_panel(self, name: str, store: int, family: str) -> DataFrame:
         """One series' rows of ``trend`` or ``latest_rows`` in date order."""
-        rows = panels.one_series(read_stores(self._table(name), store), store, family)
+        rows = panels.one_series(of_stores(self._table(name).read(), store), store, family)
         return rows.orderBy(*_BY_SERIES[name])
 
     def _table(self, name: str) -> Table:
-        path = f"{self.path}/{name}"
-        if name in _BY_SERIES:
-            return table_by_store(self.spark, path, _BY_SERIES[name])
-        return Table(self.spark, path)
+        layout = by_store(_BY_SERIES[name]) if name in _BY_SERIES else Layout()
+        return Table(self.spark, f"{self.path}/{name}", layout=layout)

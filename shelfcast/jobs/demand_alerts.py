@@ -20,7 +20,8 @@ def publish_demand_alerts(
 ) -> dict[str, int]:
     """Judge typed forecasts against their series' baselines and replace the batch alerts.
 
-    A run that finds nothing to report clears the old batch alerts. Real-time alerts are not touched.
+    A run that finds nothing to report clears the old batch alerts. Real-time alerts are not
+    touched.
     """
     compared = compare_with_history(forecasts, history, since)
     alerts = batch_alerts(classify_forecasts(compared, rules, baseline))

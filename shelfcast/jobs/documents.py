@@ -15,7 +15,7 @@ from shelfcast.storage.tables import Table, replace_together
 def publish_forecast_snapshot(
     documents: DataFrame, forecasts_path: str, quarantine_path: str
 ) -> dict[str, int]:
-    """Replace the forecasts with the valid documents, one per series and day, even if none is valid.
+    """Replace the forecasts with the valid documents, one per series and day, even with none.
 
     The others are quarantined as they were stored, with the first unusable field as ``reason``.
     """
@@ -38,7 +38,7 @@ def compact_realtime_alerts(documents: DataFrame, output_path: str) -> dict[str,
 
 
 def import_realtime_alerts(documents: DataFrame, alerts_path: str) -> dict[str, int]:
-    """Add the documents' real-time alerts to an alert store, for the windows it doesn't have yet."""
+    """Add the documents' real-time alerts to an alert store, for the windows that it lacks."""
     table = AlertStore(documents.sparkSession, alerts_path).realtime
     alerts = distinct_realtime_alerts(documents).select(
         *PAIR,

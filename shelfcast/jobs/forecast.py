@@ -32,8 +32,8 @@ _EXPORT_ORDER = (*HISTORY_ORDER, "sales", "onpromotion", "row_no")
 class ForecastSettings:
     """What to train on, how far to look and when to alert.
 
-    ``stores`` of None means all stores. ``baseline`` is ``max`` for a series' highest moving average
-    of the period or ``latest`` for its last.
+    ``stores`` of None means all stores. ``baseline`` is ``max`` for a series' highest moving
+    average of the period or ``latest`` for its last.
     """
 
     since: dt.date = PERIOD_START

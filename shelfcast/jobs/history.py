@@ -49,8 +49,8 @@ def quarantine_malformed_lines(lines: DataFrame, quarantine_path: str) -> dict[s
 def load_exports(lines: DataFrame, store_path: str, quarantine_path: str) -> dict[str, int]:
     """Load archived export lines; of several for one series and day the last line wins.
 
-    Every data line is either counted in its day's ``versions`` or quarantined with a reason. Loading
-    the same lines again changes neither table.
+    Every data line is either counted in its day's ``versions`` or quarantined with a reason.
+    Loading the same lines again changes neither table.
     """
     spark = lines.sparkSession
     reason = F.coalesce("reason", F.when(~has_full_key(), MISSING_KEY))
@@ -77,7 +77,8 @@ def start_store(history: DataFrame, store_path: str) -> dict[str, int]:
 def merge_updates(updates: DataFrame, store_path: str, quarantine_path: str) -> dict[str, int]:
     """Merge nightly batches into the store, and quarantine updates that lack part of their key.
 
-    Only the days in the batches are written. Batches may be applied in any order and more than once.
+    Only the days in the batches are written. Batches may be applied in any order and more than
+    once.
     """
     spark = updates.sparkSession
     keyless = updates.where(~has_full_key()).distinct().withColumn("reason", F.lit(MISSING_KEY))

@@ -97,6 +97,7 @@ class SalesForest:
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether there is a forest at ``path`` to :meth:`load`."""
         return VersionedFolder(spark, path).latest() is not None
 
 

@@ -30,8 +30,8 @@ def for_every_store(
 ) -> DataFrame:
     """Give each distinct ``store_nbr`` of ``stores`` all the rows of ``by_family``.
 
-    Each store lists the family numbers and looks them up in an equi-join. Neither side has to fit in
-    memory, and the only rows ever formed are those of the result.
+    Each store lists the family numbers and looks them up in an equi-join. Neither side has to fit
+    in memory, and the only rows ever formed are those of the result.
     """
     # A short list of stores becomes a large result, so it is spread out before it grows.
     distinct_stores = over_all_cores(stores.select("store_nbr").distinct())

@@ -1,8 +1,8 @@
 """Ordinary least squares on sales cells, the simple model that the forest has to beat.
 
-Spark adds up the few cross products of the normal equations, and their tiny system is then solved by
-pseudo-inverse. That stays exact when features are constant or collinear, as the month and the day of
-the year are in a short history.
+Spark adds up the few cross products of the normal equations, and their tiny system is then solved
+by pseudo-inverse. That stays exact when features are constant or collinear, as the month and the
+day of the year are in a short history.
 """
 
 import datetime as dt
@@ -53,6 +53,7 @@ class PlainLinearModel:
     def predict(
         self, rows: DataFrame, day: str = "sale_date", name: str = "predicted_sales"
     ) -> DataFrame:
+        """Add the fitted value, which may be negative."""
         fitted = F.lit(self.intercept).cast("double") + _effect(self.slopes)
         return model_inputs(rows, self.numbering, day).select(*rows.columns, fitted.alias(name))
 

@@ -13,8 +13,8 @@ from shelfcast.scratch import materialize_observed
 class FamilyNumbering:
     """Numbers from 0 for the ``size`` known families; any other family gets ``size`` itself.
 
-    The numbering stays a table (``family_idx``, ``family``, ``row_count``) and is applied by a join,
-    so it works for a catalogue of any size.
+    The numbering stays a table (``family_idx``, ``family``, ``row_count``) and is applied by a
+    join, so it works for a catalogue of any size.
     """
 
     table: DataFrame

@@ -2,7 +2,7 @@
 
 import datetime as dt
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -17,6 +17,7 @@ from shelfcast.models.linear import fit_plain_linear
 from shelfcast.operators.averages import WEEK, recent_mean
 from shelfcast.operators.keyed import last_rows
 from shelfcast.schemas import HISTORY_ORDER, SERIES
+from shelfcast.scratch import materialize
 from shelfcast.session import concurrently, small_frame
 
 
@@ -116,53 +117,62 @@ def backtest(
     """
     spark = sales.sparkSession
     cells = sales_cells(sales, "onpromotion")
-
-    def replay(weeks_before_end: int) -> tuple | None:
-        split = _HoldOut(cells, weeks_before_end)
-        known = split.training
-        if not known.size:
-            return None
-        score = split.score(fit_forest(known, FEATURES, settings))
-        return (split.origin, known.row_count, known.mean_sales, *score) if score.test_rows else None
-
-    replays = [partial(replay, n) for n in range(1, weeks + 1)]
-    replayed = [row for row in concurrently(spark, *replays) if row]
-    results = small_frame(
+    every_split = concurrently(spark, *[partial(_HoldOut, cells, n) for n in range(1, weeks + 1)])
+    splits = {split.origin: split for split in every_split if split.training.size}
+
+    def replay(split: _HoldOut) -> _Score:
+        return split.score(fit_forest(split.training, FEATURES, settings))
+
+    means = {origin: split.training.mean_sales for origin, split in splits.items()}
+    replays = [partial(replay, split) for split in splits.values()]
+    average_rmse, *scores = concurrently(spark, lambda: _average_rmse(sales, means), *replays)
+    results = [
+        (origin, split.training.row_count, test_rows, mean_rmse, average_rmse[origin], forest_rmse)
+        for (origin, split), (test_rows, mean_rmse, forest_rmse) in zip(splits.items(), scores)
+        if test_rows
+    ]
+    return small_frame(
         spark,
-        replayed,
-        "origin_date date, train_rows bigint, training_mean double, test_rows bigint, "
-        "mean_rmse double, forest_rmse double",
-    )
-    error = F.col("sales") - F.coalesce("level", "training_mean")
-    return (
-        _test_rows_with_levels(sales, [origin for origin, *_ in replayed])
-        .join(results, "origin_date")
-        .groupBy("origin_date", "train_rows", "test_rows", "mean_rmse")
-        .agg(
-            F.sqrt(F.avg(error * error)).alias("average_rmse"),
-            F.first("forest_rmse").alias("forest_rmse"),
-        )
+        results,
+        "origin_date date, train_rows bigint, test_rows bigint, mean_rmse double, "
+        "average_rmse double, forest_rmse double",
     )
 
 
-def _test_rows_with_levels(sales: DataFrame, origins: Sequence[dt.date]) -> DataFrame:
-    """Each origin's test rows, with their series' moving average at that origin as ``level``."""
-    day, no_origin = F.col("sale_date"), F.lit(None).cast("date")
-    origins = sorted(origins)
-    first_known_at = F.coalesce(*[F.when(day <= origin, origin) for origin in origins], no_origin)
-    tested_at = F.coalesce(
-        *[F.when(F.datediff(day, F.lit(origin)).between(1, WEEK), origin) for origin in origins],
-        no_origin,
+def _average_rmse(sales: DataFrame, means: Mapping[dt.date, float]) -> dict[dt.date, float]:
+    """For each origin of ``means``, the RMSE of the series' moving averages on the next week.
+
+    A series that has no rows up to an origin is predicted by that origin's mean.
+    """
+    if not means:
+        return {}
+    day, origins = F.col("sale_date"), sorted(means)
+
+    def of_test_week(values: Mapping[dt.date, object]) -> Column:
+        in_week = {origin: F.datediff(day, F.lit(origin)).between(1, WEEK) for origin in origins}
+        return F.coalesce(*[F.when(in_week[origin], values[origin]) for origin in origins])
+
+    error = F.col("sales") - F.coalesce("level", of_test_week(means))
+    by_origin = (
+        sales.where(day > origins[0])
+        .withColumn("origin", of_test_week({origin: origin for origin in origins}))
+        .join(_levels_at(sales, origins), [*SERIES, "origin"], "left")
+        .groupBy("origin")
+        .agg(F.sqrt(F.avg(error * error)))
     )
+    return dict(by_origin.collect())
+
+
+def _levels_at(sales: DataFrame, origins: Sequence[dt.date]) -> DataFrame:
+    """Each series' moving average as ``level`` at each ``origin``; these are in ascending order."""
+    first_known_at = F.coalesce(*[F.when(F.col("sale_date") <= day, day) for day in origins])
     # Only the last rows before each origin can enter an average, so the history is cut down to
     # those before it is repeated for the later origins.
     stretches = sales.withColumn("known_at", first_known_at).dropna(subset="known_at")
     candidates = (
         last_rows(stretches, [*SERIES, "known_at"], HISTORY_ORDER, WEEK)
-        .withColumn("origin_date", F.explode(F.lit(origins).cast("array<date>")))
-        .where(F.col("known_at") <= F.col("origin_date"))
+        .withColumn("origin", F.explode(F.lit(origins)))
+        .where(F.col("known_at") <= F.col("origin"))
     )
-    key = [*SERIES, "origin_date"]
-    levels = recent_mean(candidates, key, HISTORY_ORDER, "level")
-    recent = sales.where(day > F.lit(min(origins, default=None)))
-    return recent.withColumn("origin_date", tested_at).join(levels, key, "left")
+    levels = recent_mean(candidates, [*SERIES, "origin"], HISTORY_ORDER, "level")
+    return materialize(levels, "levels")

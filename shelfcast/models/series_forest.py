@@ -1,8 +1,8 @@
 """Fully grown random forests, one per series, for a handful of series at a time.
 
 MLlib fits one model per job and stops at depth 30, which rules it out for a model per series. This
-runs inside a task instead. All trees grow together, level by level, and only along the branches that
-lead to a question; the other branches could not change an answer.
+runs inside a task instead. All trees grow together, level by level, and only along the branches
+that lead to a question; the other branches could not change an answer.
 
 The module imports nothing from the package, so it can be shipped to executors by value.
 """
@@ -25,9 +25,9 @@ def forest_answers(
 ) -> np.ndarray:
     """A prediction for each of the cells whose positions ``asked`` lists.
 
-    A cell has a row of small non-negative integer ``features`` and stands for ``row_counts`` training
-    rows, possibly none, whose sales average ``means``. Each pair of neighbouring ``bounds`` encloses
-    the cells of one series.
+    A cell has a row of small non-negative integer ``features`` and stands for ``row_counts``
+    training rows, possibly none, whose sales average ``means``. Each pair of neighbouring
+    ``bounds`` encloses the cells of one series.
     """
     resamples = [_resample(row_counts[a:b], trees, seed) for a, b in pairwise(bounds)]
     draws = np.concatenate(resamples)
@@ -70,14 +70,15 @@ def _resample(row_counts: np.ndarray, trees: int, seed: int) -> np.ndarray:
     known = np.flatnonzero(row_counts)
     total = row_counts.sum()
     draws = np.zeros((row_counts.size, trees), dtype=np.int64)
-    draws[known] = np.random.default_rng(seed).multinomial(total, row_counts[known] / total, trees).T
+    generator = np.random.default_rng(seed)
+    draws[known] = generator.multinomial(total, row_counts[known] / total, trees).T
     return draws
 
 
 def _best_splits(
     node: np.ndarray, values: np.ndarray, weight: np.ndarray, residual: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the feature and threshold that remove the most squared error; of equals the first."""
+    """Per node, the first feature and threshold that remove the most squared error."""
     width = values.shape[1]
     value_bits, index_bits = int(values.max()).bit_length(), node.size.bit_length()
 

@@ -1,7 +1,8 @@
 """What would a series sell on a given date, with or without a promotion?
 
-Both methods return every scenario with its series' ``history_rows`` and ``predicted_sales``. There is
-no prediction for a scenario without a date, or whose series has too little history to learn from.
+Both methods return every scenario with its series' ``history_rows`` and ``predicted_sales``. There
+is no prediction for a scenario without a date, or whose series has too little history to learn
+from.
 """
 
 import datetime as dt

@@ -63,7 +63,7 @@ def compare_with_history(
 def classify_forecasts(
     compared: DataFrame, rules: DemandRules = DemandRules(), baseline: str = "max"
 ) -> DataFrame:
-    """Add the chosen baseline as ``current_ma``, and the ``alert_type``; null without a baseline."""
+    """Add the chosen baseline as ``current_ma``, and the ``alert_type`` where there is one."""
     level = F.col(BASELINE_COLUMNS[baseline])
     alert_type = F.when(level.isNotNull(), rules.classify(F.col("predicted_sales"), level))
     classified = compared.withColumns({"current_ma": level, "alert_type": alert_type})
@@ -140,14 +140,12 @@ def threshold_sweep(
     rules = DemandRules(F.col("stock_limit"), F.col("baseline_gate"), F.col("change_percent") / 100)
     verdict = rules.classify(F.col("predicted_sales"), F.col(BASELINE_COLUMNS[baseline]))
     verdicts = under_every_setting(compared).select(*choices, verdict.alias("alert_type"))
-    # Every combination appears once without a verdict, so that it is reported even with no forecasts.
+    # Every combination appears once without a verdict, so that it is reported even with no
+    # forecasts.
     unjudged = under_every_setting(compared.sparkSession.range(1)).select(*choices)
-    counts = {"restocks": RESTOCK, "spikes": SPIKE, "drops": DROP, "normals": NORMAL}
-    return (
-        verdicts.unionByName(unjudged, allowMissingColumns=True)
-        .groupBy(*choices)
-        .agg(*[F.count_if(F.col("alert_type") == kind).alias(name) for name, kind in counts.items()])
-    )
+    classes = {"restocks": RESTOCK, "spikes": SPIKE, "drops": DROP, "normals": NORMAL}
+    counts = [F.count_if(F.col("alert_type") == kind).alias(name) for name, kind in classes.items()]
+    return verdicts.unionByName(unjudged, allowMissingColumns=True).groupBy(*choices).agg(*counts)
 
 
 def blind_spots(forecasts: DataFrame, baselines: DataFrame) -> DataFrame:

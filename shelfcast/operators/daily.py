@@ -16,6 +16,7 @@ from shelfcast.schemas import PAIR, SERIES, SERIES_DAY
 
 
 def series_by_day() -> WindowSpec:
+    """The window over a series in date order, for tables with one row per series and day."""
     return Window.partitionBy(*SERIES).orderBy("sale_date")
 
 
@@ -67,7 +68,7 @@ def find_gaps(daily: DataFrame) -> DataFrame:
 
 
 def fill_calendar(daily: DataFrame) -> DataFrame:
-    """Every day from a series' first to its last; absent ones sell 0 and are marked ``is_filled``."""
+    """Every day from a series' first to its last; absent ones sell 0 and are ``is_filled``."""
     is_filled = F.col("offset") > 0
     return (
         _with_days_until_next(daily)

@@ -24,6 +24,7 @@ OTHER_ICON = "📉"
 
 
 def one_series(rows: DataFrame, store: int, family: str) -> DataFrame:
+    """The rows of one family in one store."""
     return rows.where((F.col("store_nbr") == store) & (F.col("family") == family))
 
 
@@ -74,7 +75,7 @@ def latest_forecasts(forecasts: DataFrame, count: int = PANEL_ROWS) -> DataFrame
 
 
 def feed(alerts: DataFrame) -> DataFrame:
-    """Batch and real-time alerts under common ``item`` and ``store`` columns, with label and icon."""
+    """Batch and real-time alerts under a common ``item`` and ``store``, with label and icon."""
     icon = F.coalesce(
         *[F.when(F.col("alert_type") == kind, icon) for kind, icon in ICONS.items()],
         F.lit(OTHER_ICON),

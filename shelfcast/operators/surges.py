@@ -1,8 +1,8 @@
 """Sliding-window totals of till events and the surges in them.
 
 :func:`window_totals` and :func:`surge_candidates` take a stream or a table alike, so the live
-monitor and a backfill cannot disagree. Totals are grouped by window as well as by product and store,
-which spreads even one dominant product over the cluster.
+monitor and a backfill cannot disagree. Totals are grouped by window as well as by product and
+store, which spreads even one dominant product over the cluster.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,9 +46,9 @@ def window_totals(events: DataFrame, rule: SurgeRule = SurgeRule()) -> DataFrame
 def surge_candidates(events: DataFrame, rule: SurgeRule = SurgeRule()) -> DataFrame:
     """An alert for every window whose purchases, before any returns, exceed the threshold.
 
-    Those with a ``total_sales`` above it are surges. The rest may have been until their returns came
-    in. Purchases only add up, so no other window can ever have alerted, and a sink knows what to
-    withdraw without looking up what it has raised.
+    Those with a ``total_sales`` above it are surges. The rest may have been until their returns
+    came in. Purchases only add up, so no other window can ever have alerted, and a sink knows what
+    to withdraw without looking up what it has raised.
     """
     totals = _by_window(events, rule, total_sales=F.sum("sales"), purchases=purchased_units())
     return totals.where(rule.is_surge("purchases")).select(

@@ -1,7 +1,7 @@
 """Ready-made queries over a data folder that holds the standard tables.
 
-Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. One that stands for a job
-runs the job into a fresh folder of the shared scratch space and returns what the job published.
+Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. One that stands for a
+job runs the job into a fresh folder of the shared scratch space and returns what the job published.
 
 Where plain SQL can state a query's result, a ``..._SQL`` constant beside it does so in DuckDB's
 dialect. The tests compare the two; nothing runs that SQL in production.

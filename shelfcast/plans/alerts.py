@@ -65,7 +65,7 @@ FORECAST_SNAPSHOT_SQL = f"WITH {sql.CURRENT_FORECASTS} SELECT * FROM current_for
 
 
 def shared_alert_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed of an alert store that batch alerting and the live monitor write at the same time."""
+    """The feed of an alert store that batch alerting and the live monitor write side by side."""
     work = scratch_folder(spark, "shared-alerts")
     alerts_path = f"{work}/alerts"
     events = stream_table(spark, data_dir, "pos_events")
@@ -232,7 +232,8 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 THRESHOLD_SWEEP_SQL = f"""
 WITH {sql.COMPARED},
 settings AS (
-    SELECT [250, 500, 1000][n // 9 + 1] AS stock_limit, [5, 10, 20][n // 3 % 3 + 1] AS baseline_gate,
+    SELECT [250, 500, 1000][n // 9 + 1] AS stock_limit,
+        [5, 10, 20][n // 3 % 3 + 1] AS baseline_gate,
         [20, 30, 50][n % 3 + 1] AS change_percent
     FROM range(27) AS combination(n)
 ),

@@ -62,7 +62,8 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.headline(_series_totals(spark, data_dir))
 
 
-_FIGURES = """count(*) AS row_count, coalesce(sum(sales) FILTER (NOT isnan(sales)), 0) AS total_sales,
+_FIGURES = """count(*) AS row_count,
+    coalesce(sum(sales) FILTER (NOT isnan(sales)), 0) AS total_sales,
     count(DISTINCT store_nbr) AS stores, count(DISTINCT family) AS families"""
 
 SALES_KPIS_SQL = f"""
@@ -119,7 +120,8 @@ def series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 SERIES_TREND_SQL = f"""
 WITH {sql.FORECASTS}
 SELECT store_nbr, family, 'Historical Sales' AS kind,
-    (row_number() OVER (PARTITION BY store_nbr, family ORDER BY sale_date, id))::INTEGER AS point_no,
+    (row_number() OVER (PARTITION BY store_nbr, family ORDER BY sale_date, id))::INTEGER
+        AS point_no,
     sale_date AS point_date, sales AS units
 FROM sales_history SEMI JOIN dashboard_picks USING (store_nbr, family) WHERE sale_date IS NOT NULL
 UNION ALL
@@ -160,15 +162,17 @@ FROM forecasts QUALIFY recency <= 10
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored batch and real-time alerts as one typed, labelled feed."""
-    return panels.feed(read_alerts(spark, data_dir)).select(
-        "doc_id", "item", "store", "alert_time", "alert_type", "message", "severity", "label", "icon"
-    )
+    feed = panels.feed(read_alerts(spark, data_dir))
+    texts = ("alert_type", "message", "severity", "label", "icon")
+    return feed.select("doc_id", "item", "store", "alert_time", *texts)
 
 
 ALERT_FEED_SQL = f"""
 SELECT doc_id, coalesce(family, product_id) AS item, coalesce(store_nbr::TEXT, store_id) AS store,
-    coalesce({sql.real_time("alert_date")}, ({sql.real_day("alert_date")})::TIMESTAMP) AS alert_time,
-    alert_type, message, severity, alert_type || ': ' || item || ' (Store ' || store || ')' AS label,
+    coalesce({sql.real_time("alert_date")}, ({sql.real_day("alert_date")})::TIMESTAMP)
+        AS alert_time,
+    alert_type, message, severity,
+    alert_type || ': ' || item || ' (Store ' || store || ')' AS label,
     CASE alert_type WHEN 'RESTOCK' THEN '📦' WHEN 'SPIKE' THEN '🔥' WHEN 'REALTIME_SPIKE' THEN '⚡'
         ELSE '📉' END AS icon
 FROM stored_alerts

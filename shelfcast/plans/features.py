@@ -61,7 +61,8 @@ def moving_average_7_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MOVING_AVERAGE_7_DAYS_SQL = f"""
 WITH {sql.DAILY}
-SELECT *, (count(*) OVER last_week)::INTEGER AS days_used, avg(sales) OVER last_week AS moving_avg_7d
+SELECT *, (count(*) OVER last_week)::INTEGER AS days_used,
+    avg(sales) OVER last_week AS moving_avg_7d
 FROM daily
 WINDOW last_week AS (
     PARTITION BY store_nbr, family ORDER BY sale_date RANGE INTERVAL 6 DAYS PRECEDING
@@ -78,7 +79,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_TABLE_SQL = f"""
 WITH {sql.TRAINING}
 SELECT id, sale_date, store_nbr, family, sales, onpromotion,
-    dayofyear(sale_date)::INTEGER AS day_of_year, (dayofweek(sale_date) + 1)::INTEGER AS day_of_week,
+    dayofyear(sale_date)::INTEGER AS day_of_year,
+    (dayofweek(sale_date) + 1)::INTEGER AS day_of_week,
     month(sale_date)::INTEGER AS month, moving_avg_7d
 FROM training
 """
@@ -184,7 +186,7 @@ FROM averaged GROUP BY product_id, store_id
 
 
 def moving_average_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored moving averages that the nightly batches reach, before and after refreshing them."""
+    """The stored moving averages that the nightly batches reach, before and after the refresh."""
     table_path = scratch_folder(spark, "moving-averages")
     build_averages(read_table(spark, data_dir, "sales_history"), table_path)
     return refresh_averages(read_table(spark, data_dir, "sales_updates"), table_path)

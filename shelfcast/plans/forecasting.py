@@ -22,7 +22,7 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From CSV files to the published seven-day forecast, with each row's baseline and alert type."""
+    """From CSV files to the published seven-day forecast, with its baselines and alert types."""
     work = scratch_folder(spark, "forecast")
     restore_files(read_table(spark, data_dir, "sales_csv_lines"), f"{work}/export")
     forecast_from_csv(
@@ -104,7 +104,9 @@ def weekday_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKDAY_AVERAGE_FORECAST_SQL = f"""
 WITH {sql.DAILY},
-recent AS (SELECT *, max(sale_date) OVER () AS last_date FROM daily QUALIFY sale_date > last_date - 28),
+recent AS (
+    SELECT *, max(sale_date) OVER () AS last_date FROM daily QUALIFY sale_date > last_date - 28
+),
 steps AS (SELECT *, last_date + unnest([1, 2, 3, 4, 5, 6, 7]) AS forecast_date FROM recent)
 SELECT store_nbr, family, forecast_date,
     coalesce(avg(sales) FILTER ((forecast_date - sale_date) % 7 = 0), avg(sales)) AS predicted_sales

@@ -116,10 +116,12 @@ CSV_COLUMN_TYPES_SQL = f"""
 WITH {sql.CSV_FIELDS},
 header AS (SELECT ['id', 'date', 'store_nbr', 'family', 'sales', 'onpromotion'] AS names),
 file_columns AS (
-    SELECT DISTINCT file_name, unnest((SELECT names FROM header)) AS column_name FROM sales_csv_lines
+    SELECT DISTINCT file_name, unnest((SELECT names FROM header)) AS column_name
+    FROM sales_csv_lines
 ),
 cells AS (
-    SELECT file_name, unnest((SELECT names FROM header)) AS column_name, unnest(field) AS text, line_id
+    SELECT file_name, unnest((SELECT names FROM header)) AS column_name,
+        unnest(field) AS text, line_id
     FROM csv_fields WHERE has_six_fields
 )
 SELECT file_name, column_name,

@@ -37,7 +37,9 @@ def spike_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return AlertStore(spark, output).realtime.read()
 
 
-LINE_SURGE_ALERTS_SQL = f"WITH {sql.TILL_EVENTS}, {sql.windows_of('till_events')} {sql.SURGE_ALERTS}"
+LINE_SURGE_ALERTS_SQL = f"""
+WITH {sql.TILL_EVENTS}, {sql.windows_of("till_events")} {sql.SURGE_ALERTS}
+"""
 
 
 def spike_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,8 @@ EVENT_SURGE_ALERTS_SQL = f"WITH {sql.windows_of('pos_events')} {sql.SURGE_ALERTS
 def stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of one-minute totals per product and store, moving every thirty seconds."""
     output, options = _fresh_run(spark, "window-totals")
-    finish(monitor.start_window_totals(stream_table(spark, data_dir, "pos_events"), output, options))
+    events = stream_table(spark, data_dir, "pos_events")
+    finish(monitor.start_window_totals(events, output, options))
     return Table(spark, output).read()
 
 
@@ -61,7 +64,7 @@ WINDOW_TOTALS_SQL = f"WITH {sql.windows_of('pos_events')} SELECT * FROM totals"
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that close, two minutes after their end, as the events replay in arrival order."""
+    """The windows that close, two minutes after their end, as events replay in arrival order."""
     output, options = _fresh_run(spark, "closed-windows", every=WITHOUT_PAUSE)
     replay = Replay(read_table(spark, data_dir, "pos_events"), ["received_at", "event_id"])
     finish_replay(monitor.start_closed_windows(replay.stream, output, options), replay)
@@ -114,7 +117,8 @@ def stream_baseline_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_SPIKES_SQL = f"""
 WITH {sql.PRODUCT_DAILY},
 usual AS (
-    SELECT product_id, store_id, list_avg(list(sales::DOUBLE ORDER BY sale_date DESC)[:7]) AS baseline
+    SELECT product_id, store_id,
+        list_avg(list(sales::DOUBLE ORDER BY sale_date DESC)[:7]) AS baseline
     FROM product_daily GROUP BY product_id, store_id
 ),
 today AS (
@@ -217,7 +221,9 @@ SELECT store_id, count(*) AS event_count, count(*) - count(delay) AS untimed,
     count(*) FILTER (delay < 0) AS clock_ahead, count(*) FILTER (delay > 30) AS over_30s,
     count(*) FILTER (delay > 120) AS over_2m, count(*) FILTER (delay > 600) AS over_10m,
     count(*) FILTER (delay > 3600) AS over_1h, max(delay) AS max_delay_seconds
-FROM (SELECT store_id, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay FROM pos_events)
+FROM (
+    SELECT store_id, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay FROM pos_events
+)
 GROUP BY store_id
 """
 

@@ -165,7 +165,8 @@ def windows_of(events: str) -> str:
     """SQL for ``windowed``, each timed event in both its windows, and their sums as ``totals``."""
     return f"""windowed AS (
     SELECT *,
-        make_timestamp((floor(epoch_us(event_time) / 3e7)::BIGINT - back) * 30000000) AS window_start,
+        make_timestamp((floor(epoch_us(event_time) / 3e7)::BIGINT - back) * 30000000)
+            AS window_start,
         window_start + INTERVAL 60 SECONDS AS window_end
     FROM (SELECT *, unnest([0, 1]) AS back FROM {events} WHERE event_time IS NOT NULL)
 ),

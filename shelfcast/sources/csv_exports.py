@@ -80,6 +80,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
 
 
 def well_formed(checked: DataFrame) -> DataFrame:
+    """The lines that passed, as typed sales."""
     return checked.where(F.col("reason").isNull()).drop("reason", "line")
 
 
@@ -128,9 +129,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         *[F.when(parse_field(text, name).isNotNull(), n) for n, name in enumerate(INFERRED_TYPES)]
     )
     widest, narrowest = F.max("rank"), F.min("rank")
+    widest_fits_all = (widest < len(NUMBER_TYPES)) | (widest == narrowest)
     inferred = (
         F.when(widest.isNull(), "empty")
-        .when((widest < len(NUMBER_TYPES)) | (widest == narrowest), F.lit([*INFERRED_TYPES])[widest])
+        .when(widest_fits_all, F.lit([*INFERRED_TYPES])[widest])
         .otherwise("string")
     )
     return (
@@ -148,7 +150,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write archived lines to a new folder as CSV files, one per partition and each with a header."""
+    """Write archived lines to a new folder as CSV files, each beginning with the header."""
     # The id's low 33 bits count the rows of a partition, so they are 0 on the first line of a file.
     opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
     text = F.concat(F.when(opens_file, f"{HEADER}\n").otherwise(""), "line")

@@ -22,10 +22,12 @@ _MAX_DIGITS = 18
 
 
 def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's forecast documents as :func:`typed_forecasts`."""
     return typed_forecasts(read_table(spark, data_dir, "stored_forecasts"))
 
 
 def read_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's alert documents as :func:`typed_alerts`."""
     return typed_alerts(read_table(spark, data_dir, "stored_alerts"))
 
 

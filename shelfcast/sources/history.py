@@ -76,6 +76,8 @@ class CsvSource:
 
 
 class LoadedHistory(NamedTuple):
+    """A sales history and the name of the source that it came from."""
+
     source: str
     rows: DataFrame
 

@@ -47,9 +47,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_lines(spark: SparkSession, source: str, source_format: str = "text") -> DataFrame:
     """A stream with a ``line`` column of raw till lines.
 
-    ``source`` is a path for ``text`` and ``parquet``, ``host:port/topic`` for ``kafka`` (which needs
-    Spark's Kafka connector) and ``host:port`` for ``socket``. A socket can't be read again after a
-    failure, so it is for trying things out only.
+    ``source`` is a path for ``text`` and ``parquet``, ``host:port/topic`` for ``kafka`` (which
+    needs Spark's Kafka connector) and ``host:port`` for ``socket``. A socket can't be read again
+    after a failure, so it is for trying things out only.
     """
     if source_format == "parquet":
         return stream_as(spark, source, "pos_lines")
@@ -71,7 +71,8 @@ class Replay:
     """An archived table played back as a stream in a given order, one slice at a time.
 
     Jobs that use a watermark need this, since Spark would otherwise take the archive's files in any
-    order. Slices reach ``stream`` by renaming their folder, which the scratch space must do in one step.
+    order. Slices reach ``stream`` by renaming their folder, which the scratch space must do in one
+    step.
     """
 
     def __init__(self, archive: DataFrame, order: Sequence[str], min_slices: int = 3):

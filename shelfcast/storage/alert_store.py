@@ -26,6 +26,7 @@ class AlertStore:
         self.realtime = Table(spark, f"{path}/realtime", key=[*PAIR, "alert_date"])
 
     def exists(self) -> bool:
+        """Whether either kind of writer has published here."""
         return self.batch.exists() or self.realtime.exists()
 
     def read(self) -> DataFrame:

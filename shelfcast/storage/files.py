@@ -12,11 +12,13 @@ def resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, target = resolve(spark, path)
     return file_system.exists(target)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
     file_system, target = resolve(spark, path)
     return file_system.isFile(target)
 
@@ -35,6 +37,7 @@ def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
     file_system, target = resolve(spark, path)
     file_system.mkdirs(target)
 
@@ -42,14 +45,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder; an existing destination is an error, never replaced."""
     file_system, target = resolve(spark, destination)
-    if file_system.exists(target):
-        raise FileExistsError(destination)
-    file_system.mkdirs(target.getParent())
-    if not file_system.rename(resolve(spark, source)[1], target):
-        raise OSError(f"could not move {source} to {destination}")
+    if file_system.exists(target) or not file_system.rename(resolve(spark, source)[1], target):
+        error = FileExistsError if file_system.exists(target) else OSError
+        raise error(f"could not move {source} to {destination}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     file_system, target = resolve(spark, path)
     stream = file_system.open(target)
     try:

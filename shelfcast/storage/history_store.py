@@ -8,7 +8,8 @@ from shelfcast.operators.revisions import PRECEDENCE
 from shelfcast.schemas import SERIES_DAY
 from shelfcast.scratch import materialize_observed
 from shelfcast.session import empty_frame
-from shelfcast.storage.layout import STORE_BLOCK, read_stores, table_by_store, with_store_block
+from shelfcast.storage.layout import STORE_BUCKET, by_store, of_stores, with_store_bucket
+from shelfcast.storage.tables import Table
 
 MAX_PENDING_ROWS = 1_000_000
 
@@ -19,17 +20,18 @@ _SCHEMA = (
 
 
 class HistoryStore:
-    """Daily sales with the origin of each figure, so that loads and corrections can come in any order.
+    """Daily sales with each figure's origin, so that loads and corrections can come in any order.
 
-    A row keeps the ``delivered_at`` and ``id`` of the revision that won its day. Rows loaded from CSV
-    exports also name their ``file_name`` and how many ``versions`` of the day that load held.
+    A row keeps the ``delivered_at`` and ``id`` of the revision that won its day. Rows loaded from
+    CSV exports also name their ``file_name`` and how many ``versions`` of the day that load held.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = table_by_store(spark, path, ["sale_date"], key=[STORE_BLOCK, *SERIES_DAY])
+        self.table = Table(spark, path, [STORE_BUCKET, *SERIES_DAY], by_store(["sale_date"]))
 
     def exists(self) -> bool:
+        """Whether anything has been merged into the store yet."""
         return self.table.exists()
 
     def merge(self, revisions: DataFrame) -> int:
@@ -43,19 +45,19 @@ class HistoryStore:
             .withColumn("loaded", F.col("delivered_at").isNull())
         )
         if not self.exists():
-            return self.table.replace(with_store_block(incoming))
+            return self.table.replace(with_store_bucket(incoming))
         incoming, days = materialize_observed(
             incoming, "revisions", first=F.min("sale_date"), last=F.max("sale_date")
         )
         in_reach = F.col("sale_date").between(days["first"], days["last"])
-        stored = read_stores(self.table).where(in_reach).join(incoming, list(SERIES_DAY), "semi")
+        stored = of_stores(self.table.read()).where(in_reach)
         merged = newest(
-            stored.unionByName(incoming),
+            stored.join(incoming, list(SERIES_DAY), "semi").unionByName(incoming),
             SERIES_DAY,
             [*PRECEDENCE, "versions"],
             loaded=F.bool_or("loaded"),
         )
-        return self.table.upsert(with_store_block(merged)).row_count
+        return self.table.upsert(with_store_bucket(merged)).row_count
 
     def settle(self) -> None:
         """Fold the merged changes into the store if there are too many for readers to broadcast.
@@ -76,10 +78,10 @@ class HistoryStore:
             .when(F.col("loaded"), "updated")
             .otherwise("inserted")
         )
-        return read_stores(self.table, store).withColumn("status", status).drop("loaded")
+        return of_stores(self.table.read(), store).withColumn("status", status).drop("loaded")
 
     def read_sales(self, store: int | None = None) -> DataFrame:
         """The stored days in the shape of a sales history, as models and reports take it."""
-        return read_stores(self.table, store).select(
+        return of_stores(self.table.read(), store).select(
             "id", "sale_date", "store_nbr", "family", "sales", "onpromotion"
         )

@@ -1,41 +1,58 @@
-"""Laying out per-series tables so that one store can be read without touching the others.
-
-Neighbouring store numbers share a folder, and files are sorted by series. A read for one store
-opens one folder and skips within it by Parquet statistics, while a chain with a great many stores
-doesn't end up with a tiny file for each.
-"""
+"""How rows are laid out in a table's files, so that a selective read skips most of them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.schemas import SERIES
-from shelfcast.storage.tables import Table
 
-STORE_BLOCK = "store_block"
-_STORE_BLOCK_BITS = 6
+STORE_BUCKET = "store_bucket"
+STORE_BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The columns that become ``folders``, and the ``order`` of the rows within each file.
+
+    With ``across_files`` the order runs through all files of a write. That costs a range shuffle,
+    which also gives files of equal size however large a single key is.
+    """
+
+    folders: Sequence[str] = ()
+    order: Sequence[str] = ()
+    across_files: bool = False
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """``rows``, ready to be written partitioned by ``folders``."""
+        columns = [*self.folders, *self.order]
+        if self.across_files:
+            rows = rows.repartitionByRange(*columns)
+        return rows.sortWithinPartitions(*columns) if columns else rows
+
 
+def by_store(order: Sequence[str]) -> Layout:
+    """The layout for rows that went through :func:`with_store_bucket`, each series in ``order``.
 
-def _block_of(store: Column) -> Column:
-    return F.shiftright(store.cast("bigint"), _STORE_BLOCK_BITS)
+    A read for one store goes to one folder, where Parquet statistics rule out all but the files
+    that hold it. A folder for each store would leave a large chain with a great many tiny files.
+    """
+    return Layout([STORE_BUCKET], [*SERIES, *order], across_files=True)
 
 
-def with_store_block(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(STORE_BLOCK, _block_of(F.col("store_nbr")))
+def _bucket_of(store: Column) -> Column:
+    return F.pmod(F.hash(store.cast("bigint")), STORE_BUCKETS)
 
 
-def table_by_store(
-    spark: SparkSession, path: str, order: Sequence[str], key: Sequence[str] = ()
-) -> Table:
-    """A table for rows that went through :func:`with_store_block`, each series sorted by ``order``."""
-    return Table(spark, path, key, partition_by=[STORE_BLOCK], sort_by=[*SERIES, *order])
+def with_store_bucket(rows: DataFrame) -> DataFrame:
+    """Add the folder that each row's store belongs in."""
+    return rows.withColumn(STORE_BUCKET, _bucket_of(F.col("store_nbr")))
 
 
-def read_stores(table: Table, store: int | None = None) -> DataFrame:
-    """The rows of a :func:`table_by_store`: all of them, or those of one store."""
-    rows = table.read()
+def of_stores(rows: DataFrame, store: int | None = None) -> DataFrame:
+    """From a table laid out :func:`by_store`, all rows or those of one store."""
     if store is not None:
-        in_block = F.col(STORE_BLOCK) == _block_of(F.lit(store))
-        rows = rows.where(in_block & (F.col("store_nbr") == store))
-    return rows.drop(STORE_BLOCK)
+        in_bucket = F.col(STORE_BUCKET) == _bucket_of(F.lit(store))
+        rows = rows.where(in_bucket & (F.col("store_nbr") == store))
+    return rows.drop(STORE_BUCKET)

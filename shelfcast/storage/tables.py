@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from shelfcast.operators.keyed import join_null_safe, newest
 from shelfcast.scratch import observed
 from shelfcast.session import concurrently, empty_frame
+from shelfcast.storage.layout import Layout
 from shelfcast.storage.versions import VersionedFolder
 
 # A table's newest parts are merged once it has more than this many.
@@ -31,32 +32,27 @@ class Written:
     row_count: int
 
     def read(self) -> DataFrame:
+        """The rows of this write alone."""
         return _read_part(self.folder, self.part, self.schema)
 
 
 class Table:
-    """A published table: the rows it was last replaced with, plus a part per upsert or append since.
+    """A published table: the rows it was last replaced with, plus a part per later write.
 
-    ``key`` identifies a row for :meth:`upsert`, with null as a value of its own. ``partition_by``
-    names columns to lay out as folders and ``sort_by`` the order within files, so that selective
-    reads skip most of the table. A reader needs only the path.
+    ``key`` identifies a row for :meth:`upsert`, with null as a value of its own. Only writers need
+    it and the ``layout``; a reader needs only the path.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Layout = Layout()
     ):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
         self.key = list(key)
-        self.partition_by = list(partition_by)
-        self.sort_by = list(sort_by)
+        self.layout = layout
 
     def exists(self) -> bool:
+        """Whether the table can be read, even if it is empty."""
         return self.folder.latest() is not None
 
     def read(self) -> DataFrame:
@@ -79,14 +75,9 @@ class Table:
 
     def stage(self, rows: DataFrame) -> Written:
         """Write ``rows`` beside the table without showing them to readers."""
-        if self.partition_by:
-            # Rebalancing splits an oversized partition over several tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows, counter = observed(rows)
+        rows, counter = observed(self.layout.arrange(rows))
         part = self.folder.new_part()
-        rows.write.partitionBy(self.partition_by).parquet(self.folder.location(part))
+        rows.write.partitionBy(*self.layout.folders).parquet(self.folder.location(part))
         return Written(self.folder, part, rows.schema, counter.get["rows"])
 
     def publish(self, staged: Written) -> int:

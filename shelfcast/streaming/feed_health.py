@@ -1,4 +1,4 @@
-"""Watching the health of the till feed: how many lines are usable, and what is wrong with the rest."""
+"""The health of the till feed: how many lines are usable, and what is wrong with the rest."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ class FeedHealth:
         return start_batches(judged, self._record, options)
 
     def hourly_counts(self) -> DataFrame:
+        """The number of lines so far per UTC hour of arrival and status."""
         by_hour = self._batch_counts.read().groupBy("received_hour", "status")
         return by_hour.agg(F.sum("line_count").alias("line_count"))
 

@@ -13,6 +13,7 @@ from shelfcast.operators.surges import purchased_units
 from shelfcast.schemas import PAIR
 from shelfcast.scratch import observed
 from shelfcast.session import cached
+from shelfcast.storage.layout import Layout
 from shelfcast.storage.tables import Table
 from shelfcast.streaming.runner import StreamOptions, start_batches
 
@@ -35,7 +36,7 @@ class FirstAlerts:
     def __init__(self, spark: SparkSession, path: str, rule: SurgeRule = SurgeRule()):
         self.alerts = Table(spark, f"{path}/alerts", key=_GROUP)
         self.rule = rule
-        self._ledger = Table(spark, f"{path}/ledger", partition_by=["day"], sort_by=["hour"])
+        self._ledger = Table(spark, f"{path}/ledger", layout=Layout(["day"], order=["hour"]))
 
     def start(self, events: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Follow a stream of till events."""

@@ -34,9 +34,9 @@ def start_surge_monitor(
 ) -> StreamingQuery:
     """Keep the alert store's real-time alerts equal to the windows that are surging.
 
-    An alert is raised with the batch that takes its window over the threshold, follows the total, and
-    is withdrawn if returns take it back. Without ``lateness`` every event counts however late it is,
-    at the price of remembering every window; with it, older windows are final and forgotten.
+    An alert is raised with the batch that takes its window over the threshold, follows the total,
+    and is withdrawn if returns take it back. Without ``lateness`` every event counts however late
+    it is, at the price of remembering every window; with it, older windows are final and forgotten.
     """
     table = AlertStore(events.sparkSession, alerts_path).realtime
     candidates = surge_candidates(_watched(events, lateness), rule)
@@ -70,4 +70,5 @@ def start_closed_windows(
 
 
 def read_closed_windows(spark: SparkSession, output_path: str) -> DataFrame:
+    """The windows that :func:`start_closed_windows` has emitted so far."""
     return spark.read.schema(_TOTALS_SCHEMA).parquet(output_path)

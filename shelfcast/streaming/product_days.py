@@ -39,10 +39,10 @@ def start_daily_totals(
 
 
 class DailySpikes:
-    """The batch spike rule applied live: ``alerts`` holds the days that are outselling their baseline.
+    """The batch spike rule applied live: ``alerts`` holds the days that outsell their baseline.
 
-    A baseline is the mean of a product's last seven daily totals in a store. They are fixed when the
-    job first starts, so that a restart judges by the same figures.
+    A baseline is the mean of a product's last seven daily totals in a store. They are fixed when
+    the job first starts, so that a restart judges by the same figures.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: DemandRules = DemandRules()):
@@ -53,12 +53,13 @@ class DailySpikes:
     def start(
         self, events: DataFrame, product_sales: DataFrame, options: StreamOptions
     ) -> StreamingQuery:
+        """Follow till events; the first start takes the baselines from ``product_sales``."""
         if not self.baselines.exists():
             daily = product_daily_totals(product_sales)
             self.baselines.replace(recent_mean(daily, PAIR, ["sale_date"], "baseline"))
         total, baseline = F.col("total_sales"), F.col("baseline")
-        # Summing before the join sends one row per product and day into it, not one per sale. Only a
-        # day whose purchases alone are a spike can have an alert to raise or to withdraw.
+        # Summing before the join sends one row per product and day into it, not one per sale. Only
+        # a day whose purchases alone are a spike can have an alert to raise or to withdraw.
         candidates = (
             _by_product_day(events.dropna(subset=_SALE))
             .agg(F.sum("sales").alias("total_sales"), purchased_units().alias("purchases"))

@@ -33,9 +33,10 @@ WITHOUT_PAUSE = "0 seconds"
 class StreamOptions:
     """How a streaming job runs.
 
-    ``checkpoint`` is a shared folder; a job started again with the same one resumes where it stopped.
-    With an ``every`` such as ``"10 seconds"`` the job runs until it is stopped, and without one it
-    ends once it has caught up. ``debug_rows`` prints that many changed rows per batch, untruncated.
+    ``checkpoint`` is a shared folder; a job started again with the same one resumes where it
+    stopped. With an ``every`` such as ``"10 seconds"`` the job runs until it is stopped, and
+    without one it ends once it has caught up. ``debug_rows`` prints that many changed rows per
+    batch, untruncated.
     """
 
     checkpoint: str
@@ -59,7 +60,7 @@ def start_batches(
 def start_upserts(
     rows: DataFrame, table: Table, options: StreamOptions, withdraw: Column | None = None
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate by upserting the rows that each batch changes."""
+    """Keep ``table`` equal to a streaming aggregate by upserting what each batch changes."""
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         written = table.upsert(changed, withdraw)
@@ -71,7 +72,7 @@ def start_upserts(
 
 
 def start_appends(rows: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
-    """Append final rows to a Parquet folder. Spark's file sink shows each to readers exactly once."""
+    """Append final rows to a Parquet folder. Spark's file sink shows each exactly once."""
     files.make_folder(rows.sparkSession, path)
     return _start(rows, rows.writeStream.format("parquet").option("path", path), options)
 

@@ -53,6 +53,7 @@ class LiveBaselines:
         return start_batches(updates, self._apply, options)
 
     def read(self) -> DataFrame:
+        """Each series' last day, and the mean of the finite sales among its last seven."""
         return self._table.read().drop("recent_days")
 
     def _apply(self, updates: DataFrame, _batch_id: int) -> None:

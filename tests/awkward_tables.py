@@ -116,6 +116,11 @@ def _alert(dice: _Dice) -> tuple:
     return None, None, *pair, alert_date, "REALTIME_SPIKE", message, "CRITICAL"
 
 
+def _scenario(dice: _Dice, number: int) -> tuple:
+    series = dice.sale(1, 1)[1:3]
+    return number, *series, dice.mostly(day(dice.randint(15, 60))), dice.mostly(number % 2 == 0)
+
+
 def awkward_rows() -> dict[str, list[tuple]]:
     dice = _Dice(7)
     ids = dice.sample(range(-1000, 10**12), 2400)
@@ -124,7 +129,8 @@ def awkward_rows() -> dict[str, list[tuple]]:
     lines = [HEADER, *[_csv_line(dice, n) for n in range(900)], *BROKEN_CSV_LINES * 2]
     lines += ["5,2017-07-20,1,TEA,640.0,0"] * 300
     files = [(f"export-{n // 700}.csv", line) for n, line in enumerate(lines)]
-    files += [("header-only.csv", HEADER), ("odd.csv", "1,,2017-07-01,5,,"), ("odd.csv", "2,,3,6.5,,")]
+    files += [("header-only.csv", HEADER)]
+    files += [("odd.csv", "1,,2017-07-01,5,,"), ("odd.csv", "2,,3,6.5,,")]
     till_lines = [*[_till_line(dice) for _ in range(900)], *BROKEN_TILL_LINES]
     events = [(n // 2, second(dice.randrange(0, 4000, 20)), *dice.event()) for n in range(1200)]
     forecast_dates = [*[str(day(n)) for n in range(27, 34)] * 4, None, "2017-02-30", "2017-7-30"]
@@ -144,10 +150,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
             for n in range(700)
         ],
         "stored_alerts": [(f"a{n}", *_alert(dice)) for n in range(700)],
-        "what_if_scenarios": [
-            (n, *dice.sale(1, 1)[1:3], dice.mostly(day(dice.randint(15, 60))), dice.mostly(n % 2 == 0))
-            for n in range(200)
-        ],
+        "what_if_scenarios": [_scenario(dice, n) for n in range(200)],
         "dashboard_picks": [(1, "TEA")] * 20 + [(2, ""), (70, None), (None, "tea"), (99, "TEA")],
     }
 

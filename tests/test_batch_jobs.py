@@ -107,19 +107,20 @@ def test_a_forecast_run_replaces_its_own_output_and_keeps_real_time_alerts(spark
 def test_alerts_can_be_measured_against_the_highest_or_the_latest_average(spark, run, tmp_path):
     csv = export(tmp_path / "sales.csv", f"1,{day(1)},1,TEA,100,0", f"2,{day(2)},1,TEA,0,0")
     documents = deliver(tmp_path / "f", "stored_forecasts", [("f1", 1, "TEA", str(day(3)), 68.0)])
+    paths = {"history_csv": csv, "forecasts": documents, "alerts": tmp_path}
     for baseline, message in [
         ("max", "Demand Drop: -32.0% decrease expected."),
         ("latest", "Demand Spike: 36.0% increase expected."),
     ]:
-        run("demand-alerts", history_csv=csv, forecasts=documents, alerts=tmp_path, baseline=baseline)
+        run("demand-alerts", **paths, baseline=baseline)
         assert rows_of(AlertStore(spark, str(tmp_path)).read(), "message") == [(message,)]
 
 
 def test_an_extract_is_plain_csv_and_extracting_from_it_changes_nothing(run, tmp_path):
     kept = ['1,2017-01-01,1," A ""B"", C",NaN,', ",2017-12-31,3,,2.5,0", ",2017-12-31,3,,2.5,0"]
     others = ["2,2016-12-31,1,A,1,0", "3,2017-05-05,4,A,1,0", "4,,1,A,1,0", "5,2017-05-05,1,A,x,0"]
-    output = tmp_path / "extract"
-    for source, bad_lines in [(export(tmp_path / "sales.csv", *kept, HEADER, *others), 1), (output, 0)]:
+    csv, output = export(tmp_path / "sales.csv", *kept, HEADER, *others), tmp_path / "extract"
+    for source, bad_lines in [(csv, 1), (output, 0)]:
         report = run("extract", csv=source, output=output)
         [written] = Path(report.pop("folder")).glob("*.csv")
         assert written.read_text().splitlines() == [HEADER, *kept]
@@ -252,8 +253,9 @@ def test_the_what_if_job_reports_what_it_refused(run, tmp_path):
 def test_the_daily_cycle_resumes_at_the_stage_that_failed(spark, run, tmp_path, monkeypatch):
     surge = (None, None, "P", "S", "2017-07-05 10:00:00", "REALTIME_SPIKE", "60 sold", "CRITICAL")
     outdated = ("TEA", 1, None, None, "2017-07-01", "DROP", "old", None)
+    sales = [(n, day(n), 1, "TEA", 600.0, 0) for n in range(1, 9)]
     tables = {
-        "initial_history": ("sales_history", [(n, day(n), 1, "TEA", 600.0, 0) for n in range(1, 9)]),
+        "initial_history": ("sales_history", sales),
         "updates": ("sales_updates", [(1, second(0), day(9), 1, "TEA", 600.0, 0)]),
         "alert_documents": ("stored_alerts", [("a", *surge), ("b", *surge), ("c", *outdated)]),
     }

@@ -54,6 +54,7 @@ def test_window_quantiles_are_within_their_rank_error(spark, any_data_dir):
             list(total_sales ORDER BY total_sales)
         FROM totals GROUP BY store_id
     """
-    for got, wanted in paired(live.approx_window_quantiles(spark, any_data_dir), exact, any_data_dir):
+    result = live.approx_window_quantiles(spark, any_data_dir)
+    for got, wanted in paired(result, exact, any_data_dir):
         assert got[:4] == wanted[:4]
         assert_quantiles(got[4:], wanted[4])

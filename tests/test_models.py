@@ -57,7 +57,8 @@ def assert_follows_families(families: pd.Series, predicted: pd.Series, sales: pd
 
 
 def test_the_forest_forecast_fills_the_grid_and_follows_the_families(spark, sample_dir):
-    forecast, sales = forecasting.forest_forecast(spark, sample_dir).toPandas(), trainable(sample_dir)
+    forecast = forecasting.forest_forecast(spark, sample_dir).toPandas()
+    sales = trainable(sample_dir)
     assert_covers_the_grid(forecast, sales)
     assert_follows_families(forecast.family, forecast.predicted_sales, sales)
 
@@ -72,7 +73,8 @@ def test_a_sunday_peak_in_training_is_forecast_for_a_sunday(spark):
 
 
 def test_a_forest_depends_on_its_seed_alone_and_survives_saving(spark, tmp_path):
-    sales = history(spark, [(day(n % 11), 1, f"F{n % 60}", float(n % 97), n % 3) for n in range(900)])
+    rows = [(day(n % 11), 1, f"F{n % 60}", float(n % 97), n % 3) for n in range(900)]
+    sales = history(spark, rows)
     asked = history(spark, [(day(20), 1, name, 0.0, 0) for name in ("F1", "F59", "NEW", None)])
     fit_forest(sales_cells(sales, "onpromotion")).save(str(tmp_path))
     cells = sales_cells(sales.repartition(5), "onpromotion")
@@ -203,12 +205,14 @@ def checked_answers(query, spark, data_dir) -> tuple[pd.DataFrame, pd.DataFrame]
     answers, sales = query(spark, data_dir).toPandas(), measured(data_dir)
     scenarios = pd.read_parquet(f"{data_dir}/what_if_scenarios.parquet")
     assert sorted(answers.scenario_id) == sorted(scenarios.scenario_id)
-    answers = answers.join(sales.groupby(SERIES).sales.agg(["size", "min", "max", "mean"]), on=SERIES)
+    figures = sales.groupby(SERIES).sales.agg(["size", "min", "max", "mean"])
+    answers = answers.join(figures, on=SERIES)
     assert (answers.history_rows == answers["size"].fillna(0)).all()
     is_answerable = (answers.history_rows > 10) & answers.target_date.notna()
     assert (answers.predicted_sales.notna() == is_answerable).all()
     answers = answers[is_answerable].rename(columns={"target_date": "sale_date"})
-    assert (answers.groupby([*SERIES, "sale_date", "is_promo"]).predicted_sales.nunique() == 1).all()
+    equal_questions = answers.groupby([*SERIES, "sale_date", "is_promo"])
+    assert (equal_questions.predicted_sales.nunique() == 1).all()
     return answers, sales.assign(is_promo=sales.onpromotion > 0)
 
 

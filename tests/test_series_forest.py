@@ -48,7 +48,7 @@ def by_recursion(known, questions):
         [(point, int(w), sales) for (point, (_, sales)), w in zip(known.items(), weights) if w]
         for weights in draws
     ]
-    return [np.mean([tree_answer(sample, question) for sample in samples]) for question in questions]
+    return [np.mean([tree_answer(sample, asked) for sample in samples]) for asked in questions]
 
 
 def by_arrays(all_series):

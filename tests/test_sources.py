@@ -32,7 +32,8 @@ def test_any_family_and_quantity_survive_being_written_as_csv(spark, tmp_path):
     pieces = ["", "a", " ", ",", '"', "\\", "\t", "#", "é", "🥐"]
     families = {"".join(text) for text in itertools.product(pieces, repeat=3)} - {""}
     quantities = itertools.cycle([0.125, -3.0, 1e7, 1.5e-9, 1e300, NAN, INF, None])
-    sales = history(spark, [(day(1), 1, name, next(quantities), None) for name in [*families, None]])
+    rows = [(day(1), 1, name, next(quantities), None) for name in [*families, None]]
+    sales = history(spark, rows)
     csv_exports.publish_csv(sales, str(tmp_path))
     assert_rows(well_formed(read_csv_files(spark, str(tmp_path))), rows_of(sales))
 
@@ -57,13 +58,15 @@ def test_a_line_of_very_many_fields_is_rejected_like_any_other(spark, tmp_path):
 
 
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("store_nbr,date,id,family,sales,onpromotion\n1,2017-07-01,2,A,3,0")
+    swapped = "store_nbr,date,id,family,sales,onpromotion"
+    (tmp_path / "a.csv").write_text(f"{swapped}\n1,2017-07-01,2,A,3,0")
     with pytest.raises(Exception, match="header does not conform"):
         read_csv_files(spark, str(tmp_path)).count()
 
 
 def test_a_bad_field_of_a_till_line_leaves_the_others_intact(spark):
     start = '{"timestamp": "2017-08-16T10:00:00", "product_id": "P\\u00e9", "store_id": ""'
+    cut_short = (start + ', "sales": 7', start + ', "sales": "7"')
     intact = (second(0), "Pé", "")
     expected = [
         (start + ', "sales": -2147483648}', *intact, -(2**31), "ok"),
@@ -76,7 +79,7 @@ def test_a_bad_field_of_a_till_line_leaves_the_others_intact(spark):
         (' {"sales": 4, "timestamp": "2017-08-16T10:00:00Z"}', second(0), None, None, 4, "no_id"),
         *[
             (line, None, None, None, None, "not_object")
-            for line in (start + ', "sales": 7', start + ', "sales": "7"', f"[{start}}}]", "", "null")
+            for line in (*cut_short, f"[{start}}}]", "", "null")
         ],
     ]
     assert_rows(parse_till_lines(frame(spark, "line string", [e[:1] for e in expected])), expected)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import scratch
 from shelfcast.storage import tables
-from shelfcast.storage.layout import read_stores, table_by_store, with_store_block
+from shelfcast.storage.layout import by_store, of_stores, with_store_bucket
 from shelfcast.storage.tables import Table, replace_together
 from tests.helpers import assert_rows, day, frame, history, physical_plan, rows_of
 
@@ -16,7 +16,8 @@ SCHEMA = "name string, units int"
 
 
 def failing(spark):
-    return frame(spark, SCHEMA, [("a", 1)]).withColumn("units", F.raise_error(F.lit("disk full")).cast("int"))
+    error = F.raise_error(F.lit("disk full")).cast("int")
+    return frame(spark, SCHEMA, [("a", 1)]).withColumn("units", error)
 
 
 def test_a_replacement_leaves_nothing_of_the_old_rows_even_if_it_is_empty(spark, tmp_path):
@@ -48,7 +49,8 @@ def test_upserts_and_withdrawals_behave_like_a_dictionary(spark, tmp_path, monke
     table.replace(frame(spark, SCHEMA, expected.items()))
     bulk = table.folder.latest()["parts"][0]
     for _ in range(6):
-        changes = {name: dice.randint(-2, 2) for name in dice.sample([None, "", "1", "2", "new"], 3)}
+        names = dice.sample([None, "", "1", "2", "new"], 3)
+        changes = {name: dice.randint(-2, 2) for name in names}
         table.upsert(frame(spark, SCHEMA, changes.items()), withdraw=F.col("units") < 0)
         expected = {name: units for name, units in (expected | changes).items() if units >= 0}
         assert_rows(Table(spark, str(tmp_path)).read(), expected.items())
@@ -94,14 +96,14 @@ def test_a_replayed_batch_is_appended_once_and_a_lost_checkpoint_is_noticed(spar
 
 
 def test_one_store_is_read_from_one_folder(spark, tmp_path):
-    table = table_by_store(spark, str(tmp_path), ["sale_date"])
+    table = Table(spark, str(tmp_path), layout=by_store(["sale_date"]))
     stores = [None, -1, 1, 2, 700, 2**40]
-    table.replace(with_store_block(history(spark, [(day(1), s, "TEA", 1.0, 0) for s in stores])))
-    assert_rows(read_stores(table).select("store_nbr"), [(store,) for store in stores])
-    one_store = read_stores(table, 700)
+    table.replace(with_store_bucket(history(spark, [(day(1), s, "TEA", 1.0, 0) for s in stores])))
+    assert_rows(of_stores(table.read()).select("store_nbr"), [(store,) for store in stores])
+    one_store = of_stores(table.read(), 700)
     assert rows_of(one_store, "store_nbr") == [(700,)]
     plan = physical_plan(one_store)
-    assert "PartitionFilters: [isnotnull(store_block" in plan and "EqualTo(store_nbr,700)" in plan
+    assert "PartitionFilters: [isnotnull(store_bucket" in plan and "EqualTo(store_nbr,700)" in plan
 
 
 def session_on(master, checkpoint_dir):

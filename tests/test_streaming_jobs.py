@@ -48,11 +48,13 @@ def rough_ride(run, tmp_path, monkeypatch):
         rows = awkward_rows()[table]
         random.Random(5).shuffle(rows)
         inbox = tmp_path / "inbox"
-        job = partial(run, command, checkpoint=tmp_path / "state", **{source_option: inbox}, **options)
+        options[source_option] = inbox
+        job = partial(run, command, checkpoint=tmp_path / "state", **options)
         deliver(inbox, table, rows[::2])
         job()
         deliver(inbox, table, rows[1::2])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the"):
+        failure = pytest.raises(StreamingQueryException, match="lost the")
+        with monkeypatch.context() as patch, failure:
             patch.setattr(Table, "_add", stop_after_write)
             job()
         assert job()["batches"] == 1
@@ -122,16 +124,18 @@ def test_an_alert_is_raised_at_once_and_withdrawn_after_a_return(spark, run, tmp
     report = job(debug_rows=5)
     assert (report["input_rows"], report["skipped_rows"]) == (3, 2)
     assert "Real-time surge! 60 items sold in last minute." in run.printed
-    assert_rows(alerts.read().select("alert_date", "total_sales"), [(second(30), 60), (second(60), 60)])
+    raised = alerts.read().select("alert_date", "total_sales")
+    assert_rows(raised, [(second(30), 60), (second(60), 60)])
 
-    (inbox / "2.txt").write_text(json.dumps(sale | {"timestamp": "2017-08-16T10:00:30", "sales": -10}))
+    returned = sale | {"timestamp": "2017-08-16T10:00:30", "sales": -10}
+    (inbox / "2.txt").write_text(json.dumps(returned))
     job()
     assert rows_of(alerts.read(), "alert_date", "total_sales") == [(second(30), 60)]
 
 
 def test_a_closed_window_is_emitted_once_and_late_events_are_reported(spark, run, tmp_path, output):
     def arrive(*offsets):
-        events = [(n, second(999), second(offset), "P", None, 1) for n, offset in enumerate(offsets)]
+        events = [(n, second(999), second(at), "P", None, 1) for n, at in enumerate(offsets)]
         inbox = deliver(tmp_path / "inbox", "pos_events", events)
         return run("closed-windows", events=inbox, output=output, checkpoint=tmp_path / "state")
 
@@ -171,12 +175,14 @@ def test_a_replay_leaves_nothing_but_late_events_out_of_closed_windows(spark, an
 def test_updates_are_scored_once_and_a_restart_does_not_retrain(
     spark, run, tmp_path, output, monkeypatch
 ):
-    history = deliver(tmp_path / "h", "sales_history", [(n, day(n), 1, "A", 8.0, 0) for n in range(9)])
+    sales = [(n, day(n), 1, "A", 8.0, 0) for n in range(9)]
+    history = deliver(tmp_path / "h", "sales_history", sales)
     paths = {"model": tmp_path / "model", "output": output, "checkpoint": tmp_path / "state"}
 
     def arrive(*updates):
         rows = [(number, second(0), *sale) for number, *sale in updates]
-        run("score", updates=deliver(tmp_path / "in", "sales_updates", rows), history=history, **paths)
+        inbox = deliver(tmp_path / "in", "sales_updates", rows)
+        run("score", updates=inbox, history=history, **paths)
 
     first = (1, day(10), 1, "A", 11.0, 0)
     arrive(first, first, (2, day(10), None, None, NAN, 0))
