@@ -15,6 +15,7 @@ from shelfcast.jobs.extract import STORES, YEAR, extract_stores
 from shelfcast.jobs.forecast import forecast_from_csv
 from shelfcast.jobs.what_if import publish_answers
 from shelfcast.operators.cleaning import cap_by_year, filter_sales
+from shelfcast.sources.csv_exports import restore_files
 from shelfcast.sources.documents import alerts_at, forecasts_at
 from shelfcast.sources.tables import read_as
 from shelfcast.storage.tables import Table
@@ -117,6 +118,13 @@ def archive_csv(spark: SparkSession, args: Namespace) -> dict:
     return history.archive_exports(spark, args.csv, args.archive)
 
 
+@COMMANDS.add(_LINES, Option("--csv", "a new folder for the CSV files"))
+def restore_csv(spark: SparkSession, args: Namespace) -> dict:
+    """Write archived export lines back to CSV files."""
+    restore_files(_export_lines(spark, args.lines), args.csv)
+    return {"folder": args.csv}
+
+
 @COMMANDS.add(_LINES, options.QUARANTINE)
 def validate_lines(spark: SparkSession, args: Namespace) -> dict:
     """List the malformed export lines with their reasons."""

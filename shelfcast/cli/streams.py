@@ -28,7 +28,7 @@ COMMANDS = Commands()
 _EVENT_JOB = (options.EVENTS, options.OUTPUT, *options.STREAM)
 _UPDATE_JOB = (options.UPDATES, *options.HISTORY, options.OUTPUT, *options.STREAM)
 _LATENESS = Option(
-    "--lateness", "forget a window this long after its end, e.g. '1 hour'", default=None
+    "--lateness", "stop waiting for late events after e.g. '1 hour'", default=None
 )
 
 
@@ -77,23 +77,26 @@ def first_alerts(spark: SparkSession, args: Namespace) -> dict:
     return finish(job.start(_events(spark, args), stream_options_from(args)))
 
 
-@COMMANDS.add(*_EVENT_JOB, options.DEBUG)
+@COMMANDS.add(*_EVENT_JOB, _LATENESS, options.DEBUG)
 def daily_totals(spark: SparkSession, args: Namespace) -> dict:
     """Build the daily product sales table from till events, counting redeliveries once."""
-    return finish(start_daily_totals(_events(spark, args), args.output, stream_options_from(args)))
+    run = stream_options_from(args)
+    return finish(start_daily_totals(_events(spark, args), args.output, run, args.lateness))
 
 
 @COMMANDS.add(
     *_EVENT_JOB,
     Option("--product-sales", "Parquet table of daily product sales, for the baselines"),
     *options.RULES,
+    _LATENESS,
     options.DEBUG,
 )
 def daily_spikes(spark: SparkSession, args: Namespace) -> dict:
     """Flag the products that are outselling their seven-day average today."""
     job = DailySpikes(spark, args.output, options.rules_from(args))
     product_sales = read_as(spark, args.product_sales, "product_daily_sales")
-    return finish(job.start(_events(spark, args), product_sales, stream_options_from(args)))
+    run = stream_options_from(args)
+    return finish(job.start(_events(spark, args), product_sales, run, args.lateness))
 
 
 @COMMANDS.add(

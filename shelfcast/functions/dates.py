@@ -78,6 +78,14 @@ def in_year(day: Column, year: int) -> Column:
     return day.between(dt.date(year, 1, 1), dt.date(year, 12, 31))
 
 
+def day_span(day: str) -> dict[str, Column]:
+    """Aggregates for the ``first`` and ``last`` day, as text to be used in a later filter.
+
+    As Python dates, stray days from before the year 1000 could not be passed back to Spark.
+    """
+    return {"first": F.min(day).cast("string"), "last": F.max(day).cast("string")}
+
+
 def days_after(day: Column, count: int) -> Column:
     """The array of the ``count`` days that follow ``day``."""
     if count < 1:

@@ -1,19 +1,22 @@
 """Checking past forecasts and alerts against what was then sold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import day_span
 from shelfcast.functions.rules import BATCH_ALERT_TYPES, DROP, RESTOCK, SPIKE, DemandRules
 from shelfcast.operators.alerts import FORECAST_KEY, current_forecasts
 from shelfcast.operators.averages import WEEK
-from shelfcast.operators.daily import daily_totals, series_by_day
+from shelfcast.operators.cleaning import measured_rows
+from shelfcast.operators.daily import daily_totals
+from shelfcast.operators.partitioning import gather_unless_skewed
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.scratch import materialize_observed
 
 
 def forecast_errors(forecasts: DataFrame, history: DataFrame) -> DataFrame:
     """RMSE, mean absolute error and bias per family and day, over forecasts with actual sales."""
-    span = {"first": F.min("forecast_date"), "last": F.max("forecast_date")}
+    span = day_span("forecast_date")
     current, days = materialize_observed(current_forecasts(forecasts), "forecasts", **span)
     # Forecasts cover days and the history years; literal bounds let the scan skip the rest.
     actuals = daily_totals(history.where(F.col("sale_date").between(days["first"], days["last"])))
@@ -38,14 +41,6 @@ def hit_rates(
     An alert is checked if its day has sales, and confirmed if they break the alert's own rule
     against the mean of the seven recorded days before. Repeats of an alert count once.
     """
-    raised = (
-        alerts.where(F.col("alert_type").isin(*BATCH_ALERT_TYPES))
-        .select(*SERIES, F.col("alert_date").alias("sale_date"), "alert_type")
-        .dropna()
-        .distinct()
-    )
-    week_before = F.avg("sales").over(series_by_day().rowsBetween(-WEEK, -1))
-    outcomes = daily_totals(history).withColumn("level", week_before)
     kind, sales, level = F.col("alert_type"), F.col("sales"), F.col("level")
     confirmed = (
         F.when(kind == RESTOCK, rules.needs_restock(sales))
@@ -53,7 +48,7 @@ def hit_rates(
         .when(kind == DROP, rules.is_drop(sales, level))
     )
     return (
-        raised.join(outcomes, list(SERIES_DAY), "left")
+        _alerts_with_outcomes(alerts, history)
         .groupBy("family", "alert_type")
         .agg(
             F.count("*").alias("alerts"),
@@ -62,3 +57,25 @@ def hit_rates(
         )
         .withColumn("hit_rate", F.try_divide("confirmed", "checked"))
     )
+
+
+def _alerts_with_outcomes(alerts: DataFrame, history: DataFrame) -> DataFrame:
+    """Each distinct batch alert with its day's ``sales`` and the ``level`` of the days before."""
+    raised = (
+        alerts.where(F.col("alert_type").isin(*BATCH_ALERT_TYPES))
+        .select(*SERIES, F.col("alert_date").alias("sale_date"), "alert_type")
+        .dropna()
+    )
+    # Alerts travel with the sales, since a join after the window would shuffle the history again.
+    sales = measured_rows(history).select(*SERIES_DAY, "sales")
+    facts = gather_unless_skewed(sales.unionByName(raised, allowMissingColumns=True), SERIES)
+    types = [F.when(F.bool_or(F.col("alert_type") == kind), kind) for kind in BATCH_ALERT_TYPES]
+    # Days that have nothing but an alert are kept out of the frames of the days with sales.
+    by_day = Window.partitionBy(*SERIES, F.isnull("sales")).orderBy("sale_date")
+    return (
+        facts.groupBy(*SERIES_DAY)
+        .agg(F.sum("sales").alias("sales"), F.array(*types).alias("alert_types"))
+        .withColumn("level", F.avg("sales").over(by_day.rowsBetween(-WEEK, -1)))
+        .withColumn("alert_type", F.explode("alert_types"))
+        .dropna(subset="alert_type")
+    )

@@ -55,7 +55,7 @@ def gather_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def over_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Share ``rows`` out evenly. A unique key saves the sort that a round robin needs."""
+    """Share ``rows`` out evenly. Without a unique key, Spark has to sort them first."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *unique_key)
 
 

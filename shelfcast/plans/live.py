@@ -66,7 +66,7 @@ WINDOW_TOTALS_SQL = f"WITH {sql.windows_of('pos_events')} SELECT * FROM totals"
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that close, two minutes after their end, as events replay in arrival order."""
     output, options = _fresh_run(spark, "closed-windows", every=WITHOUT_PAUSE)
-    replay = Replay(read_table(spark, data_dir, "pos_events"), ["received_at", "event_id"])
+    replay = Replay(read_table(spark, data_dir, "pos_events"), ["received_at"])
     finish_replay(monitor.start_closed_windows(replay.stream, output, options), replay)
     return monitor.read_closed_windows(spark, output)
 

@@ -82,7 +82,9 @@ class Replay:
 
         cores = self._spark.sparkContext.defaultParallelism
         slices = max(min_slices, math.ceil(archive.count() / (cores * BATCH_ROWS_PER_CORE)))
-        in_order = archive.repartitionByRange(slices * cores, *order)
+        # The serial number lets rows that tie, however many, spread over several tasks.
+        numbered = archive.withColumn("_serial", F.monotonically_increasing_id())
+        in_order = numbered.repartitionByRange(slices * cores, *order, "_serial").drop("_serial")
         slice_name = F.format_string("%08d", F.floor(F.spark_partition_id() / cores))
         in_order.withColumn("slice", slice_name).write.partitionBy("slice").parquet(self._waiting)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import day_span
 from shelfcast.operators.keyed import newest
 from shelfcast.operators.revisions import PRECEDENCE
 from shelfcast.schemas import SERIES_DAY
@@ -46,9 +47,7 @@ class HistoryStore:
         )
         if not self.exists():
             return self.table.replace(with_store_bucket(incoming))
-        incoming, days = materialize_observed(
-            incoming, "revisions", first=F.min("sale_date"), last=F.max("sale_date")
-        )
+        incoming, days = materialize_observed(incoming, "revisions", **day_span("sale_date"))
         in_reach = F.col("sale_date").between(days["first"], days["last"])
         stored = of_stores(self.table.read()).where(in_reach)
         merged = newest(

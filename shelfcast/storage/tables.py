@@ -1,4 +1,8 @@
-"""Parquet tables that jobs replace, upsert or append to without readers seeing half a write."""
+"""Parquet tables that jobs replace, upsert or append to without readers seeing half a write.
+
+Spark's own overwrite deletes the old files before it writes the new ones, and plain Parquet has no
+upsert. Where Delta Lake or Iceberg is installed, :class:`Table` is the one class to point at it.
+"""
 
 from collections.abc import Mapping, Sequence
 from contextlib import suppress

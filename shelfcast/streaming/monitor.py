@@ -1,14 +1,13 @@
 """The live surge monitor and the window totals behind it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.rules import SurgeRule
 from shelfcast.operators.surges import WINDOW_KEY, surge_candidates, window_totals
 from shelfcast.storage.alert_store import AlertStore
 from shelfcast.storage.tables import Table
-from shelfcast.streaming.runner import StreamOptions, start_appends, start_upserts
+from shelfcast.streaming.runner import StreamOptions, in_event_time, start_appends, start_upserts
 
 LATENESS = "2 minutes"
 
@@ -18,13 +17,6 @@ _TOTALS_SCHEMA = (
 )
 
 
-def _watched(events: DataFrame, lateness: str | None) -> DataFrame:
-    """Count the rows that no window can take, and stop waiting for events after ``lateness``."""
-    skipped = F.count_if(F.col("event_time").isNull()).alias("skipped_rows")
-    events = events.observe("events", skipped)
-    return events.withWatermark("event_time", lateness) if lateness else events
-
-
 def start_surge_monitor(
     events: DataFrame,
     alerts_path: str,
@@ -39,7 +31,7 @@ def start_surge_monitor(
     it is, at the price of remembering every window; with it, older windows are final and forgotten.
     """
     table = AlertStore(events.sparkSession, alerts_path).realtime
-    candidates = surge_candidates(_watched(events, lateness), rule)
+    candidates = surge_candidates(in_event_time(events, lateness), rule)
     return start_upserts(candidates, table, options, withdraw=~rule.is_surge("total_sales"))
 
 
@@ -52,7 +44,7 @@ def start_window_totals(
 ) -> StreamingQuery:
     """Keep a table of every window's running totals per product and store."""
     table = Table(events.sparkSession, table_path, key=WINDOW_KEY)
-    return start_upserts(window_totals(_watched(events, lateness), rule), table, options)
+    return start_upserts(window_totals(in_event_time(events, lateness), rule), table, options)
 
 
 def start_closed_windows(
@@ -66,7 +58,7 @@ def start_closed_windows(
 
     Closed windows are forgotten, so the job's state stays the same size however long it runs.
     """
-    return start_appends(window_totals(_watched(events, lateness), rule), output_path, options)
+    return start_appends(window_totals(in_event_time(events, lateness), rule), output_path, options)
 
 
 def read_closed_windows(spark: SparkSession, output_path: str) -> DataFrame:

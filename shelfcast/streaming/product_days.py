@@ -1,6 +1,6 @@
 """Each product's sales per store and day, kept live from the till stream."""
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,28 +13,33 @@ from shelfcast.operators.partitioning import thin_out_copies
 from shelfcast.operators.surges import purchased_units
 from shelfcast.schemas import PAIR
 from shelfcast.storage.tables import Table
-from shelfcast.streaming.runner import StreamOptions, start_upserts
+from shelfcast.streaming.runner import StreamOptions, in_event_time, start_upserts
 
 _SALE = ["event_time", *PAIR, "sales"]
 _PRODUCT_DAY = ("sale_date", *PAIR)
 
 
-def _by_product_day(events: DataFrame) -> GroupedData:
-    return events.groupBy(utc_day("event_time").alias("sale_date"), *PAIR)
+def _by_product_day(events: DataFrame, **figures: Column) -> DataFrame:
+    """``figures`` per UTC day, product and store. As windows, days can expire with a watermark."""
+    return (
+        events.groupBy(F.window("event_time", "1 day"), *PAIR)
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .select(utc_day("window.start").alias("sale_date"), *PAIR, *figures)
+    )
 
 
 def start_daily_totals(
-    events: DataFrame, table_path: str, options: StreamOptions
+    events: DataFrame, table_path: str, options: StreamOptions, lateness: str | None = None
 ) -> StreamingQuery:
     """Keep a table of units and events per UTC day, product and store.
 
     An event that is delivered again counts once, however much later and across restarts. Tills do
-    reuse ids, so a redelivery is recognised by its id and its content together.
+    reuse ids, so a redelivery is recognised by its id and its content together. With a ``lateness``
+    older events are forgotten, and any that still arrive are dropped.
     """
-    complete = events.select("event_id", *_SALE).dropna(subset=_SALE)
-    totals = _by_product_day(thin_out_copies(complete).dropDuplicates()).agg(
-        F.sum("sales").alias("sales"), F.count("*").alias("event_count")
-    )
+    thinned = thin_out_copies(events.select("event_id", *_SALE))
+    once_each = in_event_time(thinned, lateness).dropna(subset=_SALE).dropDuplicates()
+    totals = _by_product_day(once_each, sales=F.sum("sales"), event_count=F.count("*"))
     return start_upserts(totals, Table(events.sparkSession, table_path, key=_PRODUCT_DAY), options)
 
 
@@ -51,18 +56,22 @@ class DailySpikes:
         self.rules = rules
 
     def start(
-        self, events: DataFrame, product_sales: DataFrame, options: StreamOptions
+        self,
+        events: DataFrame,
+        product_sales: DataFrame,
+        options: StreamOptions,
+        lateness: str | None = None,
     ) -> StreamingQuery:
         """Follow till events; the first start takes the baselines from ``product_sales``."""
         if not self.baselines.exists():
             daily = product_daily_totals(product_sales)
             self.baselines.replace(recent_mean(daily, PAIR, ["sale_date"], "baseline"))
+        complete = in_event_time(events, lateness).dropna(subset=_SALE)
         total, baseline = F.col("total_sales"), F.col("baseline")
         # Summing before the join sends one row per product and day into it, not one per sale. Only
         # a day whose purchases alone are a spike can have an alert to raise or to withdraw.
         candidates = (
-            _by_product_day(events.dropna(subset=_SALE))
-            .agg(F.sum("sales").alias("total_sales"), purchased_units().alias("purchases"))
+            _by_product_day(complete, total_sales=F.sum("sales"), purchases=purchased_units())
             .join(self.baselines.read(), list(PAIR))
             .where(self.rules.is_spike(F.col("purchases"), baseline))
             .withColumn("relative_change", relative_change(total, baseline))

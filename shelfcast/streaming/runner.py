@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.session import default_settings
@@ -44,6 +45,15 @@ class StreamOptions:
     debug_rows: int = 0
 
 
+def in_event_time(events: DataFrame, lateness: str | None) -> DataFrame:
+    """Count the events without a time as ``skipped_rows``, and wait no longer than ``lateness``.
+
+    Without a ``lateness`` every event counts, and a job has to remember all that it has seen.
+    """
+    events = events.observe("events", F.count_if(F.isnull("event_time")).alias("skipped_rows"))
+    return events.withWatermark("event_time", lateness) if lateness else events
+
+
 def _start(rows: DataFrame, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     with default_settings(rows.sparkSession, STATE_SETTINGS):

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from shelfcast.cli import main
 from shelfcast.operators.partitioning import MAX_GROUP_ROWS
-from shelfcast.scratch import CHECKPOINT_DIR
+from shelfcast.scratch import CHECKPOINT_DIR, clear_scratch
 from shelfcast.session import default_settings
 from tests.awkward_tables import awkward_rows, write_tables
 
@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        # One class loader for all queries lets them share their generated code.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # A zone far from UTC and off the full hour shows up any result that depends on it.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -30,6 +32,7 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     with default_settings(session, {CHECKPOINT_DIR: str(tmp_path_factory.mktemp("scratch"))}):
         yield session
+        clear_scratch(session)
 
 
 @pytest.fixture(scope="session")

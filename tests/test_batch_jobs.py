@@ -3,6 +3,7 @@
 The CSV lines and documents are made up for the tests.
 """
 
+import datetime as dt
 from pathlib import Path
 
 import pandas as pd
@@ -149,6 +150,9 @@ def test_later_exports_correct_the_store_and_loading_again_changes_nothing(spark
         )
     report = run("validate-lines", lines=archive, quarantine=tmp_path / "rejects")
     assert report == {"malformed_lines": 1}
+    run("restore-csv", lines=archive, csv=tmp_path / "restored")
+    report = run("extract", csv=tmp_path / "restored", output=tmp_path / "extract")
+    assert (report["rows"], report["malformed_lines"]) == (4, 1)
 
 
 @pytest.fixture
@@ -175,6 +179,15 @@ def test_an_older_batch_never_overwrites_a_newer_one(
     assert_matches_sql(read(spark, paths["quarantine"]).select("update_id"), keyless, awkward_dir)
 
 
+def test_a_day_of_the_distant_past_is_merged_like_any_other(spark, run, tmp_path):
+    paths = {"store": tmp_path / "store", "quarantine": tmp_path / "quarantine"}
+    for number in (2, 1):
+        update = (number, second(number), dt.date(17, 8, 16), 1, "TEA", float(number), 0)
+        batch = deliver(tmp_path / f"batch-{number}", "sales_updates", [update])
+        run("merge-updates", updates=batch, **paths)
+    assert rows_of(HistoryStore(spark, str(paths["store"])).read(), "sales") == [(2.0,)]
+
+
 def test_refreshed_averages_equal_a_full_rebuild(
     spark, run, tmp_path, awkward_dir, batches_newest_first
 ):

@@ -148,6 +148,23 @@ def test_a_closed_window_is_emitted_once_and_late_events_are_reported(spark, run
     assert_rows(closed(), [(second(30), 1), (second(60), 2)])
 
 
+def test_daily_totals_with_a_lateness_forget_old_days_and_still_count_once(
+    spark, run, tmp_path, output
+):
+    state = tmp_path / "state"
+
+    def arrive(*hours):
+        events = [(hour, second(0), second(3600 * hour), "P", "S", 2) for hour in hours]
+        inbox = deliver(tmp_path / "inbox", "pos_events", events)
+        return run("daily-totals", events=inbox, output=output, checkpoint=state, lateness="1 hour")
+
+    arrive(0, 48)
+    assert arrive(0, 48, 49)["dropped_as_late"] == 1
+    totals = Table(spark, output).read().select("sale_date", "sales")
+    assert_rows(totals, [(day(47), 2), (day(49), 4)])
+    assert spark.read.load(str(state), format="statestore").count() == 1
+
+
 def test_a_replay_leaves_nothing_but_late_events_out_of_closed_windows(spark, any_data_dir):
     bounds = f"""
         WITH marked AS (
