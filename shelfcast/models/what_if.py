@@ -21,6 +21,7 @@ from shelfcast.models.cells import level_band, sales_cells
 from shelfcast.models.forest import ForestSettings, fit_forest
 from shelfcast.operators.cleaning import measured_rows
 from shelfcast.operators.panels import one_series
+from shelfcast.operators.partitioning import shuffle_tasks
 from shelfcast.schemas import SERIES, TABLES
 from shelfcast.scratch import materialize
 from shelfcast.session import small_frame
@@ -73,12 +74,9 @@ def answer_per_series(
         )
         .join(asked.select(*SERIES).distinct(), list(SERIES), "semi")
     )
-    # Training costs far more than the size of its input suggests, so the number of tasks is fixed
-    # rather than left to adaptive coalescing.
-    tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell = F.struct(*_FEATURES, "row_count", "mean_sales", "is_asked")
     answers = (
-        cells.repartition(tasks, *SERIES)
+        cells.repartition(shuffle_tasks(cells), *SERIES)
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
         .mapInArrow(_answerer(trees, seed), asked.withColumn("predicted_sales", F.lit(0.0)).schema)

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators.keyed import join_null_safe
-from shelfcast.operators.partitioning import fits_one_task, max_group_rows, oversized_groups
+from shelfcast.operators.partitioning import (
+    fits_one_task,
+    max_group_rows,
+    oversized_groups,
+    shuffle_tasks,
+)
 from shelfcast.scratch import materialize, materialize_observed
 
 _POSITION = "_position"
@@ -63,7 +68,8 @@ def trailing_mean(
         own = F.floor(F.col(_POSITION) / block_rows)
         reached = F.floor((F.col(_POSITION) + reach) / block_rows)
         visits = group.withColumn(_BLOCK, F.explode(F.sequence(own, reached)))
-        return mean_within(visits, [*key, _BLOCK], [_POSITION]).where(F.col(_BLOCK) == own)
+        averaged = mean_within(_block_by_block(visits, key), [*key, _BLOCK], [_POSITION])
+        return averaged.where(F.col(_BLOCK) == own)
 
     return _by_group_size(
         rows,
@@ -92,7 +98,8 @@ def running_total(
             .agg(sum_or_zero(value).alias(value))
             .select(*key, _BLOCK, sum_until(key, [_BLOCK], -1).alias(_CARRY))
         )
-        return join_null_safe(blocks, carried, [*key, _BLOCK], "inner").withColumn(
+        with_carried = join_null_safe(blocks, carried, [*key, _BLOCK], "inner")
+        return _block_by_block(with_carried, key).withColumn(
             name, F.col(_CARRY) + sum_until([*key, _BLOCK], [_POSITION], 0)
         )
 
@@ -128,11 +135,15 @@ def _by_group_size(
     return ordinary.unionByName(in_blocks(join_null_safe(rows, oversized, key, "semi")))
 
 
+def _block_by_block(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.repartition(shuffle_tasks(rows), *key, _BLOCK)
+
+
 def _with_positions(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's position in its group, from 0, without bringing a group together."""
     # Range bounds are sampled anew whenever a plan runs, so the slices are written down once.
     sliced = materialize(
-        rows.repartitionByRange(*key, *order)
+        rows.repartitionByRange(shuffle_tasks(rows), *key, *order)
         .sortWithinPartitions(*key, *order)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_serial", F.monotonically_increasing_id()),

@@ -76,8 +76,8 @@ def test_running_totals_carry_over_block_borders(spark, small_tasks, rows):
 
 
 def test_no_task_gets_the_dominant_group_whole(spark, small_tasks, rows):
-    with default_settings(spark, UNCOALESCED):
-        result = trailing_mean(table(spark, rows), ["key"], ["step"], "value", "mean", 7)
+    arguments = (table(spark, rows), ["key"], ["step"], "value", "figure")
+    for result in (trailing_mean(*arguments, width=7), running_total(*arguments)):
         assert largest_task_share(result, "dominant") <= 0.5
 
 
