@@ -55,12 +55,13 @@ def forecast_from_csv(
     """Run the whole job on CSV exports, setting their malformed lines aside."""
     wanted = selection(since=settings.since, stores=settings.stores)
     lines = read_csv_files(spark, csv_path).where(wanted | F.col("reason").isNotNull())
+    origin = {"file_name": F.input_file_name(), "row_no": F.monotonically_increasing_id()}
     # Parsing is the costly part, so it happens once and everything else reads typed columns.
-    lines = materialize(lines.withColumn("row_no", F.monotonically_increasing_id()), "export")
+    lines = materialize(lines.withColumns(origin), "export")
     rejected, (forest, levels) = concurrently(
         spark,
         lambda: Table(spark, quarantine_path).replace(malformed(lines).drop("row_no")),
-        lambda: train(well_formed(lines), settings, _EXPORT_ORDER),
+        lambda: train(well_formed(lines).drop("file_name"), settings, _EXPORT_ORDER),
     )
     written = publish(forest, levels, forecasts_path, alerts_path, settings)
     return {"malformed_lines": rejected, **written}

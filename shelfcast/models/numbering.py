@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ordered import number_rows
+from shelfcast.operators.partitioning import broadcast_if_few
 from shelfcast.scratch import materialize_observed
 
 
@@ -39,7 +40,7 @@ class FamilyNumbering:
         """Add ``family_idx`` to a table or stream with a ``family``, unless it has one already."""
         if "family_idx" in rows.columns:
             return rows
-        known = rows.join(self.families(), "family", "left")
+        known = rows.join(broadcast_if_few(self.families(), self.size), "family", "left")
         return known.withColumn("family_idx", F.coalesce("family_idx", F.lit(self.size)))
 
     def listing(self) -> DataFrame:

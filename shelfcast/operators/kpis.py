@@ -13,8 +13,8 @@ from shelfcast.operators.ordered import number_rows
 from shelfcast.schemas import SERIES
 from shelfcast.scratch import materialize
 
-# The drill-down levels, and the columns that each one distinguishes.
-LEVELS = {"all": (), "store": ("store_nbr",), "family": ("family",), "series": SERIES}
+# The drill-down levels below the chain with their columns, in the order of their grouping ids.
+LEVELS = {"series": SERIES, "store": ("store_nbr",), "family": ("family",)}
 
 # 2**14 registers give distinct counts a standard error below 1%.
 SKETCH_BITS = 14
@@ -53,20 +53,13 @@ def headline(totals: DataFrame) -> DataFrame:
 
 def by_level(totals: DataFrame) -> DataFrame:
     """The headline figures for the chain, each store, each family and each series."""
-
-    def place(level: str) -> Column:
-        used = [F.when(F.lit(name in LEVELS[level]), F.col(name)).alias(name) for name in SERIES]
-        return F.struct(F.lit(level).alias("level"), *used)
-
     series = totals.dropna(subset=list(SERIES))
-    placed = series.withColumn("place", F.explode(F.array(*map(place, LEVELS))))
-    # A blank row adds nothing to any figure, but gives an empty history its row for the chain.
-    blank = totals.sparkSession.range(1).select(
-        *[F.lit(None).cast(type_name).alias(name) for name, type_name in totals.dtypes]
-    )
-    placed = placed.unionByName(blank.withColumn("place", place("all")))
-    flat = [F.col(f"place.{name}").alias(name) for name in ("level", *SERIES)]
-    return placed.groupBy(*flat).agg(*_figures())
+    level = F.lit(list(LEVELS))[F.grouping_id().cast("int")].alias("level")
+    parts = series.groupingSets(list(LEVELS.values()), *SERIES).agg(level, *_figures())
+    # As a grouping set, the chain would get no row if the history is empty.
+    chain = series.agg(F.lit("all").alias("level"), *_figures())
+    levels = parts.unionByName(chain, allowMissingColumns=True)
+    return levels.select("level", *SERIES, "row_count", "total_sales", "stores", "families")
 
 
 def selector_choices(totals: DataFrame) -> DataFrame:
@@ -102,13 +95,11 @@ def estimated_by_month(history: DataFrame) -> DataFrame:
             ],
         )
     )
-    label = F.format_string("%04d-%02d", F.year("month"), F.month("month"))
-    return (
-        months.withColumn("period", F.explode(F.array(label, F.lit("all"))))
-        .groupBy("period")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("total_sales").alias("total_sales"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
-        )
-    )
+    figures = [
+        sum_or_zero("row_count").alias("row_count"),
+        sum_or_zero("total_sales").alias("total_sales"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+    ]
+    period = F.format_string("%04d-%02d", F.year("month"), F.month("month")).alias("period")
+    overall = months.agg(F.lit("all").alias("period"), *figures)
+    return months.groupBy(period).agg(*figures).unionByName(overall)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators.keyed import join_null_safe
 from shelfcast.operators.partitioning import (
+    broadcast_if_few,
     fits_one_task,
     max_group_rows,
     oversized_groups,
@@ -131,6 +132,7 @@ def _by_group_size(
 
     if not key:
         return in_blocks(rows)
+    oversized = broadcast_if_few(oversized, found["rows"])
     ordinary = whole(join_null_safe(rows, oversized, key, "anti"))
     return ordinary.unionByName(in_blocks(join_null_safe(rows, oversized, key, "semi")))
 
@@ -151,12 +153,13 @@ def _with_positions(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
     )
     earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
-    shifts = materialize(
+    shifts, written = materialize_observed(
         sliced.groupBy(*key, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
         .select(*key, "_slice", (rows_before - F.col("_first")).alias("_shift")),
         "slice-offsets",
     )
+    shifts = broadcast_if_few(shifts, written["rows"])
     return join_null_safe(sliced, shifts, [*key, "_slice"], "inner").select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias(_POSITION)
     )

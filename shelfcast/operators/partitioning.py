@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_GROUP_ROWS = "spark.shelfcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# A lookup table with up to this many short rows is sent to every task.
+MAX_BROADCAST_ROWS = 100_000
+
 # At the default limit this makes 4 MB, the least that Spark ever gives one task to read.
 _BYTES_PER_ROW = 40
 
@@ -63,6 +66,14 @@ def gather_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(*key) if is_even else rows
 
 
+def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
+    """``lookup`` as a side of a join that leaves the other side's hot keys where they are.
+
+    A larger one is joined by shuffle, and adaptive execution then splits the hot keys.
+    """
+    return lookup.hint("broadcast") if row_count <= MAX_BROADCAST_ROWS else lookup
+
+
 def over_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Share ``rows`` out evenly. Without a unique key, Spark has to sort them first."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *unique_key)

@@ -51,7 +51,8 @@ class FirstAlerts:
             return
         in_reach = F.col("day").isin(touched.get["days"]) & F.col("hour").isin(touched.get["hours"])
         with cached(self._steps_to_retrace(self._ledger.read().where(in_reach), batch_id)) as steps:
-            self.alerts.upsert(self._first_crossings(steps))
+            # A return that was received early but is read late can undo a crossing altogether.
+            self.alerts.upsert(self._first_crossings(steps), withdraw=F.isnull("first_alert_at"))
 
     def _arrivals(self, events: DataFrame, batch_id: int) -> DataFrame:
         return (
@@ -84,6 +85,5 @@ class FirstAlerts:
                 F.min_by("so_far", alerting_at).alias("total_at_alert"),
                 F.sum("sales").alias("final_total"),
             )
-            .dropna(subset="first_alert_at")
             .withColumn("withdrawn", ~self.rule.is_surge("final_total"))
         )

@@ -26,7 +26,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-PROGRESS_POLL_SECONDS = 5
+PROGRESS_POLL_SECONDS = 15
 WITHOUT_PAUSE = "0 seconds"
 
 

@@ -90,7 +90,7 @@ def test_a_forecast_run_replaces_its_own_output_and_keeps_real_time_alerts(spark
 
     report = run("forecast", csv=csv, **paths)
     assert report == {"malformed_lines": 1, "forecasts": 14, "alerts": 14}
-    assert_rows(read(spark, paths["quarantine"]), [("field_count", "oops")])
+    assert_rows(read(spark, paths["quarantine"]), [("field_count", "oops", csv.as_uri())])
     assert_rows(
         store.read().groupBy("message").count(),
         [

@@ -25,10 +25,10 @@ def paired(result, statement, data_dir):
 def test_distinct_counts_are_within_five_percent(spark, any_data_dir):
     exact = f"""
         WITH {sql.KEYED}
-        SELECT period, count(*), coalesce(sum(sales) FILTER (NOT isnan(sales)), 0),
+        SELECT coalesce(month, 'all'), count(*), coalesce(sum(sales) FILTER (NOT isnan(sales)), 0),
             count(DISTINCT store_nbr), count(DISTINCT family), count(DISTINCT (store_nbr, family))
-        FROM (SELECT *, unnest([strftime(sale_date, '%Y-%m'), 'all']) AS period FROM keyed)
-        GROUP BY period
+        FROM (SELECT *, strftime(sale_date, '%Y-%m') AS month FROM keyed)
+        GROUP BY ROLLUP (month)
     """
     for got, wanted in paired(dashboard.approx_kpis(spark, any_data_dir), exact, any_data_dir):
         assert got[:3] == pytest.approx(wanted[:3])

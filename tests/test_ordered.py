@@ -6,10 +6,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import partitioning
 from shelfcast.operators.ordered import number_rows, running_total, trailing_mean
 from shelfcast.operators.partitioning import MAX_GROUP_ROWS, gather_unless_skewed, thin_out_copies
 from shelfcast.session import default_settings
-from tests.helpers import NAN, assert_rows, frame, rows_of
+from tests.helpers import NAN, assert_rows, frame, physical_plan, rows_of
 
 GROUP_SIZES = {"dominant": 400, None: 90, "just over": 41, "just fits": 40, "single": 1}
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -75,6 +76,15 @@ def test_running_totals_carry_over_block_borders(spark, small_tasks, rows):
     assert_rows(result, by_loop(rows, lambda values: float(sum(filter(None, values)))))
 
 
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_oversized_keys_are_broadcast_only_if_few(spark, small_tasks, rows, monkeypatch, limit):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", limit)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = number_rows(table(spark, rows), ["key"], ["step"], "place")
+        assert ("Broadcast" in physical_plan(result)) == (limit > 0)
+        assert_rows(result, by_loop(rows, len))
+
+
 def test_no_task_gets_the_dominant_group_whole(spark, small_tasks, rows):
     arguments = (table(spark, rows), ["key"], ["step"], "value", "figure")
     for result in (trailing_mean(*arguments, width=7), running_total(*arguments)):

@@ -37,6 +37,7 @@ SHUFFLES = {
     # One of these only shares out the lines of a table as small as this one.
     ingestion.csv_type_inference: 2,
     alerts.demand_alert_runs: 1,
+    alerts.alert_hit_rates: 2,
     forecasting.weekday_average_forecast: 1,
     live.event_lateness_audit: 1,
     live.surge_episodes: 2,
@@ -62,6 +63,13 @@ def test_unused_columns_are_not_read(spark, awkward_dir):
     ]
 
 
+@pytest.mark.parametrize("query", [dashboard.kpis_by_level, dashboard.approx_kpis])
+def test_all_levels_of_figures_share_one_scan(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    result.collect()
+    assert physical_plan(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_latest_rows_are_cut_down_before_the_shuffle(spark, awkward_dir):
     plan = physical_plan(dashboard.series_latest_rows(spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan.partition("Exchange")[2])

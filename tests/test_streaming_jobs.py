@@ -6,19 +6,23 @@ The till lines and events are made up for the tests.
 import json
 import random
 from functools import partial
+from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.plans import forecasting, live, sql
+from shelfcast.sources import streams
+from shelfcast.storage import tables
 from shelfcast.storage.alert_store import AlertStore
 from shelfcast.storage.tables import Table
 from shelfcast.streaming import scoring
 from shelfcast.streaming.feed_health import FeedHealth
 from shelfcast.streaming.first_alerts import FirstAlerts
-from shelfcast.streaming.monitor import read_closed_windows
+from shelfcast.streaming.monitor import read_closed_windows, start_surge_monitor
 from shelfcast.streaming.product_days import DailySpikes
+from shelfcast.streaming.runner import StreamOptions
 from shelfcast.streaming.series_baselines import LiveBaselines
 from tests.awkward_tables import awkward_rows
 from tests.helpers import (
@@ -113,6 +117,42 @@ def test_live_baselines_survive_a_rough_ride(spark, rough_ride, output, awkward_
     assert_matches_sql(LiveBaselines(spark, output).read(), live.LATEST_BASELINES_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "statement"),
+    [
+        ("window-totals", "", live.WINDOW_TOTALS_SQL),
+        ("first-alerts", "alerts", live.FIRST_ALERTS_SQL),
+    ],
+    ids=["window-totals", "first-alerts"],
+)
+def test_a_backlog_is_worked_off_in_batches_whose_parts_are_merged(
+    spark, run, tmp_path, output, awkward_dir, monkeypatch, command, table, statement
+):
+    monkeypatch.setattr(streams, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    events = awkward_rows()["pos_events"]
+    for share in (events[0::3], [], events[1::3], events[2::3]):
+        inbox = deliver(tmp_path / "inbox", "pos_events", share)
+    assert run(command, events=inbox, output=output, checkpoint=tmp_path / "state")["batches"] == 4
+    assert_matches_sql(Table(spark, f"{output}/{table}").read(), statement, awkward_dir)
+
+
+def test_a_monitor_that_keeps_running_picks_up_new_files(spark, tmp_path, output):
+    inbox = deliver(tmp_path / "inbox", "pos_events", [(1, second(1), second(0), "P", "S", 30)])
+    later = deliver(tmp_path / "later", "pos_events", [(2, second(2), second(30), "P", "S", 30)])
+    options = StreamOptions(str(tmp_path / "state"), every="100 milliseconds")
+    monitor = start_surge_monitor(streams.stream_as(spark, inbox, "pos_events"), output, options)
+    alerts = AlertStore(spark, output).realtime
+    try:
+        monitor.processAllAvailable()
+        assert_rows(alerts.read(), [])
+        Path(later, "0.parquet").rename(Path(inbox, "1.parquet"))
+        monitor.processAllAvailable()
+    finally:
+        monitor.stop()
+    assert rows_of(alerts.read(), "alert_date", "total_sales") == [(second(60), 60)]
+
+
 def test_an_alert_is_raised_at_once_and_withdrawn_after_a_return(spark, run, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -133,6 +173,18 @@ def test_an_alert_is_raised_at_once_and_withdrawn_after_a_return(spark, run, tmp
     assert rows_of(alerts.read(), "alert_date", "total_sales") == [(second(30), 60)]
 
 
+def test_a_return_that_is_read_late_counts_when_it_was_received(spark, run, tmp_path, output):
+    def arrive(*sales):
+        events = [(1, second(at), second(0), product, "S", units) for at, product, units in sales]
+        inbox = deliver(tmp_path / "inbox", "pos_events", events)
+        run("first-alerts", events=inbox, output=output, checkpoint=tmp_path / "state")
+        alerts = FirstAlerts(spark, output).alerts.read()
+        return alerts.select("product_id", "total_at_alert", "withdrawn").distinct()
+
+    assert_rows(arrive((5, "A", 60), (5, "B", 60)), [("A", 60, False), ("B", 60, False)])
+    assert_rows(arrive((4, "A", -20), (6, "B", -20)), [("B", 60, True)])
+
+
 def test_a_closed_window_is_emitted_once_and_late_events_are_reported(spark, run, tmp_path, output):
     def arrive(*offsets):
         events = [(n, second(999), second(at), "P", None, 1) for n, at in enumerate(offsets)]
