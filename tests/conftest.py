@@ -17,9 +17,11 @@ from tests.awkward_tables import awkward_rows, write_tables
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         # One class loader for all queries lets them share their generated code.
         .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         # A zone far from UTC and off the full hour shows up any result that depends on it.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
