@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.cleaning import filter_sales
 from shelfcast.sources.csv_exports import publish_csv, read_csv_files, well_formed
 
+# The stores and the year that an extract holds unless told otherwise.
 STORES = (1, 2, 3)
 YEAR = 2017
 

@@ -13,11 +13,11 @@ from shelfcast.models.forecasts import chain_forecast
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest
 from shelfcast.models.grid import HORIZON
 from shelfcast.models.inputs import CALENDAR
-from shelfcast.operators.alerts import attach_baselines, batch_alerts, classify_forecasts
-from shelfcast.operators.averages import baselines
+from shelfcast.operators.alerts import batch_alerts, classify_forecasts
+from shelfcast.operators.averages import BASELINE_COLUMNS, baselines
 from shelfcast.operators.cleaning import filter_sales, selection
 from shelfcast.operators.features import PERIOD_START, training_table
-from shelfcast.schemas import HISTORY_ORDER
+from shelfcast.schemas import HISTORY_ORDER, SERIES
 from shelfcast.scratch import materialize
 from shelfcast.session import concurrently
 from shelfcast.sources.csv_exports import malformed, read_csv_files, well_formed
@@ -94,7 +94,8 @@ def publish(
     """
     spark = levels.sparkSession
     outlook = chain_forecast(forest, levels, settings.horizon)
-    compared = attach_baselines(outlook, levels, how="left")
+    both_baselines = levels.select(*SERIES, *BASELINE_COLUMNS.values())
+    compared = outlook.join(both_baselines, list(SERIES), "left")
 
     forecasts, alerts = Table(spark, forecasts_path), AlertStore(spark, alerts_path).batch
     new_forecasts = forecasts.stage(classify_forecasts(compared, settings.rules, settings.baseline))

@@ -7,6 +7,8 @@ from shelfcast.functions.numbers import finite
 from shelfcast.operators.averages import MOVING_AVERAGE, WEEK
 from shelfcast.operators.daily import series_by_day
 from shelfcast.operators.keyed import newest
+from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.partitioning import is_few
 from shelfcast.operators.revisions import (
     PRECEDENCE,
     delivered_revisions,
@@ -48,8 +50,8 @@ def build_averages(history: DataFrame, table_path: str) -> int:
 def refresh_averages(updates: DataFrame, table_path: str) -> DataFrame:
     """Apply nightly batches, after which the table equals one rebuilt from scratch.
 
-    Only the recent days of the updated series are shuffled, and only the days with an updated one
-    among their seven are written. Those are returned, with their former mean as ``previous_avg``.
+    Only the days with an updated one among their seven are written. Those days are returned, with
+    the average that they had before as ``previous_avg``.
     """
     table = _table(updates.sparkSession, table_path)
     delivered = materialize(delivered_revisions(updates).select(*_REVISION), "updates")
@@ -72,13 +74,16 @@ def refresh_averages(updates: DataFrame, table_path: str) -> DataFrame:
 
 
 def _days_in_reach(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Each updated series' stored days from the frame that precedes its first update."""
-    first_updates = delivered.groupBy(*SERIES).agg(F.min("sale_date").alias("first_update"))
+    """Each updated series' stored days from the frame that precedes its first update.
+
+    If the series are too many to broadcast, finding those days would take more shuffles than it
+    saves, and all days are given.
+    """
+    by_series = delivered.groupBy(*SERIES)
+    first_updates = Lookup(by_series.agg(F.min("sale_date").alias("first_update")), SERIES)
+    if not is_few(first_updates.size):
+        return stored
     frame_before = F.max(F.when(F.col("sale_date") < F.col("first_update"), F.col(FRAME_START)))
-    starts = (
-        stored.join(first_updates, list(SERIES))
-        .groupBy(*SERIES)
-        .agg(F.coalesce(frame_before, F.min("sale_date")).alias("needed_from"))
-    )
-    marked = stored.join(materialize(starts, "first-days"), list(SERIES))
-    return marked.where(F.col("sale_date") >= F.col("needed_from")).drop("needed_from")
+    needed_from = F.coalesce(frame_before, F.min("sale_date")).alias("needed_from")
+    starts = Lookup(first_updates.join_to(stored).groupBy(*SERIES).agg(needed_from), SERIES)
+    return starts.join_to(stored).where("sale_date >= needed_from").drop("needed_from")

@@ -11,6 +11,7 @@ from shelfcast.operators.partitioning import over_all_cores
 from shelfcast.schemas import SERIES
 from shelfcast.scratch import materialize_observed
 
+# The number of days that a forecast covers unless told otherwise.
 HORIZON = 7
 
 # The days of a catalogue up to this size are sent to every task; a larger one is shuffled.

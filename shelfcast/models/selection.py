@@ -16,8 +16,8 @@ from shelfcast.models.inputs import FEATURES
 from shelfcast.models.linear import fit_plain_linear
 from shelfcast.operators.averages import WEEK, recent_mean
 from shelfcast.operators.keyed import last_rows
+from shelfcast.operators.lookup import Lookup
 from shelfcast.schemas import HISTORY_ORDER, SERIES
-from shelfcast.scratch import materialize
 from shelfcast.session import concurrently, small_frame
 
 
@@ -152,18 +152,14 @@ def _average_rmse(sales: DataFrame, means: Mapping[dt.date, float]) -> dict[dt.d
         in_week = {origin: F.datediff(day, F.lit(origin)).between(1, WEEK) for origin in origins}
         return F.coalesce(*[F.when(in_week[origin], values[origin]) for origin in origins])
 
+    tested_at = of_test_week({origin: origin for origin in origins})
+    tests = sales.where(day > origins[0]).withColumn("origin", tested_at)
     error = F.col("sales") - F.coalesce("level", of_test_week(means))
-    by_origin = (
-        sales.where(day > origins[0])
-        .withColumn("origin", of_test_week({origin: origin for origin in origins}))
-        .join(_levels_at(sales, origins), [*SERIES, "origin"], "left")
-        .groupBy("origin")
-        .agg(F.sqrt(F.avg(error * error)))
-    )
-    return dict(by_origin.collect())
+    by_origin = _levels_at(sales, origins).join_to(tests, "left").groupBy("origin")
+    return dict(by_origin.agg(F.sqrt(F.avg(error * error))).collect())
 
 
-def _levels_at(sales: DataFrame, origins: Sequence[dt.date]) -> DataFrame:
+def _levels_at(sales: DataFrame, origins: Sequence[dt.date]) -> Lookup:
     """Each series' moving average as ``level`` at each ``origin``; these are in ascending order."""
     first_known_at = F.coalesce(*[F.when(F.col("sale_date") <= day, day) for day in origins])
     # Only the last rows before each origin can enter an average, so the history is cut down to
@@ -174,5 +170,5 @@ def _levels_at(sales: DataFrame, origins: Sequence[dt.date]) -> DataFrame:
         .withColumn("origin", F.explode(F.lit(origins)))
         .where(F.col("known_at") <= F.col("origin"))
     )
-    levels = recent_mean(candidates, [*SERIES, "origin"], HISTORY_ORDER, "level")
-    return materialize(levels, "levels")
+    key = [*SERIES, "origin"]
+    return Lookup(recent_mean(candidates, key, HISTORY_ORDER, "level"), key)

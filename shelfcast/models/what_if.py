@@ -1,8 +1,7 @@
 """What would a series sell on a given date, with or without a promotion?
 
 Both methods return every scenario with its series' ``history_rows`` and ``predicted_sales``. There
-is no prediction for a scenario without a date, or whose series has too little history to learn
-from.
+is no prediction for a scenario without a date, or whose series has too little history.
 """
 
 import datetime as dt
@@ -20,6 +19,7 @@ from shelfcast.models import series_forest
 from shelfcast.models.cells import level_band, sales_cells
 from shelfcast.models.forest import ForestSettings, fit_forest
 from shelfcast.operators.cleaning import measured_rows
+from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.panels import one_series
 from shelfcast.operators.partitioning import shuffle_tasks
 from shelfcast.schemas import SERIES, TABLES
@@ -81,7 +81,7 @@ def answer_per_series(
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
         .mapInArrow(_answerer(trees, seed), asked.withColumn("predicted_sales", F.lit(0.0)).schema)
     )
-    return questions.join(answers, key, "left").select(*_ANSWER)
+    return Lookup(answers, key).join_to(questions, "left").select(*_ANSWER)
 
 
 def answer_one(
@@ -140,23 +140,23 @@ def answer_pooled(
     sales = measured_rows(history)
     sizes = _series_sizes(sales)
     flag = promo_flag().alias("promo_flag")
-    cells = sales_cells(sales.join(sizes, list(SERIES)), flag, "level_band")
+    cells = sales_cells(sizes.join_to(sales), flag, "level_band")
     forest = fit_forest(cells, (*_FEATURES, "family_idx", "level_band"), settings)
     scored = forest.predict(_questions(scenarios, sizes), day="target_date")
     prediction = F.when(has_enough_history(), F.col("predicted_sales"))
     return scored.withColumn("predicted_sales", prediction).select(*_ANSWER)
 
 
-def _series_sizes(sales: DataFrame) -> DataFrame:
+def _series_sizes(sales: DataFrame) -> Lookup:
     sizes = sales.groupBy(*SERIES).agg(
         F.count("*").alias("history_rows"), level_band(F.avg("sales")).alias("level_band")
     )
-    return materialize(sizes, "series-sizes")
+    return Lookup(sizes, SERIES)
 
 
-def _questions(scenarios: DataFrame, sizes: DataFrame) -> DataFrame:
+def _questions(scenarios: DataFrame, sizes: Lookup) -> DataFrame:
     return (
-        scenarios.join(sizes, list(SERIES), "left")
+        sizes.join_to(scenarios, "left")
         .fillna({"is_promo": False, "history_rows": 0})
         .withColumn("promo_flag", F.col("is_promo").cast("int"))
     )

@@ -20,8 +20,8 @@ from shelfcast.operators.averages import BASELINE_COLUMNS, MOVING_AVERAGE, daily
 from shelfcast.operators.daily import series_by_day
 from shelfcast.operators.features import PERIOD_START, period_baselines
 from shelfcast.operators.keyed import newest
+from shelfcast.operators.lookup import Lookup
 from shelfcast.schemas import SERIES
-from shelfcast.scratch import materialize
 
 FORECAST_KEY = (*SERIES, "forecast_date")
 
@@ -44,20 +44,13 @@ def current_forecasts(forecasts: DataFrame) -> DataFrame:
     return newest(usable_forecasts(forecasts), FORECAST_KEY, ["doc_id"]).drop("doc_id")
 
 
-def attach_baselines(forecasts: DataFrame, baselines: DataFrame, how: str = "inner") -> DataFrame:
-    """The usable forecasts with both baselines of their series.
-
-    With ``how="left"``, forecasts for a series without history stay and have null baselines.
-    """
-    compared = usable_forecasts(forecasts).join(baselines, list(SERIES), how)
-    return compared.select(*forecasts.columns, *BASELINE_COLUMNS.values())
-
-
 def compare_with_history(
     forecasts: DataFrame, history: DataFrame, since: dt.date = PERIOD_START
 ) -> DataFrame:
     """The usable forecasts of the series that have a history from ``since``, with its baselines."""
-    return attach_baselines(forecasts, materialize(period_baselines(history, since), "baselines"))
+    levels = period_baselines(history, since).select(*SERIES, *BASELINE_COLUMNS.values())
+    compared = Lookup(levels, SERIES).join_to(usable_forecasts(forecasts))
+    return compared.select(*forecasts.columns, *BASELINE_COLUMNS.values())
 
 
 def classify_forecasts(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import distinct_days, in_year
 from shelfcast.functions.numbers import is_finite, sum_or_zero
+from shelfcast.operators.lookup import Lookup
 from shelfcast.schemas import SERIES, SERIES_DAY
-from shelfcast.scratch import materialize
 
 
 def all_filled(columns: Sequence[str]) -> Column:
@@ -69,9 +69,8 @@ def filter_sales(
     """The sales in a :func:`selection`. ``stores`` may also be a table with a ``store_nbr``."""
     if not isinstance(stores, DataFrame):
         return sales.where(selection(since, year, stores))
-    wanted = materialize(stores.select("store_nbr").distinct(), "stores")
-    selected = sales.where(selection(since, year)).join(wanted, "store_nbr", "semi")
-    return selected.select(*sales.columns)
+    wanted = Lookup(stores.select("store_nbr").distinct(), ["store_nbr"])
+    return wanted.join_to(sales.where(selection(since, year)), "semi").select(*sales.columns)
 
 
 def cap_by_year(sales: DataFrame, max_rows: int, year: int) -> DataFrame:

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators.keyed import join_null_safe
 from shelfcast.operators.partitioning import (
+    HotKeys,
     broadcast_if_few,
-    fits_one_task,
     max_group_rows,
-    oversized_groups,
     shuffle_tasks,
 )
 from shelfcast.scratch import materialize, materialize_observed
@@ -121,20 +120,12 @@ def _by_group_size(
     split: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply ``whole`` to ordinary groups, and ``split`` to oversized ones with their positions."""
-    if fits_one_task(rows):
+    hot = HotKeys.find(rows, key)
+    if hot is None:
         return whole(rows)
-    oversized, found = materialize_observed(oversized_groups(rows, key), "oversized-groups")
-    if not found["rows"]:
-        return whole(rows)
-
-    def in_blocks(large: DataFrame) -> DataFrame:
-        return split(_with_positions(large, key, order)).drop(_POSITION, _BLOCK, _CARRY)
-
-    if not key:
-        return in_blocks(rows)
-    oversized = broadcast_if_few(oversized, found["rows"])
-    ordinary = whole(join_null_safe(rows, oversized, key, "anti"))
-    return ordinary.unionByName(in_blocks(join_null_safe(rows, oversized, key, "semi")))
+    oversized = _with_positions(hot.rows_in(rows) if key else rows, key, order)
+    in_blocks = split(oversized).drop(_POSITION, _BLOCK, _CARRY)
+    return whole(hot.others_in(rows)).unionByName(in_blocks) if key else in_blocks
 
 
 def _block_by_block(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,10 +7,12 @@ from shelfcast.functions.numbers import finite, sum_or_zero
 from shelfcast.functions.rules import BATCH_ALERT_TYPES, REALTIME_SPIKE, RESTOCK, SPIKE
 from shelfcast.operators.cleaning import keyed_rows
 from shelfcast.operators.keyed import last_rows
+from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ordered import number_rows
 from shelfcast.schemas import HISTORY_ORDER, SERIES
 from shelfcast.scratch import materialize
 
+# The number of rows in each raw data panel.
 PANEL_ROWS = 10
 
 # The order of a line's points: by day, then as their rows or documents were stored.
@@ -30,8 +32,7 @@ def one_series(rows: DataFrame, store: int, family: str) -> DataFrame:
 
 def picked_series(rows: DataFrame, picks: DataFrame) -> DataFrame:
     """The rows of the series in ``picks``; picking a series again doesn't repeat its rows."""
-    wanted = materialize(picks.select(*SERIES).distinct(), "picks")
-    return rows.join(wanted, list(SERIES), "semi")
+    return Lookup(picks.select(*SERIES).distinct(), SERIES).join_to(rows, "semi")
 
 
 def trend_lines(history: DataFrame, forecasts: DataFrame) -> DataFrame:

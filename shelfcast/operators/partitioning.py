@@ -4,14 +4,17 @@ The estimates made here only choose which way rows take. Results are the same ei
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.keyed import join_null_safe
+from shelfcast.scratch import materialize_observed
+
 MAX_GROUP_ROWS = "spark.shelfcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-# A lookup table with up to this many short rows is sent to every task.
 MAX_BROADCAST_ROWS = 100_000
 
 # At the default limit this makes 4 MB, the least that Spark ever gives one task to read.
@@ -40,13 +43,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_one_task(rows: DataFrame) -> bool:
+def _fits_one_task(rows: DataFrame) -> bool:
     """Whether ``rows`` are so few that it doesn't matter how they are spread."""
     return estimated_bytes(rows) <= _BYTES_PER_ROW * max_group_rows(rows.sparkSession)
 
 
-def oversized_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that have too many rows for one task. Write them down before using them twice.
+def _oversized_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that have too many rows for one task.
 
     Group sizes are estimated the way Spark finds range bounds. Counting them exactly would shuffle
     nearly every row of a history, where a file holds few days of very many series.
@@ -62,16 +65,43 @@ def gather_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     If every key fits a task, the rows are shuffled by it, and both steps then run without another
     shuffle. Otherwise they stay where they are, so that the aggregation shrinks them first.
     """
-    is_even = fits_one_task(rows) or oversized_groups(rows, key).isEmpty()
+    is_even = _fits_one_task(rows) or _oversized_groups(rows, key).isEmpty()
     return rows.repartition(*key) if is_even else rows
 
 
-def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
-    """``lookup`` as a side of a join that leaves the other side's hot keys where they are.
+def is_few(row_count: int) -> bool:
+    """Whether a table of this many short rows can be sent to every task."""
+    return row_count <= MAX_BROADCAST_ROWS
 
-    A larger one is joined by shuffle, and adaptive execution then splits the hot keys.
-    """
-    return lookup.hint("broadcast") if row_count <= MAX_BROADCAST_ROWS else lookup
+
+def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
+    """``table`` as a side of a join, to be broadcast if its counted rows are few."""
+    return table.hint("broadcast") if is_few(row_count) else table
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys of some rows' oversized groups, written down so that every use sees the same."""
+
+    key: Sequence[str]
+    table: DataFrame
+    count: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys | None":
+        """The hot keys of ``rows``, null ones included, or None if there are none."""
+        if _fits_one_task(rows):
+            return None
+        table, found = materialize_observed(_oversized_groups(rows, key), "hot-keys")
+        return cls(key, table, found["rows"]) if found["rows"] else None
+
+    def rows_in(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that have one of these keys."""
+        return join_null_safe(rows, broadcast_if_few(self.table, self.count), self.key, "semi")
+
+    def others_in(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that have none of these keys."""
+        return join_null_safe(rows, broadcast_if_few(self.table, self.count), self.key, "anti")
 
 
 def over_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:

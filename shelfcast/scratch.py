@@ -55,9 +55,8 @@ def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to scratch and return them read back.
 
-    This computes a result once for several readers and cuts its lineage. It also makes a good side
-    for a join: Spark knows its true size, and broadcasts it only if it really is small. If not,
-    adaptive execution can split the other side's hot keys, which it won't do beside an aggregation.
+    This computes a result once for several readers, cuts its lineage, and lets Spark plan with its
+    true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfcast.cli import main
+from shelfcast.operators import partitioning
 from shelfcast.operators.partitioning import MAX_GROUP_ROWS
 from shelfcast.scratch import CHECKPOINT_DIR, clear_scratch
 from shelfcast.session import default_settings
@@ -32,9 +33,10 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    with default_settings(session, {CHECKPOINT_DIR: str(tmp_path_factory.mktemp("scratch"))}):
-        yield session
-        clear_scratch(session)
+    if not session.conf.get(CHECKPOINT_DIR, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
+    yield session
+    clear_scratch(session)
 
 
 @pytest.fixture(scope="session")
@@ -54,20 +56,32 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def small_tasks(spark):
-    """Treat a group of over forty rows as too large for one task."""
+def small_tasks(spark, monkeypatch):
+    """Treat a group of over forty rows as too large for one task, and ten rows as many."""
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 9)
     with default_settings(spark, {MAX_GROUP_ROWS: "40"}):
         yield
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def any_data_dir(request):
-    """Each data folder in turn. On the awkward one, the dominant keys are split across tasks."""
+def _data_dir(request):
+    """On the awkward tables, the dominant keys are split across tasks."""
     if request.param == "awkward":
         request.getfixturevalue("small_tasks")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def filled_dir(request):
+    """Each data folder that has rows, in turn."""
+    return _data_dir(request)
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_data_dir(request):
+    """Each data folder in turn."""
+    return _data_dir(request)
+
+
 @pytest.fixture
 def run(spark, capsys):
     """Run a command as from the shell, with keywords for its options, and return its report."""

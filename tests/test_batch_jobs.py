@@ -54,15 +54,11 @@ def read(spark, path: Path):
     return Table(spark, str(path)).read()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_the_forecast_job_judges_every_store_and_family(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    if tables == "awkward_dir":
-        request.getfixturevalue("small_tasks")
-    result = forecasting.forecast_job(spark, data_dir).toPandas()
+def test_the_forecast_job_judges_every_store_and_family(spark, filled_dir, sample_dir):
+    result = forecasting.forecast_job(spark, filled_dir).toPandas()
     columns = ["store_nbr", "family", "sale_date", "sales", "average"]
     statement = f"WITH {EXPORT_TRAINING} SELECT {', '.join(columns)} FROM training"
-    sales = pd.DataFrame(sql_rows(statement, data_dir), columns=columns)
+    sales = pd.DataFrame(sql_rows(statement, filled_dir), columns=columns)
 
     assert len(result) == 7 * sales.store_nbr.nunique() * sales.family.nunique()
     assert {(d - sales.sale_date.max()).days for d in result.forecast_date} == set(range(1, 8))
@@ -70,7 +66,7 @@ def test_the_forecast_job_judges_every_store_and_family(spark, request, tables):
     assert levels == pytest.approx(sales.groupby(columns[:2]).average.max().to_dict())
     assert result.predicted_sales.between(sales.sales.min(), sales.sales.max()).all()
     # In the awkward export one sale of twelve million units swamps any correlation.
-    if tables == "sample_dir":
+    if filled_dir == sample_dir:
         family_means = result.family.map(sales.groupby("family").sales.mean())
         assert result.predicted_sales.corr(family_means) > 0.7
     for demand, level, kind in result[["predicted_sales", "current_ma", "alert_type"]].values:
@@ -301,6 +297,19 @@ def test_the_daily_cycle_resumes_at_the_stage_that_failed(spark, run, tmp_path,
     assert compacted == {"alerts": 1}
 
 
+def test_the_daily_cycle_shows_the_merged_history_with_a_week_of_forecasts(spark, awkward_dir):
+    overview = forecasting.daily_cycle_job(spark, awkward_dir)
+    merged = f"""
+        WITH {sql.WINNERS}
+        SELECT store_nbr, family, count(*) AS history_rows,
+            coalesce(sum(sales) FILTER (NOT isnan(sales)), 0) AS total_sales,
+            min(sale_date) AS first_date, max(sale_date) AS last_date, 7::BIGINT AS forecast_rows
+        FROM winners GROUP BY ALL
+    """
+    with_history = overview.where("history_rows > 0").select(overview.columns[:7])
+    assert_matches_sql(with_history, merged, awkward_dir)
+
+
 def test_infinite_sales_are_complete_but_not_fit_to_train_on(spark):
     sales = history(spark, [(day(1), 1, "", units, 0) for units in (-1.0, INF, NAN, None)])
     assert_rows(drop_incomplete(sales).select("sales"), [(-1.0,), (INF,)])

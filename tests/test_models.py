@@ -103,6 +103,22 @@ def test_the_store_aware_forecast_follows_each_series_level(spark, sample_dir):
     assert within_family.predicted_sales.corr(within_family.recent_level) >= 0.4
 
 
+def test_pooled_forecasts_cover_awkward_rows_and_stay_in_range(spark, awkward_dir, small_tasks):
+    sales = trainable(awkward_dir)
+    forecast = forecasting.forest_forecast(spark, awkward_dir).toPandas()
+    assert_covers_the_grid(forecast, sales)
+    assert_follows_families(forecast.family, forecast.predicted_sales, sales)
+
+    uplift = forecasting.promotion_uplift_forecast(spark, awkward_dir).toPandas()
+    assert sorted(uplift[uplift.is_best_day].family) == sorted(set(sales.family))
+    assert_follows_families(uplift.family, uplift.promo_sales, sales)
+
+    by_store = forecasting.store_aware_forecast(spark, awkward_dir).toPandas()
+    levels = sales.groupby(SERIES).tail(7).groupby(SERIES).sales.mean()
+    assert by_store.groupby(SERIES).recent_level.mean().to_dict() == pytest.approx(levels.to_dict())
+    assert_follows_families(by_store.family, by_store.predicted_sales, sales)
+
+
 def test_the_linear_forecast_is_the_least_squares_fit(spark, awkward_dir):
     sales = trainable(awkward_dir)
     forecast = forecasting.linear_forecast(spark, awkward_dir).toPandas()
@@ -165,9 +181,9 @@ def test_sales_of_the_test_week_never_affect_predictions(spark):
     assert_rows(predictions(1.0), rows_of(predictions(999.0)))
 
 
-def test_every_tuned_forest_beats_the_mean_and_one_is_best(spark, sample_dir):
-    result = forecasting.forest_tuning(spark, sample_dir).toPandas()
-    training, test = split(trainable(sample_dir))
+def test_every_tuned_forest_beats_the_mean_and_one_is_best(spark, filled_dir):
+    result = forecasting.forest_tuning(spark, filled_dir).toPandas()
+    training, test = split(trainable(filled_dir))
     result = result.set_index(["num_trees", "max_depth"]).sort_index()
     assert list(result.index) == [(trees, depth) for trees in (10, 20) for depth in (3, 5, 8)]
     assert set(zip(result.train_rows, result.test_rows)) == {(len(training), len(test))}
@@ -177,16 +193,16 @@ def test_every_tuned_forest_beats_the_mean_and_one_is_best(spark, sample_dir):
     assert list(result[result.is_best].index) == [result.rmse.idxmin()]
 
 
-def test_the_family_drives_the_forest_most(spark, sample_dir):
-    result = forecasting.feature_importance(spark, sample_dir).toPandas().set_index("feature")
+def test_the_family_drives_the_forest_most(spark, filled_dir):
+    result = forecasting.feature_importance(spark, filled_dir).toPandas().set_index("feature")
     assert set(result.index) == {*NUMBERS, "family"}
-    assert set(result.train_rows) == {len(trainable(sample_dir))}
+    assert set(result.train_rows) == {len(trainable(filled_dir))}
     assert result.importance.sum() == pytest.approx(1)
     assert result.importance["family"] > 0.5 and result.importance["onpromotion"] > 0
     assert list(result.sort_values("importance").importance_rank) == [5, 4, 3, 2, 1]
 
 
-def test_the_backtest_benchmarks_equal_brute_force(spark, awkward_dir):
+def test_the_backtest_benchmarks_equal_brute_force(spark, awkward_dir, small_tasks):
     result = forecasting.rolling_backtest(spark, awkward_dir)
     sales, expected = trainable(awkward_dir), []
     for weeks_back in range(1, 5):
@@ -224,15 +240,15 @@ def test_series_forests_stay_in_range_and_beat_the_series_mean(spark, sample_dir
     assert error < 0.7 * (seen.sales - seen["mean"]).abs().sum()
 
 
-def test_the_pooled_forest_stays_in_range_and_beats_the_overall_mean(spark, sample_dir):
-    answers, sales = checked_answers(forecasting.what_if_pooled, spark, sample_dir)
+def test_the_pooled_forest_stays_in_range_and_beats_the_overall_mean(spark, filled_dir):
+    answers, sales = checked_answers(forecasting.what_if_pooled, spark, filled_dir)
     assert answers.predicted_sales.between(sales.sales.min(), sales.sales.max()).all()
     seen = answers.merge(sales)
     error = (seen.sales - seen.predicted_sales).abs().sum()
     assert error < 0.75 * (seen.sales - sales.sales.mean()).abs().sum()
 
 
-def test_series_forests_cope_with_awkward_rows(spark, awkward_dir):
+def test_series_forests_cope_with_awkward_rows(spark, awkward_dir, small_tasks):
     answers, _ = checked_answers(forecasting.what_if_job, spark, awkward_dir)
     assert answers.predicted_sales.between(answers["min"], answers["max"]).all()
 

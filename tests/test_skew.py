@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import partitioning
+from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ordered import number_rows, running_total, trailing_mean
 from shelfcast.operators.partitioning import MAX_GROUP_ROWS, gather_unless_skewed, thin_out_copies
 from shelfcast.session import default_settings
 from tests.helpers import NAN, assert_rows, frame, physical_plan, rows_of
 
 GROUP_SIZES = {"dominant": 400, None: 90, "just over": 41, "just fits": 40, "single": 1}
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -79,12 +81,22 @@ def test_running_totals_carry_over_block_borders(spark, small_tasks, rows):
 @pytest.mark.parametrize("limit", [0, 1000])
 def test_oversized_keys_are_broadcast_only_if_few(spark, small_tasks, rows, monkeypatch, limit):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", limit)
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with default_settings(spark, NO_AUTOMATIC_BROADCAST):
         result = number_rows(table(spark, rows), ["key"], ["step"], "place")
         assert ("Broadcast" in physical_plan(result)) == (limit > 0)
         assert_rows(result, by_loop(rows, len))
 
 
+def test_a_split_group_survives_the_loss_of_all_that_executors_hold(spark, small_tasks, rows):
+    result = trailing_mean(table(spark, rows), ["key"], ["step"], "value", "mean", 7)
+    result.collect()
+    held = spark._jsc.sc().env()
+    held.mapOutputTracker().removeOutputsOnExecutor(held.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        held.blockManager().master().removeRdd(rdd_id, True)
+    assert_rows(result, by_loop(rows, lambda values: mean(values[-7:])))
+
+
 def test_no_task_gets_the_dominant_group_whole(spark, small_tasks, rows):
     arguments = (table(spark, rows), ["key"], ["step"], "value", "figure")
     for result in (trailing_mean(*arguments, width=7), running_total(*arguments)):
@@ -99,6 +111,18 @@ def test_rows_are_gathered_by_key_only_if_every_key_fits_a_task(spark, rows):
             assert largest_task_share(gather_unless_skewed(scattered, ["key"]), "dominant") < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_a_large_lookup_leaves_the_rows_of_hot_keys_where_they_are(spark, small_tasks, rows, how):
+    names = ["dominant", "just fits", None, *map(str, range(20))]
+    entries = frame(spark, "key string, rank int", [(key, n) for n, key in enumerate(names)])
+    scattered = table(spark, rows).repartition(8)
+    with default_settings(spark, NO_AUTOMATIC_BROADCAST):
+        joined = Lookup(entries, ["key"]).join_to(scattered, how)
+        assert_rows(joined, rows_of(scattered.join(entries, "key", how)))
+        assert "SortMergeJoin" in physical_plan(joined)
+        assert largest_task_share(joined, "dominant") < 0.3
+
+
 def test_thinning_out_copies_keeps_every_distinct_row(spark):
     distinct = [("a", 1, 1.0), ("a", 1, None), (None, 1, 1.0), ("", 1, 1.0)]
     assert_rows(thin_out_copies(table(spark, distinct * 50).coalesce(1)), distinct)

@@ -263,10 +263,10 @@ def test_updates_are_scored_once_and_a_restart_does_not_retrain(
     )
 
 
-def test_streamed_scores_beat_the_training_mean(spark, sample_dir):
-    scores = forecasting.stream_model_scoring(spark, sample_dir).toPandas()
-    updates = pd.read_parquet(f"{sample_dir}/sales_updates.parquet")
+def test_streamed_scores_beat_the_training_mean(spark, filled_dir):
+    scores = forecasting.stream_model_scoring(spark, filled_dir).toPandas()
+    updates = pd.read_parquet(f"{filled_dir}/sales_updates.parquet")
     assert sorted(scores.update_id) == sorted(set(updates.update_id))
-    [(mean,)] = sql_rows(f"WITH {sql.TRAINABLE} SELECT avg(sales) FROM trainable", sample_dir)
+    [(mean,)] = sql_rows(f"WITH {sql.TRAINABLE} SELECT avg(sales) FROM trainable", filled_dir)
     scored = scores.dropna()
     assert (scored.residual**2).mean() < 0.8**2 * ((scored.sales - mean) ** 2).mean()
