@@ -1,4 +1,8 @@
-"""The tables behind every panel of the sales dashboard, for all series."""
+"""The tables behind every panel of the sales dashboard, for all series.
+
+A front end can't load a chain's history to draw one chart. This job does the heavy reading once,
+and leaves tables that are either tiny or can be read one store at a time.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

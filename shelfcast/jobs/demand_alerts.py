@@ -1,4 +1,8 @@
-"""Batch alerting on forecasts that already exist."""
+"""Batch alerting on forecasts that already exist.
+
+Thresholds and baselines can then be changed, or another method's forecasts judged, without training
+again.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,8 @@
-"""Turning stored forecast and alert documents into clean published tables."""
+"""Turning stored forecast and alert documents into clean published tables.
+
+A document store checks no types and no keys. What it has gathered over time needs its dates read
+and its repeats collapsed before other jobs can rely on it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,4 +1,8 @@
-"""Cutting a few stores and one year out of a large CSV export."""
+"""Cutting a few stores and one year out of a large CSV export.
+
+The extract is small enough for a spreadsheet or a laptop, and is itself an export, so every job
+that reads CSV can be tried out on it.
+"""
 
 from collections.abc import Sequence
 

@@ -1,4 +1,10 @@
-"""The batch forecast: from sales to a published forecast and its restock, spike and drop alerts."""
+"""The batch forecast: from sales to a published forecast and its restock, spike and drop alerts.
+
+It tells buyers a week ahead what will run short and where demand is turning. The recent sales get
+their moving averages and are cleaned, one forest learns from all of them, and its predictions for
+the coming days are judged against each series' baseline. Training and publishing are separate
+steps, so that the daily cycle can resume between them.
+"""
 
 import datetime as dt
 from collections.abc import Sequence

@@ -1,4 +1,8 @@
-"""Filling the historical store from CSV exports and keeping it current with nightly batches."""
+"""Filling the historical store from CSV exports and keeping it current with nightly batches.
+
+Exports and batches repeat and contradict each other. The store settles each day once, so that no
+report or model has to, and keeps what it could not use in a quarantine.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,8 @@
-"""Answering a table of what-if scenarios."""
+"""Answering a table of what-if scenarios.
+
+Planners ask what a series would sell on a date, with or without a promotion. The chain-wide forest
+can't tell stores apart, so each series that is asked about gets a model of its own.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -63,29 +63,30 @@ def surge_candidates(events: DataFrame, rule: SurgeRule = SurgeRule()) -> DataFr
 
 def episodes(events: DataFrame, rule: SurgeRule = SurgeRule()) -> DataFrame:
     """One row per run of surging windows that overlap or touch, with the units sold during it."""
-    if rule.window_seconds != 2 * rule.slide_seconds:
-        raise ValueError("episodes need windows that overlap by half")
+    if rule.window_seconds % rule.slide_seconds:
+        raise ValueError("episodes need a window that is a whole number of slides")
     into_window = F.unix_seconds("event_time") - F.unix_seconds("window.start")
+    # A window's sales from its start, from one slide in, from two slides in, and so on.
+    tails = [
+        F.sum(F.when(into_window >= seconds, F.col("sales")))
+        for seconds in range(0, rule.window_seconds, rule.slide_seconds)
+    ]
     hot = (
         events.select("*", rule.window())
         .groupBy(F.col("window.start").alias("start"), F.col("window.end").alias("end"), *PAIR)
-        .agg(
-            F.sum("sales").alias("total"),
-            F.sum(F.when(into_window >= rule.slide_seconds, F.col("sales"))).alias("second_half"),
-        )
+        .agg(tails[0].alias("total"), F.array(*tails).alias("tails"))
         .where(rule.is_surge("total"))
     )
     # A pair has at most one row per slide here, however many events it has.
     in_time = Window.partitionBy(*PAIR).orderBy("start")
-    previous_end = F.lag("end").over(in_time)
+    overlap = F.unix_seconds(F.lag("end").over(in_time)) - F.unix_seconds("start")
+    # What a window shares with its predecessor has been counted by that one.
+    shared_slides = (F.greatest(overlap, F.lit(0)) / rule.slide_seconds).cast("int")
     return (
         hot.withColumns(
             {
-                "opens": F.when(F.col("start") <= previous_end, 0).otherwise(1),
-                # A window shares its first half with an overlapping predecessor, which counted it.
-                "new_units": F.when(F.col("start") < previous_end, F.col("second_half")).otherwise(
-                    F.col("total")
-                ),
+                "opens": F.when(overlap >= 0, 0).otherwise(1),
+                "new_units": F.col("tails")[shared_slides],
             }
         )
         .withColumn("episode", F.sum("opens").over(in_time))

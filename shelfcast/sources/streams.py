@@ -57,8 +57,13 @@ def stream_lines(spark: SparkSession, source: str, source_format: str = "text")
         raw = _file_reader(spark).text(_watchable(spark, source))
     elif source_format == "kafka":
         servers, _, topic = source.rpartition("/")
-        options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
-        raw = spark.readStream.load(format="kafka", startingOffsets="earliest", **options)
+        options = {
+            "kafka.bootstrap.servers": servers,
+            "subscribe": topic,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism,
+        }
+        raw = spark.readStream.load(format="kafka", **options)
     elif source_format == "socket":
         host, _, port = source.rpartition(":")
         raw = spark.readStream.load(format="socket", host=host, port=port)

@@ -9,6 +9,7 @@ from shelfcast.functions.dates import epoch_hour, utc_day
 from shelfcast.functions.rules import SurgeRule
 from shelfcast.operators.keyed import join_null_safe
 from shelfcast.operators.ordered import running_total
+from shelfcast.operators.partitioning import is_few
 from shelfcast.operators.surges import purchased_units
 from shelfcast.schemas import PAIR
 from shelfcast.scratch import observed
@@ -47,10 +48,15 @@ class FirstAlerts:
         arrivals, touched = observed(
             self._arrivals(events, batch_id), days=F.collect_set("day"), hours=F.collect_set("hour")
         )
-        if not self._ledger.append(arrivals, batch_id).row_count:
+        arrived = self._ledger.append(arrivals, batch_id)
+        if not arrived.row_count:
             return
         in_reach = F.col("day").isin(touched.get["days"]) & F.col("hour").isin(touched.get["hours"])
-        with cached(self._steps_to_retrace(self._ledger.read().where(in_reach), batch_id)) as steps:
+        ledger = self._ledger.read().where(in_reach)
+        if batch_id > 0 and is_few(arrived.row_count):
+            # A small batch picks out its own windows, so that the rest of the hours isn't shuffled.
+            ledger = join_null_safe(ledger, F.broadcast(arrived.read()), _GROUP, "semi")
+        with cached(self._steps_to_retrace(ledger, batch_id)) as steps:
             # A return that was received early but is read late can undo a crossing altogether.
             self.alerts.upsert(self._first_crossings(steps), withdraw=F.isnull("first_alert_at"))
 

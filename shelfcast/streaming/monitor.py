@@ -1,4 +1,9 @@
-"""The live surge monitor and the window totals behind it."""
+"""The live surge monitor and the window totals behind it.
+
+A run on one product empties the shelf long before the nightly forecast hears of it. The monitor
+sums each product's sales per store over sliding windows, and alerts as soon as one is over the
+threshold.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
