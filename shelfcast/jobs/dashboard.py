@@ -47,7 +47,7 @@ class Dashboard:
             "kpis": kpis.headline(totals),
             "selectors": kpis.selector_choices(totals),
             "latest_forecasts": panels.latest_forecasts(forecasts),
-            "alert_feed": panels.feed(alerts),
+            "alert_feed": panels.feed(alerts).select(*panels.FEED_COLUMNS),
             "series_overview": panels.series_overview(totals, forecasts, alerts),
         }
         sizes = replace_together({self._table(name): rows for name, rows in contents.items()})

@@ -18,6 +18,9 @@ PANEL_ROWS = 10
 # The order of a line's points: by day, then as their rows or documents were stored.
 POINT_ORDER = ("point_date", "id", "doc_id")
 
+# What the feed shows of every alert, wherever it was stored.
+FEED_COLUMNS = ("item", "store", "alert_time", "alert_type", "message", "severity", "label", "icon")
+
 # The names of the chart's two lines, and the feed's icon for each alert type.
 HISTORY_LINE = "Historical Sales"
 FORECAST_LINE = "Forecasted Sales"

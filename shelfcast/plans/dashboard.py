@@ -162,9 +162,7 @@ FROM forecasts QUALIFY recency <= 10
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored batch and real-time alerts as one typed, labelled feed."""
-    feed = panels.feed(read_alerts(spark, data_dir))
-    texts = ("alert_type", "message", "severity", "label", "icon")
-    return feed.select("doc_id", "item", "store", "alert_time", *texts)
+    return panels.feed(read_alerts(spark, data_dir)).select("doc_id", *panels.FEED_COLUMNS)
 
 
 ALERT_FEED_SQL = f"""

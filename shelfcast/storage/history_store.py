@@ -38,7 +38,7 @@ class HistoryStore:
     def merge(self, revisions: DataFrame) -> int:
         """Merge in one revision per series and day, and return the number of days concerned.
 
-        A stored day changes only if the revision outranks it, so replays and late batches are safe.
+        A stored day changes only if the revision outranks it, so a replay writes no row.
         """
         incoming = (
             empty_frame(self.spark, _SCHEMA)
@@ -50,13 +50,8 @@ class HistoryStore:
         incoming, days = materialize_observed(incoming, "revisions", **day_span("sale_date"))
         in_reach = F.col("sale_date").between(days["first"], days["last"])
         stored = of_stores(self.table.read()).where(in_reach)
-        merged = newest(
-            stored.join(incoming, list(SERIES_DAY), "semi").unionByName(incoming),
-            SERIES_DAY,
-            [*PRECEDENCE, "versions"],
-            loaded=F.bool_or("loaded"),
-        )
-        return self.table.upsert(with_store_bucket(merged)).row_count
+        self.table.upsert(with_store_bucket(_changed_days(stored, incoming)))
+        return days["rows"]
 
     def settle(self) -> None:
         """Fold the merged changes into the store if there are too many for readers to broadcast.
@@ -84,3 +79,16 @@ class HistoryStore:
         return of_stores(self.table.read(), store).select(
             "id", "sale_date", "store_nbr", "family", "sales", "onpromotion"
         )
+
+
+def _changed_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The days that ``incoming`` wins, and those that it shows to have been loaded after all."""
+    rivals = stored.join(incoming, list(SERIES_DAY), "semi").withColumn("is_stored", F.lit(True))
+    winners = newest(
+        rivals.unionByName(incoming.withColumn("is_stored", F.lit(False))),
+        SERIES_DAY,
+        [*PRECEDENCE, "versions", "is_stored"],
+        loaded=F.bool_or("loaded"),
+        was_loaded=F.expr("bool_or(loaded AND is_stored)"),
+    )
+    return winners.where("NOT is_stored OR loaded <> was_loaded").drop("is_stored", "was_loaded")

@@ -136,6 +136,7 @@ def test_later_exports_correct_the_store_and_loading_again_changes_nothing(spark
     for _ in range(2):
         assert run("load-history", lines=archive, **paths) == {"days": 2, "quarantined_lines": 2}
         stored = HistoryStore(spark, str(paths["store"])).read(store=1)
+        assert Table(spark, str(paths["store"])).pending_rows() == 1
         assert_rows(
             stored.select("sale_date", "sales", "file_name", "versions"),
             [(day(1), 1.0, "b.csv", 1), (day(2), None, "a.csv", 3)],
@@ -175,6 +176,15 @@ def test_an_older_batch_never_overwrites_a_newer_one(
     assert_matches_sql(read(spark, paths["quarantine"]).select("update_id"), keyless, awkward_dir)
 
 
+def test_an_export_that_is_loaded_after_its_correction_does_not_undo_it(spark, run, tmp_path):
+    store = tmp_path / "store"
+    batch = deliver(tmp_path / "batch", "sales_updates", [(1, second(0), day(1), 1, "TEA", 9.0, 0)])
+    lines = deliver(tmp_path / "lines", "sales_csv_lines", [(7, "a.csv", f"1,{day(1)},1,TEA,2,0")])
+    run("merge-updates", updates=batch, store=store, quarantine=tmp_path / "bad-updates")
+    run("load-history", lines=lines, store=store, quarantine=tmp_path / "bad-lines")
+    assert rows_of(HistoryStore(spark, str(store)).read(), "sales", "status") == [(9.0, "updated")]
+
+
 def test_a_day_of_the_distant_past_is_merged_like_any_other(spark, run, tmp_path):
     paths = {"store": tmp_path / "store", "quarantine": tmp_path / "quarantine"}
     for number in (2, 1):
