@@ -12,7 +12,7 @@ from shelfcast.jobs.daily_cycle import DailyCycle
 from shelfcast.jobs.dashboard import Dashboard
 from shelfcast.jobs.demand_alerts import publish_demand_alerts
 from shelfcast.jobs.extract import STORES, YEAR, extract_stores
-from shelfcast.jobs.forecast import forecast_from_csv
+from shelfcast.jobs.forecast import forecast_from_csv, forecast_from_history
 from shelfcast.jobs.what_if import publish_answers
 from shelfcast.operators.cleaning import cap_by_year, filter_sales
 from shelfcast.sources.csv_exports import restore_files
@@ -24,6 +24,7 @@ COMMANDS = Commands()
 
 _STORE = Option("--store", "the historical store")
 _LINES = Option("--lines", "line archive, or Parquet table of export lines")
+_FORECAST_TABLE = Option("--forecasts", "the forecasts table")
 _DATABASE = Option("--database", "MongoDB database with the collections forecasts and alerts")
 _INITIAL = Option("--initial-history", "Parquet sales history for the first run", default=None)
 
@@ -38,11 +39,7 @@ def _export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 @COMMANDS.add(
-    options.CSV,
-    Option("--forecasts", "the forecasts table"),
-    options.ALERT_STORE,
-    options.QUARANTINE,
-    *options.FORECAST,
+    options.CSV, _FORECAST_TABLE, options.ALERT_STORE, options.QUARANTINE, *options.FORECAST
 )
 def forecast(spark: SparkSession, args: Namespace) -> dict:
     """Train on CSV exports, then publish the forecast and its restock, spike and drop alerts."""
@@ -52,6 +49,13 @@ def forecast(spark: SparkSession, args: Namespace) -> dict:
     )
 
 
+@COMMANDS.add(*options.HISTORY, _FORECAST_TABLE, options.ALERT_STORE, *options.FORECAST)
+def forecast_history(spark: SparkSession, args: Namespace) -> dict:
+    """Train on a stored history, then publish the forecast and its alerts."""
+    sales, settings = options.history_from(spark, args).rows, options.forecast_settings_from(args)
+    return forecast_from_history(sales, args.forecasts, args.alerts, settings)
+
+
 @COMMANDS.add(
     *options.HISTORY, options.FORECASTS, options.ALERT_STORE, *options.BASELINE, *options.RULES
 )

@@ -73,6 +73,16 @@ def forecast_from_csv(
     return {"malformed_lines": rejected, **written}
 
 
+def forecast_from_history(
+    history: DataFrame,
+    forecasts_path: str,
+    alerts_path: str,
+    settings: ForecastSettings = ForecastSettings(),
+) -> dict[str, int]:
+    """Run the whole job on sales that are typed already."""
+    return publish(*train(history, settings), forecasts_path, alerts_path, settings)
+
+
 def train(
     history: DataFrame, settings: ForecastSettings, order: Sequence[str] = HISTORY_ORDER
 ) -> tuple[SalesForest, DataFrame]:

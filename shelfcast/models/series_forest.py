@@ -75,40 +75,61 @@ def _resample(row_counts: np.ndarray, trees: int, seed: int) -> np.ndarray:
     return draws
 
 
+class _Cuts:
+    """Every way to split every node.
+
+    Each node's samples are lined up along each feature in turn, and one such stretch is a lane. A
+    cut lies between two neighbours in a lane whose values differ.
+    """
+
+    def __init__(self, node: np.ndarray, values: np.ndarray):
+        width = values.shape[1]
+        value_bits, sample_bits = int(values.max()).bit_length(), node.size.bit_length()
+
+        # With lane, value and sample packed into one integer, a plain sort lines everything up.
+        places = (node[:, None] * width + np.arange(width)) << value_bits | values
+        packed = np.sort((places << sample_bits | np.arange(node.size)[:, None]).ravel())
+        place, self._sample = packed >> sample_bits, packed & (2**sample_bits - 1)
+        self._lane, self._value = place >> value_bits, place & (2**value_bits - 1)
+
+        opens_lane = np.diff(self._lane, prepend=-1) > 0
+        self._after = np.flatnonzero(~opens_lane[1:] & (place[1:] != place[:-1]))
+        self._lane_start = np.flatnonzero(opens_lane)[self._lane[self._after]]
+        self._width = width
+        self.node = node[self._sample[self._after]]
+
+    def sum_on_left(self, amounts: np.ndarray) -> np.ndarray:
+        """For each cut, the sum of the samples' ``amounts`` on its left side."""
+        running = np.concatenate(([0], np.cumsum(amounts[self._sample])))
+        return running[self._after + 1] - running[self._lane_start]
+
+    def features_and_thresholds(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ``chosen`` cuts lie: halfway between their neighbours."""
+        left = self._after[chosen]
+        return self._lane[left] % self._width, (self._value[left] + self._value[left + 1]) / 2
+
+
 def _best_splits(
     node: np.ndarray, values: np.ndarray, weight: np.ndarray, residual: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node, the first feature and threshold that remove the most squared error."""
-    width = values.shape[1]
-    value_bits, index_bits = int(values.max()).bit_length(), node.size.bit_length()
-
-    # One sort lines up each node's cells along each feature in turn; such a stretch is a lane.
-    places = (node[:, None] * width + np.arange(width)) << value_bits | values
-    lined_up = np.sort((places << index_bits | np.arange(node.size)[:, None]).ravel())
-    place, sample = lined_up >> index_bits, lined_up & (2**index_bits - 1)
-    lane, value = place >> value_bits, place & (2**value_bits - 1)
-    cuts = np.flatnonzero((lane[1:] == lane[:-1]) & (value[1:] != value[:-1]))
-    cut_node = node[sample[cuts]]
-    lane_start = np.flatnonzero(np.diff(lane, prepend=-1))[lane[cuts]]
-
-    def left_of_cuts(amounts: np.ndarray) -> np.ndarray:
-        running = np.concatenate(([0], np.cumsum(amounts[sample])))
-        return running[cuts + 1] - running[lane_start]
-
-    # The running sums are in integers, so no rounding error leaks from one node into the next.
+    cuts = _Cuts(node, values)
+    node_weight = np.bincount(node, weight)
+    left_weight = cuts.sum_on_left(weight)
+    right_weight = node_weight[cuts.node] - left_weight
+
+    # Residuals are summed as integers, so no rounding error leaks from one node into the next.
     pull = weight * residual
     scale = np.maximum(np.bincount(node, np.abs(pull)), np.finfo(float).tiny)
-    left_pull = left_of_cuts((pull / scale[node] * _FIXED_POINT).astype(np.int64))
-    left_weight = left_of_cuts(weight)
-    right_weight = np.bincount(node, weight)[cut_node] - left_weight
+    left_pull = cuts.sum_on_left((pull / scale[node] * _FIXED_POINT).astype(np.int64))
+    # The error that a cut removes rises with this. In single precision, equal cuts tie exactly.
     merit = (np.abs(left_pull) / np.sqrt(left_weight * right_weight)).astype(np.float32)
 
-    top = np.zeros(scale.size, dtype=np.float32)
-    np.maximum.at(top, cut_node, merit)
-    best = np.flatnonzero(merit == top[cut_node])
-    best = best[np.diff(cut_node[best], prepend=-1) > 0]
+    top = np.zeros(node_weight.size, dtype=np.float32)
+    np.maximum.at(top, cuts.node, merit)
+    tied = np.flatnonzero(merit == top[cuts.node])
+    best = tied[np.diff(cuts.node[tied], prepend=-1) > 0]
 
-    feature, threshold = np.zeros(scale.size, dtype=np.intp), np.zeros(scale.size)
-    feature[cut_node[best]] = lane[cuts[best]] % width
-    threshold[cut_node[best]] = (value[cuts[best]] + value[cuts[best] + 1]) / 2
+    feature, threshold = np.zeros(node_weight.size, dtype=np.intp), np.zeros(node_weight.size)
+    feature[cuts.node[best]], threshold[cuts.node[best]] = cuts.features_and_thresholds(best)
     return feature, threshold

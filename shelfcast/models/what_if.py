@@ -58,7 +58,9 @@ def answer_per_series(
     scenarios it has.
     """
     sales = measured_rows(history)
-    questions = materialize(_questions(scenarios, _series_sizes(sales)), "questions")
+    # Spark moves each semi join ahead of its aggregation if few enough series are asked about.
+    sizes = _series_sizes(sales).join(scenarios.select(*SERIES).distinct(), list(SERIES), "semi")
+    questions = materialize(_questions(scenarios, Lookup(sizes, SERIES)), "questions")
     questions = questions.withColumns(calendar_columns("target_date"))
     key = [*SERIES, *_FEATURES]
     asked = questions.where(has_enough_history()).select(*key).dropna()
@@ -138,7 +140,7 @@ def answer_pooled(
     is a feature which trees can generalise over, for any number of stores.
     """
     sales = measured_rows(history)
-    sizes = _series_sizes(sales)
+    sizes = Lookup(_series_sizes(sales), SERIES)
     flag = promo_flag().alias("promo_flag")
     cells = sales_cells(sizes.join_to(sales), flag, "level_band")
     forest = fit_forest(cells, (*_FEATURES, "family_idx", "level_band"), settings)
@@ -147,11 +149,10 @@ def answer_pooled(
     return scored.withColumn("predicted_sales", prediction).select(*_ANSWER)
 
 
-def _series_sizes(sales: DataFrame) -> Lookup:
-    sizes = sales.groupBy(*SERIES).agg(
+def _series_sizes(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*SERIES).agg(
         F.count("*").alias("history_rows"), level_band(F.avg("sales")).alias("level_band")
     )
-    return Lookup(sizes, SERIES)
 
 
 def _questions(scenarios: DataFrame, sizes: Lookup) -> DataFrame:

@@ -101,6 +101,15 @@ def test_a_forecast_run_replaces_its_own_output_and_keeps_real_time_alerts(spark
     assert rows_of(store.read(), "alert_type") == [("REALTIME_SPIKE",)] * 2
 
 
+def test_a_forecast_from_a_stored_history_learns_from_its_period_only(spark, run, tmp_path):
+    sales = [(n, day(n), 1, "TEA", 900.0 if n < 5 else 40.0, 0) for n in range(1, 9)]
+    paths = {name: tmp_path / name for name in ("forecasts", "alerts")}
+    stored = deliver(tmp_path / "history", "sales_history", sales)
+    report = run("forecast-history", history=stored, **paths, since=day(5), horizon=1)
+    assert report == {"forecasts": 1, "alerts": 0}
+    assert_rows(read(spark, paths["forecasts"]), [(1, "TEA", day(9), 40.0, 40.0, "NORMAL")])
+
+
 def test_alerts_can_be_measured_against_the_highest_or_the_latest_average(spark, run, tmp_path):
     csv = export(tmp_path / "sales.csv", f"1,{day(1)},1,TEA,100,0", f"2,{day(2)},1,TEA,0,0")
     documents = deliver(tmp_path / "f", "stored_forecasts", [("f1", 1, "TEA", str(day(3)), 68.0)])
