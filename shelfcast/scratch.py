@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.session import is_single_machine
 from shelfcast.storage import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -29,7 +30,7 @@ def scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     return _single_machine_root()
 

@@ -20,6 +20,11 @@ def build_session(app_name: str = "shelfcast") -> SparkSession:
     return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows that the optimizer recognises as empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfcast.session import default_settings
+from shelfcast.session import default_settings, is_single_machine
 from shelfcast.sources.streams import Replay
 from shelfcast.storage import files
 from shelfcast.storage.tables import Table
@@ -56,7 +56,11 @@ def in_event_time(events: DataFrame, lateness: str | None) -> DataFrame:
 
 def _start(rows: DataFrame, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    with default_settings(rows.sparkSession, STATE_SETTINGS):
+    spark, settings = rows.sparkSession, dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every batch commits one state store per partition, and a few cores can't use Spark's 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=options.checkpoint)
 
 
