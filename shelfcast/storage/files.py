@@ -60,13 +60,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a new file that readers see either whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     file_system, target = resolve(spark, draft)
     stream = file_system.create(target, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """:func:`create` a small UTF-8 file."""
+    create(spark, path, text.encode())
