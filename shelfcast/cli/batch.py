@@ -14,7 +14,7 @@ from shelfcast.jobs.demand_alerts import publish_demand_alerts
 from shelfcast.jobs.extract import STORES, YEAR, extract_stores
 from shelfcast.jobs.forecast import forecast_from_csv, forecast_from_history
 from shelfcast.jobs.what_if import publish_answers
-from shelfcast.operators.cleaning import cap_by_year, filter_sales
+from shelfcast.operators.cleaning import filter_sales
 from shelfcast.sources.csv_exports import restore_files
 from shelfcast.sources.documents import alerts_at, forecasts_at
 from shelfcast.sources.tables import read_as
@@ -88,15 +88,12 @@ def extract(spark: SparkSession, args: Namespace) -> dict:
     options.ALERTS,
     options.OUTPUT,
     options.STORES,
-    Option("--max-rows", "show only --year of a history larger than this", type=int, default=None),
-    Option("--year", "the year that --max-rows keeps", type=int, default=YEAR),
+    Option("--year", "the year to show; all if not given", type=int, default=None),
 )
 def dashboard(spark: SparkSession, args: Namespace) -> dict:
     """Refresh the tables behind the dashboard's panels."""
     source, sales = options.history_from(spark, args)
-    sales = filter_sales(sales, stores=args.stores)
-    if args.max_rows is not None:
-        sales = cap_by_year(sales, args.max_rows, args.year)
+    sales = filter_sales(sales, year=args.year, stores=args.stores)
     sizes = Dashboard(spark, args.output).refresh(
         sales, forecasts_at(spark, args.forecasts), alerts_at(spark, args.alerts)
     )

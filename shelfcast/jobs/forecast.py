@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.rules import DemandRules
-from shelfcast.models.cells import sales_cells
+from shelfcast.models.cells import row_cells
 from shelfcast.models.forecasts import chain_forecast
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest
 from shelfcast.models.grid import HORIZON
@@ -91,7 +91,7 @@ def train(
     rows = materialize(rows.drop(*CALENDAR), "training")
     forest, levels = concurrently(
         rows.sparkSession,
-        lambda: fit_forest(sales_cells(rows, "onpromotion"), settings=settings.forest),
+        lambda: fit_forest(row_cells(rows, "onpromotion"), settings=settings.forest),
         lambda: materialize(baselines(rows, order), "baselines"),
     )
     return forest, levels

@@ -2,8 +2,7 @@
 
 The pooled models see only the day, the family and a few small numbers, so rows that agree on those
 differ in nothing but their sales. A cell keeps their count, mean and variance, which is all that
-squared error depends on. The history is thus read once, and training and testing then run on a
-table whose size is set by the calendar and the catalogue rather than by the number of stores.
+squared error depends on. The history is thus read once, and is reduced before it is shuffled.
 """
 
 import datetime as dt
@@ -15,10 +14,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.scratch import materialize_observed
 
-# Sales levels are told apart in steps of about 1/12 of their size, which is finer than the
-# forty-odd thresholds that a forest tries on any one feature.
-BANDS_PER_E_FOLD = 12
-
 
 @dataclass(frozen=True)
 class SalesCells:
@@ -28,6 +23,8 @@ class SalesCells:
     size: int
     row_count: int
     mean_sales: float | None
+    least_sales: float | None
+    most_sales: float | None
     last_date: dt.date | None
 
     def where(self, condition: Column) -> "SalesCells":
@@ -40,6 +37,8 @@ def _totals() -> dict[str, Column]:
     return {
         "row_count": sum_or_zero("row_count"),
         "mean_sales": mean_over_rows("mean_sales"),
+        "least_sales": F.min("least_sales"),
+        "most_sales": F.max("most_sales"),
         "last_date": F.max("sale_date"),
     }
 
@@ -50,14 +49,16 @@ def sales_cells(sales: DataFrame, *features: Column | str) -> SalesCells:
         F.count("*").alias("row_count"),
         F.avg("sales").alias("mean_sales"),
         F.var_pop("sales").alias("variance"),
+        F.min("sales").alias("least_sales"),
+        F.max("sales").alias("most_sales"),
     )
     table, totals = materialize_observed(cells, "cells", **_totals())
     return SalesCells(table, size=totals.pop("rows"), **totals)
 
 
-def level_band(level: Column | str) -> Column:
-    """A sales level of any size and sign as a small whole number that keeps the order."""
-    return F.rint(F.asinh(level) * BANDS_PER_E_FOLD)
+def row_cells(sales: DataFrame, *features: Column | str) -> SalesCells:
+    """Cells whose rows also agree on their ``sales``, so that a forest can have every row back."""
+    return sales_cells(sales, *features, "sales")
 
 
 def mean_over_rows(expression: str) -> Column:

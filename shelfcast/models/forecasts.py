@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import SATURDAY, SUNDAY, distinct_days, promo_flag
 from shelfcast.functions.numbers import array_mean
-from shelfcast.models.cells import level_band, sales_cells
+from shelfcast.models.cells import row_cells, sales_cells
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest
 from shelfcast.models.grid import HORIZON, for_every_store, with_coming_days
 from shelfcast.models.inputs import CALENDAR, FEATURES
@@ -38,7 +38,7 @@ def by_forest(
     sales: DataFrame, settings: ForestSettings = ForestSettings(), horizon: int = HORIZON
 ) -> DataFrame:
     """The forecast of a forest on calendar, family and promotions; it is equal in all stores."""
-    forest = fit_forest(sales_cells(sales, "onpromotion"), FEATURES, settings)
+    forest = fit_forest(row_cells(sales, "onpromotion"), FEATURES, settings)
     return chain_forecast(forest, sales, horizon)
 
 
@@ -57,12 +57,11 @@ def by_store_level(
     levelled = trailing_mean(
         sales, SERIES, HISTORY_ORDER, "sales", "recent_level", WEEK, include_current=False
     )
-    band = level_band("recent_level").alias("level_band")
-    cells = sales_cells(levelled, "onpromotion", band)
-    with_level = cells.where(F.isnotnull("level_band"))
-    forest = fit_forest(with_level, (*FEATURES, "level_band"), settings)
+    cells = row_cells(levelled, "onpromotion", "recent_level")
+    with_level = cells.where(F.isnotnull("recent_level"))
+    forest = fit_forest(with_level, (*FEATURES, "recent_level"), settings)
 
-    levels = recent_mean(sales, SERIES, HISTORY_ORDER, "recent_level").select("*", band)
+    levels = recent_mean(sales, SERIES, HISTORY_ORDER, "recent_level")
     days = with_coming_days(levels, cells.last_date, horizon)
     scored = forest.predict(days, day="forecast_date")
     return scored.select(*SERIES, "forecast_date", "recent_level", "predicted_sales")
@@ -72,7 +71,7 @@ def promotion_uplift(
     sales: DataFrame, settings: ForestSettings = ForestSettings(), horizon: int = HORIZON
 ) -> DataFrame:
     """Per family and coming day, a store's sales without and with a promotion, and the best day."""
-    cells = sales_cells(sales, promo_flag().alias("is_promo"))
+    cells = row_cells(sales, promo_flag().alias("is_promo"))
     forest = fit_forest(cells, (*CALENDAR, "family_idx", "is_promo"), settings)
 
     days = with_coming_days(forest.numbering.families(), forest.last_date, horizon)

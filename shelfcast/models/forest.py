@@ -15,17 +15,20 @@ from shelfcast.models.cells import SalesCells
 from shelfcast.models.inputs import FEATURES, model_inputs
 from shelfcast.models.numbering import FamilyNumbering
 from shelfcast.operators.cleaning import all_filled
+from shelfcast.scratch import scratch_folder
 from shelfcast.session import cached, concurrently
 from shelfcast.storage.versions import VersionedFolder
 
-# Every level of the trees is one pass over the cells. With n tasks for n * n times this many cells,
+# Every level of the trees is one pass over the rows. With n tasks for n * n times this many rows,
 # the tasks' work and the cost of merging their statistics grow alike.
-_CELLS_FOR_ONE_TASK = 4_000
+_ROWS_FOR_ONE_TASK = 12_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
-# Of fewer cells than this, a resample might hold none, and its tree would predict 0.
-_MIN_CELLS_TO_RESAMPLE = 30
+# Equal rows travel as one with a count, in bundles of at most this many.
+_ROWS_PER_BUNDLE = 1_000
 
 _VECTOR = "_features"
+_DEVIATION = "_deviation"
 _PREDICTION = "_prediction"
 
 
@@ -44,13 +47,17 @@ class ForestSettings:
 class SalesForest:
     """A fitted forest with the family numbering and the last day that it was trained with.
 
+    The trees learn how far sales lie from their ``mean``, so one whose resample happens to be empty
+    predicts the mean rather than 0. ``limits`` are the least and the most that a training row sold.
     A forest that had no rows to learn from has no ``model`` and predicts null.
     """
 
     model: RandomForestRegressionModel | None
     numbering: FamilyNumbering
     features: Sequence[str]
-    last_date: dt.date | None
+    last_date: dt.date | None = None
+    mean: float | None = None
+    limits: Sequence[float] = ()
 
     def predict(
         self, rows: DataFrame, day: str = "sale_date", name: str = "predicted_sales"
@@ -63,14 +70,27 @@ class SalesForest:
             return rows.withColumn(name, F.lit(None).cast("double"))
         inputs = model_inputs(rows, self.numbering, day)
         scored = self.model.transform(_with_vector(inputs, self.features, self.numbering))
-        prediction = F.when(all_filled(self.features), F.col(_PREDICTION))
+        # Adding the mean back may round to just outside the limits.
+        least, most = map(F.lit, self.limits)
+        sales = F.greatest(least, F.least(most, F.col(_PREDICTION) + self.mean))
+        prediction = F.when(all_filled(self.features), sales)
         return scored.select(*rows.columns, prediction.alias(name))
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the error that the splits remove; all 0 if nothing splits."""
-        if self.model is None:
-            return dict.fromkeys(self.features, 0.0)
-        return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
+        """Each feature's share of the squared error that all splits remove; 0 if nothing splits.
+
+        MLlib's own figure gives every tree the same say, however little that tree explains.
+        """
+        removed = {}
+        if self.model is not None:
+            spark = self.numbering.table.sparkSession
+            folder = scratch_folder(spark, "trees")
+            self.model.save(folder)
+            nodes = spark.read.parquet(f"{folder}/data").select("nodeData.*")
+            splits = nodes.where("leftChild >= 0").groupBy("split.featureIndex")
+            removed = dict(splits.agg(F.expr("sum(gain * impurityStats[0])")).collect())
+        whole = sum(removed.values()) or 1.0
+        return {name: removed.get(n, 0.0) / whole for n, name in enumerate(self.features)}
 
     def save(self, path: str) -> None:
         """Publish the trees and the numbering together, replacing any forest at ``path``."""
@@ -80,6 +100,7 @@ class SalesForest:
         details = {"features": list(self.features), "families": self.numbering.size}
         if self.model is not None:
             self.model.save(f"{published.location(part)}/trees")
+            details |= {"mean": self.mean, "limits": self.limits}
             details["last_date"] = self.last_date.isoformat()
         published.publish(part, **details)
 
@@ -91,9 +112,10 @@ class SalesForest:
         folder = published.location(saved["parts"][0])
         numbering = FamilyNumbering(spark.read.parquet(f"{folder}/families"), saved["families"])
         if not numbering.size:
-            return cls(None, numbering, saved["features"], None)
+            return cls(None, numbering, saved["features"])
         model = RandomForestRegressionModel.load(f"{folder}/trees")
-        return cls(model, numbering, saved["features"], dt.date.fromisoformat(saved["last_date"]))
+        last_date = dt.date.fromisoformat(saved["last_date"])
+        return cls(model, numbering, saved["features"], last_date, saved["mean"], saved["limits"])
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -106,11 +128,7 @@ def fit_forest(
     features: Sequence[str] = FEATURES,
     settings: ForestSettings = ForestSettings(),
 ) -> SalesForest:
-    """Fit a forest to sales cells, each weighted by the rows it stands for.
-
-    A split removes the same squared error from the cells as it would from their rows. Each tree
-    resamples whole cells rather than single rows.
-    """
+    """Fit a forest to the rows of ``cells``, as made by ``row_cells``. Each tree resamples rows."""
     return fit_forests(cells, features, [settings])[0]
 
 
@@ -120,32 +138,46 @@ def fit_forests(
     """One forest per candidate, fitted side by side on the same cells."""
     numbering = FamilyNumbering.learn(cells.table)
     if not cells.size:
-        return [SalesForest(None, numbering, features, None) for _ in candidates]
-
-    # MLlib resamples partition by partition. A layout that depends on the cells alone makes a seed
-    # give the same forest whatever the cluster's size or the input's files.
-    tasks = math.ceil(math.sqrt(cells.size / _CELLS_FOR_ONE_TASK))
-    identity = ["sale_date", *features]
-    laid_out = model_inputs(cells.table, numbering).repartition(tasks, *identity)
-    vectors = _with_vector(laid_out.sortWithinPartitions(*identity), features, numbering)
-
-    with cached(vectors.select(_VECTOR, "mean_sales", "row_count")) as training:
-        regressors = [_regressor(settings, numbering.size, cells.size) for settings in candidates]
+        return [SalesForest(None, numbering, features) for _ in candidates]
+
+    vectors = _with_vector(_laid_out_rows(cells, features, numbering), features, numbering)
+    # The last digits of a sum depend on the order of adding, and must not reach the trees.
+    mean = float(f"{cells.mean_sales:.6g}")
+    deviation = (F.col("sales") - mean).alias(_DEVIATION)
+    with cached(vectors.select(_VECTOR, deviation)) as training:
+        regressors = [_regressor(settings, numbering.size) for settings in candidates]
         fits = [partial(regressor.fit, training) for regressor in regressors]
         models = concurrently(training.sparkSession, *fits)
-    return [SalesForest(model, numbering, features, cells.last_date) for model in models]
+    learned = cells.last_date, mean, (cells.least_sales, cells.most_sales)
+    return [SalesForest(model, numbering, features, *learned) for model in models]
+
+
+def _laid_out_rows(
+    cells: SalesCells, features: Sequence[str], numbering: FamilyNumbering
+) -> DataFrame:
+    """Every row that ``cells`` stand for, in partitions and an order that depend on them alone.
+
+    MLlib resamples partition by partition, so a seed then gives the same forest whatever the
+    cluster's size or the input's files. The bundles of a much repeated row spread over all tasks.
+    """
+    balanced = math.sqrt(cells.row_count / _ROWS_FOR_ONE_TASK)
+    tasks = math.ceil(max(balanced, cells.row_count / _MAX_ROWS_PER_TASK))
+    identity = [*features, "sales", "first_row", "row_count"]
+    firsts = F.explode(F.expr(f"sequence(1L, row_count, {_ROWS_PER_BUNDLE}L)"))
+    bundles = model_inputs(cells.table, numbering).withColumn("first_row", firsts).select(*identity)
+    last_row = F.least(F.col("first_row") + _ROWS_PER_BUNDLE - 1, "row_count")
+    rows = F.explode(F.sequence("first_row", last_row))
+    return bundles.repartition(tasks, *identity).sortWithinPartitions(*identity).select("*", rows)
 
 
-def _regressor(settings: ForestSettings, families: int, cells: int) -> RandomForestRegressor:
+def _regressor(settings: ForestSettings, families: int) -> RandomForestRegressor:
     return RandomForestRegressor(
         featuresCol=_VECTOR,
-        labelCol="mean_sales",
-        weightCol="row_count",
+        labelCol=_DEVIATION,
         predictionCol=_PREDICTION,
         numTrees=settings.trees,
         maxDepth=settings.depth,
         maxBins=max(settings.bins, families),
-        bootstrap=cells >= _MIN_CELLS_TO_RESAMPLE,
         featureSubsetStrategy=settings.features_per_split,
         seed=settings.seed,
     )

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.cells import SalesCells, rmse, sales_cells
+from shelfcast.models.cells import SalesCells, rmse, row_cells
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest, fit_forests
 from shelfcast.models.inputs import FEATURES
 from shelfcast.models.linear import fit_plain_linear
@@ -52,7 +52,7 @@ def compare_models(sales: DataFrame, settings: ForestSettings = ForestSettings()
 
     ``mean_rmse`` is the error of always predicting the training mean.
     """
-    split = _HoldOut(sales_cells(sales, "onpromotion"))
+    split = _HoldOut(row_cells(sales, "onpromotion"))
     forest = fit_forest(split.training, FEATURES, settings)
     linear = fit_plain_linear(split.training, forest.numbering)
 
@@ -78,7 +78,7 @@ def tune_forest(
 ) -> DataFrame:
     """The RMSE of each forest size and depth on the last week. Of equals, the smaller is best."""
     spark = sales.sparkSession
-    split = _HoldOut(sales_cells(sales, "onpromotion"))
+    split = _HoldOut(row_cells(sales, "onpromotion"))
     shapes = list(itertools.product(trees, depths)) if split.training.size else []
     candidates = [replace(settings, trees=size, depth=depth) for size, depth in shapes]
     forests = fit_forests(split.training, FEATURES, candidates)
@@ -96,7 +96,7 @@ def tune_forest(
 
 def rank_features(sales: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """How much each feature drives a forest trained on all of ``sales``, most important first."""
-    cells = sales_cells(sales, "onpromotion")
+    cells = row_cells(sales, "onpromotion")
     importances = fit_forest(cells, FEATURES, settings).importances()
     importances["family"] = importances.pop("family_idx")
     ranked = sorted(importances, key=lambda feature: (-importances[feature], feature))
@@ -116,7 +116,7 @@ def backtest(
     average at the origin. An origin without training or test rows is left out.
     """
     spark = sales.sparkSession
-    cells = sales_cells(sales, "onpromotion")
+    cells = row_cells(sales, "onpromotion")
     every_split = concurrently(spark, *[partial(_HoldOut, cells, n) for n in range(1, weeks + 1)])
     splits = {split.origin: split for split in every_split if split.training.size}
 

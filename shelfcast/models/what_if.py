@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import calendar_columns, promo_flag
 from shelfcast.functions.numbers import whole_units
 from shelfcast.models import series_forest
-from shelfcast.models.cells import level_band, sales_cells
+from shelfcast.models.cells import row_cells
 from shelfcast.models.forest import ForestSettings, fit_forest
 from shelfcast.operators.cleaning import measured_rows
-from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.lookup import Lookup, sieve
 from shelfcast.operators.panels import one_series
 from shelfcast.operators.partitioning import shuffle_tasks
 from shelfcast.schemas import SERIES, TABLES
-from shelfcast.scratch import materialize
 from shelfcast.session import small_frame
 
 # A series needs more rows than this to be asked about.
@@ -57,13 +56,10 @@ def answer_per_series(
     promotion flag. It reaches Python as one row of at most 366 * 7 * 2 cells, however many sales or
     scenarios it has.
     """
-    sales = measured_rows(history)
-    # Spark moves each semi join ahead of its aggregation if few enough series are asked about.
-    sizes = _series_sizes(sales).join(scenarios.select(*SERIES).distinct(), list(SERIES), "semi")
-    questions = materialize(_questions(scenarios, Lookup(sizes, SERIES)), "questions")
-    questions = questions.withColumns(calendar_columns("target_date"))
     key = [*SERIES, *_FEATURES]
-    asked = questions.where(has_enough_history()).select(*key).dropna()
+    questions = _questions(scenarios).withColumns(calendar_columns("target_date"))
+    asked = questions.select(*key).dropna(subset=list(SERIES))
+    sales = sieve(measured_rows(history), asked, SERIES)
     known = sales.withColumns({**calendar_columns("sale_date"), "promo_flag": promo_flag()})
     cells = (
         known.select(*key, "sales")
@@ -74,16 +70,21 @@ def answer_per_series(
             F.avg("sales").alias("mean_sales"),
             F.bool_or(F.isnull("sales")).alias("is_asked"),
         )
-        .join(asked.select(*SERIES).distinct(), list(SERIES), "semi")
     )
     cell = F.struct(*_FEATURES, "row_count", "mean_sales", "is_asked")
+    series = cells.groupBy(*SERIES).agg(
+        F.sum("row_count").alias("history_rows"),
+        F.bool_or("is_asked").alias("is_asked"),
+        F.sort_array(F.collect_list(F.when(F.isnotnull("day_of_year"), cell))).alias("cells"),
+    )
+    series = Lookup(series.where("is_asked"), SERIES)
     answers = (
-        cells.repartition(shuffle_tasks(cells), *SERIES)
-        .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+        series.table.where(has_enough_history() & F.array_contains("cells.is_asked", True))
+        .repartition(shuffle_tasks(cells), *SERIES)
         .mapInArrow(_answerer(trees, seed), asked.withColumn("predicted_sales", F.lit(0.0)).schema)
     )
-    return Lookup(answers, key).join_to(questions, "left").select(*_ANSWER)
+    sized = series.select("history_rows").join_to(questions, "left").fillna({"history_rows": 0})
+    return Lookup(answers, key).join_to(sized, "left").select(*_ANSWER)
 
 
 def answer_one(
@@ -140,24 +141,16 @@ def answer_pooled(
     is a feature which trees can generalise over, for any number of stores.
     """
     sales = measured_rows(history)
-    sizes = Lookup(_series_sizes(sales), SERIES)
-    flag = promo_flag().alias("promo_flag")
-    cells = sales_cells(sizes.join_to(sales), flag, "level_band")
-    forest = fit_forest(cells, (*_FEATURES, "family_idx", "level_band"), settings)
-    scored = forest.predict(_questions(scenarios, sizes), day="target_date")
+    figures = F.count("*").alias("history_rows"), F.avg("sales").alias("level")
+    sizes = Lookup(sales.groupBy(*SERIES).agg(*figures), SERIES)
+    cells = row_cells(sizes.join_to(sales), promo_flag().alias("promo_flag"), "level")
+    forest = fit_forest(cells, (*_FEATURES, "family_idx", "level"), settings)
+    questions = sizes.join_to(_questions(scenarios), "left").fillna({"history_rows": 0})
+    scored = forest.predict(questions, day="target_date")
     prediction = F.when(has_enough_history(), F.col("predicted_sales"))
     return scored.withColumn("predicted_sales", prediction).select(*_ANSWER)
 
 
-def _series_sizes(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(*SERIES).agg(
-        F.count("*").alias("history_rows"), level_band(F.avg("sales")).alias("level_band")
-    )
-
-
-def _questions(scenarios: DataFrame, sizes: Lookup) -> DataFrame:
-    return (
-        sizes.join_to(scenarios, "left")
-        .fillna({"is_promo": False, "history_rows": 0})
-        .withColumn("promo_flag", F.col("is_promo").cast("int"))
-    )
+def _questions(scenarios: DataFrame) -> DataFrame:
+    filled = scenarios.fillna({"is_promo": False})
+    return filled.withColumn("promo_flag", F.col("is_promo").cast("int"))

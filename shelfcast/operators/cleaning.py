@@ -73,11 +73,6 @@ def filter_sales(
     return wanted.join_to(sales.where(selection(since, year)), "semi").select(*sales.columns)
 
 
-def cap_by_year(sales: DataFrame, max_rows: int, year: int) -> DataFrame:
-    """All rows if there are at most ``max_rows``, else those of ``year``, however many."""
-    return filter_sales(sales, year=year) if sales.count() > max_rows else sales
-
-
 def quality_report(history: DataFrame) -> DataFrame:
     """Per store, how many rows have each kind of fault and how many repeat a day."""
     missing_sales = F.col("sales").isNull() | F.isnan("sales")

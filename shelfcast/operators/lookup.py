@@ -1,12 +1,28 @@
 """Joining rows of any skew to a table that has one row per key and may be of any size."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.operators.partitioning import HotKeys, broadcast_if_few, is_few
 from shelfcast.scratch import materialize_observed
 
+# A sieve is a broadcast table of at most this many numbers.
+SIEVE_SLOTS = 1 << 22
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Without a shuffle, drop most of the ``rows`` whose ``key`` isn't among the ``wanted``.
+
+    Keys are hashed into a fixed number of slots, so any number of them can be broadcast. No wanted
+    row is lost. The more keys there are, the more others pass, and an exact join has to follow.
+    """
+    slot = F.pmod(F.xxhash64(*key), F.lit(SIEVE_SLOTS)).alias("_slot")
+    slots = F.broadcast(wanted.select(slot).distinct())
+    return rows.select("*", slot).join(slots, "_slot", "semi").select(*rows.columns)
+
 
 class Lookup:
     """A table with at most one row per ``key``. It is computed once, and counted on the way."""
@@ -16,6 +32,12 @@ class Lookup:
         self.table, written = materialize_observed(table, "lookup")
         self.size = written["rows"]
 
+    def select(self, *columns: str) -> "Lookup":
+        """The same lookup with only these columns besides its key."""
+        narrow = copy(self)
+        narrow.table = self.table.select(*self.key, *columns)
+        return narrow
+
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An ``inner``, ``left`` or ``semi`` join with ``rows`` on the left.
 

@@ -7,10 +7,6 @@ from shelfcast.operators.features import PERIOD_START
 from shelfcast.plans import sql
 from shelfcast.sources.tables import read_table
 
-# A dashboard that is handed more rows than this shows only one year of them.
-DASHBOARD_MAX_ROWS = 150_000
-DASHBOARD_YEAR = 2017
-
 
 def picked_store_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent history of the stores that dashboard users have picked."""
@@ -25,18 +21,6 @@ WHERE sale_date >= DATE '2017-07-01' AND store_nbr IN (SELECT store_nbr FROM das
 """
 
 
-def history_year_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's size guard: a small history whole, a large one cut down to one year."""
-    history = read_table(spark, data_dir, "sales_history")
-    return cleaning.cap_by_year(history, DASHBOARD_MAX_ROWS, DASHBOARD_YEAR)
-
-
-HISTORY_YEAR_CAP_SQL = """
-SELECT * FROM sales_history
-WHERE year(sale_date) = 2017 OR (SELECT count(*) FROM sales_history) <= 150000
-"""
-
-
 def complete_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history without the rows that have a null or NaN."""
     return cleaning.drop_incomplete(read_table(spark, data_dir, "sales_history"))

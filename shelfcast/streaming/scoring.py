@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.numbers import finite
-from shelfcast.models.cells import sales_cells
+from shelfcast.models.cells import row_cells
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest
 from shelfcast.operators.cleaning import trainable_rows
 from shelfcast.storage.tables import Table
@@ -17,7 +17,7 @@ def train_once(
 ) -> None:
     """Store a forest trained on ``history``, unless one is stored already."""
     if not SalesForest.is_saved(history.sparkSession, model_path):
-        cells = sales_cells(trainable_rows(history), "onpromotion")
+        cells = row_cells(trainable_rows(history), "onpromotion")
         fit_forest(cells, settings=settings).save(model_path)
 
 

@@ -247,7 +247,8 @@ def test_the_dashboard_shows_only_what_there_is_and_needs_a_history(spark, run,
     csv = export(tmp_path / "sales.csv", "0,2016-12-31,7,TEA,5,0", *lines)
     missing = dict.fromkeys(("history", "forecasts", "alerts"), tmp_path / "missing")
     paths = {**missing, "history_csv": csv, "output": tmp_path / "panels"}
-    assert run("dashboard", **paths, stores=[7], max_rows=12) == {
+    assert run("dashboard", **paths)["trend"] == 25
+    assert run("dashboard", **paths, stores=[7], year=2017) == {
         "history_source": str(csv),
         "trend": 12,
         "latest_rows": 10,

@@ -6,10 +6,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import calendar_columns
 from shelfcast.models import forecasts, selection, what_if
-from shelfcast.models.cells import sales_cells
+from shelfcast.models.cells import row_cells
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest
 from shelfcast.plans import forecasting
 from tests.helpers import INF, assert_rows, day, frame, history, rows_of
@@ -76,8 +80,8 @@ def test_a_forest_depends_on_its_seed_alone_and_survives_saving(spark, tmp_path)
     rows = [(day(n % 11), 1, f"F{n % 60}", float(n % 97), n % 3) for n in range(900)]
     sales = history(spark, rows)
     asked = history(spark, [(day(20), 1, name, 0.0, 0) for name in ("F1", "F59", "NEW", None)])
-    fit_forest(sales_cells(sales, "onpromotion")).save(str(tmp_path))
-    cells = sales_cells(sales.repartition(5), "onpromotion")
+    fit_forest(row_cells(sales, "onpromotion")).save(str(tmp_path))
+    cells = row_cells(sales.repartition(5), "onpromotion")
     again = fit_forest(replace(cells, table=cells.table.repartition(3)))
     answers = rows_of(again.predict(asked))
     assert_rows(SalesForest.load(spark, str(tmp_path)).predict(asked), answers)
@@ -92,6 +96,43 @@ def test_a_forest_can_be_fitted_to_a_single_row_per_family(spark, families):
     assert 5 <= min(predictions) <= max(predictions) <= 4 + families
 
 
+@pytest.mark.parametrize("days", [28, 29])
+def test_a_family_sold_on_one_day_is_learned_as_by_a_plain_forest_on_rows(spark, days):
+    kinds = [(day(n), "A", 10.0, 1_000) for n in range(days)] + [(day(9), "B", 1000.0, 50_000)]
+    distinct = frame(spark, "sale_date date, family string, sales double, copies int", kinds)
+    distinct = distinct.withColumns({"onpromotion": F.lit(0), **calendar_columns("sale_date")})
+    sales = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    asked = distinct.where("family = 'B'")
+
+    stages = [
+        StringIndexer(inputCol="family", outputCol="number"),
+        VectorAssembler(inputCols=[*NUMBERS, "number"], outputCol="features"),
+        RandomForestRegressor(labelCol="sales", maxBins=40, seed=42),
+    ]
+    plain = Pipeline(stages=stages).fit(sales).transform(asked).first().prediction
+    predicted = fit_forest(row_cells(sales, "onpromotion")).predict(asked).first().predicted_sales
+    assert predicted == pytest.approx(plain, rel=0.1)
+
+
+def test_levels_that_differ_by_three_percent_get_different_forecasts(spark):
+    rows = [(day(n), store, "TEA", float(store), 0) for store in (500, 515) for n in range(60)]
+    settings = ForestSettings(features_per_split="all")
+    forecast = forecasts.by_store_level(history(spark, rows), settings, horizon=1)
+    assert_rows(forecast.select("store_nbr", "predicted_sales"), [(500, 500.0), (515, 515.0)])
+
+
+def test_importances_are_the_shares_that_a_walk_of_the_trees_gives(spark):
+    rows = [(day(n % 45), 1, f"F{n % 4}", n % 4 * 50.0 + n % 3 * 9, n % 3) for n in range(900)]
+    forest = fit_forest(row_cells(history(spark, rows), "onpromotion"), settings=ForestSettings(5))
+    removed = np.zeros(len(forest.features))
+    nodes = [tree.rootNode() for tree in forest.model._java_obj.trees()]
+    for node in nodes:
+        if node.numDescendants():
+            removed[node.split().featureIndex()] += node.gain() * node.impurityStats().count()
+            nodes += [node.leftChild(), node.rightChild()]
+    assert list(forest.importances().values()) == pytest.approx(removed / removed.sum())
+
+
 def test_the_store_aware_forecast_follows_each_series_level(spark, sample_dir):
     forecast = forecasting.store_aware_forecast(spark, sample_dir).toPandas()
     levels = trainable(sample_dir).groupby(SERIES).tail(7).groupby(SERIES).sales.mean()

@@ -24,7 +24,6 @@ STATED_QUERIES = {
     ingestion.csv_type_inference: ingestion.CSV_COLUMN_TYPES_SQL,
     ingestion.pos_line_parse: ingestion.TILL_EVENTS_SQL,
     preparation.picked_store_period: preparation.PICKED_STORE_PERIOD_SQL,
-    preparation.history_year_cap: preparation.HISTORY_YEAR_CAP_SQL,
     preparation.complete_sales_rows: preparation.COMPLETE_SALES_ROWS_SQL,
     preparation.daily_sales_grain: preparation.DAILY_SALES_GRAIN_SQL,
     preparation.history_quality_report: preparation.HISTORY_QUALITY_SQL,
