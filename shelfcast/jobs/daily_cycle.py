@@ -1,5 +1,6 @@
 """The whole daily run, from the night's sales batches to the refreshed dashboard."""
 
+import datetime as dt
 import json
 import logging
 from collections.abc import Callable
@@ -14,6 +15,7 @@ from shelfcast.jobs.history import merge_updates, start_store
 from shelfcast.models.forest import SalesForest
 from shelfcast.sources.documents import alerts_at, forecasts_at
 from shelfcast.storage import files
+from shelfcast.storage.day_table import Grain
 from shelfcast.storage.history_store import HistoryStore
 from shelfcast.storage.tables import Table
 
@@ -28,18 +30,23 @@ class DailyCycle:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, settings: ForecastSettings = ForecastSettings()
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: ForecastSettings = ForecastSettings(),
+        grain: Grain = Grain(),
     ):
         self.spark = spark
         self.root = root
         self.settings = settings
+        self.grain = grain
         self.history_path = f"{root}/history"
         self.quarantine_path = f"{root}/quarantine"
         self.model_path = f"{root}/model"
         self.baselines_path = f"{root}/baselines"
         self.forecasts_path = f"{root}/forecasts"
         self.alerts_path = f"{root}/alerts"
-        self.dashboard = Dashboard(spark, f"{root}/dashboard")
+        self.dashboard = Dashboard(spark, f"{root}/dashboard", self.alerts_path)
 
     def run(
         self,
@@ -71,17 +78,17 @@ class DailyCycle:
         log.info("run %s: stage %s finished with %s", run_id, name, report)
         return report
 
-    def _history(self) -> DataFrame:
-        return HistoryStore(self.spark, self.history_path).read_sales()
+    def _history(self, since: dt.date | None = None) -> DataFrame:
+        return HistoryStore(self.spark, self.history_path).read_sales(since=since)
 
     def _merge(self, updates: DataFrame, initial_history: DataFrame | None) -> dict:
-        started = {} if initial_history is None else start_store(initial_history, self.history_path)
-        merged = merge_updates(updates, self.history_path, self.quarantine_path)
-        HistoryStore(self.spark, self.history_path).settle()
-        return started | merged
+        report = {}
+        if initial_history is not None:
+            report = start_store(initial_history, self.history_path, self.grain)
+        return report | merge_updates(updates, self.history_path, self.quarantine_path)
 
     def _train(self) -> dict:
-        forest, levels = forecast.train(self._history(), self.settings)
+        forest, levels = forecast.train(self._history(self.settings.since), self.settings)
         forest.save(self.model_path)
         series = Table(self.spark, self.baselines_path).replace(levels)
         return {"families": forest.numbering.size, "series": series}

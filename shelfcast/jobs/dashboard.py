@@ -4,64 +4,126 @@ A front end can't load a chain's history to draw one chart. This job does the he
 and leaves tables that are either tiny or can be read one store at a time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shelfcast.operators import kpis, panels
-from shelfcast.schemas import HISTORY_ORDER
+from shelfcast.schemas import HISTORY_ORDER, SERIES
 from shelfcast.scratch import materialize_observed
-from shelfcast.storage.layout import Layout, by_store, of_stores, with_store_bucket
-from shelfcast.storage.tables import Table, replace_together
+from shelfcast.session import concurrently
+from shelfcast.sources.documents import alerts_at
+from shelfcast.storage.layout import (
+    STORE_BUCKET,
+    STORE_BUCKETS,
+    Layout,
+    by_store,
+    of_stores,
+    with_store_bucket,
+)
+from shelfcast.storage.tables import Table, Written, publish_together
+
+# About this many trend points are sorted and written by one task.
+POINTS_PER_FILE = 5_000_000
+
+# The folder column that sets apart the points which may be among their series' latest rows.
+_IS_RECENT = "is_recent"
 
 # The panels that are read one series at a time, and the order of their rows.
 _BY_SERIES = {"trend": panels.POINT_ORDER, "latest_rows": HISTORY_ORDER}
+_LAYOUTS = {
+    "trend": Layout([_IS_RECENT, STORE_BUCKET], [*SERIES, *panels.POINT_ORDER]),
+    "latest_rows": by_store(HISTORY_ORDER),
+}
 
 
 class EmptyHistoryError(ValueError):
     """There is no sales history to show."""
 
 
+def live_feed(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The alert feed as of this moment, from the alert store alone. It needs no refresh."""
+    return _feed(alerts_at(spark, alerts_path))
+
+
+def _feed(alerts: DataFrame) -> DataFrame:
+    return panels.feed(alerts).select("doc_id", *panels.FEED_COLUMNS)
+
+
+def _sorted_points(points: DataFrame, history_rows: int, largest_series: int) -> DataFrame:
+    """Deal the points out by series, and flag the last of each line in each share.
+
+    Series are cut into as many shares as the largest needs, so no task gets more than a file's worth.
+    """
+    shares = math.ceil(largest_series / POINTS_PER_FILE)
+    files = max(shares, math.ceil(history_rows / (STORE_BUCKETS * POINTS_PER_FILE)))
+    file = F.pmod(F.hash(*SERIES) + F.pmod(F.xxhash64("id"), F.lit(shares)), F.lit(files))
+    dealt = with_store_bucket(points).withColumn("file", file).repartition(STORE_BUCKET, "file")
+    line = Window.partitionBy(STORE_BUCKET, "file", *SERIES, "kind")
+    recency = F.row_number().over(line.orderBy(*map(F.desc, panels.POINT_ORDER)))
+    return dealt.withColumn(_IS_RECENT, recency <= panels.PANEL_ROWS).drop("file")
+
+
 class Dashboard:
     """A folder of panel tables, from which a front end needs to read only what it shows.
 
     The panels are ``kpis``, ``selectors``, ``trend``, ``latest_rows``, ``latest_forecasts``,
-    ``alert_feed`` and ``series_overview``.
+    ``alert_feed`` and ``series_overview``. Given ``alerts_path``, the feed is the :func:`live_feed`
+    rather than that of the last refresh.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, alerts_path: str | None = None):
         self.spark = spark
         self.path = path
+        self.alerts_path = alerts_path
 
     def refresh(
         self, history: DataFrame, forecasts: DataFrame, alerts: DataFrame
     ) -> dict[str, int]:
         """Replace all panels from a history, typed forecasts and typed alerts; returns their sizes.
 
+        The history is read twice, to total it and to sort it. All panels change at one instant.
         Without forecasts or alerts their panels are empty. Without history nothing is replaced.
         """
-        totals, series = materialize_observed(kpis.series_totals(history), "series-totals")
-        if not series["rows"]:
+        sizes = {"history_rows": F.sum("row_count"), "largest_series": F.max("row_count")}
+        totals, seen = materialize_observed(kpis.series_totals(history), "series-totals", **sizes)
+        if not seen.pop("rows"):
             raise EmptyHistoryError("the sales history is empty; load it before the dashboard")
-        contents = {
-            "trend": with_store_bucket(panels.trend_lines(history, forecasts)),
-            "latest_rows": with_store_bucket(panels.latest_history(history)),
+        points = _sorted_points(panels.trend_lines(history, forecasts), **seen)
+        small = {
             "kpis": kpis.headline(totals),
             "selectors": kpis.selector_choices(totals),
             "latest_forecasts": panels.latest_forecasts(forecasts),
-            "alert_feed": panels.feed(alerts).select(*panels.FEED_COLUMNS),
+            "alert_feed": _feed(alerts),
             "series_overview": panels.series_overview(totals, forecasts, alerts),
         }
-        sizes = replace_together({self._table(name): rows for name, rows in contents.items()})
-        return dict(zip(contents, sizes))
+        by_series, *others = concurrently(
+            self.spark,
+            partial(self._stage_series_panels, points),
+            *[partial(self._table(name).stage, rows) for name, rows in small.items()],
+        )
+        return dict(zip([*_BY_SERIES, *small], publish_together(*by_series, *others)))
+
+    def _stage_series_panels(self, points: DataFrame) -> tuple[Written, Written]:
+        trend = self._table("trend").stage(points)
+        recent = trend.read().where(F.col(_IS_RECENT) & (F.col("kind") == panels.HISTORY_LINE))
+        rows = recent.selectExpr(
+            "id", "point_date AS sale_date", *SERIES, "units AS sales", "onpromotion", STORE_BUCKET
+        )
+        return trend, self._table("latest_rows").stage(panels.latest_history(rows))
 
     def panel(self, name: str) -> DataFrame:
         """All rows of one panel."""
-        return of_stores(self._table(name).read())
+        if name == "alert_feed" and self.alerts_path:
+            return live_feed(self.spark, self.alerts_path)
+        return of_stores(self._table(name).read()).drop(_IS_RECENT)
 
     def series_panel(self, name: str, store: int, family: str) -> DataFrame:
         """One series' rows of ``trend`` or ``latest_rows`` in date order."""
         rows = panels.one_series(of_stores(self._table(name).read(), store), store, family)
-        return rows.orderBy(*_BY_SERIES[name])
+        return rows.drop(_IS_RECENT).orderBy(*_BY_SERIES[name])
 
     def _table(self, name: str) -> Table:
-        layout = by_store(_BY_SERIES[name]) if name in _BY_SERIES else Layout()
-        return Table(self.spark, f"{self.path}/{name}", layout=layout)
+        return Table(self.spark, f"{self.path}/{name}", layout=_LAYOUTS.get(name, Layout()))

@@ -35,9 +35,9 @@ def extract_stores(
     extract = filter_sales(well_formed(lines), year=year, stores=stores).observe(
         taken, F.count("*").alias("rows"), F.collect_set("store_nbr").alias("stores")
     )
-    folder = publish_csv(extract, output_path)
+    publish_csv(extract, output_path)
     return {
-        "folder": folder,
+        "folder": output_path,
         "rows": taken.get["rows"],
         "stores": sorted(taken.get["stores"]),
         "malformed_lines": seen.get["malformed"],

@@ -28,7 +28,7 @@ from shelfcast.scratch import materialize
 from shelfcast.session import concurrently
 from shelfcast.sources.csv_exports import malformed, read_csv_files, well_formed
 from shelfcast.storage.alert_store import AlertStore
-from shelfcast.storage.tables import Table
+from shelfcast.storage.tables import Table, publish_together
 
 # In an export, ids may be missing and whole lines repeat, so it takes more to order a series.
 _EXPORT_ORDER = (*HISTORY_ORDER, "sales", "onpromotion", "row_no")
@@ -104,7 +104,7 @@ def publish(
     alerts_path: str,
     settings: ForecastSettings,
 ) -> dict[str, int]:
-    """Replace the forecasts and the batch alerts; neither changes until both are written.
+    """Replace the forecasts and the batch alerts, both at the same instant.
 
     Every store gets a forecast for every family, but only a series with history can raise an alert.
     """
@@ -116,4 +116,4 @@ def publish(
     forecasts, alerts = Table(spark, forecasts_path), AlertStore(spark, alerts_path).batch
     new_forecasts = forecasts.stage(classify_forecasts(compared, settings.rules, settings.baseline))
     new_alerts = alerts.stage(batch_alerts(new_forecasts.read()))
-    return {"forecasts": forecasts.publish(new_forecasts), "alerts": alerts.publish(new_alerts)}
+    return dict(zip(("forecasts", "alerts"), publish_together(new_forecasts, new_alerts)))

@@ -21,6 +21,7 @@ from shelfcast.sources.csv_exports import (
     read_raw_lines,
     well_formed,
 )
+from shelfcast.storage.day_table import Grain
 from shelfcast.storage.history_store import HistoryStore
 from shelfcast.storage.tables import Table
 
@@ -50,7 +51,9 @@ def quarantine_malformed_lines(lines: DataFrame, quarantine_path: str) -> dict[s
     return {"malformed_lines": Table(lines.sparkSession, quarantine_path).replace(rejects)}
 
 
-def load_exports(lines: DataFrame, store_path: str, quarantine_path: str) -> dict[str, int]:
+def load_exports(
+    lines: DataFrame, store_path: str, quarantine_path: str, grain: Grain = Grain()
+) -> dict[str, int]:
     """Load archived export lines; of several for one series and day the last line wins.
 
     Every data line is either counted in its day's ``versions`` or quarantined with a reason.
@@ -62,7 +65,8 @@ def load_exports(lines: DataFrame, store_path: str, quarantine_path: str) -> dic
     checked = materialize(
         checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), "export"
     )
-    store, quarantine = HistoryStore(spark, store_path), Table(spark, quarantine_path, ["line_id"])
+    store = HistoryStore(spark, store_path, grain)
+    quarantine = Table(spark, quarantine_path, key=["line_id"])
     sales = well_formed(checked).drop("id").withColumnRenamed("line_id", "id")
     days, rejected = concurrently(
         spark,
@@ -72,17 +76,17 @@ def load_exports(lines: DataFrame, store_path: str, quarantine_path: str) -> dic
     return {"days": days, "quarantined_lines": rejected.row_count}
 
 
-def start_store(history: DataFrame, store_path: str) -> dict[str, int]:
+def start_store(history: DataFrame, store_path: str, grain: Grain = Grain()) -> dict[str, int]:
     """Create the store from a typed history, unless an earlier run has done so."""
-    store = HistoryStore(history.sparkSession, store_path)
+    store = HistoryStore(history.sparkSession, store_path, grain)
     return {"initial_days": 0 if store.exists() else store.merge(loaded_revisions(history))}
 
 
 def merge_updates(updates: DataFrame, store_path: str, quarantine_path: str) -> dict[str, int]:
     """Merge nightly batches into the store, and quarantine updates that lack part of their key.
 
-    Only the days in the batches are written. Batches may be applied in any order and more than
-    once.
+    Only the partitions that the batches touch are read and rewritten. Batches may be applied in any
+    order and more than once.
     """
     spark = updates.sparkSession
     keyless = updates.where(~has_full_key()).distinct().withColumn("reason", F.lit(MISSING_KEY))

@@ -1,22 +1,23 @@
 """A stored table of daily moving averages, refreshed only where new figures reach."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.averages import MOVING_AVERAGE, WEEK
 from shelfcast.operators.daily import series_by_day
 from shelfcast.operators.keyed import newest
-from shelfcast.operators.lookup import Lookup
-from shelfcast.operators.partitioning import is_few
+from shelfcast.operators.lookup import sieve
 from shelfcast.operators.revisions import (
     PRECEDENCE,
     delivered_revisions,
     loaded_revisions_by_series,
 )
 from shelfcast.schemas import SERIES, SERIES_DAY
-from shelfcast.scratch import materialize
-from shelfcast.storage.tables import Table
+from shelfcast.scratch import materialize, materialize_observed
+from shelfcast.storage.day_table import PARTITION, DayTable, Grain
 
 # The first of the days that a stored average covers.
 FRAME_START = "averaged_from"
@@ -37,25 +38,21 @@ def _with_average(days: DataFrame) -> DataFrame:
     )
 
 
-def _table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, key=SERIES_DAY)
-
-
-def build_averages(history: DataFrame, table_path: str) -> int:
+def build_averages(history: DataFrame, table_path: str, grain: Grain = Grain()) -> int:
     """Replace the table with each day's winning sales and their mean over the last seven days."""
     days = loaded_revisions_by_series(history).select(*_REVISION)
-    return _table(history.sparkSession, table_path).replace(_with_average(days))
+    return DayTable(history.sparkSession, table_path, grain).replace(_with_average(days))
 
 
 def refresh_averages(updates: DataFrame, table_path: str) -> DataFrame:
     """Apply nightly batches, after which the table equals one rebuilt from scratch.
 
-    Only the days with an updated one among their seven are written. Those days are returned, with
-    the average that they had before as ``previous_avg``.
+    The days with an updated one among their seven are returned, with the average that they had
+    before as ``previous_avg``. Only the partitions that hold them are rewritten.
     """
-    table = _table(updates.sparkSession, table_path)
+    table = DayTable(updates.sparkSession, table_path)
     delivered = materialize(delivered_revisions(updates).select(*_REVISION), "updates")
-    stored = _days_in_reach(table.read(), delivered).drop(FRAME_START)
+    stored = _days_in_reach(table, delivered).drop(FRAME_START)
     revisions = stored.withColumn("is_update", F.lit(False)).unionByName(
         delivered.withColumn("is_update", F.lit(True)), allowMissingColumns=True
     )
@@ -69,21 +66,45 @@ def refresh_averages(updates: DataFrame, table_path: str) -> DataFrame:
     )
     reached = _with_average(days).withColumn("is_reached", _over_last_week(F.max("is_update")))
     refreshed = materialize(reached.where("is_reached").drop("is_update", "is_reached"), "averages")
-    table.upsert(refreshed.drop("previous_avg"))
+    table.merge(refreshed.drop("previous_avg"))
     return refreshed.select(*SERIES_DAY, MOVING_AVERAGE, "previous_avg")
 
 
-def _days_in_reach(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Each updated series' stored days from the frame that precedes its first update.
+def _days_in_reach(table: DayTable, delivered: DataFrame) -> DataFrame:
+    """Each updated series' stored days, from at least six before its updates to six after them.
 
-    If the series are too many to broadcast, finding those days would take more shuffles than it
-    saves, and all days are given.
+    Those nearly always lie within a week of the updates. For a series that lacks some there, the
+    rest are fetched from as far as its stored frames reach back, or else from all periods.
     """
-    by_series = delivered.groupBy(*SERIES)
-    first_updates = Lookup(by_series.agg(F.min("sale_date").alias("first_update")), SERIES)
-    if not is_few(first_updates.size):
-        return stored
-    frame_before = F.max(F.when(F.col("sale_date") < F.col("first_update"), F.col(FRAME_START)))
-    needed_from = F.coalesce(frame_before, F.min("sale_date")).alias("needed_from")
-    starts = Lookup(first_updates.join_to(stored).groupBy(*SERIES).agg(needed_from), SERIES)
-    return starts.join_to(stored).where("sale_date >= needed_from").drop("needed_from")
+    period, low, high = table.grain.period, F.col("low"), F.col("high")
+    spans = delivered.groupBy(*SERIES).agg(
+        F.min("sale_date").alias("first"),
+        F.max("sale_date").alias("last"),
+        period(F.date_sub(F.min("sale_date"), WEEK)).alias("low"),
+        period(F.date_add(F.max("sale_date"), WEEK)).alias("high"),
+    )
+    near = materialize(_days_of_periods(table, spans, lambda p: p.between(low, high)), "near-days")
+    found = spans.join(near, list(SERIES), "left").groupBy(*spans.columns)
+    found = found.agg(
+        (F.count_if(F.expr("sale_date < first")) < WEEK - 1).alias("lacks_earlier"),
+        (F.count_if(F.expr("sale_date > last")) < WEEK - 1).alias("lacks_later"),
+        period(F.min(FRAME_START)).alias("reach"),
+    )
+
+    def is_lacking(p: Column) -> Column:
+        in_reach = F.isnull("reach") | (p >= F.col("reach"))
+        return F.col("lacks_earlier") & in_reach & (p < low) | F.col("lacks_later") & (p > high)
+
+    return near.unionByName(_days_of_periods(table, found, is_lacking))
+
+
+def _days_of_periods(
+    table: DayTable, series: DataFrame, is_wanted: Callable[[Column], Column]
+) -> DataFrame:
+    """The stored days of each of ``series`` in the periods that it wants. Only those are read."""
+    periods = F.filter(F.lit(table.periods()).cast("array<long>"), is_wanted)
+    wanted = series.select(*SERIES, F.explode(periods).alias("period"))
+    wanted = wanted.select(*SERIES, table.grain.partition(F.col("period")).alias(PARTITION))
+    wanted, seen = materialize_observed(wanted, "periods", partitions=F.collect_set(PARTITION))
+    stored = table.with_partition(table.read_partitions(seen["partitions"]))
+    return sieve(stored, wanted, wanted.columns).join(wanted, wanted.columns, "semi").drop(PARTITION)

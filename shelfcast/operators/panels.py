@@ -46,6 +46,7 @@ def trend_lines(history: DataFrame, forecasts: DataFrame) -> DataFrame:
         F.col("sale_date").alias("point_date"),
         F.col("sales").alias("units"),
         "id",
+        "onpromotion",
     )
     future = forecasts.select(
         *SERIES,

@@ -8,12 +8,14 @@ only on which revisions exist, never on the order in which they are applied.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import day_span
 from shelfcast.functions.numbers import finite, sum_or_zero
 from shelfcast.operators.cleaning import keyed_rows
 from shelfcast.operators.keyed import newest
+from shelfcast.operators.lookup import sieve
 from shelfcast.operators.partitioning import gather_unless_skewed
 from shelfcast.schemas import SERIES, SERIES_DAY
-from shelfcast.scratch import materialize
+from shelfcast.scratch import materialize_observed
 
 # Loaded rows have no delivery time, and null ranks lowest.
 PRECEDENCE = ("delivered_at", "id")
@@ -41,15 +43,19 @@ def audit_corrections(history: DataFrame, updates: DataFrame) -> DataFrame:
     A delivered day is new, or it corrects or confirms the sales that were loaded for it. The units
     moved are summed over the corrections from one real number to another.
     """
-    delivered = materialize(delivered_revisions(updates).select(*SERIES_DAY, "sales"), "updates")
-    # Spark moves the semi join ahead of the aggregation if the batches are small.
-    replaced = loaded_revisions(history).join(delivered, list(SERIES_DAY), "semi")
+    span = day_span("sale_date")
+    delivered, days = materialize_observed(delivered_revisions(updates), "updates", **span)
+    # The history is cut down to about the delivered days before any of it is shuffled.
+    in_reach = history.where(F.col("sale_date").between(days["first"], days["last"]))
+    on_those_days = sieve(in_reach, delivered, ["sale_date"])
+    replaced = loaded_revisions(sieve(on_those_days, delivered, SERIES_DAY))
     before = replaced.select(*SERIES_DAY, "id", F.col("sales").alias("loaded_sales"))
 
     is_known, is_same = F.isnotnull("id"), F.equal_null("sales", "loaded_sales")
     change = finite("sales") - finite("loaded_sales")
     return (
-        delivered.join(before, list(SERIES_DAY), "left")
+        delivered.drop("id")
+        .join(before, list(SERIES_DAY), "left")
         .groupBy("store_nbr")
         .agg(
             F.count_if(~is_known).alias("new_days"),

@@ -5,6 +5,9 @@ import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # All that this process puts into the scratch space lies in one folder that nothing else uses.
 _OWN_FOLDER = f"shelfcast-{uuid.uuid4().hex}"
+_current_folder = ContextVar("scratch_folder", default=_OWN_FOLDER)
 
 
 @functools.cache
@@ -37,13 +41,24 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared scratch space that nothing has used yet."""
-    return f"{scratch_root(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    return f"{scratch_root(spark)}/{_current_folder.get()}/{purpose}-{uuid.uuid4().hex}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made there. Frames that read from it stop working."""
-    file_system, own_folder = files.resolve(spark, f"{scratch_root(spark)}/{_OWN_FOLDER}")
-    file_system.delete(own_folder, True)
+    files.remove(spark, f"{scratch_root(spark)}/{_OWN_FOLDER}")
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread puts into the scratch space during the block when the block ends."""
+    folder = f"{_OWN_FOLDER}/passing-{uuid.uuid4().hex}"
+    before = _current_folder.set(folder)
+    try:
+        yield
+    finally:
+        _current_folder.reset(before)
+        files.remove(spark, f"{scratch_root(spark)}/{folder}")
 
 
 def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:

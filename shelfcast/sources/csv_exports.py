@@ -5,11 +5,13 @@ as text and then checked against the declared types, so that a bad line gets a r
 failing the job or silently turning a column into text.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.fields import parse_field, unpack
-from shelfcast.storage.versions import VersionedFolder
+from shelfcast.storage import files
 
 # The columns of an export in file order, with their types.
 FIELDS = {
@@ -29,6 +31,9 @@ RAW_LINE_ORDER = ("file_name", "file_block_start", "read_order")
 NUMBER_TYPES = ("int", "bigint", "double")
 INFERRED_TYPES = (*NUMBER_TYPES, "date", "string")
 
+# The names of the files that ``publish_csv`` writes begin with this.
+_PUBLISHED = "extract-"
+
 _MISCOUNTED = "_miscounted_line"
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*FIELDS, _MISCOUNTED))
 _READ_OPTIONS = {
@@ -51,14 +56,11 @@ _WRITE_OPTIONS = {
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of CSV files as typed sales columns, with a ``reason`` on malformed ones.
 
-    ``path`` is a file, a folder, a glob or the output of :func:`publish_csv`. A file whose header
-    names other columns is an error. Malformed rows also carry their text as ``line``, less any
-    quotes that weren't needed.
+    ``path`` is a file, a folder or a glob. A file whose header names other columns is an error.
+    Malformed rows also carry their text as ``line``, less any quotes that weren't needed.
     """
-    published = VersionedFolder(spark, path)
-    location = published.current_location() if published.latest() else path
     reader = spark.read.schema(_TEXT_SCHEMA).options(**_READ_OPTIONS)
-    fields = reader.csv(location, header=True, enforceSchema=False)
+    fields = reader.csv(path, header=True, enforceSchema=False)
     line = F.coalesce(_MISCOUNTED, F.to_csv(F.struct(*FIELDS), _WRITE_OPTIONS))
     is_header = F.col("id").eqNullSafe("id") & (line == HEADER)
     return _validate(fields.where(~is_header), F.when(F.col("reason").isNotNull(), line))
@@ -163,10 +165,18 @@ def write_csv(sales: DataFrame, folder: str) -> None:
     export.write.options(**_WRITE_OPTIONS).csv(folder, header=True)
 
 
-def publish_csv(sales: DataFrame, path: str) -> str:
-    """Replace the export published at ``path``, and return the CSV folder that now holds it."""
-    published = VersionedFolder(sales.sparkSession, path)
-    part = published.new_part()
-    write_csv(sales, published.location(part))
-    published.publish(part)
-    return published.location(part)
+def publish_csv(sales: DataFrame, folder: str) -> None:
+    """Make ``folder`` a plain CSV folder of ``sales``, in place of those published there before.
+
+    The new files are written aside and swapped in when all are complete. The files of the earlier
+    run are kept under ``_replaced``, which readers skip. Other files in the folder aren't touched.
+    """
+    spark, run = sales.sparkSession, uuid.uuid4().hex
+    staged, replaced = f"{folder}/_staged-{run}", f"{folder}/_replaced/{run}"
+    write_csv(sales, staged)
+    for name in files.matching_names(spark, f"{folder}/{_PUBLISHED}part-*.csv"):
+        files.make_folder(spark, replaced)
+        files.move(spark, f"{folder}/{name}", f"{replaced}/{name}")
+    for name in files.matching_names(spark, f"{staged}/part-*.csv"):
+        files.move(spark, f"{staged}/{name}", f"{folder}/{_PUBLISHED}{name}")
+    files.remove(spark, staged)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.schemas import TABLES
@@ -82,14 +84,22 @@ class LoadedHistory(NamedTuple):
     rows: DataFrame
 
 
-def load_first_usable(spark: SparkSession, sources: Sequence[HistorySource]) -> LoadedHistory:
+def load_first_usable(
+    spark: SparkSession, sources: Sequence[HistorySource], skip_unreadable: bool = False
+) -> LoadedHistory:
     """The history from the first usable source, or an empty one; the schema is always the same.
 
-    Sources are never mixed, and one that exists but can't be read is an error, not a reason to fall
-    back on older data.
+    Sources are never mixed. One that can't be reached or read is an error rather than a reason to
+    fall back on older data, unless ``skip_unreadable`` says otherwise.
     """
     for source in sources:
-        rows = source.load(spark)
+        try:
+            rows = source.load(spark)
+        except (PySparkException, Py4JJavaError) as error:
+            if not skip_unreadable:
+                raise
+            log.warning("passing over %s, which can't be read: %s", source, error)
+            continue
         if rows is not None:
             log.info("reading the sales history from %s", source)
             return LoadedHistory(source.name, rows)

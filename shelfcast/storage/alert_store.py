@@ -9,33 +9,38 @@ from shelfcast.session import empty_frame
 from shelfcast.storage.tables import Table
 
 _SCHEMA = (
-    "family string, store_nbr bigint, product_id string, store_id string, alert_time timestamp, "
-    "alert_type string, message string, severity string, units double"
+    "doc_id string, family string, store_nbr bigint, product_id string, store_id string, "
+    "alert_time timestamp, alert_type string, message string, severity string, units double"
 )
 
 
 class AlertStore:
-    """Two tables, one per kind of writer, so that neither can disturb the other's alerts.
+    """A table for each kind of writer, so that none can disturb another's alerts.
 
-    Each batch run replaces ``batch``; ``realtime`` is upserted by product, store and window.
+    Each forecast run replaces ``batch``, and each stock check ``stock``. ``realtime`` is upserted by
+    product, store and window. ``documents`` holds older alerts as they were stored.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.batch = Table(spark, f"{path}/batch")
         self.realtime = Table(spark, f"{path}/realtime", key=[*PAIR, "alert_date"])
+        self.stock = Table(spark, f"{path}/stock")
+        self.documents = Table(spark, f"{path}/documents")
 
     def exists(self) -> bool:
-        """Whether either kind of writer has published here."""
-        return self.batch.exists() or self.realtime.exists()
+        """Whether any kind of writer has published here."""
+        return any(map(Table.exists, (self.batch, self.realtime, self.stock, self.documents)))
 
     def read(self) -> DataFrame:
-        """Both kinds as typed alerts; ``units`` is the predicted or the observed quantity."""
+        """All kinds as typed alerts; ``units`` is the predicted or the observed quantity."""
         alerts = empty_frame(self.spark, _SCHEMA)
         columns = alerts.columns
         for table, alert_time, units in (
             (self.batch, utc_midnight("alert_date"), F.col("predicted_sales")),
             (self.realtime, F.col("alert_date"), F.col("total_sales").cast("double")),
+            (self.stock, utc_midnight("alert_date"), F.col("forecast_units")),
+            (self.documents, F.col("alert_time"), F.lit(None)),
         ):
             if table.exists():
                 rows = table.read().withColumns({"alert_time": alert_time, "units": units})

@@ -11,6 +11,12 @@ def resolve(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in a form that means the same in every process."""
+    file_system, target = resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, target = resolve(spark, path)
@@ -29,13 +35,6 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(target) or []]
 
 
-def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
-    """The last of :func:`matching_names`, without bringing the others into Python."""
-    file_system, target = resolve(spark, pattern)
-    found = file_system.globStatus(target)
-    return found[-1].getPath().getName() if found else None
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, target = resolve(spark, path)
@@ -50,6 +49,12 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise error(f"could not move {source} to {destination}")
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this process named and filled itself."""
+    file_system, target = resolve(spark, own_folder)
+    file_system.delete(target, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     file_system, target = resolve(spark, path)

@@ -1,24 +1,21 @@
 """The historical store: one row of sales per store, family and day."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import day_span
-from shelfcast.operators.keyed import newest
-from shelfcast.operators.revisions import PRECEDENCE
-from shelfcast.schemas import SERIES_DAY
-from shelfcast.scratch import materialize_observed
 from shelfcast.session import empty_frame
-from shelfcast.storage.layout import STORE_BUCKET, by_store, of_stores, with_store_bucket
-from shelfcast.storage.tables import Table
-
-MAX_PENDING_ROWS = 1_000_000
+from shelfcast.storage.day_table import DayTable, Grain
 
 _SCHEMA = (
     "store_nbr bigint, family string, sale_date date, sales double, onpromotion int, "
     "delivered_at timestamp, id bigint, file_name string, versions bigint"
 )
 
+# A batch beats an export, and an export the first history. Only ids of one origin are comparable.
+_PRECEDENCE = ("delivered_at", "exported", "id", "versions")
+
 
 class HistoryStore:
     """Daily sales with each figure's origin, so that loads and corrections can come in any order.
@@ -27,9 +24,9 @@ class HistoryStore:
     CSV exports also name their ``file_name`` and how many ``versions`` of the day that load held.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, grain: Grain = Grain()):
         self.spark = spark
-        self.table = Table(spark, path, [STORE_BUCKET, *SERIES_DAY], by_store(["sale_date"]))
+        self.table = DayTable(spark, path, grain)
 
     def exists(self) -> bool:
         """Whether anything has been merged into the store yet."""
@@ -38,28 +35,11 @@ class HistoryStore:
     def merge(self, revisions: DataFrame) -> int:
         """Merge in one revision per series and day, and return the number of days concerned.
 
-        A stored day changes only if the revision outranks it, so a replay writes no row.
+        A stored day changes only if the revision outranks it, so a replay changes nothing.
         """
-        incoming = (
-            empty_frame(self.spark, _SCHEMA)
-            .unionByName(revisions, allowMissingColumns=True)
-            .withColumn("loaded", F.col("delivered_at").isNull())
-        )
-        if not self.exists():
-            return self.table.replace(with_store_bucket(incoming))
-        incoming, days = materialize_observed(incoming, "revisions", **day_span("sale_date"))
-        in_reach = F.col("sale_date").between(days["first"], days["last"])
-        stored = of_stores(self.table.read()).where(in_reach)
-        self.table.upsert(with_store_bucket(_changed_days(stored, incoming)))
-        return days["rows"]
-
-    def settle(self) -> None:
-        """Fold the merged changes into the store if there are too many for readers to broadcast.
-
-        Until then each read would shuffle the store to apply them, so do this before several reads.
-        """
-        if self.table.pending_rows() > MAX_PENDING_ROWS:
-            self.table.compact()
+        incoming = empty_frame(self.spark, _SCHEMA).unionByName(revisions, allowMissingColumns=True)
+        origin = {"loaded": F.isnull("delivered_at"), "exported": F.isnotnull("file_name")}
+        return self.table.merge(incoming.withColumns(origin), _PRECEDENCE, loaded=F.bool_or("loaded"))
 
     def read(self, store: int | None = None) -> DataFrame:
         """The stored days of all stores or of one, each with a ``status``.
@@ -72,23 +52,10 @@ class HistoryStore:
             .when(F.col("loaded"), "updated")
             .otherwise("inserted")
         )
-        return of_stores(self.table.read(), store).withColumn("status", status).drop("loaded")
+        return self.table.read(store).withColumn("status", status).drop("loaded", "exported")
 
-    def read_sales(self, store: int | None = None) -> DataFrame:
+    def read_sales(self, store: int | None = None, since: dt.date | None = None) -> DataFrame:
         """The stored days in the shape of a sales history, as models and reports take it."""
-        return of_stores(self.table.read(), store).select(
+        return self.table.read(store, since).select(
             "id", "sale_date", "store_nbr", "family", "sales", "onpromotion"
         )
-
-
-def _changed_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The days that ``incoming`` wins, and those that it shows to have been loaded after all."""
-    rivals = stored.join(incoming, list(SERIES_DAY), "semi").withColumn("is_stored", F.lit(True))
-    winners = newest(
-        rivals.unionByName(incoming.withColumn("is_stored", F.lit(False))),
-        SERIES_DAY,
-        [*PRECEDENCE, "versions", "is_stored"],
-        loaded=F.bool_or("loaded"),
-        was_loaded=F.expr("bool_or(loaded AND is_stored)"),
-    )
-    return winners.where("NOT is_stored OR loaded <> was_loaded").drop("is_stored", "was_loaded")

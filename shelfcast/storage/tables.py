@@ -17,7 +17,7 @@ from shelfcast.operators.keyed import join_null_safe, newest
 from shelfcast.scratch import observed
 from shelfcast.session import concurrently, empty_frame
 from shelfcast.storage.layout import Layout
-from shelfcast.storage.versions import VersionedFolder
+from shelfcast.storage.versions import VersionedFolder, commit_together
 
 # A table's newest parts are merged once it has more than this many.
 MAX_PARTS = 24
@@ -39,6 +39,11 @@ class Written:
         """The rows of this write alone."""
         return _read_part(self.folder, self.part, self.schema)
 
+    def as_whole_table(self, key: Sequence[str] = ()) -> dict:
+        """The commit that makes these rows the whole table."""
+        schema = self.schema.jsonValue()
+        return {"parts": [self.part], "sizes": [self.row_count], "schema": schema, "key": key}
+
 
 class Table:
     """A published table: the rows it was last replaced with, plus a part per later write.
@@ -75,7 +80,9 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, even if there are none, and return their number."""
-        return self.publish(self.stage(rows))
+        staged = self.stage(rows)
+        self.folder.commit(staged.as_whole_table(self.key), after=self.folder.latest())
+        return staged.row_count
 
     def stage(self, rows: DataFrame) -> Written:
         """Write ``rows`` beside the table without showing them to readers."""
@@ -84,12 +91,6 @@ class Table:
         rows.write.partitionBy(*self.layout.folders).parquet(self.folder.location(part))
         return Written(self.folder, part, rows.schema, counter.get["rows"])
 
-    def publish(self, staged: Written) -> int:
-        """Make staged rows the whole table and return their number."""
-        schema = staged.schema.jsonValue()
-        self.folder.publish(staged.part, sizes=[staged.row_count], schema=schema, key=self.key)
-        return staged.row_count
-
     def upsert(self, rows: DataFrame, withdraw: Column | None = None) -> Written:
         """Insert or replace ``rows`` by key; a row for which ``withdraw`` holds removes its key.
 
@@ -118,10 +119,6 @@ class Table:
             self._add(written, batch_id=batch_id)
         return written
 
-    def pending_rows(self) -> int:
-        """How many rows have been upserted or appended since the table was last written whole."""
-        return sum(self.folder.require_latest()["sizes"][1:])
-
     def compact(self) -> None:
         """Write the table whole. Its rows stay the same."""
         commit = self.folder.require_latest()
@@ -206,9 +203,13 @@ def _live(rows: DataFrame) -> DataFrame:
     return rows.where(f"{_WITHDRAWN} IS NOT TRUE").drop(_WITHDRAWN)
 
 
+def publish_together(*staged: Written) -> list[int]:
+    """Make staged rows their whole tables, all at one instant. Returns their row counts."""
+    commit_together({written.folder: written.as_whole_table() for written in staged})
+    return [written.row_count for written in staged]
+
+
 def replace_together(contents: Mapping[Table, DataFrame]) -> list[int]:
-    """Replace several tables, publishing none before all are written. Returns their row counts."""
-    tables = list(contents)
+    """Write several tables side by side, and :func:`publish_together`."""
     writes = [partial(table.stage, rows) for table, rows in contents.items()]
-    staged = concurrently(tables[0].spark, *writes)
-    return [table.publish(written) for table, written in zip(tables, staged)]
+    return publish_together(*concurrently(next(iter(contents)).spark, *writes))

@@ -1,15 +1,18 @@
 """Published tables: whole or not at all, and safe to write again."""
 
 import random
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import scratch
-from shelfcast.storage import tables
+from shelfcast.storage import files, tables, versions
+from shelfcast.storage.day_table import DayTable, Grain
 from shelfcast.storage.layout import by_store, of_stores, with_store_bucket
 from shelfcast.storage.tables import Table, replace_together
+from shelfcast.storage.versions import VersionedFolder
 from tests.helpers import assert_rows, day, frame, history, physical_plan, rows_of
 
 SCHEMA = "name string, units int"
@@ -42,6 +45,76 @@ def test_a_failed_write_is_raised_and_changes_no_table(spark, tmp_path):
         other.read()
 
 
+def test_tables_change_together_wherever_the_writer_stops(spark, tmp_path, monkeypatch):
+    def replace_both(name: str) -> None:
+        rows = frame(spark, SCHEMA, [(name, 1)])
+        replace_together({Table(spark, f"{tmp_path}/{side}"): rows for side in "ab"})
+
+    def stopping_at(step: int):
+        steps = count()
+
+        def create_text(*arguments) -> None:
+            if next(steps) == step:
+                raise InterruptedError
+            create(*arguments)
+
+        return create_text
+
+    create, seen = files.create_text, []
+    replace_both("old")
+    for step in range(5):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "create_text", stopping_at(step))
+            replace_both(f"new {step}")
+        seen += {Table(spark, f"{tmp_path}/{side}").read().first().name for side in "ab"}
+    assert seen == ["old", "old", "old", "new 3", "new 4"]
+
+
+def test_the_newest_of_many_commits_is_found_with_few_probes(spark, tmp_path, monkeypatch):
+    (tmp_path / "_commits").mkdir()
+    for number in range(1, 5001):
+        (tmp_path / "_commits" / f"{number:012d}.json").write_text('{"parts": []}')
+    exists, probes = files.exists, []
+    monkeypatch.setattr(files, "exists", lambda *where: probes.append(where) or exists(*where))
+    folder = VersionedFolder(spark, str(tmp_path))
+    assert folder.latest()["number"] == 5000 and len(probes) <= 26
+    probes.clear()
+    assert folder.latest()["number"] == 5000 and len(probes) == 1
+
+
+def test_a_running_writer_removes_only_parts_that_it_wrote_and_superseded(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versions, "RETENTION_SECONDS", 0)
+    Table(spark, str(tmp_path)).replace(frame(spark, SCHEMA, [("earlier run", 0)]))
+    table = Table(spark, str(tmp_path))
+    earlier = table.read()
+    for units in range(5):
+        table.replace(frame(spark, SCHEMA, [("this run", units)]))
+    assert len(table.folder.unused_locations()) == 2
+    assert_rows(earlier.union(table.read()), [("earlier run", 0), ("this run", 4)])
+
+
+def test_a_merge_into_an_outdated_version_fails_rather_than_lose_the_other(spark, tmp_path):
+    def sold(units: float):
+        return history(spark, [(day(1), -3, "TEA", units, 0)])
+
+    DayTable(spark, str(tmp_path), Grain(days=1, buckets=7)).merge(sold(1.0))
+    table, rival = DayTable(spark, str(tmp_path)), DayTable(spark, str(tmp_path))
+    rival.merge(sold(2.0))
+    with pytest.raises(FileExistsError):
+        table.merge(sold(3.0))
+    assert rows_of(DayTable(spark, str(tmp_path)).read(-3, day(1)), "sales") == [(2.0,)]
+
+
+def test_passing_scratch_is_freed_and_other_scratch_stays(spark):
+    lasting = scratch.materialize(frame(spark, SCHEMA, [("a", 1)]), "lasting")
+    with scratch.passing_scratch(spark):
+        passing = scratch.materialize(lasting, "passing").inputFiles()
+    assert not any(files.exists(spark, path) for path in passing)
+    assert_rows(lasting, [("a", 1)])
+
+
 def test_upserts_and_withdrawals_behave_like_a_dictionary(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PARTS", 3)
     table, dice = Table(spark, str(tmp_path), key=["name"]), random.Random(3)
@@ -58,7 +131,7 @@ def test_upserts_and_withdrawals_behave_like_a_dictionary(spark, tmp_path, monke
     parts = table.folder.latest()["parts"]
     assert len(parts) <= 3 and parts[0] == bulk
     table.compact()
-    assert table.pending_rows() == 0
+    assert len(table.folder.latest()["parts"]) == 1
     assert_rows(table.read(), expected.items())
 
 
