@@ -85,6 +85,11 @@ class SurgeRule:
             event_time, f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds"
         )
 
+    def first_to_close(self, event_time: str = "event_time") -> Column:
+        """A window of one slide that holds an event and ends with its earliest sliding window."""
+        slide, offset = self.slide_seconds, self.window_seconds % self.slide_seconds
+        return F.window(event_time, f"{slide} seconds", f"{slide} seconds", f"{offset} seconds")
+
     def is_surge(self, units: str) -> Column:
         """Whether a total exceeds the threshold; a total of nothing but nulls does not."""
         return F.coalesce(F.col(units) > self.threshold, F.lit(False))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.rules import SurgeRule
 from shelfcast.jobs.backfill import backfill_surge_alerts
+from shelfcast.jobs.dashboard import live_feed
 from shelfcast.operators import surges
 from shelfcast.operators.quantiles import threshold_profile
 from shelfcast.plans import sql
+from shelfcast.plans.dashboard import ALERT_FEED_SQL
 from shelfcast.scratch import scratch_folder
 from shelfcast.sources.streams import Replay, stream_table
 from shelfcast.sources.tables import read_table
@@ -52,6 +54,24 @@ def spike_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_SURGE_ALERTS_SQL = f"WITH {sql.windows_of('pos_events')} {sql.SURGE_ALERTS}"
 
 
+def live_alert_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's live feed: the stored alerts, and the surges in the streamed till events."""
+    output, options = _fresh_run(spark, "live-feed")
+    events = stream_table(spark, data_dir, "pos_events")
+    documents = read_table(spark, data_dir, "stored_alerts")
+    finish(monitor.start_live_feed(events, documents, output, options))
+    return live_feed(spark, output).drop("icon")
+
+
+LIVE_ALERT_FEED_SQL = f"""
+SELECT * EXCLUDE (icon) FROM ({ALERT_FEED_SQL})
+UNION ALL
+SELECT NULL, product_id, store_id, alert_date, alert_type, message, severity,
+    alert_type || ': ' || product_id || ' (Store ' || store_id || ')'
+FROM ({EVENT_SURGE_ALERTS_SQL})
+"""
+
+
 def stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of one-minute totals per product and store, moving every thirty seconds."""
     output, options = _fresh_run(spark, "window-totals")

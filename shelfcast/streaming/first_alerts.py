@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.dates import epoch_hour, utc_day
+from shelfcast.functions.dates import utc_day
 from shelfcast.functions.rules import SurgeRule
 from shelfcast.operators.keyed import join_null_safe
+from shelfcast.operators.lookup import sieve
 from shelfcast.operators.ordered import running_total
-from shelfcast.operators.partitioning import is_few
 from shelfcast.operators.surges import purchased_units
 from shelfcast.schemas import PAIR
-from shelfcast.scratch import observed
-from shelfcast.session import cached
+from shelfcast.scratch import materialize, materialize_observed
 from shelfcast.storage.layout import Layout
 from shelfcast.storage.tables import Table
-from shelfcast.streaming.runner import StreamOptions, start_batches
+from shelfcast.streaming.runner import StreamOptions, counted_once, start_batches
 
 _GROUP = ("window_end", *PAIR)
 _SCHEMA = (
@@ -25,61 +24,63 @@ _SCHEMA = (
 )
 
 
+def _units_per_instant(sales: DataFrame, *also_by: str) -> DataFrame:
+    return sales.groupBy(*_GROUP, "received_at", *also_by).agg(F.sum("sales").alias("sales"))
+
+
 class FirstAlerts:
     """``alerts`` holds every window whose running total has at some point been over the threshold.
 
     The running total follows ``received_at``, not the order of micro-batches, and a batch can split
     or precede an instant that was already seen. The job therefore keeps a ledger of the units that
-    each window received at each instant, and every batch retraces the windows it touched. It reads
-    only the ledger's hours that those windows lie in.
+    each window received at each instant. Each window's purchases are kept as streaming state, and a
+    batch retraces only the windows that it touched and whose purchases are over the threshold.
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: SurgeRule = SurgeRule()):
         self.alerts = Table(spark, f"{path}/alerts", key=_GROUP)
         self.rule = rule
-        self._ledger = Table(spark, f"{path}/ledger", layout=Layout(["day"], order=["hour"]))
+        self._ledger = Table(spark, f"{path}/ledger", layout=Layout(["day"], order=["second"]))
 
     def start(self, events: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Follow a stream of till events."""
         self.alerts.create_if_missing(StructType.fromDDL(_SCHEMA))
-        return start_batches(events, self._record, options)
+        purchases = self._in_windows(events).groupBy("window", *PAIR)
+        purchases = purchases.agg(purchased_units().alias("purchases"))
+        # A batch thus holds its sales, and a row for each touched window that may have alerted.
+        batches = self._in_windows(counted_once(events)).unionByName(
+            purchases.where(self.rule.is_surge("purchases")), allowMissingColumns=True
+        )
+        by_end = batches.withColumn("window_end", F.col("window.end")).drop("window")
+        return start_batches(by_end, self._record, options)
+
+    def _in_windows(self, events: DataFrame) -> DataFrame:
+        sold = events.dropna(subset="sales")
+        return sold.select(self.rule.window(), *PAIR, "received_at", "sales")
 
-    def _record(self, events: DataFrame, batch_id: int) -> None:
-        arrivals, touched = observed(
-            self._arrivals(events, batch_id), days=F.collect_set("day"), hours=F.collect_set("hour")
+    def _record(self, batch: DataFrame, batch_id: int) -> None:
+        # As plain numbers, these let Parquet statistics rule out the ledger's other files.
+        when = {"day": F.unix_date(utc_day("window_end")), "second": F.unix_seconds("window_end")}
+        is_hot = F.isnotnull("purchases")
+        batch, hot = materialize_observed(
+            batch.withColumns(when),
+            "batch",
+            days=F.collect_set(F.when(is_hot, F.col("day"))),
+            first=F.min(F.when(is_hot, F.col("second"))),
+            last=F.max(F.when(is_hot, F.col("second"))),
         )
-        arrived = self._ledger.append(arrivals, batch_id)
-        if not arrived.row_count:
-            return
-        in_reach = F.col("day").isin(touched.get["days"]) & F.col("hour").isin(touched.get["hours"])
-        ledger = self._ledger.read().where(in_reach)
-        if batch_id > 0 and is_few(arrived.row_count):
-            # A small batch picks out its own windows, so that the rest of the hours isn't shuffled.
-            ledger = join_null_safe(ledger, F.broadcast(arrived.read()), _GROUP, "semi")
-        with cached(self._steps_to_retrace(ledger, batch_id)) as steps:
+        self._ledger.append(_units_per_instant(batch.where(~is_hot), *when), batch_id)
+        if hot["days"]:
+            in_span = F.col("second").between(hot["first"], hot["last"])
+            ledger = self._ledger.read().where(F.col("day").isin(hot["days"]) & in_span)
+            steps = materialize(self._steps_of(batch.where(is_hot), ledger), "steps")
             # A return that was received early but is read late can undo a crossing altogether.
             self.alerts.upsert(self._first_crossings(steps), withdraw=F.isnull("first_alert_at"))
 
-    def _arrivals(self, events: DataFrame, batch_id: int) -> DataFrame:
-        return (
-            events.dropna(subset="sales")
-            .select(self.rule.window(), *PAIR, "received_at", "sales")
-            .select(F.col("window.end").alias("window_end"), *PAIR, "received_at", "sales")
-            .withColumns({"day": utc_day("window_end"), "hour": epoch_hour("window_end")})
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        )
-
-    def _steps_to_retrace(self, ledger: DataFrame, batch_id: int) -> DataFrame:
-        """The units per instant of the batch's windows that sold enough to have alerted at all."""
-        windows = (
-            ledger.groupBy(*_GROUP)
-            .agg(purchased_units().alias("purchases"), F.max("batch_id").alias("last_batch_id"))
-            .where(self.rule.is_surge("purchases") & (F.col("last_batch_id") == batch_id))
-        )
-        # The join is written after the sums, so that a dominant window is reduced before it could
-        # be shuffled whole. When the windows are few enough to broadcast, Spark joins first.
-        steps = ledger.groupBy(*_GROUP, "received_at").agg(F.sum("sales").alias("sales"))
-        return join_null_safe(steps, windows, _GROUP, "semi")
+    def _steps_of(self, windows: DataFrame, ledger: DataFrame) -> DataFrame:
+        """The units per instant of these windows. The rest of the ledger isn't shuffled."""
+        steps = _units_per_instant(sieve(ledger, windows, _GROUP))
+        return join_null_safe(steps, windows.select(*_GROUP), _GROUP, "semi")
 
     def _first_crossings(self, steps: DataFrame) -> DataFrame:
         alerting_at = F.when(self.rule.is_surge("so_far"), F.col("received_at"))

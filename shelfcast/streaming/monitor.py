@@ -10,9 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.rules import SurgeRule
 from shelfcast.operators.surges import WINDOW_KEY, surge_candidates, window_totals
+from shelfcast.sources.documents import typed_alerts
 from shelfcast.storage.alert_store import AlertStore
 from shelfcast.storage.tables import Table
-from shelfcast.streaming.runner import StreamOptions, in_event_time, start_appends, start_upserts
+from shelfcast.streaming.runner import (
+    StreamOptions,
+    counted_once,
+    in_event_time,
+    start_appends,
+    start_upserts,
+    with_late_count,
+)
 
 LATENESS = "2 minutes"
 
@@ -40,6 +48,25 @@ def start_surge_monitor(
     return start_upserts(candidates, table, options, withdraw=~rule.is_surge("total_sales"))
 
 
+def start_live_feed(
+    events: DataFrame,
+    alert_documents: DataFrame,
+    alerts_path: str,
+    options: StreamOptions,
+    rule: SurgeRule = SurgeRule(),
+    lateness: str | None = None,
+) -> StreamingQuery:
+    """Run the surge monitor on an alert store that begins with the stored ``alert_documents``.
+
+    The first start copies them in, repeats and all, and surges never replace them. The dashboard
+    reads its feed from this store, so every batch shows there as soon as it is committed.
+    """
+    stored = AlertStore(events.sparkSession, alerts_path).documents
+    if not stored.exists():
+        stored.replace(typed_alerts(alert_documents))
+    return start_surge_monitor(events, alerts_path, options, rule, lateness)
+
+
 def start_window_totals(
     events: DataFrame,
     table_path: str,
@@ -61,9 +88,12 @@ def start_closed_windows(
 ) -> StreamingQuery:
     """Append each window's totals once, when event time has passed its end by ``lateness``.
 
-    Closed windows are forgotten, so the job's state stays the same size however long it runs.
+    Closed windows are forgotten, so the job's state stays the same size however long it runs. It
+    reports the events that missed at least one of their windows as ``dropped_as_late``.
     """
-    return start_appends(window_totals(in_event_time(events, lateness), rule), output_path, options)
+    totals = window_totals(in_event_time(counted_once(events), lateness), rule)
+    totals = with_late_count(totals, events, lateness, rule.first_to_close())
+    return start_appends(totals, output_path, options)
 
 
 def read_closed_windows(spark: SparkSession, output_path: str) -> DataFrame:

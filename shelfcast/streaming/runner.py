@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfcast.scratch import passing_scratch
 from shelfcast.session import default_settings, is_single_machine
 from shelfcast.sources.streams import Replay
 from shelfcast.storage import files
@@ -29,6 +30,8 @@ STATE_SETTINGS = {
 PROGRESS_POLL_SECONDS = 15
 WITHOUT_PAUSE = "0 seconds"
 
+_LATE_COUNT_SALTS = 32
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -54,6 +57,22 @@ def in_event_time(events: DataFrame, lateness: str | None) -> DataFrame:
     return events.withWatermark("event_time", lateness) if lateness else events
 
 
+def counted_once(events: DataFrame) -> DataFrame:
+    """Report these events as ``input_rows``. Spark counts a source once for each branch from it."""
+    return events.observe("input", F.count("*").alias("input_rows"))
+
+
+def with_late_count(rows: DataFrame, events: DataFrame, lateness: str, window: Column) -> DataFrame:
+    """``rows``, from a job that reports how many ``events`` came after their ``window`` had closed.
+
+    An aggregation sums its input before it checks the watermark, so it can't tell. A branch that
+    drops duplicates checks every event. It keeps a few keys per open window and adds no row.
+    """
+    salt = F.pmod(F.hash(*events.columns), F.lit(_LATE_COUNT_SALTS)).alias("salt")
+    keys = events.withWatermark("event_time", lateness).select(window, salt).dropDuplicates()
+    return rows.unionByName(keys.where("salt < 0").select(), allowMissingColumns=True)
+
+
 def _start(rows: DataFrame, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     spark, settings = rows.sparkSession, dict(STATE_SETTINGS)
@@ -67,8 +86,16 @@ def _start(rows: DataFrame, writer: DataStreamWriter, options: StreamOptions) ->
 def start_batches(
     rows: DataFrame, handle: Callable[[DataFrame, int], object], options: StreamOptions
 ) -> StreamingQuery:
-    """Pass each micro-batch's new or changed rows to ``handle``, which must be safe to repeat."""
-    return _start(rows, rows.writeStream.outputMode("update").foreachBatch(handle), options)
+    """Pass each micro-batch's new or changed rows to ``handle``, which must be safe to repeat.
+
+    Whatever it puts into the scratch space is freed after the batch.
+    """
+
+    def handle_and_free(batch: DataFrame, batch_id: int) -> None:
+        with passing_scratch(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return _start(rows, rows.writeStream.outputMode("update").foreachBatch(handle_and_free), options)
 
 
 def start_upserts(
@@ -80,6 +107,8 @@ def start_upserts(
         written = table.upsert(changed, withdraw)
         if options.debug_rows:
             written.read().show(options.debug_rows, truncate=False)
+        if not written.row_count:
+            table.folder.discard(written.part)
 
     table.create_if_missing(rows.schema)
     return start_batches(rows, upsert, options)
@@ -104,8 +133,10 @@ class _Tally:
             if progress.batchId <= self._last_batch_id or "addBatch" not in progress.durationMs:
                 continue
             self._last_batch_id = progress.batchId
-            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            batch = {"batches": 1, "input_rows": progress.numInputRows, "dropped_as_late": late}
+            batch = {"batches": 1, "input_rows": progress.numInputRows}
+            for state in progress.stateOperators:
+                name = "dropped_as_late" if state.operatorName == "dedupe" else "late_partial_sums"
+                batch[name] = state.numRowsDroppedByWatermark
             for observed in progress.observedMetrics.values():
                 batch |= observed.asDict()
             log.info("batch %d: %s", progress.batchId, batch)
@@ -115,8 +146,9 @@ class _Tally:
 def finish(query: StreamingQuery) -> Counter:
     """Wait for a job to end, raising whatever made it fail, and report on its batches.
 
-    The counts are ``batches``, ``input_rows``, ``dropped_as_late`` and anything the job observes.
-    Spark counts late data after summing it, so that figure is one per window, key and batch.
+    The counts are ``batches``, ``input_rows`` and anything the job observes. ``late_partial_sums``
+    is the number of sums, not of events, that came too late for their window. Jobs that check each
+    event against the watermark report those as ``dropped_as_late``.
     """
     tally = _Tally(query)
     while not query.awaitTermination(PROGRESS_POLL_SECONDS):
