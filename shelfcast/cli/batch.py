@@ -5,12 +5,12 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.cli import options
-from shelfcast.cli.options import Commands, Option
+from shelfcast.cli.options import Commands, Option, grain_from
 from shelfcast.jobs import document_database, documents, history, moving_averages
 from shelfcast.jobs.backfill import backfill_surge_alerts
 from shelfcast.jobs.daily_cycle import DailyCycle
 from shelfcast.jobs.dashboard import Dashboard
-from shelfcast.jobs.demand_alerts import publish_demand_alerts
+from shelfcast.jobs.demand_alerts import publish_demand_alerts, publish_stock_alerts
 from shelfcast.jobs.extract import STORES, YEAR, extract_stores
 from shelfcast.jobs.forecast import forecast_from_csv, forecast_from_history
 from shelfcast.jobs.what_if import publish_answers
@@ -18,6 +18,7 @@ from shelfcast.operators.cleaning import filter_sales
 from shelfcast.sources.csv_exports import restore_files
 from shelfcast.sources.documents import alerts_at, forecasts_at
 from shelfcast.sources.tables import read_as
+from shelfcast.storage.day_table import DayTable
 from shelfcast.storage.tables import Table
 
 COMMANDS = Commands()
@@ -71,6 +72,15 @@ def demand_alerts(spark: SparkSession, args: Namespace) -> dict:
     )
 
 
+@COMMANDS.add(
+    Option("--stock", "Parquet table of stock counts"), options.FORECASTS, options.ALERT_STORE
+)
+def stock_alerts(spark: SparkSession, args: Namespace) -> dict:
+    """Replace the stock alerts with the series whose stock won't cover their forecast."""
+    forecasts = forecasts_at(spark, options.existing_path(spark, args.forecasts))
+    return publish_stock_alerts(read_as(spark, args.stock, "stock_levels"), forecasts, args.alerts)
+
+
 @COMMANDS.add(
     options.CSV,
     options.OUTPUT,
@@ -132,27 +142,30 @@ def validate_lines(spark: SparkSession, args: Namespace) -> dict:
     return history.quarantine_malformed_lines(_export_lines(spark, args.lines), args.quarantine)
 
 
-@COMMANDS.add(_LINES, _STORE, options.QUARANTINE)
+@COMMANDS.add(_LINES, _STORE, options.QUARANTINE, *options.GRAIN)
 def load_history(spark: SparkSession, args: Namespace) -> dict:
     """Load export lines into the historical store."""
-    return history.load_exports(_export_lines(spark, args.lines), args.store, args.quarantine)
+    lines = _export_lines(spark, args.lines)
+    return history.load_exports(lines, args.store, args.quarantine, grain_from(args))
 
 
-@COMMANDS.add(options.UPDATES, _STORE, options.QUARANTINE, _INITIAL)
+@COMMANDS.add(options.UPDATES, _STORE, options.QUARANTINE, _INITIAL, *options.GRAIN)
 def merge_updates(spark: SparkSession, args: Namespace) -> dict:
     """Merge nightly batches and their corrections into the historical store."""
     initial = _optional(spark, args.initial_history, "sales_history")
-    started = {} if initial is None else history.start_store(initial, args.store)
+    started = {} if initial is None else history.start_store(initial, args.store, grain_from(args))
     updates = read_as(spark, args.updates, "sales_updates")
     return started | history.merge_updates(updates, args.store, args.quarantine)
 
 
-@COMMANDS.add(options.UPDATES, Option("--table", "the table of moving averages"), _INITIAL)
+@COMMANDS.add(
+    options.UPDATES, Option("--table", "the table of moving averages"), _INITIAL, *options.GRAIN
+)
 def refresh_averages(spark: SparkSession, args: Namespace) -> dict:
     """Refresh the stored moving averages that nightly batches reach."""
     initial = _optional(spark, args.initial_history, "sales_history")
-    if initial is not None and not Table(spark, args.table).exists():
-        moving_averages.build_averages(initial, args.table)
+    if initial is not None and not DayTable(spark, args.table).exists():
+        moving_averages.build_averages(initial, args.table, grain_from(args))
     updates = read_as(spark, args.updates, "sales_updates")
     return {"refreshed_days": moving_averages.refresh_averages(updates, args.table).count()}
 
@@ -187,10 +200,11 @@ def backfill(spark: SparkSession, args: Namespace) -> dict:
     _INITIAL,
     Option("--alert-documents", "Parquet alert documents to carry over", default=None),
     *options.FORECAST,
+    *options.GRAIN,
 )
 def daily_cycle(spark: SparkSession, args: Namespace) -> dict:
     """Merge the night's batches, retrain, publish, and refresh the dashboard."""
-    return DailyCycle(spark, args.root, options.forecast_settings_from(args)).run(
+    return DailyCycle(spark, args.root, options.forecast_settings_from(args), grain_from(args)).run(
         args.run_id,
         read_as(spark, args.updates, "sales_updates"),
         _optional(spark, args.initial_history, "sales_history"),

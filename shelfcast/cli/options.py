@@ -19,6 +19,7 @@ from shelfcast.sources.history import (
     load_first_usable,
 )
 from shelfcast.storage import files
+from shelfcast.storage.day_table import Grain
 from shelfcast.streaming.runner import StreamOptions
 
 Command = Callable[[SparkSession, Namespace], dict]
@@ -48,7 +49,7 @@ class Commands(list):
         return register
 
 
-CSV = Option("--csv", "CSV export: a file, a folder, a glob or an earlier extract")
+CSV = Option("--csv", "CSV export: a file, a folder or a glob")
 EVENTS = Option("--events", "Parquet table of till events")
 UPDATES = Option("--updates", "Parquet table of nightly sales batches")
 OUTPUT = Option("--output", "where to publish the result")
@@ -62,6 +63,17 @@ HISTORY = (
     Option("--history", "historical store or Parquet table of daily sales", default=None),
     Option("--history-cassandra", "keyspace.table to fall back on", default=None),
     Option("--history-csv", "CSV exports to fall back on, in order", nargs="+", default=None),
+    Option(
+        "--if-unreadable",
+        "what to do about a history source that can't be reached",
+        choices=["fail", "fall-back"],
+        default="fail",
+    ),
+)
+
+GRAIN = (
+    Option("--partition-days", "days per partition of a new table", type=int, default=Grain.days),
+    Option("--store-buckets", "groups of stores in a new table", type=int, default=Grain.buckets),
 )
 
 RULES = tuple(
@@ -119,7 +131,7 @@ def history_from(spark: SparkSession, args: Namespace) -> LoadedHistory:
     if args.history_cassandra:
         sources.append(CassandraSource("cassandra", args.history_cassandra))
     sources += [CsvSource(path, path) for path in args.history_csv or []]
-    loaded = load_first_usable(spark, sources)
+    loaded = load_first_usable(spark, sources, skip_unreadable=args.if_unreadable == "fall-back")
     if loaded.source == NO_SOURCE:
         raise FileNotFoundError("none of the --history options leads to any sales")
     return loaded
@@ -132,6 +144,10 @@ def existing_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def grain_from(args: Namespace) -> Grain:
+    return Grain(args.partition_days, args.store_buckets)
+
+
 def rules_from(args: Namespace) -> DemandRules:
     return DemandRules(args.stock_limit, args.baseline_gate, args.change)
 

@@ -4,16 +4,19 @@ import datetime as dt
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.cli import options
 from shelfcast.cli.options import Commands, Option
-from shelfcast.jobs.dashboard import Dashboard
+from shelfcast.jobs.dashboard import Dashboard, live_feed
 from shelfcast.models.what_if import answer_one
 from shelfcast.operators.alerts import compare_with_history
 from shelfcast.operators.views import register_demand_views
 from shelfcast.plans.catalog import named_queries
 from shelfcast.sources.documents import forecasts_at
+from shelfcast.storage.day_table import DayTable
 from shelfcast.storage.tables import Table
+from shelfcast.storage.versions import VersionedFolder
 
 COMMANDS = Commands()
 
@@ -93,10 +96,18 @@ def series(spark: SparkSession, args: Namespace) -> dict:
     return _print_or_publish(rows, args)
 
 
+@COMMANDS.add(options.ALERTS, _OUTPUT, _ROWS)
+def feed(spark: SparkSession, args: Namespace) -> dict:
+    """Show the alert feed as of this moment, newest first."""
+    alerts = live_feed(spark, options.existing_path(spark, args.alerts))
+    return _print_or_publish(alerts.orderBy(F.desc("alert_time"), "label"), args)
+
+
 @COMMANDS.add(Option("--table", "a published table"), _ROWS)
 def show(spark: SparkSession, args: Namespace) -> dict:
     """Print the first rows of a published table, and list the folders that it no longer uses."""
-    table = Table(spark, args.table)
+    is_by_day = "partitions" in VersionedFolder(spark, args.table).require_latest()
+    table = (DayTable if is_by_day else Table)(spark, args.table)
     rows = table.read()
     rows.show(args.rows, truncate=False)
     return {"rows": rows.count(), "unused_folders": table.folder.unused_locations()}

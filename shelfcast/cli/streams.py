@@ -15,6 +15,7 @@ from shelfcast.streaming.first_alerts import FirstAlerts
 from shelfcast.streaming.monitor import (
     LATENESS,
     start_closed_windows,
+    start_live_feed,
     start_surge_monitor,
     start_window_totals,
 )
@@ -52,6 +53,21 @@ def monitor(spark: SparkSession, args: Namespace) -> dict:
     return finish(start_surge_monitor(events, args.alerts, run, rule, args.lateness))
 
 
+@COMMANDS.add(
+    options.EVENTS,
+    Option("--documents", "Parquet alert documents that the store begins with"),
+    options.ALERT_STORE,
+    *options.STREAM,
+    *options.SURGE,
+    _LATENESS,
+)
+def live_feed(spark: SparkSession, args: Namespace) -> dict:
+    """Keep the dashboard's alert feed current with the surges at the tills."""
+    events, documents = _events(spark, args), read_as(spark, args.documents, "stored_alerts")
+    run, rule = stream_options_from(args), surge_rule_from(args)
+    return finish(start_live_feed(events, documents, args.alerts, run, rule, args.lateness))
+
+
 @COMMANDS.add(*_EVENT_JOB, *options.WINDOW, _LATENESS, options.DEBUG)
 def window_totals(spark: SparkSession, args: Namespace) -> dict:
     """Keep a live table of sliding-window sales per product and store."""

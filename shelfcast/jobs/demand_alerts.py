@@ -7,10 +7,12 @@ again.
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.rules import DemandRules
 from shelfcast.operators.alerts import batch_alerts, classify_forecasts, compare_with_history
 from shelfcast.operators.features import PERIOD_START
+from shelfcast.operators.stock import cover_alerts
 from shelfcast.storage.alert_store import AlertStore
 
 
@@ -30,3 +32,13 @@ def publish_demand_alerts(
     compared = compare_with_history(forecasts, history, since)
     alerts = batch_alerts(classify_forecasts(compared, rules, baseline))
     return {"alerts": AlertStore(history.sparkSession, alerts_path).batch.replace(alerts)}
+
+
+def publish_stock_alerts(stock: DataFrame, forecasts: DataFrame, alerts_path: str) -> dict[str, int]:
+    """Replace the stock alerts with the series that typed forecasts would sell out, even with none.
+
+    The store's other alerts are not touched.
+    """
+    message = F.format_string("Stock runs out: %.1f units short of the forecast.", "shortfall_units")
+    alerts = cover_alerts(stock, forecasts).withColumn("message", message)
+    return {"stock_alerts": AlertStore(stock.sparkSession, alerts_path).stock.replace(alerts)}

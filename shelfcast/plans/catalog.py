@@ -14,11 +14,12 @@ from shelfcast.plans import (
     live,
     patterns,
     preparation,
+    stock,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingestion, preparation, features, patterns, forecasting, alerts, dashboard, live)
+_MODULES = (ingestion, preparation, features, patterns, forecasting, alerts, stock, dashboard, live)
 
 
 def named_queries() -> dict[str, Query]:

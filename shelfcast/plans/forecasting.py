@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.jobs.daily_cycle import DailyCycle
 from shelfcast.jobs.forecast import forecast_from_csv
 from shelfcast.jobs.what_if import publish_answers
-from shelfcast.models import forecasts, selection, what_if
+from shelfcast.models import forecasts, intervals, selection, what_if
 from shelfcast.operators.cleaning import trainable_rows
 from shelfcast.plans import sql
 from shelfcast.scratch import scratch_folder
@@ -67,6 +67,11 @@ def store_aware_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.by_store_level(_training_rows(spark, data_dir))
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's seven days, with bounds from each family's errors on four held-out weeks."""
+    return intervals.forecast_with_bounds(_training_rows(spark, data_dir))
+
+
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven days for every store and family by linear regression."""
     return forecasts.by_linear_regression(_training_rows(spark, data_dir))

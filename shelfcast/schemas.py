@@ -32,4 +32,7 @@ TABLES = {
         "scenario_id bigint, store_nbr bigint, family string, target_date date, is_promo boolean"
     ),
     "dashboard_picks": "store_nbr bigint, family string",
+    "stock_levels": (
+        "count_id bigint, stock_date date, store_nbr bigint, family string, on_hand double"
+    ),
 }

@@ -152,6 +152,10 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "stored_alerts": [(f"a{n}", *_alert(dice)) for n in range(700)],
         "what_if_scenarios": [_scenario(dice, n) for n in range(200)],
         "dashboard_picks": [(1, "TEA")] * 20 + [(2, ""), (70, None), (None, "tea"), (99, "TEA")],
+        "stock_levels": [
+            (n, *dice.sale(5, 29)[:3], dice.choice((0.0, 0.0, -2.0, 13.0, 900.0, 1e6, NAN, None)))
+            for n in range(600)
+        ],
     }
 
 

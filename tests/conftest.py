@@ -42,6 +42,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A generated chain of fifty stores."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -63,6 +65,14 @@ def small_tasks(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def large_plans(spark, monkeypatch):
+    """Plan as for large tables: nothing is broadcast unasked, and every input is probed for skew."""
+    monkeypatch.setattr(partitioning, "_BYTES_PER_ROW", 0)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 def _data_dir(request):
     """On the awkward tables, the dominant keys are split across tasks."""
     if request.param == "awkward":

@@ -9,12 +9,15 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from shelfcast.jobs import forecast
+from shelfcast.jobs import dashboard as dashboard_job
+from shelfcast.jobs import forecast, moving_averages
 from shelfcast.jobs.dashboard import Dashboard, EmptyHistoryError
 from shelfcast.operators.cleaning import drop_incomplete, trainable_rows
 from shelfcast.plans import forecasting, ingestion, sql
+from shelfcast.plans.dashboard import series_latest_rows
 from shelfcast.sources.csv_exports import HEADER
 from shelfcast.storage.alert_store import AlertStore
+from shelfcast.storage.day_table import DayTable
 from shelfcast.storage.history_store import HistoryStore
 from shelfcast.storage.tables import Table
 from tests.awkward_tables import awkward_rows
@@ -25,6 +28,7 @@ from tests.helpers import (
     assert_rows,
     day,
     deliver,
+    frame,
     history,
     rows_of,
     second,
@@ -133,6 +137,29 @@ def test_an_extract_is_plain_csv_and_extracting_from_it_changes_nothing(run, tmp
         assert report == {"rows": 3, "stores": [1, 3], "malformed_lines": bad_lines}
 
 
+def test_a_second_extract_takes_the_place_of_the_first(spark, run, tmp_path):
+    csv = export(tmp_path / "sales.csv", *[f"{n},{day(1)},{n},TEA,1,0" for n in (1, 2, 3)])
+    output = tmp_path / "extract"
+    run("extract", csv=csv, output=output, stores=[1, 2])
+    (output / "_notes.txt").write_text("not the job's")
+    run("extract", csv=csv, output=output, stores=[3])
+    for recursive in (False, True):
+        rows = spark.read.csv(str(output), header=True, recursiveFileLookup=recursive)
+        assert rows_of(rows, "store_nbr") == [("3",)]
+    assert (output / "_notes.txt").exists()
+
+
+def test_an_export_corrects_the_first_history_whatever_their_ids(spark, run, tmp_path):
+    paths = {"store": tmp_path / "store"}
+    first = deliver(tmp_path / "history", "sales_history", [(500, day(1), 1, "TEA", 1.0, 0)])
+    no_updates = deliver(tmp_path / "batch", "sales_updates", [])
+    run("merge-updates", updates=no_updates, initial_history=first, quarantine=tmp_path / "q", **paths)
+    lines = deliver(tmp_path / "lines", "sales_csv_lines", [(2, "a.csv", f"1,{day(1)},1,TEA,99,0")])
+    run("load-history", lines=lines, quarantine=tmp_path / "bad-lines", **paths)
+    assert rows_of(HistoryStore(spark, str(paths["store"])).read(), "sales") == [(99.0,)]
+    assert run("show", table=paths["store"])["rows"] == 1
+
+
 def test_later_exports_correct_the_store_and_loading_again_changes_nothing(spark, run, tmp_path):
     exports, archive = tmp_path / "exports", tmp_path / "archive"
     paths = {"store": tmp_path / "store", "quarantine": tmp_path / "quarantine"}
@@ -145,7 +172,7 @@ def test_later_exports_correct_the_store_and_loading_again_changes_nothing(spark
     for _ in range(2):
         assert run("load-history", lines=archive, **paths) == {"days": 2, "quarantined_lines": 2}
         stored = HistoryStore(spark, str(paths["store"])).read(store=1)
-        assert Table(spark, str(paths["store"])).pending_rows() == 1
+        assert DayTable(spark, str(paths["store"])).folder.latest()["number"] == 2
         assert_rows(
             stored.select("sale_date", "sales", "file_name", "versions"),
             [(day(1), 1.0, "b.csv", 1), (day(2), None, "a.csv", 3)],
@@ -219,10 +246,61 @@ def test_refreshed_averages_equal_a_full_rebuild(
         ) AS averaged_from
         FROM winners
     """
-    stored = read(spark, tmp_path / "averages").drop("sales", "delivered_at", "id")
+    stored = DayTable(spark, f"{tmp_path}/averages").read().drop("sales", "delivered_at", "id")
     assert_matches_sql(stored, rebuilt, awkward_dir)
 
 
+def test_refreshed_averages_reach_across_long_gaps(spark, tmp_path):
+    stored = [(day(90 * n), store, "TEA", float(n), 0) for n in range(16) for store in (1, 2, 3)]
+    new = [(day(n), store, "TEA", 500.0, 0) for n, store in [(675, 1), (2000, 2), (271, 3), (9, 4)]]
+    moving_averages.build_averages(history(spark, stored), f"{tmp_path}/refreshed")
+    updates = frame(spark, "sales_updates", [(n, second(0), *row) for n, row in enumerate(new)])
+    assert moving_averages.refresh_averages(updates, f"{tmp_path}/refreshed").count() == 16
+    moving_averages.build_averages(history(spark, stored + new), f"{tmp_path}/rebuilt")
+    refreshed, rebuilt = [
+        DayTable(spark, f"{tmp_path}/{name}").read().drop("id", "delivered_at")
+        for name in ("refreshed", "rebuilt")
+    ]
+    assert_rows(refreshed, rows_of(rebuilt))
+
+
+def test_stock_alerts_replace_only_each_other(spark, run, tmp_path):
+    events = deliver(tmp_path / "events", "pos_events", [(1, second(1), second(0), "P", "S", 60)])
+    documents = deliver(tmp_path / "f", "stored_forecasts", [("f1", 1, "TEA", str(day(2)), 8.0)])
+    paths = {"forecasts": documents, "alerts": tmp_path / "alerts"}
+    run("backfill", events=events, alerts=paths["alerts"])
+    surges = [("Real-time surge! 60 items sold in last minute.",)] * 2
+    for number, (units, alerts) in enumerate(
+        [(5.0, [("Stock runs out: 3.0 units short of the forecast.",)]), (8.0, [])]
+    ):
+        stock = deliver(tmp_path / "stock", "stock_levels", [(number, day(1), 1, "TEA", units)])
+        assert run("stock-alerts", stock=stock, **paths) == {"stock_alerts": len(alerts)}
+        assert_rows(AlertStore(spark, str(paths["alerts"])).read().select("message"), surges + alerts)
+
+
+def test_an_unreadable_history_is_passed_over_only_on_request(run, tmp_path):
+    (tmp_path / "broken.parquet").write_text("deliberately not Parquet")
+    csv = export(tmp_path / "sales.csv", f"1,{day(1)},1,TEA,3,0")
+    sources = {"history": tmp_path / "broken.parquet", "history_csv": csv}
+    question = {"store": 1, "family": "TEA", "date": day(2)}
+    with pytest.raises(Exception, match="broken.parquet"):
+        run("predict", **sources, **question)
+    assert run("predict", **sources, **question, if_unreadable="fall-back")["history_rows"] == 1
+
+
+@pytest.mark.parametrize("points_per_file", [50, 10**6])
+def test_the_latest_rows_are_right_however_series_are_cut(
+    spark, run, tmp_path, awkward_dir, monkeypatch, points_per_file
+):
+    monkeypatch.setattr(dashboard_job, "POINTS_PER_FILE", points_per_file)
+    tables = {"history": "sales_history", "forecasts": "stored_forecasts", "alerts": "stored_alerts"}
+    inputs = {option: f"{awkward_dir}/{name}.parquet" for option, name in tables.items()}
+    run("dashboard", **inputs, output=tmp_path)
+    expected = series_latest_rows(spark, awkward_dir)
+    latest = Dashboard(spark, str(tmp_path)).panel("latest_rows")
+    assert_rows(latest.select(*expected.columns), rows_of(expected))
+
+
 def test_invalid_forecast_documents_are_quarantined_and_still_replace_the_snapshot(
     spark, run, tmp_path
 ):

@@ -144,6 +144,18 @@ def test_the_store_aware_forecast_follows_each_series_level(spark, sample_dir):
     assert within_family.predicted_sales.corr(within_family.recent_level) >= 0.4
 
 
+def test_the_bounds_hold_most_held_out_sales(spark, sample_dir):
+    forecast = forecasting.forecast_intervals(spark, sample_dir).toPandas()
+    sales = trainable(sample_dir)
+    is_held_out = sales.sale_date > sales.sale_date.max() - dt.timedelta(days=28)
+    assert_covers_the_grid(forecast, sales)
+    assert_follows_families(forecast.family, forecast.predicted_sales, sales[~is_held_out])
+    bounds = with_calendar(forecast, "forecast_date").drop_duplicates(["family", "day_of_week"])
+    tested = sales[is_held_out].merge(bounds, on=["family", "day_of_week"])
+    assert (tested.groupby("family").sales.transform("size") == tested.error_rows).all()
+    assert 0.8 <= tested.sales.between(tested.lower_sales, tested.upper_sales).mean() <= 0.97
+
+
 def test_pooled_forecasts_cover_awkward_rows_and_stay_in_range(spark, awkward_dir, small_tasks):
     sales = trainable(awkward_dir)
     forecast = forecasting.forest_forecast(spark, awkward_dir).toPandas()

@@ -14,6 +14,7 @@ from shelfcast.plans import (
     live,
     patterns,
     preparation,
+    stock,
 )
 from shelfcast.sources.csv_exports import parse_csv_lines, well_formed
 from shelfcast.sources.tables import read_table
@@ -41,11 +42,17 @@ SHUFFLES = {
     forecasting.weekday_average_forecast: 1,
     live.event_lateness_audit: 1,
     live.surge_episodes: 2,
+    stock.stockout_lost_sales: 3,
 }
 
 
 @pytest.mark.parametrize("query", SHUFFLES, ids=lambda query: query.__name__)
-def test_query_shuffles_no_more_than_it_must_and_stays_in_the_jvm(spark, awkward_dir, query):
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_query_shuffles_no_more_than_it_must_and_stays_in_the_jvm(
+    spark, awkward_dir, request, query, size
+):
+    if size == "large":
+        request.getfixturevalue("large_plans")
     plan = physical_plan(query(spark, awkward_dir))
     assert len(re.findall(r"\bExchange ", plan)) == SHUFFLES[query]
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InArrow|InPandas", plan)

@@ -12,6 +12,7 @@ from shelfcast.plans import (
     live,
     patterns,
     preparation,
+    stock,
 )
 from tests.helpers import assert_matches_sql
 
@@ -75,6 +76,9 @@ STATED_QUERIES = {
     live.event_lateness_audit: live.EVENT_LATENESS_SQL,
     forecasting.recursive_average_forecast: forecasting.RECURSIVE_AVERAGE_FORECAST_SQL,
     forecasting.weekday_average_forecast: forecasting.WEEKDAY_AVERAGE_FORECAST_SQL,
+    live.live_alert_feed_job: live.LIVE_ALERT_FEED_SQL,
+    stock.stock_cover_alerts: stock.STOCK_COVER_ALERTS_SQL,
+    stock.stockout_lost_sales: stock.LOST_SALES_SQL,
 }
 
 

@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.jobs.dashboard import Dashboard, live_feed
 from shelfcast.plans import forecasting, live, sql
 from shelfcast.sources import streams
 from shelfcast.storage import tables
@@ -20,7 +21,7 @@ from shelfcast.storage.tables import Table
 from shelfcast.streaming import scoring
 from shelfcast.streaming.feed_health import FeedHealth
 from shelfcast.streaming.first_alerts import FirstAlerts
-from shelfcast.streaming.monitor import read_closed_windows, start_surge_monitor
+from shelfcast.streaming.monitor import read_closed_windows, start_live_feed, start_surge_monitor
 from shelfcast.streaming.product_days import DailySpikes
 from shelfcast.streaming.runner import StreamOptions
 from shelfcast.streaming.series_baselines import LiveBaselines
@@ -31,6 +32,7 @@ from tests.helpers import (
     assert_rows,
     day,
     deliver,
+    frame,
     rows_of,
     second,
     sql_rows,
@@ -78,6 +80,12 @@ def test_surge_alerts_survive_a_rough_ride(spark, rough_ride, output, awkward_di
     assert_matches_sql(alerts, live.LINE_SURGE_ALERTS_SQL, awkward_dir)
 
 
+def test_the_live_feed_survives_a_rough_ride(spark, rough_ride, output, awkward_dir):
+    documents = f"{awkward_dir}/stored_alerts.parquet"
+    rough_ride("live-feed", "pos_events", "events", documents=documents, alerts=output)
+    assert_matches_sql(live_feed(spark, output).drop("icon"), live.LIVE_ALERT_FEED_SQL, awkward_dir)
+
+
 def test_window_totals_survive_a_rough_ride(spark, rough_ride, output, awkward_dir):
     rough_ride("window-totals", "pos_events", "events", output=output)
     assert_matches_sql(Table(spark, output).read(), live.WINDOW_TOTALS_SQL, awkward_dir)
@@ -153,6 +161,30 @@ def test_a_monitor_that_keeps_running_picks_up_new_files(spark, tmp_path, output
     assert rows_of(alerts.read(), "alert_date", "total_sales") == [(second(60), 60)]
 
 
+def test_the_feed_follows_a_running_stream_without_any_refresh(spark, run, tmp_path, output):
+    stored = ("a1", "TEA", 1, None, None, "2017-07-01", "DROP", "old", None)
+    inbox = deliver(tmp_path / "inbox", "pos_events", [])
+    options = StreamOptions(str(tmp_path / "state"), every="100 milliseconds")
+    events = streams.stream_as(spark, inbox, "pos_events")
+    job = start_live_feed(events, frame(spark, "stored_alerts", [stored]), output, options)
+    dashboard = Dashboard(spark, str(tmp_path / "never-refreshed"), output)
+
+    def labels_after(units: int) -> set[str]:
+        sale = (1, second(1), second(0), "P", "S", units)
+        waiting = deliver(tmp_path / f"sale{units}", "pos_events", [sale])
+        Path(waiting, "0.parquet").rename(Path(inbox, f"sale{units}.parquet"))
+        job.processAllAvailable()
+        return {label for (label,) in rows_of(dashboard.panel("alert_feed"), "label")}
+
+    try:
+        assert labels_after(60) == {"DROP: TEA (Store 1)", "REALTIME_SPIKE: P (Store S)"}
+        run("feed", alerts=output, rows=1)
+        assert "60 items sold" in run.printed
+        assert labels_after(-10) == {"DROP: TEA (Store 1)"}
+    finally:
+        job.stop()
+
+
 def test_an_alert_is_raised_at_once_and_withdrawn_after_a_return(spark, run, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -198,6 +230,9 @@ def test_a_closed_window_is_emitted_once_and_late_events_are_reported(spark, run
     assert_rows(closed(), [(second(30), 1)])
     assert arrive(5, 180)["dropped_as_late"] == 1
     assert_rows(closed(), [(second(30), 1), (second(60), 2)])
+    report = arrive(*[n % 60 for n in range(1000)], 60)
+    assert (report["input_rows"], report["dropped_as_late"]) == (1001, 1000)
+    assert report["late_partial_sums"] == closed().count() == 2
 
 
 def test_daily_totals_with_a_lateness_forget_old_days_and_still_count_once(
