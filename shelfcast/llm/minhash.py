@@ -26,13 +26,8 @@ class MinHasher:
     rows: int = 6
     seed: int = 0
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """The distinct shingles of ``text``, word for word."""
-        words = text.lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
-
     def shingle_hashes(self, text: bytes) -> np.ndarray:
-        """The 64-bit hashes of :meth:`shingles`, ascending."""
+        """The 64-bit hashes of the distinct shingles of ``text``, ascending."""
         words = text.lower().split()
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         width = max(1, min(self.shingle_words, len(words)))

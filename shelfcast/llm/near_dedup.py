@@ -1,88 +1,52 @@
 """Near-duplicate classes of documents, by MinHash buckets and star-shaped candidate edges.
 
 The members of a bucket are compared with its hub only, so a bucket of n costs n - 1 comparisons.
-One such sweep settles nearly every bucket. Two members can be alike without being like their hub,
-though, so a bucket stays *contested* while its other members lie in several classes, and gets new
-hubs until it no longer is. The classes are those that comparing all pairs of each bucket gives.
+That settles nearly every bucket. Two members can be alike without being like their hub, though, so
+a bucket stays *contested* if its other members lie in several classes. Those of them that could
+still link are compared exactly, and no link between two members of a bucket is lost.
 """
 
 from fractions import Fraction
-from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.components import EDGES, connected_components
+from shelfcast.llm.components import connected_components
 from shelfcast.llm.execution import counted_step, each_text, step, utf8
 from shelfcast.llm.minhash import MinHasher
 from shelfcast.llm.selection import row_key, rows_with_keys
-from shelfcast.session import empty_frame
-
-# A bucket that is still contested gets this many times the hubs in the next sweep.
-_HUB_GROWTH = 32
-
-
-def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
-    return part * threshold.denominator >= whole * threshold.numerator
+from shelfcast.llm.set_tiles import links_within, reaches
+from shelfcast.operators.lookup import sieve
 
 
 def _contested(members: DataFrame) -> tuple[DataFrame, int]:
-    """The members of the buckets that hold more than one class, and their number."""
-    spans = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS contested"))
-    buckets = step(spans.where("contested").select("bucket"), "contested-buckets")
-    return counted_step(members.join(buckets, "bucket", "semi"), "bucket-members")
-
-
-def _with_hubs(members: DataFrame, hubs: int) -> DataFrame:
-    """Mark about ``hubs`` members of each bucket.
-
-    One is the member with the fewest shingles of its own, which the most others will be like. The
-    rest are drawn from outside the bucket's largest class, as the contest ends with them.
-    """
-    classes = members.groupBy("bucket", "component").agg(
-        F.expr("count(*) AS docs"), F.expr("min(struct(size - shared AS own, doc)) AS plainest")
+    """The members of the buckets that hold several classes, with their hub; and their number."""
+    buckets = members.groupBy("bucket").agg(
+        F.min("doc").alias("hub"), F.expr("min(component) < max(component) AS contested")
     )
-    buckets = classes.groupBy("bucket").agg(
-        F.expr("min(plainest).doc AS plainest"),
-        F.expr("max(struct(docs, component)).component AS largest"),
-        F.expr("sum(docs) - max(docs) AS outsiders"),
-    )
-    drawn = f"component != largest AND pmod(xxhash64(doc, {hubs}), outsiders) < {hubs - 1}"
-    marked = members.join(step(buckets, "bucket-hubs"), "bucket")
-    return step(marked.selectExpr(*members.columns, f"doc = plainest OR {drawn} AS is_hub"), "hubs")
+    hubs = step(buckets.where("contested").drop("contested"), "bucket-hubs")
+    return counted_step(sieve(members.drop("hub"), hubs, ["bucket"]).join(hubs, "bucket"), "members")
 
 
-def _star_edges(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each hub with the members of other classes whose sizes allow a link, once per pair."""
-    hubs = members.where("is_hub").select(
-        "bucket", F.struct("doc", "component", "size", "shared").alias("hub")
+def _shingle_sets(texts: DataFrame, members: DataFrame, hasher: MinHasher) -> DataFrame:
+    """The full set of each document among ``members``. Hardly any other text is shuffled."""
+    wanted = sieve(texts, members, ["doc"]).join(members.select("doc").distinct(), "doc", "semi")
+    hashes = each_text(
+        lambda text: hasher.shingle_hashes(text).view(np.int64), F.col("text"), "array<long>"
     )
-    most_common = F.least("shared", "hub.shared")
-    possible = _reaches(most_common, F.col("size") + F.col("hub.size") - most_common, threshold)
-    edges = members.join(hubs, "bucket").where(possible)
-    edges = edges.where("component != hub.component AND (NOT is_hub OR doc > hub.doc)")
-    return edges.selectExpr("doc", "hub.doc AS hub").distinct()
-
-
-def _confirmed(
-    edges: DataFrame, texts: DataFrame, hasher: MinHasher, threshold: Fraction
-) -> DataFrame:
-    """The ``edges`` whose two full sets of shingles are similar enough."""
+    sets = step(wanted.select("doc", hashes.alias("shingles")), "shingle-sets")
+    return sets.where("size(shingles) > 0")
 
-    @F.arrow_udf("boolean")
-    def are_alike(doc_texts: pa.Array, hub_texts: pa.Array) -> pa.Array:
-        hub_shingles = lru_cache(maxsize=1)(hasher.shingles)
-        verdicts = []
-        for doc_text, hub_text in zip(doc_texts, hub_texts):
-            one, other = hasher.shingles(doc_text.as_py()), hub_shingles(hub_text.as_py())
-            common = len(one & other)
-            verdicts.append(0 < common >= threshold * (len(one) + len(other) - common))
-        return pa.array(verdicts, pa.bool_())
 
-    pairs = edges.join(texts, "doc").join(texts.toDF("hub", "hub_text"), "hub")
-    return pairs.where(are_alike("text", "hub_text")).select("doc", "hub")
+def _confirmed(spokes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The edges from members to hubs whose two full sets are similar enough."""
+    edges = spokes.select("doc", "hub").distinct()
+    pairs = edges.join(sets, "doc").join(sets.toDF("hub", "hub_shingles"), "hub")
+    common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long").alias("common")
+    sizes = (F.size("shingles") + F.size("hub_shingles")).alias("sizes")
+    measured = step(pairs.select("doc", "hub", common, sizes), "star-edges")
+    return measured.where(reaches(F.col("common"), F.col("sizes"), threshold)).select("doc", "hub")
 
 
 def _relabelled(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -90,50 +54,41 @@ def _relabelled(members: DataFrame, components: DataFrame) -> DataFrame:
     return known.withColumn("component", F.coalesce("component", "doc"))
 
 
-def _still_linkable(
-    members: DataFrame, texts: DataFrame, hasher: MinHasher, threshold: Fraction
-) -> DataFrame:
+def _still_linkable(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The members that share enough shingles with other classes to link with one.
 
     Boilerplate fills buckets with documents that are otherwise unrelated. Counting, in linear
     time, what each has in common with all other classes together rules them out without loss.
     """
-    suspects = members.select("doc", "component").distinct().join(texts, "doc")
-    hashes = each_text(
-        lambda text: hasher.shingle_hashes(text).view(np.int64), F.col("text"), "array<long>"
+    suspects = members.select("doc", "component").distinct().join(sets, "doc")
+    shingles = suspects.selectExpr(
+        "doc", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
-    sets = step(suspects.select("doc", "component", hashes.alias("hashes")), "shingle-sets")
-    shingles = sets.select("doc", "component", F.explode("hashes").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS several"))
     common = step(holders.where("several").select("shingle"), "common-shingles")
-    counts = shingles.join(common, "shingle", "semi").groupBy("doc").count()
-    bounded = members.join(counts, "doc").withColumn("shared", F.least("count", "size"))
-    return bounded.drop("count").where(_reaches(F.col("shared"), F.col("size"), threshold))
+    counts = shingles.join(common, "shingle", "semi").groupBy("doc", "size").count()
+    linkable = counts.where(reaches(F.col("count"), F.col("size") + F.col("count"), threshold))
+    return members.join(step(linkable.select("doc"), "linkable"), "doc", "semi")
 
 
 def _link_sets(
-    sets: DataFrame, texts: DataFrame, hasher: MinHasher, threshold: Fraction
+    sketches: DataFrame, texts: DataFrame, hasher: MinHasher, threshold: Fraction
 ) -> DataFrame:
-    """The components of the distinct ``sets``, each of which one document stands for."""
-    components = empty_frame(sets.sparkSession, EDGES)
-    members, remaining = _contested(
-        sets.selectExpr(
-            "explode(buckets) AS bucket", "doc", "doc AS component", "size", "size AS shared"
-        )
+    """The components of distinct sets, each of which one document stands for."""
+    members, _ = _contested(
+        sketches.selectExpr("explode(buckets) AS bucket", "doc", "doc AS component")
     )
+    sets, spokes = _shingle_sets(texts, members, hasher), members.where("doc != hub")
+    components = connected_components(_confirmed(spokes, sets, threshold))
+
+    rest, remaining = _contested(_relabelled(spokes, components))
     if remaining:
-        texts = step(texts.join(members.select("doc").distinct(), "doc", "semi"), "candidates")
-    hubs = 1
-    while remaining:
-        marked = _with_hubs(members, hubs)
-        links = step(_confirmed(_star_edges(marked, threshold), texts, hasher, threshold), "links")
-        components = connected_components(components.union(links))
-        spokes = marked.where("NOT is_hub").drop("is_hub")
-        members, remaining = _contested(_relabelled(spokes, components))
-        if remaining and hubs == 1:
-            members, remaining = _contested(_still_linkable(members, texts, hasher, threshold))
-        hubs *= _HUB_GROWTH
-    return components
+        rest, remaining = _contested(_still_linkable(rest, sets, threshold))
+    if not remaining:
+        return components
+    groups = rest.select("hub", "doc", "component").distinct()
+    merges = step(links_within(groups, sets, threshold), "class-merges")
+    return connected_components(components.union(merges))
 
 
 def near_duplicates(

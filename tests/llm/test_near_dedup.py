@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from shelfcast.llm import set_tiles
 from shelfcast.llm.minhash import MinHasher
 from shelfcast.llm.near_dedup import drop_near_duplicates, near_duplicates
 from shelfcast.llm.queries import near_copies
@@ -36,8 +37,10 @@ def test_the_query_finds_the_classes_of_all_pairs(spark, sample_dir):
     assert_rows(near_copies(spark, sample_dir), by_all_pairs(rows, 85))
 
 
-def test_links_that_miss_every_first_hub_are_found(spark):
+@pytest.mark.parametrize("block_shingles", [3000, set_tiles.BLOCK_SHINGLES])
+def test_links_that_miss_every_first_hub_are_found(spark, monkeypatch, block_shingles):
     """Boilerplate and loose copies crowd the buckets, and have the smallest ids."""
+    monkeypatch.setattr(set_tiles, "BLOCK_SHINGLES", block_shingles)
     boilerplate, original = prose(120, 1), prose(200, 2)
     texts = [f"{boilerplate} {prose(14 + n % 20, 100 + n)}" for n in range(150)]
     texts += [edited(original, 2 + n % 5, n) for n in range(200)]
@@ -84,7 +87,7 @@ def test_signatures_agree_as_often_as_the_sets_do(words):
     for seed in range(200):
         text = prose(words, seed)
         pair = text.encode(), edited(text, 1 + words // 40, seed).encode()
-        one, other = map(hasher.shingles, pair)
+        one, other = (shingle_set(text.decode()) for text in pair)
         signatures = [hasher.signature(hasher.shingle_hashes(text)) for text in pair]
         errors.append(np.mean(np.equal(*signatures)) - len(one & other) / len(one | other))
     assert abs(np.mean(errors)) < 0.01 and np.std(errors) < 0.06
