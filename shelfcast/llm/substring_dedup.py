@@ -12,14 +12,15 @@ them. So text is first sent where its matches are:
    statistics, and marks the long matches with earlier documents.
 4. The marked spans return to their chunks and are cut out.
 
-Hashes only decide where text goes. Whether it matches is decided on its bytes.
+Hashes only decide where text goes. Whether it matches is decided on its bytes. All that a chunk and a
+bucket of anchors or homes exchange travels as one row.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,15 +47,15 @@ _ADDRESS = {"chunk": pa.int64(), "bucket": pa.int64(), "anchors": _INTS}
 _REPORTS = pa.schema(_ADDRESS | {"bids": _INTS, "loads": _INTS, "shared": pa.list_(pa.bool_())})
 _REPLIES = pa.schema(_ADDRESS | {"homes": _INTS})
 _PASSAGES = pa.schema(
-    {"home": pa.int64(), "chunk": pa.int64(), "text": pa.binary(), "ranks": _LONGS, "at": _LONGS}
+    {"chunk": pa.int64(), "bucket": pa.int64(), "homes": _INTS, "texts": pa.list_(pa.binary())}
+    | {"counts": _INTS, "ranks": _LONGS, "starts": _LONGS}
 )
-_SPAN = {"start": pa.int64(), "end": pa.int64()}
-_SPANS = pa.schema({"chunk": pa.int64()} | _SPAN)
+_SPANS = pa.schema({"chunk": pa.int64(), "starts": _LONGS, "ends": _LONGS})
 _RESULT = pa.schema(
     {
         "doc": pa.int64(),
         "n_bytes": pa.int64(),
-        "removed": pa.list_(pa.struct(_SPAN)),
+        "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "kept_bytes": pa.binary(),
     }
 )
@@ -64,36 +65,64 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-class _Shard:
+Span = tuple[int, int, int]
+Batches = Iterator[pa.RecordBatch]
+
+
+def _by_chunk(spans: Iterable[Span]) -> pa.RecordBatch:
+    """Spans of (chunk, start, end) as a row per chunk."""
+    borders = defaultdict(list)
+    for chunk, start, end in spans:
+        borders[chunk].append((start, end))
+    return _batch([(chunk, *zip(*own)) for chunk, own in borders.items()], _SPANS)
+
+
+class _Homes:
     """The distinct passages of some homes, with the places where their first documents hold them."""
 
     def __init__(self):
-        self.firsts: dict[bytes, tuple[int, list[tuple[int, int]]]] = {}
-        self.size = 0
-
-    def add(self, text: bytes, rank: int, chunk: int, at: int) -> Iterator[tuple[int, int, int]]:
-        """Take in an occurrence, and give the spans that now repeat an earlier passage in full."""
-        if text not in self.firsts:
-            self.firsts[text] = (rank, [])
-            self.size += len(text)
-        first_rank, places = self.firsts[text]
-        if rank == first_rank:
-            places.append((chunk, at))
-        elif rank > first_rank:
-            yield chunk, at, at + len(text)
-        else:
-            self.firsts[text] = (rank, [(chunk, at)])
-            yield from ((chunk, at, at + len(text)) for chunk, at in places)
-
-    def matches(self, window: int) -> Iterator[tuple[int, int, int]]:
+        self.firsts: dict[int, dict[bytes, tuple[int, list[tuple[int, int]]]]] = defaultdict(dict)
+
+    def take_in(self, parcels: pa.RecordBatch) -> Iterator[Span]:
+        """Add what chunks have sent, and give the spans that repeat an earlier passage in full."""
+        for chunk, _, homes, texts, counts, ranks, starts in zip(*parcels.to_pydict().values()):
+            occurrences = zip(ranks, starts)
+            for home, text, count in zip(homes, texts, counts):
+                for rank, at in islice(occurrences, count):
+                    first_rank, places = self.firsts[home].setdefault(text, (rank, []))
+                    if rank == first_rank:
+                        places.append((chunk, at))
+                    elif rank > first_rank:
+                        yield chunk, at, at + len(text)
+                    else:
+                        self.firsts[home][text] = (rank, [(chunk, at)])
+                        yield from ((later, start, start + len(text)) for later, start in places)
+
+    def _shards(self, index_bytes: int) -> Iterator[list[tuple]]:
+        """The passages, in groups of whole homes that each fill an index."""
+        shard, size = [], 0
+        for passages in self.firsts.values():
+            shard += [(text, rank, places) for text, (rank, places) in passages.items()]
+            size += sum(map(len, passages))
+            if size >= index_bytes:
+                yield shard
+                shard, size = [], 0
+        if shard:
+            yield shard
+
+    def matches(self, window: int, index_bytes: int) -> Iterator[Span]:
         """The spans of first occurrences that match part of an earlier passage."""
-        if self.firsts:
-            ranks, places = zip(*self.firsts.values())
-            found = RunLengthIndex(list(self.firsts)).later_matches(np.array(ranks), window)
+        for shard in self._shards(index_bytes):
+            texts, ranks, places = zip(*shard)
+            found = RunLengthIndex(texts).later_matches(np.array(ranks), window)
             for passage, start, end in zip(*(column.tolist() for column in found)):
                 yield from ((chunk, at + start, at + end) for chunk, at in places[passage])
 
 
+def _home_of(text: bytes, seed: int = 0) -> int:
+    return xxhash.xxh32_intdigest(text, seed) >> 1
+
+
 @dataclass(frozen=True)
 class _Search:
     """The work of the tasks in steps 1 to 3."""
@@ -161,7 +190,7 @@ class _Search:
         return zip(*(column.tolist() for column in columns))
 
     def send(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
-        """A chunk's distinct passages with their homes and occurrences."""
+        """A chunk's distinct passages with their homes and occurrences, by bucket of homes."""
         if not len(replies):
             return _PASSAGES.empty_table()
         chunk, chunk_id = Chunk(docs), docs["chunk"][0].as_py()
@@ -174,34 +203,31 @@ class _Search:
             # Copies within the chunk need only meet each other. The first goes on to meet the rest.
             firsts = [(rank, at) for rank, at in places if rank == places[0][0]]
             if len(firsts) < len(places):
-                passages[xxhash.xxh32_intdigest(text, chunk_id + 1), text] += places
+                passages[_home_of(text, chunk_id + 1), text] += places
             for skip in range(len(text) - self.window + 1):
                 window = text[skip : skip + self.window]
                 moved = [(rank, at + skip) for rank, at in firsts]
-                passages[xxhash.xxh32_intdigest(window), window] += moved
-        rows = [(home, chunk_id, text, *zip(*places)) for (home, text), places in passages.items()]
+                passages[_home_of(window), window] += moved
+        parcels, rows = defaultdict(list), []
+        for (home, text), places in passages.items():
+            parcels[(home >> 1) % self.buckets].append((home, text, places))
+        for bucket, parcel in parcels.items():
+            homes, texts, places = zip(*parcel)
+            rows.append((chunk_id, bucket, homes, texts, [*map(len, places)], *zip(*chain(*places))))
         return pa.table(_batch(rows, _PASSAGES))
 
-    def mark(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The repeated spans among passages that arrive home by home."""
-        shard, last_home = _Shard(), None
-        for batch in batches:
-            spans = []
-            for home, chunk, text, ranks, places in zip(*batch.to_pydict().values()):
-                if home != last_home and shard.size >= self.index_bytes:
-                    spans += shard.matches(self.window)
-                    shard = _Shard()
-                last_home = home
-                for rank, at in zip(ranks, places):
-                    spans += shard.add(text, rank, chunk, at)
-            yield _batch(spans, _SPANS)
-        yield _batch(list(shard.matches(self.window)), _SPANS)
+    def mark(self, parcels: Batches) -> Batches:
+        """The repeated spans among the passages of a bucket."""
+        homes = _Homes()
+        for batch in parcels:
+            yield _by_chunk(homes.take_in(batch))
+        yield _by_chunk(homes.matches(self.window, self.index_bytes))
 
 
 def _cut(docs: pa.Table, spans: pa.Table) -> pa.Table:
     """A chunk's documents without the bytes that any of ``spans`` covers."""
-    chunk, spans = Chunk(docs), spans.sort_by("start")
-    starts, ends = spans["start"].to_numpy(), np.maximum.accumulate(spans["end"].to_numpy())
+    chunk = Chunk(docs)
+    starts, ends = np.sort(flat_values(spans["starts"])), np.sort(flat_values(spans["ends"]))
     rows = chunk.rows_at(starts)
     opens = changes(rows) | (starts > np.roll(ends, 1))
     borders = np.column_stack([starts[opens], ends[np.roll(opens, -1)]]).ravel().tolist()
@@ -247,6 +273,9 @@ def remove_repeated_substrings(
     def grouped(rows: DataFrame, key: str):
         return rows.repartition(tasks, key).groupBy(key)
 
+    def mark(parcels: Batches) -> Batches:
+        return search.mark(parcels)
+
     # The three steps that read the chunks share one shuffle of the text.
     chunk_id = F.pmod(F.xxhash64("doc", "text"), F.lit(count))
     chunks = grouped(texts.withColumn("chunk", chunk_id), "chunk")
@@ -257,7 +286,6 @@ def remove_repeated_substrings(
     passages = chunks.cogroup(grouped(replies, "chunk")).applyInArrow(
         lambda rows, homes: search.send(rows, homes), from_arrow_schema(_PASSAGES)
     )
-    at_home = passages.repartition(tasks, "home").sortWithinPartitions("home")
-    spans = at_home.mapInArrow(search.mark, from_arrow_schema(_SPANS))
+    spans = grouped(passages, "bucket").applyInArrow(mark, from_arrow_schema(_SPANS))
     result = chunks.cogroup(grouped(spans, "chunk")).applyInArrow(_cut, from_arrow_schema(_RESULT))
     return result.withColumnRenamed("doc", id_col)
