@@ -1,13 +1,13 @@
 """Choosing rows of a corpus: the ones that an operator keeps, and the ones a model learns from."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.execution import counted_step, utf8
+from shelfcast.llm.execution import counted_step, step, utf8
 from shelfcast.operators.partitioning import broadcast_if_few
 
-_SALTS = 256
-
 
 def row_key(id_col: str, text_col: str) -> Column:
     """What tells a row from all but its repeats, even where ids are null or used twice."""
@@ -20,9 +20,17 @@ def rows_with_keys(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str)
     return rows.join(keys, "row_key", "semi").dropDuplicates(["row_key"]).select("row.*")
 
 
-def _first_rows(rows: DataFrame, limit: int, *group: Column | str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*group).orderBy("draw", "id"))
-    return rows.withColumn("place", place).where(F.col("place") <= limit).drop("place")
+def _lowest_draws(labels: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` ids of each label whose hash (``draw``) is lowest.
+
+    A label's count says how low those are, so only a few more than that are gathered and ranked.
+    """
+    sizes, count = counted_step(labels.groupBy("label").count(), "label-sizes")
+    drawn = labels.withColumn("draw", F.shiftrightunsigned(F.xxhash64("id"), 1))
+    share = (limit + 6 * math.sqrt(limit) + 30) / F.col("count")
+    low = drawn.join(broadcast_if_few(sizes, count), "label").where(F.col("draw") < share * 2.0**63)
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "id"))
+    return low.withColumn("place", place).where(F.col("place") <= limit).drop("place", "count")
 
 
 def training_sample(texts: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -> DataFrame:
@@ -34,9 +42,7 @@ def training_sample(texts: DataFrame, labels: DataFrame, max_docs: int, max_byte
     drawn before any text is read, and only the texts drawn are shuffled.
     """
     known = labels.dropna().join(texts.select("id"), "id", "semi").distinct()
-    drawn = known.withColumn("draw", F.xxhash64("id"))
-    drawn = _first_rows(drawn, max_docs, "label", F.pmod("draw", F.lit(_SALTS)))
-    drawn, count = counted_step(_first_rows(drawn, max_docs, "label"), "training-ids")
+    drawn, count = counted_step(_lowest_draws(step(known, "labels"), max_docs), "training-ids")
     sample = texts.join(broadcast_if_few(drawn, count), "id")
     sample = sample.where(F.length("text").between(1, max_bytes))
     sample = sample.groupBy("label", "draw").agg(F.min("text").alias("text"))
