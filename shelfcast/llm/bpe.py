@@ -5,15 +5,17 @@ every executor maps into memory; only words outside it are merged as they come.
 the speed alone: with any lexicon, the ids are those that the ``tokenizers`` library gives.
 """
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,6 @@ from shelfcast.llm.arrays import join_lists, lists_of, offsets_of
 from shelfcast.llm.execution import bounded_batches, step
 from shelfcast.llm.lexicon import Lexicon, compile_lexicon
 from shelfcast.llm.vocabulary import Vocabulary, WordSplitter
-from shelfcast.scratch import scratch_folder
-from shelfcast.storage import files
 
 MAX_LEXICON_WORD_BYTES = 48
 
@@ -90,11 +90,22 @@ def _most_frequent(counts: DataFrame, max_words: int) -> list[bytes]:
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """A vocabulary, and the name of a lexicon file that the session's executors have."""
+    """A vocabulary, and the broadcast contents of a lexicon file with a name to keep it under."""
 
     vocabulary: Vocabulary
+    lexicon: Broadcast
     lexicon_name: str
 
+    def _mapped_lexicon(self) -> Lexicon:
+        """The lexicon, from a file that the first task on each executor puts into its folder."""
+        path = Path(SparkFiles.getRootDirectory(), self.lexicon_name)
+        if not path.exists():
+            path.parent.mkdir(parents=True, exist_ok=True)
+            draft = path.with_suffix(f".{uuid.uuid4().hex}")
+            draft.write_bytes(self.lexicon.value)
+            draft.replace(path)
+        return Lexicon(str(path))
+
     def _word_ids(self, words: pa.Array, lexicon: Lexicon) -> pa.ListArray:
         known, listed = lexicon.look_up(words)
         unseen = words.filter(~known).cast(pa.binary()).to_pylist()
@@ -110,7 +121,7 @@ class BytePairCodec:
         """
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            lexicon = Lexicon(SparkFiles.get(self.lexicon_name))
+            lexicon = self._mapped_lexicon()
             for batch in batches:
                 for texts in bounded_batches(batch):
                     pieces, words = _split(texts, self.vocabulary.splitter)
@@ -144,8 +155,6 @@ def codec_for_corpus(
     """A codec whose lexicon holds up to ``max_words`` of the most frequent words of ``docs``."""
     spark, vocabulary = docs.sparkSession, Vocabulary(tokenizer_path)
     words = _most_frequent(word_counts(docs, vocabulary, text_col), max_words)
-    name = f"lexicon-{uuid.uuid4().hex}.arrow"
-    path = f"{scratch_folder(spark, 'lexicon')}/{name}"
-    files.create(spark, path, compile_lexicon({word: vocabulary.merge(word) for word in words}))
-    spark.sparkContext.addFile(path)
-    return BytePairCodec(vocabulary, name)
+    content = compile_lexicon({word: vocabulary.merge(word) for word in words})
+    name = f"lexicon-{hashlib.sha256(content).hexdigest()}.arrow"
+    return BytePairCodec(vocabulary, spark.sparkContext.broadcast(content), name)
