@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from shelfcast.llm.execution import counted_step, step
 from shelfcast.llm.selection import row_key, rows_with_keys
 
-# One bit of a long for each.
 SALTS = 64
 
+# The rows of a group learn of their winner in this many tasks, one for each bit of a long.
+_LANES = 64
+
 
 def single_spaced(text: Column) -> Column:
     """``text`` with every run of ASCII white space replaced by one space."""
@@ -28,22 +30,25 @@ def sha256(content: Column) -> Column:
 
 
 def _winners(rows: DataFrame) -> DataFrame:
-    """A row per content, with its smallest id, its copies, and the salts that they fall on."""
-    # The partial step of this aggregation is the local stage: it runs before any shuffle.
-    salt_winners = rows.groupBy("digest", "salt", "content").agg(
-        F.min("id").alias("keep_id"), F.count("*").alias("group_size")
+    """A row per content, with its smallest id, its copies, and the lanes that they are in."""
+    # The rows of a task share a salt, so the partial step of this aggregation is the local stage.
+    salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
+    salt_winners = salted.groupBy("digest", "salt", "content").agg(
+        F.min("id").alias("keep_id"),
+        F.count("*").alias("group_size"),
+        F.expr("bit_or(shiftleft(1L, lane)) AS lanes"),
     )
     return salt_winners.groupBy("digest", "content").agg(
         F.min("keep_id").alias("keep_id"),
         F.sum("group_size").alias("group_size"),
-        F.expr("bit_or(shiftleft(1L, salt)) AS salts"),
+        F.bit_or("lanes").alias("lanes"),
     )
 
 
-def _per_salt(winners: DataFrame) -> DataFrame:
-    """Each winner once for every salt that has copies of it, so that they can meet apart."""
-    used = f"filter(sequence(0, {SALTS - 1}), salt -> getbit(salts, salt) = 1)"
-    return winners.withColumn("salt", F.explode(F.expr(used))).drop("salts")
+def _per_lane(winners: DataFrame) -> DataFrame:
+    """Each winner once for every lane that has copies of it."""
+    used = f"filter(sequence(0, {_LANES - 1}), lane -> getbit(lanes, lane) = 1)"
+    return winners.withColumn("lane", F.explode(F.expr(used))).drop("lanes")
 
 
 def _with_winners(rows: DataFrame) -> DataFrame:
@@ -56,10 +61,10 @@ def _with_winners(rows: DataFrame) -> DataFrame:
     shared = winners.groupBy("digest").count().where("count > 1").select("digest")
     collisions, count = counted_step(shared, "digest-collisions")
     if not count:
-        return rows.join(_per_salt(winners), ["digest", "salt"])
-    plain = rows.join(_per_salt(winners.join(collisions, "digest", "anti")), ["digest", "salt"])
+        return rows.join(_per_lane(winners), ["digest", "lane"])
+    plain = rows.join(_per_lane(winners.join(collisions, "digest", "anti")), ["digest", "lane"])
     colliding = rows.join(collisions, "digest", "semi")
-    resolved = colliding.join(_per_salt(_winners(colliding)), ["digest", "salt", "content"])
+    resolved = colliding.join(_per_lane(_winners(colliding)), ["digest", "lane", "content"])
     return plain.unionByName(resolved)
 
 
@@ -82,7 +87,7 @@ def exact_duplicates(
         normalise(F.coalesce(text_col, F.lit(""))).alias("content"),
     )
     rows = contents.withColumns(
-        {"digest": digest(F.col("content")), "salt": F.pmod(F.hash("id"), F.lit(SALTS))}
+        {"digest": digest(F.col("content")), "lane": F.pmod(F.hash("id"), F.lit(_LANES))}
     )
     kept = F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
     return _with_winners(rows).select(
