@@ -53,10 +53,8 @@ def unescape(text: Column) -> Column:
 
 def content_part(part_type: str, **fields: Column) -> Column:
     """A part of this type with the given ``PART_FIELDS``, and null in the others."""
-    values = {"type": F.lit(part_type)} | fields
-    return F.struct(
-        *(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())
-    )
+    values = dict.fromkeys(PART_FIELDS, F.lit(None)) | {"type": F.lit(part_type)} | fields
+    return F.struct(*(value.cast(PART_FIELDS[name]).alias(name) for name, value in values.items()))
 
 
 class Flattened(NamedTuple):
@@ -110,9 +108,11 @@ class PartVisitor:
             return F.struct(F.lit(kind).alias("kind"), tokens.alias("tokens"), text.alias("text"))
 
         visited = as_struct("unknown", Flattened(F.lit(1)))
-        for kind in (name.removeprefix("visit_") for name in dir(self) if name.startswith("visit_")):
-            flat = as_struct(kind, getattr(self, f"visit_{kind}")(part))
-            visited = F.when(F.coalesce(part["type"], F.lit("text")) == kind, flat).otherwise(visited)
+        declared = F.coalesce(part["type"], F.lit("text"))
+        for rule in (name for name in dir(self) if name.startswith("visit_")):
+            kind = rule.removeprefix("visit_")
+            flat = as_struct(kind, getattr(self, rule)(part))
+            visited = F.when(declared == kind, flat).otherwise(visited)
         return visited
 
 
@@ -159,9 +159,9 @@ def format_conversations(
     """One training example per conversation, from rows of ``turn``, ``role`` and typed ``parts``.
 
     The columns are ``id_col``, ``segment``, ``formatted``, ``loss_spans`` (``start`` and ``length``
-    in code points of each text part of the ``learned_role``), ``attachments`` (in the order of their
-    placeholders) and ``n_tokens`` (of all parts, once expanded). An example is one row and must fit
-    a task. With ``segment_turns``, a conversation is cut at every multiple of that turn number into
+    in code points of each text part of the ``learned_role``), ``attachments`` (in placeholder
+    order) and ``n_tokens`` (of all parts, once expanded). An example is one row and must fit a
+    task. With ``segment_turns``, a conversation is cut at every multiple of that turn number into
     examples that are formatted apart, so it may have any length.
 
     Turns without a number come last. Ties are ordered by role and content, and repeated rows are

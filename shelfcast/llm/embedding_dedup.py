@@ -59,7 +59,7 @@ class SortedPasses:
 
 
 def _matrices(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the rows that have it and their vectors, scaled so that nothing overflows."""
+    """For each length, the rows that have it and their vectors, scaled against overflow."""
     lengths = vectors.value_lengths().to_numpy()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
@@ -86,8 +86,8 @@ def _sort_keys(passes: int, seed: int) -> Column:
 
 def _places(vectors: DataFrame, size: int, passes: int, search: SortedPasses) -> DataFrame:
     """Each vector's rank in every pass, with the first and last rank of its run."""
-    keys = vectors.select("slot", F.posexplode(_sort_keys(passes, search.seed)).alias("pass", "key"))
-    keys, order = step(keys, "sort-keys"), ("pass", "key", "slot")
+    per_pass = F.posexplode(_sort_keys(passes, search.seed)).alias("pass", "key")
+    keys, order = step(vectors.select("slot", per_pass), "sort-keys"), ("pass", "key", "slot")
     ordered = keys.repartitionByRange(shuffle_tasks(keys), *order).sortWithinPartitions(*order)
     numbered = step(ordered.withColumn("number", F.monotonically_increasing_id()), "sorted-keys")
 
@@ -99,9 +99,10 @@ def _places(vectors: DataFrame, size: int, passes: int, search: SortedPasses) ->
     rank = place - F.col("pass").cast("long") * size
     ranked = numbered.select("slot", "pass", rank.alias("rank"), run.alias("run"))
 
-    runs = ranked.groupBy("pass", "run").agg(F.expr("min(rank) AS low"), F.expr("max(rank) AS high"))
-    by_vector = ranked.join(step(runs, "key-runs"), ["pass", "run"]).groupBy("slot")
-    return by_vector.agg(F.expr("sort_array(collect_list(struct(pass, rank, low, high))) AS places"))
+    ends = F.min("rank").alias("low"), F.max("rank").alias("high")
+    runs = step(ranked.groupBy("pass", "run").agg(*ends), "key-runs")
+    places = F.sort_array(F.collect_list(F.struct("pass", "rank", "low", "high")))
+    return ranked.join(runs, ["pass", "run"]).groupBy("slot").agg(places.alias("places"))
 
 
 def _tiles(placed: DataFrame, numbers: tuple[int, ...], size: int, window: int) -> DataFrame:

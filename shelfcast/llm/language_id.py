@@ -137,7 +137,8 @@ class LanguageIdentifier:
         For a text that is null or has no letter, or if nothing was learned, both are ``und`` and
         the score is 0.
         """
-        return each_text(self._identify, utf8(text), "language string, nearest string, score double")
+        fields = "language string, nearest string, score double"
+        return each_text(self._identify, utf8(text), fields)
 
 
 def fit_language_identifier(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.execution import step
 from shelfcast.llm.license_templates import TEMPLATES
 from shelfcast.llm.selection import row_key
+from shelfcast.operators.partitioning import shuffle_tasks
 from shelfcast.session import small_frame
 
 SHINGLE_WORDS = 3
@@ -103,10 +104,10 @@ def _least_similarity(probe_size: int, min_containment: float) -> float:
 
 def _retrieved(cells: DataFrame, probes: DataFrame, banding: Banding) -> DataFrame:
     """The templates whose probes share a band with a window, and the cells they would then span."""
-    in_windows = cells.selectExpr("doc", "explode(array(cell - 1, cell)) AS window", "found.shingle")
-    windows = in_windows.groupBy("doc", "window").agg(
-        F.flatten(F.collect_list("shingle")).alias("shingles")
-    )
+    halves = cells.selectExpr("doc", "explode(array(cell - 1, cell)) AS window", "found.shingle")
+    # Windows are small but costly to sketch, so their tasks must not be merged by size.
+    by_window = halves.repartition(shuffle_tasks(cells), "doc", "window").groupBy("doc", "window")
+    windows = by_window.agg(F.flatten(F.collect_list("shingle")).alias("shingles"))
     band = F.explode(banding.keys("shingles")).alias("band")
     index = probes.select("template", "cells_before", "cells_after", band)
     hits = windows.select("doc", "window", band).join(F.broadcast(index), "band")

@@ -8,6 +8,8 @@ import xxhash
 
 from shelfcast.llm.arrays import changes, mix64
 
+SKETCH = "size long, digest binary, buckets array<long>"
+
 # Tries per empty bin that are looked up at once. Nearly always one of the first few succeeds.
 _TRIES_AT_ONCE = 16
 

@@ -1,9 +1,9 @@
 """Mixing the sources of a corpus by temperature, within a budget of tokens.
 
 A source's weight is its share of the tokens raised to an exponent between 0 (all sources alike) and
-1 (as they are), normalised. Its documents are hashed into blocks, and each epoch reads the blocks in
-a new random order until the source's part of the budget is spent. Only the small table of blocks is
-ordered, so a source of any size is spread over many tasks.
+1 (as they are), normalised. Its documents are hashed into blocks, and each epoch reads the blocks
+in a new random order until the source's part of the budget is spent. Only the small table of blocks
+is ordered, so a source of any size is spread over many tasks.
 """
 
 import math
@@ -24,7 +24,7 @@ _SHELF_BITS = 10
 
 
 def _last_true(holds: Callable[[float], bool], start: float, end: float) -> float:
-    """The value nearest ``end`` at which a condition still holds, given that it does at ``start``."""
+    """The value nearest ``end`` that meets a condition which holds at ``start``."""
     if holds(end):
         return end
     for _ in range(_BISECTIONS):
@@ -38,8 +38,8 @@ class Temperature:
     """What a mixture is to achieve.
 
     ``entropy`` is the least entropy of the weights, as a share of that of equal weights. No source
-    is read more than ``max_epochs`` times; where the two conflict, this limit wins. ``budget`` is in
-    tokens, and by default the size of the corpus.
+    is read more than ``max_epochs`` times; where the two conflict, this limit wins. ``budget`` is
+    in tokens, and by default the size of the corpus.
     """
 
     entropy: float = 0.95
@@ -55,7 +55,7 @@ class Temperature:
         total = float(sources @ tokens)
         budget = total if self.budget is None else self.budget
         if budget > self.max_epochs * total:
-            raise ValueError(f"{total:.0f} tokens can't fill the budget in {self.max_epochs} epochs")
+            raise ValueError(f"the corpus can't fill the budget in {self.max_epochs} epochs")
 
         def weights(exponent: float) -> np.ndarray:
             raised = (tokens / total) ** exponent
@@ -114,6 +114,7 @@ def mix_sources(
     temperature: Temperature = Temperature(),
     id_col: str = "doc_id",
     source_col: str = "source",
+    text_col: str = "text",
     tokens: Column | None = None,
     *,
     columns: Sequence[str] = ("*",),
@@ -127,17 +128,17 @@ def mix_sources(
     source stops before the first document that would exceed its quota, so the budget is never
     passed, and two documents of a source differ by at most one reading.
 
-    ``tokens`` defaults to :func:`word_tokens` of ``text``; a count that is null or below one is
+    ``tokens`` defaults to :func:`word_tokens` of the text; a count that is null or below one is
     one. Null is a source of its own. Repeated rows and rows without an id are documents like any
     other. The same ``seed`` gives the same mixture however the rows are partitioned.
     """
-    size = F.greatest((word_tokens("text") if tokens is None else tokens).cast("long"), F.lit(1))
+    size = word_tokens(text_col) if tokens is None else tokens.cast("long")
     rows = docs.select(
         F.struct(*columns).alias("doc"),
         F.coalesce(F.concat(F.lit(":"), F.col(source_col)), F.lit("")).alias("source"),
-        F.xxhash64(id_col, F.lit(seed)).alias("draw"),
-        size.alias("n_tokens"),
-    ).withColumn("draw", F.xxhash64("draw", "n_tokens"))
+        F.xxhash64(id_col, text_col, F.lit(seed)).alias("draw"),
+        F.greatest(size, F.lit(1)).alias("n_tokens"),
+    )
     sizes = step(rows.drop("doc"), "document-sizes")
     totals = sizes.groupBy("source").agg(F.sum("n_tokens").alias("total"))
     totals, sources = counted_step(totals, "source-totals")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.execution import counted_step, each_text, step, utf8
-from shelfcast.llm.minhash import MinHasher
+from shelfcast.llm.minhash import SKETCH, MinHasher
 from shelfcast.llm.selection import row_key, rows_with_keys
 from shelfcast.llm.set_tiles import links_within, reaches
 from shelfcast.operators.lookup import sieve
@@ -26,7 +26,8 @@ def _contested(members: DataFrame) -> tuple[DataFrame, int]:
         F.min("doc").alias("hub"), F.expr("min(component) < max(component) AS contested")
     )
     hubs = step(buckets.where("contested").drop("contested"), "bucket-hubs")
-    return counted_step(sieve(members.drop("hub"), hubs, ["bucket"]).join(hubs, "bucket"), "members")
+    likely = sieve(members.drop("hub"), hubs, ["bucket"])
+    return counted_step(likely.join(hubs, "bucket"), "members")
 
 
 def _shingle_sets(texts: DataFrame, members: DataFrame, hasher: MinHasher) -> DataFrame:
@@ -113,7 +114,7 @@ def near_duplicates(
         utf8(text_col).alias("text"),
         row_key(id_col, text_col).alias("row_key"),
     )
-    sketch = each_text(hasher.sketch, F.col("text"), "size long, digest binary, buckets array<long>")
+    sketch = each_text(hasher.sketch, F.col("text"), SKETCH)
     sketched = texts.select("doc", "row_key", sketch.alias("sketch"))
     sketches = step(sketched.select("doc", "row_key", "sketch.*"), "sketches")
 

@@ -64,8 +64,8 @@ class _Dictionaries:
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        dictionaries = map(zstandard.ZstdCompressionDict, (self.bad, self.good))
-        return [zstandard.ZstdCompressor(_LEVEL, data, write_dict_id=False) for data in dictionaries]
+        both = map(zstandard.ZstdCompressionDict, (self.bad, self.good))
+        return [zstandard.ZstdCompressor(_LEVEL, data, write_dict_id=False) for data in both]
 
     def evidence(self, text: bytes) -> tuple[float, float, float]:
         """A constant, the good dictionary's saving per byte, and how short the text is."""
@@ -133,7 +133,7 @@ class QualityClassifier:
         return float(_sigmoid(np.dot(self.weights, self.dictionaries.evidence(text))))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is good. Null and empty texts score as short ones do."""
+        """The probability that a whole text is good. Null and empty texts count as very short."""
         return each_text(self._score, utf8(text), "double")
 
 

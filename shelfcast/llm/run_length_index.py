@@ -1,7 +1,7 @@
 """A run-length Burrows-Wheeler index of the passages that one task holds.
 
 The transform is kept as runs of equal symbols, and the suffix array only at the ends of the runs
-(Gagie, Navarro and Prezza, 2018). The more the passages repeat each other, the fewer runs there are.
+(Gagie, Navarro and Prezza, 2018). The more the passages repeat each other, the fewer the runs.
 """
 
 from collections.abc import Sequence

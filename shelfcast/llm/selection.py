@@ -33,7 +33,9 @@ def _lowest_draws(labels: DataFrame, limit: int) -> DataFrame:
     return low.withColumn("place", place).where(F.col("place") <= limit).drop("place", "count")
 
 
-def training_sample(texts: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -> DataFrame:
+def training_sample(
+    texts: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int
+) -> DataFrame:
     """A repeatable random sample of ``texts`` (id, text) for each of ``labels`` (id, label).
 
     The result (label, draw, text) has at most ``max_docs`` whole texts and ``max_bytes`` per label,

@@ -66,9 +66,10 @@ def links_within(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
         F.expr(f"ceil((sum(weight) - max(weight)) / {BLOCK_SHINGLES}) AS outside"),
     )
     # The blocks of the largest class are numbered last, and don't meet each other.
+    own = "if(component = largest, outside + pmod(hash(doc), inside), pmod(hash(doc), outside))"
     placed = groups.join(step(blocks, "group-blocks"), "hub").selectExpr(
         *groups.columns,
-        "if(component = largest, outside + pmod(hash(doc), inside), pmod(hash(doc), outside)) AS own",
+        f"{own} AS own",
         "if(component = largest, outside, outside + inside) AS partners",
     )
     tiles = placed.join(sets, "doc").selectExpr("*", "explode(sequence(0, partners - 1)) AS other")

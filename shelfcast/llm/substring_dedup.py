@@ -12,8 +12,8 @@ them. So text is first sent where its matches are:
    statistics, and marks the long matches with earlier documents.
 4. The marked spans return to their chunks and are cut out.
 
-Hashes only decide where text goes. Whether it matches is decided on its bytes. All that a chunk and a
-bucket of anchors or homes exchange travels as one row.
+Hashes only decide where text goes. Whether it matches is decided on its bytes. All that a chunk and
+a bucket of anchors or homes exchange travels as one row.
 """
 
 import math
@@ -213,7 +213,8 @@ class _Search:
             parcels[(home >> 1) % self.buckets].append((home, text, places))
         for bucket, parcel in parcels.items():
             homes, texts, places = zip(*parcel)
-            rows.append((chunk_id, bucket, homes, texts, [*map(len, places)], *zip(*chain(*places))))
+            ranks, starts = zip(*chain.from_iterable(places))
+            rows.append((chunk_id, bucket, homes, texts, list(map(len, places)), ranks, starts))
         return pa.table(_batch(rows, _PASSAGES))
 
     def mark(self, parcels: Batches) -> Batches:
@@ -266,7 +267,8 @@ def remove_repeated_substrings(
         raise ValueError(f"min_bytes must be at least {WORD_BYTES}")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), utf8(text_col).alias("text"))
     size = texts.agg(F.sum(F.length("text") + min_bytes)).first()[0] or 0
-    count = max(math.ceil(size / chunk_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    count = max(math.ceil(size / chunk_bytes), 2 * cores)
     tasks = max(shuffle_tasks(docs), count // _MAX_CHUNKS_PER_TASK)
     search = _Search(min_bytes, count, max_load, index_bytes)
 

@@ -65,7 +65,7 @@ class WordSplitter:
                 yield self._word.findall(composed.lower())
 
     def _split_by_library(self, piece: str) -> Iterator[str]:
-        """For recent characters, Python's Unicode tables may differ from those of ``tokenizers``."""
+        """For recent characters, Python's Unicode tables may differ from the library's."""
         for number, part in enumerate(self._special.split(piece)):
             if number % 2:
                 yield part

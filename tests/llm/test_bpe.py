@@ -39,7 +39,8 @@ def test_the_query_digests_what_the_library_gives(spark, sample_dir, library):
     expected = []
     for doc, text in table_rows(sample_dir, "documents", "doc_id", "text"):
         ids, decoded = round_trip(library, text)
-        digests = [hashlib.sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), decoded)]
+        listed = " ".join(map(str, ids))
+        digests = [hashlib.sha256(part.encode()).hexdigest() for part in (listed, decoded)]
         expected.append((doc, len(ids), *digests))
     assert_rows(token_round_trip(spark, sample_dir), expected)
 

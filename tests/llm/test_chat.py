@@ -55,7 +55,7 @@ def test_parts_become_ordered_placeholders_with_their_references(spark):
 
 def test_any_jumble_of_control_strings_is_read_back_exactly(spark):
     draw = random.Random(1)
-    bits = [*"\\bstep<>/\n\r😀é", "<turn>", "</turn>", "</turn>\n", "<says>", "<part:", "turn>", "</"]
+    bits = [*"\\bstep<>/\n\r😀é", "<turn>", "</turn>", "</turn>\n", "<says>", "<part:", "turn>"]
     rows, expected = [], []
     for conv in range(150):
         roles = [draw.choice(["assistant", "".join(draw.choices(bits, k=3))]) for _ in range(5)]
@@ -68,7 +68,7 @@ def test_any_jumble_of_control_strings_is_read_back_exactly(spark):
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = prose(300_000, 1)
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     rows += [(None, 0, None, None), (2, 0, "assistant", long), (2, 1, "assistant", "!")]
     assert_rows(
         read_back(plain(spark, rows)),

@@ -38,8 +38,8 @@ def test_the_query_gives_the_classes_of_all_pairs(spark, sample_dir):
 
 def test_a_crowd_far_wider_than_the_window_has_each_link_counted_once(spark):
     rows = planted_rows(0.1)
-    found = similar_vectors(embeddings(spark, rows), search=SortedPasses(window=8, passes_at_once=8))
-    assert_rows(found, by_all_pairs(rows))
+    search = SortedPasses(window=8, passes_at_once=8)
+    assert_rows(similar_vectors(embeddings(spark, rows), search=search), by_all_pairs(rows))
 
 
 def test_pairs_at_the_threshold_are_recalled_and_none_below_it_links(spark):

@@ -54,11 +54,12 @@ def test_containment_is_the_exact_share_of_the_shingles(spark):
 def test_odd_rows_and_scattered_words(spark):
     apart = f" {prose(100, 4)} ".join(["released under the", "under the mit", "the mit license"])
     two = f"All rights reserved. {prose(200_000, 5)} Released under\nthe MIT license"
-    rows = [(1, None), (2, ""), (3, apart), (4, two), (4, two), (4, "CC BY 4.0"), (None, "CC BY 4.0")]
-    both = ["All-Rights-Reserved", "MIT"]
+    rows = [(1, None), (2, ""), (3, apart), (4, two), (4, two)]
+    rows += [(4, "CC BY 4.0"), (None, "CC BY 4.0")]
+    both, other = ["All-Rights-Reserved", "MIT"], ["CC-BY-4.0"]
     assert_rows(
         scan_licenses(documents(spark, rows)).select("doc_id", "notices.license"),
-        [(1, []), (2, []), (3, []), (4, both), (4, both), (4, ["CC-BY-4.0"]), (None, ["CC-BY-4.0"])],
+        [(1, []), (2, []), (3, []), (4, both), (4, both), (4, other), (None, other)],
     )
 
 

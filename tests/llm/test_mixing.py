@@ -64,7 +64,8 @@ def test_at_its_natural_weights_a_corpus_of_odd_rows_is_read_once(spark):
     mixture = mix_sources(docs, Temperature(entropy=0))
     assert mixture.select("doc.*").columns == docs.columns
     expected = [(*row, len((row[1] or "").split()) + 1, 0) for row in rows]
-    assert_rows(mixture.select("doc.doc_id", "doc.text", "doc.source", "n_tokens", "epoch"), expected)
+    read = mixture.select("doc.doc_id", "doc.text", "doc.source", "n_tokens", "epoch")
+    assert_rows(read, expected)
 
 
 def test_token_counts_can_come_from_a_column(spark):

@@ -19,7 +19,8 @@ def junk(words: int, seed: int) -> str:
 def scores(spark, training: list[tuple], texts: list[str | None]) -> list[float]:
     """Train on (doc_id, text, quality) and score ``texts``."""
     docs = documents(spark, training, "quality int")
-    classifier = fit_quality_classifier(docs, with_clashing_columns(docs.select("doc_id", "quality")))
+    labels = with_clashing_columns(docs.select("doc_id", "quality"))
+    classifier = fit_quality_classifier(docs, labels)
     scored = documents(spark, enumerate(texts)).select("doc_id", classifier.score("text"))
     return [score for _, score in sorted(rows_of(scored))]
 

@@ -29,7 +29,8 @@ def by_all_windows(rows: list[tuple], width: int) -> list[tuple]:
                 fresh.add(window := data[at : at + width])
                 if window in seen:
                     covered[at : at + width] = b"\1" * width
-            spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", covered)]
+            runs = re.finditer(b"\1+", covered)
+            spans = [{"start": run.start(), "end": run.end()} for run in runs]
             kept = bytes(byte for byte, gone in zip(data, covered) if not gone)
             results.append((doc, len(data), spans, kept))
         seen |= fresh
