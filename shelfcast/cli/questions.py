@@ -110,4 +110,5 @@ def show(spark: SparkSession, args: Namespace) -> dict:
     table = (DayTable if is_by_day else Table)(spark, args.table)
     rows = table.read()
     rows.show(args.rows, truncate=False)
-    return {"rows": rows.count(), "unused_folders": table.folder.unused_locations()}
+    unused = (table if is_by_day else table.folder).unused_locations()
+    return {"rows": rows.count(), "unused_folders": unused}

@@ -55,7 +55,7 @@ def _feed(alerts: DataFrame) -> DataFrame:
 def _sorted_points(points: DataFrame, history_rows: int, largest_series: int) -> DataFrame:
     """Deal the points out by series, and flag the last of each line in each share.
 
-    Series are cut into as many shares as the largest needs, so no task gets more than a file's worth.
+    Series are cut into as many shares as the largest needs to fit a file.
     """
     shares = math.ceil(largest_series / POINTS_PER_FILE)
     files = max(shares, math.ceil(history_rows / (STORE_BUCKETS * POINTS_PER_FILE)))

@@ -1,4 +1,4 @@
-"""Batch alerting on forecasts that already exist.
+"""Batch alerting on forecasts that already exist, against baselines or against the stock.
 
 Thresholds and baselines can then be changed, or another method's forecasts judged, without training
 again.
@@ -15,6 +15,8 @@ from shelfcast.operators.features import PERIOD_START
 from shelfcast.operators.stock import cover_alerts
 from shelfcast.storage.alert_store import AlertStore
 
+SHORTFALL_MESSAGE = "Stock runs out: %.1f units short of the forecast."
+
 
 def publish_demand_alerts(
     history: DataFrame,
@@ -34,11 +36,13 @@ def publish_demand_alerts(
     return {"alerts": AlertStore(history.sparkSession, alerts_path).batch.replace(alerts)}
 
 
-def publish_stock_alerts(stock: DataFrame, forecasts: DataFrame, alerts_path: str) -> dict[str, int]:
+def publish_stock_alerts(
+    stock: DataFrame, forecasts: DataFrame, alerts_path: str
+) -> dict[str, int]:
     """Replace the stock alerts with the series that typed forecasts would sell out, even with none.
 
     The store's other alerts are not touched.
     """
-    message = F.format_string("Stock runs out: %.1f units short of the forecast.", "shortfall_units")
+    message = F.format_string(SHORTFALL_MESSAGE, "shortfall_units")
     alerts = cover_alerts(stock, forecasts).withColumn("message", message)
     return {"stock_alerts": AlertStore(stock.sparkSession, alerts_path).stock.replace(alerts)}

@@ -107,4 +107,5 @@ def _days_of_periods(
     wanted = wanted.select(*SERIES, table.grain.partition(F.col("period")).alias(PARTITION))
     wanted, seen = materialize_observed(wanted, "periods", partitions=F.collect_set(PARTITION))
     stored = table.with_partition(table.read_partitions(seen["partitions"]))
-    return sieve(stored, wanted, wanted.columns).join(wanted, wanted.columns, "semi").drop(PARTITION)
+    key = [*SERIES, PARTITION]
+    return sieve(stored, wanted, key).join(wanted, key, "semi").drop(PARTITION)

@@ -18,7 +18,7 @@ HELD_OUT_DAYS = 28
 
 
 def error_percentiles(errors: DataFrame, lower: int, upper: int) -> DataFrame:
-    """Per family, two exact percentiles by nearest rank of ``error``, each seen ``row_count`` times.
+    """Per family, two nearest-rank percentiles of ``error``, each seen ``row_count`` times.
 
     The ranks are running totals, so a family of any size is never gathered in one task.
     """

@@ -10,7 +10,7 @@ from shelfcast.operators.partitioning import HotKeys, broadcast_if_few, is_few
 from shelfcast.scratch import materialize_observed
 
 # A sieve is a broadcast table of at most this many numbers.
-SIEVE_SLOTS = 1 << 22
+SIEVE_SLOTS = 1 << 21
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

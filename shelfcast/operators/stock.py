@@ -46,10 +46,12 @@ def cover_alerts(stock: DataFrame, forecasts: DataFrame) -> DataFrame:
     return by_series.dropna(subset="alert_date").withColumn("shortfall_units", shortfall)
 
 
-def lost_sales(stock: DataFrame, history: DataFrame, rules: DemandRules = DemandRules()) -> DataFrame:
+def lost_sales(
+    stock: DataFrame, history: DataFrame, rules: DemandRules = DemandRules()
+) -> DataFrame:
     """For each day that a series closed without stock, the units by which it missed its baseline.
 
-    The baseline is the mean of its last seven selling days that weren't stock-outs, however far back.
+    The baseline is the mean of its last seven days with sales and stock, however far back.
     ``looks_like_drop`` marks the days that the drop rule would blame on falling demand.
     """
     counts = usable_counts(stock).withColumnRenamed("stock_date", "sale_date")

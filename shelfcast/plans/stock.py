@@ -10,7 +10,9 @@ from shelfcast.sources.documents import read_forecasts
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.alert_store import AlertStore
 
-_COUNTS = "counts AS (SELECT * FROM stock_levels WHERE COLUMNS(*) IS NOT NULL AND isfinite(on_hand))"
+_COUNTS = """counts AS (
+    SELECT * FROM stock_levels WHERE COLUMNS(*) IS NOT NULL AND isfinite(on_hand)
+)"""
 
 
 def stock_cover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

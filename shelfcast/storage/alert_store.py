@@ -17,8 +17,8 @@ _SCHEMA = (
 class AlertStore:
     """A table for each kind of writer, so that none can disturb another's alerts.
 
-    Each forecast run replaces ``batch``, and each stock check ``stock``. ``realtime`` is upserted by
-    product, store and window. ``documents`` holds older alerts as they were stored.
+    Each forecast run replaces ``batch``, and each stock check ``stock``. ``realtime`` is upserted
+    by product, store and window. ``documents`` holds older alerts as they were stored.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -12,6 +12,7 @@ from shelfcast.operators.keyed import newest
 from shelfcast.schemas import SERIES_DAY
 from shelfcast.scratch import materialize_observed, observed
 from shelfcast.session import empty_frame
+from shelfcast.storage import files
 from shelfcast.storage.versions import VersionedFolder
 
 PARTITION = "day_partition"
@@ -136,6 +137,17 @@ class DayTable:
             self.folder.discard(part)
         return touched["rows"]
 
+    def unused_locations(self) -> list[str]:
+        """The superseded subfolders and partitions, for a retention policy to expire."""
+        in_use = {f"{part}/{PARTITION}={number}" for number, part in self._homes().items()}
+        written = (
+            f"{part}/{name}"
+            for part in self._commit["parts"]
+            for name in files.matching_names(self.spark, self.folder.location(f"{part}/*=*"))
+        )
+        superseded = [self.folder.location(name) for name in written if name not in in_use]
+        return self.folder.unused_locations() + superseded
+
     def _write(self, arranged: DataFrame) -> str:
         part = self.folder.new_part()
         in_order = arranged.sortWithinPartitions(*_FILE_ORDER)

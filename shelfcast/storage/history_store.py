@@ -39,7 +39,8 @@ class HistoryStore:
         """
         incoming = empty_frame(self.spark, _SCHEMA).unionByName(revisions, allowMissingColumns=True)
         origin = {"loaded": F.isnull("delivered_at"), "exported": F.isnotnull("file_name")}
-        return self.table.merge(incoming.withColumns(origin), _PRECEDENCE, loaded=F.bool_or("loaded"))
+        rows = incoming.withColumns(origin)
+        return self.table.merge(rows, _PRECEDENCE, loaded=F.bool_or("loaded"))
 
     def read(self, store: int | None = None) -> DataFrame:
         """The stored days of all stores or of one, each with a ``status``.

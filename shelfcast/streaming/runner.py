@@ -95,7 +95,8 @@ def start_batches(
         with passing_scratch(batch.sparkSession):
             handle(batch, batch_id)
 
-    return _start(rows, rows.writeStream.outputMode("update").foreachBatch(handle_and_free), options)
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_free)
+    return _start(rows, writer, options)
 
 
 def start_upserts(

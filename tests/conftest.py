@@ -67,7 +67,7 @@ def small_tasks(spark, monkeypatch):
 
 @pytest.fixture
 def large_plans(spark, monkeypatch):
-    """Plan as for large tables: nothing is broadcast unasked, and every input is probed for skew."""
+    """Plan as for large tables: broadcast nothing unasked, and probe every input for skew."""
     monkeypatch.setattr(partitioning, "_BYTES_PER_ROW", 0)
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

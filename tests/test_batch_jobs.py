@@ -152,8 +152,8 @@ def test_a_second_extract_takes_the_place_of_the_first(spark, run, tmp_path):
 def test_an_export_corrects_the_first_history_whatever_their_ids(spark, run, tmp_path):
     paths = {"store": tmp_path / "store"}
     first = deliver(tmp_path / "history", "sales_history", [(500, day(1), 1, "TEA", 1.0, 0)])
-    no_updates = deliver(tmp_path / "batch", "sales_updates", [])
-    run("merge-updates", updates=no_updates, initial_history=first, quarantine=tmp_path / "q", **paths)
+    batch = deliver(tmp_path / "batch", "sales_updates", [])
+    run("merge-updates", updates=batch, initial_history=first, quarantine=tmp_path / "q", **paths)
     lines = deliver(tmp_path / "lines", "sales_csv_lines", [(2, "a.csv", f"1,{day(1)},1,TEA,99,0")])
     run("load-history", lines=lines, quarantine=tmp_path / "bad-lines", **paths)
     assert rows_of(HistoryStore(spark, str(paths["store"])).read(), "sales") == [(99.0,)]
@@ -275,7 +275,8 @@ def test_stock_alerts_replace_only_each_other(spark, run, tmp_path):
     ):
         stock = deliver(tmp_path / "stock", "stock_levels", [(number, day(1), 1, "TEA", units)])
         assert run("stock-alerts", stock=stock, **paths) == {"stock_alerts": len(alerts)}
-        assert_rows(AlertStore(spark, str(paths["alerts"])).read().select("message"), surges + alerts)
+        stored = AlertStore(spark, str(paths["alerts"])).read()
+        assert_rows(stored.select("message"), surges + alerts)
 
 
 def test_an_unreadable_history_is_passed_over_only_on_request(run, tmp_path):
@@ -293,7 +294,7 @@ def test_the_latest_rows_are_right_however_series_are_cut(
     spark, run, tmp_path, awkward_dir, monkeypatch, points_per_file
 ):
     monkeypatch.setattr(dashboard_job, "POINTS_PER_FILE", points_per_file)
-    tables = {"history": "sales_history", "forecasts": "stored_forecasts", "alerts": "stored_alerts"}
+    tables = dict(history="sales_history", forecasts="stored_forecasts", alerts="stored_alerts")
     inputs = {option: f"{awkward_dir}/{name}.parquet" for option, name in tables.items()}
     run("dashboard", **inputs, output=tmp_path)
     expected = series_latest_rows(spark, awkward_dir)

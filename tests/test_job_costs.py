@@ -77,6 +77,8 @@ def test_a_merge_neither_reads_nor_rewrites_untouched_partitions(spark, tmp_path
     replaced = before - set(stored.inputFiles())
     touched_rows = spark.read.parquet(*replaced).count()
     assert len({Path(name).parent for name in replaced}) == 2
+    unused = HistoryStore(spark, path).table.unused_locations()
+    assert {f"file://{folder}" for folder in unused} == {n.rpartition("/")[0] for n in replaced}
     assert cost.read < 2.1 * touched_rows and cost.shuffled < 1.1 * touched_rows
     assert "Exchange" not in physical_plan(stored) and "Join" not in physical_plan(stored)
     assert (stored.count(), stored.where("sales = 77").count()) == (ROWS, 2 * FAMILIES)

@@ -10,6 +10,7 @@ from shelfcast.operators import alerts, hindsight, restock, stock
 from shelfcast.operators.daily import daily_totals
 from shelfcast.operators.features import period_baselines
 from shelfcast.operators.revisions import audit_corrections
+from shelfcast.sources.documents import typed_forecasts
 from tests.helpers import NAN, assert_rows, day, frame, history, second
 
 
@@ -20,9 +21,8 @@ def tea(spark, *sold, store=1):
 
 def forecasts(spark, *rows):
     """Typed tea forecasts from (store, day number, prediction), stored in this order."""
-    schema = "doc_id string, store_nbr long, family string, forecast_date date, predicted_sales double"
-    documents = [(f"{n:03}", store, "TEA", day(d), units) for n, (store, d, units) in enumerate(rows)]
-    return frame(spark, schema, documents)
+    stored = [(f"{n:03}", s, "TEA", str(day(d)), units) for n, (s, d, units) in enumerate(rows)]
+    return typed_forecasts(frame(spark, "stored_forecasts", stored))
 
 
 def counts(spark, *rows):
@@ -78,8 +78,9 @@ def test_an_alert_is_a_hit_if_its_day_broke_its_own_rule(spark):
     raised = [(2, "SPIKE"), (3, "SPIKE"), (3, "SPIKE"), (9, "SPIKE"), (4, "DROP"), (9, "RESTOCK")]
     schema = "store_nbr long, family string, alert_date date, alert_type string"
     stored = frame(spark, schema, [(1, "TEA", day(n), kind) for n, kind in raised])
+    sales = tea(spark, (1, 100), (2, 130), (3, 150), (4, 80))
     assert_rows(
-        hindsight.hit_rates(stored, tea(spark, (1, 100), (2, 130), (3, 150), (4, 80))).drop("family"),
+        hindsight.hit_rates(stored, sales).drop("family"),
         [("SPIKE", 3, 2, 1, 0.5), ("DROP", 1, 1, 1, 1.0), ("RESTOCK", 1, 0, 0, None)],
     )
 
