@@ -9,6 +9,7 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ from shelfcast.llm.vocabulary import Vocabulary, WordSplitter
 
 MAX_LEXICON_WORD_BYTES = 48
 
+Arrays = Iterator[pa.Array]
+
 
 class _Distinct(NamedTuple):
     """Lists of strings, as their distinct ``values`` and the numbers of those in each list."""
@@ -64,11 +67,10 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text")
     splitter = vocabulary.splitter
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in bounded_batches(batch.column(0)):
-                pieces, words = _split(texts, splitter)
-                counts = words.count(pieces.count(np.ones(len(texts))))
-                yield pa.record_batch({"word": words.values, "count": counts.astype(np.int64)})
+        for texts in chain.from_iterable(bounded_batches(batch["text"]) for batch in batches):
+            pieces, words = _split(texts, splitter)
+            counts = words.count(pieces.count(np.ones(len(texts))))
+            yield pa.record_batch({"word": words.values, "count": counts.astype(np.int64)})
 
     partial = docs.select(_readable(text_col).alias("text")).mapInArrow(
         count, "word string, count long"
@@ -113,6 +115,18 @@ class BytePairCodec:
         places = np.where(known, np.cumsum(known), len(listed) + np.cumsum(~known)) - 1
         return pa.concat_arrays([listed, merged]).take(places)
 
+    def _encode(self, batches: Arrays) -> Arrays:
+        lexicon = self._mapped_lexicon()
+        for texts in chain.from_iterable(map(bounded_batches, batches)):
+            pieces, words = _split(texts, self.vocabulary.splitter)
+            yield pieces.gather(words.gather(self._word_ids(words.values, lexicon)))
+
+    def _decode(self, ids: pa.ListArray) -> pa.Array:
+        tokens, numbers = self.vocabulary.tokens, ids.flatten()
+        known = pc.is_in(numbers, pc.indices_nonzero(tokens.is_valid()).cast(numbers.type))
+        cuts = offsets_of(known.to_numpy(False))[offsets_of(ids.value_lengths())]
+        return pc.binary_join(lists_of(tokens.take(numbers.filter(known)), cuts), " ")
+
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text, with nothing added, cut or padded.
 
@@ -120,12 +134,8 @@ class BytePairCodec:
         bytes that aren't UTF-8 count as U+FFFD.
         """
 
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            lexicon = self._mapped_lexicon()
-            for batch in batches:
-                for texts in bounded_batches(batch):
-                    pieces, words = _split(texts, self.vocabulary.splitter)
-                    yield pieces.gather(words.gather(self._word_ids(words.values, lexicon)))
+        def encode(batches: Arrays) -> Arrays:
+            return self._encode(batches)
 
         return F.arrow_udf(encode, "array<int>")(_readable(text))
 
@@ -134,20 +144,21 @@ class BytePairCodec:
 
         Special tokens stay. Null and unknown ids are skipped, and a null list is empty.
         """
-        spellings = self.vocabulary.tokens
-
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = pa.array(spellings, pa.string())
-            assigned = pc.indices_nonzero(tokens.is_valid())
-            for batch in batches:
-                for lists in bounded_batches(batch):
-                    numbers = lists.flatten()
-                    known = pc.is_in(numbers, assigned.cast(numbers.type))
-                    cuts = offsets_of(known.to_numpy(False))[offsets_of(lists.value_lengths())]
-                    yield pc.binary_join(lists_of(tokens.take(numbers.filter(known)), cuts), " ")
+
+        def decode(batches: Arrays) -> Arrays:
+            return map(self._decode, chain.from_iterable(map(bounded_batches, batches)))
 
         return F.arrow_udf(decode, "string")(F.coalesce(ids, F.array()))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker."""
+
+        def round_trip(batches: Arrays) -> Arrays:
+            for ids in self._encode(batches):
+                yield pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
+
+        return F.arrow_udf(round_trip, "ids array<int>, decoded string")(_readable(text))
+
 
 def codec_for_corpus(
     docs: DataFrame, tokenizer_path: str, text_col: str = "text", max_words: int = 300_000

@@ -46,11 +46,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     docs = read_corpus_table(spark, data_dir)
     codec = codec_for_corpus(docs, tokenizer_path())
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    return docs.select("doc_id", codec.round_trip("text").alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        sha256(codec.decode("ids")).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        sha256(F.array_join(F.col("coded.ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        sha256(F.col("coded.decoded")).alias("decoded_sha256"),
     )
 
 

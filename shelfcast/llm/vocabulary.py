@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
+import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
@@ -88,7 +89,7 @@ class Vocabulary:
         self.splitter = WordSplitter(spec)
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         by_id = {number: token for token, number in (ids | added).items()}
-        self.tokens = [by_id.get(number) for number in range(max(by_id) + 1)]
+        self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.string())
         self._special_ids = {token.encode(): number for token, number in added.items()}
         symbols = sorted(_BYTE_OF_SYMBOL, key=_BYTE_OF_SYMBOL.get)
         self._inner_ids = [ids[symbol] for symbol in symbols]
