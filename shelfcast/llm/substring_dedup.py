@@ -43,14 +43,14 @@ _NO_HOME = 0
 _CROWDED = -1
 
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
-_ADDRESS = {"chunk": pa.int64(), "bucket": pa.int64(), "anchors": _INTS}
+_ADDRESS = {"chunk": pa.int32(), "bucket": pa.int32(), "anchors": _INTS}
 _REPORTS = pa.schema(_ADDRESS | {"bids": _INTS, "loads": _INTS, "shared": pa.list_(pa.bool_())})
 _REPLIES = pa.schema(_ADDRESS | {"homes": _INTS})
 _PASSAGES = pa.schema(
-    {"chunk": pa.int64(), "bucket": pa.int64(), "homes": _INTS, "texts": pa.list_(pa.binary())}
+    {"chunk": pa.int32(), "bucket": pa.int32(), "homes": _INTS, "texts": pa.list_(pa.binary())}
     | {"counts": _INTS, "ranks": _LONGS, "starts": _LONGS}
 )
-_SPANS = pa.schema({"chunk": pa.int64(), "starts": _LONGS, "ends": _LONGS})
+_SPANS = pa.schema({"chunk": pa.int32(), "starts": _LONGS, "ends": _LONGS})
 _RESULT = pa.schema(
     {
         "doc": pa.int64(),
@@ -179,7 +179,7 @@ class _Search:
         """The longest stretches of windows that go to one home: (home, rank, start, stop)."""
         runs = chunk.runs(self.window)
         sizes = pc.list_value_length(replies["anchors"]).to_numpy()
-        known = np.repeat(replies["bucket"].to_numpy(), sizes) << 32
+        known = np.repeat(replies["bucket"].to_numpy(), sizes).astype(np.int64) << 32
         known |= flat_values(replies["anchors"]).view(np.uint32)
         found = pc.index_in(self._keys(runs), pa.array(known))
         homes = pc.list_flatten(replies["homes"]).take(found).fill_null(_NO_HOME).to_numpy()
@@ -273,13 +273,13 @@ def remove_repeated_substrings(
     search = _Search(min_bytes, count, max_load, index_bytes)
 
     def grouped(rows: DataFrame, key: str):
-        return rows.repartition(tasks, key).groupBy(key)
+        return rows.repartitionById(tasks, key).groupBy(key)
 
     def mark(parcels: Batches) -> Batches:
         return search.mark(parcels)
 
     # The three steps that read the chunks share one shuffle of the text.
-    chunk_id = F.pmod(F.xxhash64("doc", "text"), F.lit(count))
+    chunk_id = F.pmod(F.xxhash64("doc", "text"), F.lit(count)).cast("int")
     chunks = grouped(texts.withColumn("chunk", chunk_id), "chunk")
     reports = chunks.applyInArrow(lambda rows: search.report(rows), from_arrow_schema(_REPORTS))
     replies = grouped(reports, "bucket").applyInArrow(
