@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.execution import step
+from shelfcast.session import cached
 
 EDGES = "node long, component long"
 
@@ -36,6 +37,10 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes[roots < nodes], "component": roots[roots < nodes]})
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    return step(edges.mapInArrow(_contract, EDGES), "components")
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points somewhere has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, component, false) AS (node, points)")
@@ -45,12 +50,13 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _shorten(edges: DataFrame) -> DataFrame:
     """Tie each node's smaller neighbours to the smallest, then skip one node on every path."""
-    parents = step(edges.groupBy("node").agg(F.min("component").alias("parent")), "parents")
-    siblings = edges.join(parents, "node").where("component != parent")
-    tied = parents.unionByName(siblings.selectExpr("component AS node", "parent"))
-    above = parents.selectExpr("node AS parent", "parent AS grandparent")
-    skipped = tied.join(above, "parent", "left")
-    return skipped.selectExpr("node", "coalesce(grandparent, parent) AS component").distinct()
+    with cached(edges.groupBy("node").agg(F.min("component").alias("parent"))) as parents:
+        siblings = edges.join(parents, "node").where("component != parent")
+        tied = parents.unionByName(siblings.selectExpr("component AS node", "parent"))
+        above = parents.selectExpr("node AS parent", "parent AS grandparent")
+        skipped = tied.join(above, "parent", "left")
+        shorter = skipped.selectExpr("node", "coalesce(grandparent, parent) AS component")
+        return _contracted(shorter.distinct())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -64,8 +70,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = ends.selectExpr(
         "bigint(greatest(one, other)) AS node", "bigint(least(one, other)) AS component"
     )
-    while True:
-        edges = step(edges.mapInArrow(_contract, EDGES), "components")
-        if _are_stars(edges):
-            return edges
+    edges = _contracted(edges)
+    while not _are_stars(edges):
         edges = _shorten(edges)
+    return edges

@@ -1,4 +1,8 @@
-"""How the corpus operators run: texts in bounded batches, and steps that outlive an executor."""
+"""How the corpus operators run: texts in bounded batches, and steps that outlive an executor.
+
+Spark splits a skewed join only if neither side comes straight from an aggregation. Where rows with
+hot keys meet a summary of those keys, the operators therefore cache or write the summary first.
+"""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise

@@ -18,6 +18,7 @@ from shelfcast.llm.minhash import SKETCH, MinHasher
 from shelfcast.llm.selection import row_key, rows_with_keys
 from shelfcast.llm.set_tiles import links_within, reaches
 from shelfcast.operators.lookup import sieve
+from shelfcast.session import cached
 
 
 def _contested(members: DataFrame) -> tuple[DataFrame, int]:
@@ -25,9 +26,9 @@ def _contested(members: DataFrame) -> tuple[DataFrame, int]:
     buckets = members.groupBy("bucket").agg(
         F.min("doc").alias("hub"), F.expr("min(component) < max(component) AS contested")
     )
-    hubs = step(buckets.where("contested").drop("contested"), "bucket-hubs")
-    likely = sieve(members.drop("hub"), hubs, ["bucket"])
-    return counted_step(likely.join(hubs, "bucket"), "members")
+    with cached(buckets.where("contested").drop("contested")) as hubs:
+        likely = sieve(members.drop("hub"), hubs, ["bucket"])
+        return counted_step(likely.join(hubs, "bucket"), "members")
 
 
 def _shingle_sets(texts: DataFrame, members: DataFrame, hasher: MinHasher) -> DataFrame:
@@ -44,10 +45,9 @@ def _confirmed(spokes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
     """The edges from members to hubs whose two full sets are similar enough."""
     edges = spokes.select("doc", "hub").distinct()
     pairs = edges.join(sets, "doc").join(sets.toDF("hub", "hub_shingles"), "hub")
-    common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long").alias("common")
-    sizes = (F.size("shingles") + F.size("hub_shingles")).alias("sizes")
-    measured = step(pairs.select("doc", "hub", common, sizes), "star-edges")
-    return measured.where(reaches(F.col("common"), F.col("sizes"), threshold)).select("doc", "hub")
+    common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
+    sizes = F.size("shingles").cast("long") + F.size("hub_shingles")
+    return pairs.where(reaches(common, sizes, threshold)).select("doc", "hub")
 
 
 def _relabelled(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -66,10 +66,10 @@ def _still_linkable(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
         "doc", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
     holders = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS several"))
-    common = step(holders.where("several").select("shingle"), "common-shingles")
-    counts = shingles.join(common, "shingle", "semi").groupBy("doc", "size").count()
-    linkable = counts.where(reaches(F.col("count"), F.col("size") + F.col("count"), threshold))
-    return members.join(step(linkable.select("doc"), "linkable"), "doc", "semi")
+    with cached(holders.where("several").select("shingle")) as common:
+        counts = shingles.join(common, "shingle", "semi").groupBy("doc", "size").count()
+        linkable = counts.where(reaches(F.col("count"), F.col("size") + F.col("count"), threshold))
+        return members.join(step(linkable.select("doc"), "linkable"), "doc", "semi")
 
 
 def _link_sets(
@@ -88,8 +88,7 @@ def _link_sets(
     if not remaining:
         return components
     groups = rest.select("hub", "doc", "component").distinct()
-    merges = step(links_within(groups, sets, threshold), "class-merges")
-    return connected_components(components.union(merges))
+    return connected_components(components.union(links_within(groups, sets, threshold)))
 
 
 def near_duplicates(

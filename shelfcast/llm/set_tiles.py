@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import flat_values
 from shelfcast.llm.components import EDGES, smallest_reachable
 from shelfcast.llm.execution import step
+from shelfcast.session import cached
 
 # A tile is two blocks of about this many shingles. A small set counts as more, to bound the rows.
 BLOCK_SHINGLES = 1 << 17
@@ -25,7 +26,7 @@ _COLUMNS_AT_ONCE = 4096
 
 def reaches(common, sizes, threshold: Fraction):
     """Whether two sets of ``sizes`` together, with so much in ``common``, are similar enough."""
-    return common * threshold.denominator >= (sizes - common) * threshold.numerator
+    return common * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
 
 
 def _intersections(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
@@ -67,7 +68,7 @@ def links_within(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     )
     # The blocks of the largest class are numbered last, and don't meet each other.
     own = "if(component = largest, outside + pmod(hash(doc), inside), pmod(hash(doc), outside))"
-    placed = groups.join(step(blocks, "group-blocks"), "hub").selectExpr(
+    placed = groups.join(blocks, "hub").selectExpr(
         *groups.columns,
         f"{own} AS own",
         "if(component = largest, outside, outside + inside) AS partners",
@@ -76,6 +77,6 @@ def links_within(groups: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     tiles = tiles.where("own != other").selectExpr(
         "hub", "least(own, other) AS low", "greatest(own, other) AS high", "component", "shingles"
     )
-    return tiles.groupBy("hub", "low", "high").applyInArrow(
-        lambda tile: _merges(tile, threshold), EDGES
-    )
+    by_tile = tiles.groupBy("hub", "low", "high")
+    with cached(blocks):
+        return step(by_tile.applyInArrow(lambda tile: _merges(tile, threshold), EDGES), "merges")
