@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import changes, flat_values, lists_of
 from shelfcast.llm.execution import each_text, utf8
 from shelfcast.llm.selection import training_sample
+from shelfcast.operators.partitioning import broadcast_if_few
+from shelfcast.scratch import materialize_observed
 
 UNDETERMINED = "und"
 
@@ -74,18 +76,26 @@ def _cosines(vector: Vector, centroids: np.ndarray) -> np.ndarray:
 
 
 def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
-    """The smoothed IDF of every feature over all ``texts``."""
+    """The smoothed IDF of every feature over all ``texts``, with each ``label`` counting alike.
+
+    Otherwise the n-grams of the largest language would weigh least, and it would lose mixed texts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The place after the last feature counts the documents.
         holders = np.zeros(_FEATURES + 1, np.int64)
         for batch in batches:
-            holders[_FEATURES] += len(batch)
-            for text in batch["text"]:
-                holders[ngram_counts(text.as_py())[0]] += 1
+            for text, weight in zip(batch["text"], batch["weight"].to_numpy()):
+                holders[np.append(ngram_counts(text.as_py())[0], _FEATURES)] += weight
         yield pa.record_batch({"feature": np.flatnonzero(holders), "docs": holders[holders > 0]})
 
-    partial = texts.select("text").mapInArrow(count, "feature long, docs long")
+    sizes, seen = materialize_observed(
+        texts.groupBy("label").count(), "language-sizes", largest=F.max("count")
+    )
+    # Whole numbers add up to the same in any order.
+    weight = F.round((seen["largest"] or 0) / F.col("count")).cast("long").alias("weight")
+    weighted = texts.join(broadcast_if_few(sizes, seen["rows"]), "label").select("text", weight)
+    partial = weighted.mapInArrow(count, "feature long, docs long")
     totals = partial.groupBy("feature").agg(F.sum("docs").alias("docs")).toArrow()
     holders = np.zeros(_FEATURES + 1)
     holders[totals["feature"].to_numpy()] = totals["docs"].to_numpy()

@@ -19,11 +19,11 @@ from shelfcast.llm.execution import each_text, utf8
 from shelfcast.llm.selection import training_sample
 
 # A long text would soon be its own dictionary, so every block of it is compressed afresh.
-_BLOCK_BYTES = 256
+_BLOCK_BYTES = 128
 _LEVEL = 3
 
 # Each text lends a dictionary this many blocks, so that a few long texts can't fill it.
-_BLOCKS_PER_TEXT = 2
+_BLOCKS_PER_TEXT = 4
 
 # A text of this length counts half by its saving and half as a short text, whose saving is noise.
 _SHORT_BYTES = 64
