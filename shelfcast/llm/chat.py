@@ -210,13 +210,16 @@ def with_learned_text(examples: DataFrame) -> DataFrame:
     Finding a code point means reading up to it, so a span is cut from the pages that it touches.
     """
 
-    def covered(span: Column) -> Column:
+    def covered(pages: Column, span: Column) -> Column:
         skip = (span["start"] % _PAGE_CHARACTERS).cast("int")
         first = F.floor(span["start"] / _PAGE_CHARACTERS).cast("int")
         count = F.ceil((skip + span["length"]) / _PAGE_CHARACTERS).cast("int")
-        pages = F.array_join(F.slice("learned_text", first + 1, count), "")
-        return F.substring(pages, skip + 1, span["length"])
+        touched = F.array_join(F.slice(pages, first + 1, count), "")
+        return F.substring(touched, skip + 1, span["length"])
 
-    pages = F.regexp_extract_all("formatted", F.lit(f"(?s).{{1,{_PAGE_CHARACTERS}}}"), 0)
-    learned = unescape(F.array_join(F.transform("loss_spans", covered), ""))
-    return examples.withColumn("learned_text", pages).withColumn("learned_text", learned)
+    def learned(pages: Column) -> Column:
+        return F.array_join(F.transform("loss_spans", lambda span: covered(pages, span)), "")
+
+    # As a lambda's argument the pages are cut once; as a column, Spark would inline them per span.
+    paged = F.regexp_extract_all("formatted", F.lit(f"(?s).{{1,{_PAGE_CHARACTERS}}}"), 0)
+    return examples.withColumn("learned_text", unescape(F.transform(F.array(paged), learned)[0]))

@@ -1,7 +1,10 @@
 """Word shingles and their MinHash sketches, by one-permutation hashing."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import xxhash
@@ -13,6 +16,14 @@ SKETCH = "size long, digest binary, buckets array<long>"
 # Tries per empty bin that are looked up at once. Nearly always one of the first few succeeds.
 _TRIES_AT_ONCE = 16
 
+# About a megabyte of text, up to the end of a word.
+_STRETCH = re.compile(rb"(?s).{1,1000000}\S*")
+
+
+def _words(text: bytes) -> Iterator[bytes]:
+    """All words of a text, without holding those of a very long one at once."""
+    return chain.from_iterable(stretch[0].lower().split() for stretch in _STRETCH.finditer(text))
+
 
 @dataclass(frozen=True)
 class MinHasher:
@@ -30,12 +41,11 @@ class MinHasher:
 
     def shingle_hashes(self, text: bytes) -> np.ndarray:
         """The 64-bit hashes of the distinct shingles of ``text``, ascending."""
-        words = text.lower().split()
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, _words(text)), np.uint64)
         width = max(1, min(self.shingle_words, len(words)))
         hashes = np.full(len(words) - width + 1, self.seed, np.uint64)
         for skip in range(width):
-            hashes = mix64(hashes ^ word_hashes[skip : skip + len(hashes)])
+            hashes = mix64(hashes ^ words[skip : skip + len(hashes)])
         hashes.sort()
         return hashes[changes(hashes)]
 

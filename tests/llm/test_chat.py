@@ -80,6 +80,12 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     )
 
 
+def test_a_conversation_of_fifty_thousand_turns_is_read_back(spark):
+    texts = [f"é{n} " * 20 for n in range(50_000)]
+    examples = plain(spark, [(1, n, "assistant", text) for n, text in enumerate(texts)])
+    assert_rows(read_back(examples).drop("role"), [(1, texts, "".join(texts))])
+
+
 def test_missing_parts_are_empty_and_missing_sizes_count_as_one(spark):
     vague = [None, {"type": "image"}, {"type": "audio", "seconds": NAN}, {"type": "</turn>"}]
     rows = [(1, 0, "a", None), (1, 1, "b", []), (1, 2, "c", vague)]

@@ -54,7 +54,7 @@ def test_links_that_miss_every_first_hub_are_found(spark, monkeypatch, block_shi
 
 def test_the_threshold_itself_links_and_odd_rows_have_their_place(spark):
     words = [f"w{n}" for n in range(24)]
-    long = prose(150_000, 4)
+    long = prose(350_000, 4)
     rows = [
         *[(1, " ".join(words)), (2, " ".join(words[:21])), (3, " ".join(words[4:]))],
         *[(4, "Two\tWords"), (5, " two words "), (5, " two words "), (6, "two words more")],
