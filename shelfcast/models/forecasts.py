@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import SATURDAY, SUNDAY, distinct_days, promo_flag
+from shelfcast.functions.dates import SATURDAY, SUNDAY, day_span, distinct_days, promo_flag
 from shelfcast.functions.numbers import array_mean
 from shelfcast.models.cells import row_cells, sales_cells
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest
@@ -16,6 +16,7 @@ from shelfcast.operators.daily import daily_totals
 from shelfcast.operators.keyed import last_rows
 from shelfcast.operators.ordered import trailing_mean
 from shelfcast.schemas import HISTORY_ORDER, SERIES
+from shelfcast.scratch import materialize_observed
 
 # The weekday forecast looks back over this many days.
 RECENT_DAYS = 4 * WEEK
@@ -92,7 +93,8 @@ def by_recursive_average(history: DataFrame, horizon: int = HORIZON) -> DataFram
     """
     in_order = F.sort_array(F.collect_list(F.struct("sale_date", "sales")))["sales"]
     last_week = last_rows(daily_totals(history), SERIES, ["sale_date"], WEEK)
-    known = last_week.groupBy(*SERIES).agg(in_order.alias("known"))
+    known = last_week.groupBy(*SERIES).agg(in_order.alias("known"), F.max("sale_date").alias("end"))
+    known, seen = materialize_observed(known, "last-weeks", **day_span("end"))
 
     def extend(values: Column, _step: Column) -> Column:
         recent = F.slice(values, -F.least(F.size(values), F.lit(WEEK)), WEEK)
@@ -101,7 +103,7 @@ def by_recursive_average(history: DataFrame, horizon: int = HORIZON) -> DataFram
     rolled = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), "known", extend)
     steps = F.posexplode(F.slice(rolled, -horizon, horizon)).alias("offset", "predicted_sales")
     step = F.col("offset") + 1
-    last_date = measured_rows(history).agg(F.max("sale_date")).scalar()
+    last_date = F.lit(seen["last"]).cast("date")
     return known.select(*SERIES, steps).select(
         *SERIES,
         step.alias("step"),
