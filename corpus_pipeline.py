@@ -44,9 +44,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``source``, token ``ids``, their number, and what they decode to."""
     codec = codec_for_corpus(docs, tokenizer_path())
-    encoded = docs.select("doc_id", "source", codec.encode("text").alias("ids"))
-    return encoded.withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "decoded": codec.decode("ids")}
+    coded = docs.select("doc_id", "source", codec.round_trip("text").alias("coded"))
+    return coded.selectExpr(
+        "doc_id", "source", "coded.ids", "bigint(size(coded.ids)) AS n_tokens", "coded.decoded"
     )
 
 

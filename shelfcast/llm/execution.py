@@ -21,7 +21,10 @@ from shelfcast.session import default_settings
 
 BATCH_BYTES = 4 << 20
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BATCH_BYTES),
+}
 
 
 def counted_step(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
@@ -29,7 +32,7 @@ def counted_step(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
 
     The shuffle files that led to them are released at once, since nothing can need them again.
     """
-    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
         table, written = materialize_observed(rows, purpose)
     return table, written["rows"]
 
