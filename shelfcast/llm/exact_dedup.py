@@ -86,9 +86,9 @@ def exact_duplicates(
         row_key(id_col, text_col).alias("row_key"),
         normalise(F.coalesce(text_col, F.lit(""))).alias("content"),
     )
-    rows = contents.withColumns(
-        {"digest": digest(F.col("content")), "lane": F.pmod(F.hash("id"), F.lit(_LANES))}
-    )
+    # A join key that could be null would be computed once more, for a filter below the join.
+    never_null = F.coalesce(digest(F.col("content")).cast("string"), F.lit(""))
+    rows = contents.withColumns({"digest": never_null, "lane": F.pmod(F.hash("id"), F.lit(_LANES))})
     kept = F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
     return _with_winners(rows).select(
         F.col("id").alias(id_col), "keep_id", "group_size", kept, "digest", "row_key"
