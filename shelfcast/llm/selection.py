@@ -15,9 +15,16 @@ def row_key(id_col: str, text_col: str) -> Column:
 
 
 def rows_with_keys(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in ``keys``."""
+    """One row of ``docs``, with all its columns, for each ``row_key`` in ``keys``.
+
+    Rows meet their keys in one aggregation, so texts are shuffled once and repeats merge early.
+    """
     rows = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("row_key"))
-    return rows.join(keys, "row_key", "semi").dropDuplicates(["row_key"]).select("row.*")
+    both = rows.unionByName(keys.selectExpr("row_key", "true AS wanted"), allowMissingColumns=True)
+    met = both.groupBy("row_key").agg(
+        F.first("row", ignorenulls=True).alias("row"), F.bool_or("wanted").alias("wanted")
+    )
+    return met.where(F.col("wanted") & F.col("row").isNotNull()).select("row.*")
 
 
 def _lowest_draws(labels: DataFrame, limit: int) -> DataFrame:

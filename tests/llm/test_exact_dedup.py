@@ -53,3 +53,10 @@ def test_dropping_keeps_one_unchanged_row_of_each_group(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_exact_duplicates(documents(spark, [])).count() == 0
+
+
+def test_kept_texts_are_shuffled_once_and_a_row_with_many_repeats_stays_once(spark, large_plans):
+    docs = spark.range(3000, numPartitions=7).selectExpr("if(id % 3 = 1, 1, id) AS doc_id")
+    kept = drop_exact_duplicates(docs.withColumn("text", F.col("doc_id").cast("string")))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(3000) if n % 3 != 1 or n == 1])
