@@ -34,6 +34,12 @@ def flat_values(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
 
+def interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The values of ``first`` in the places marked, and those of ``second`` in the others."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Concatenate the consecutive ``lists`` between each two ``offsets``."""
     return lists_of(lists.values, lists.offsets.to_numpy()[offsets])

@@ -20,7 +20,7 @@ from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import join_lists, lists_of, offsets_of
+from shelfcast.llm.arrays import interleave, join_lists, lists_of, offsets_of
 from shelfcast.llm.execution import bounded_batches, step
 from shelfcast.llm.lexicon import Lexicon, compile_lexicon
 from shelfcast.llm.vocabulary import Vocabulary, WordSplitter
@@ -54,8 +54,7 @@ class _Distinct(NamedTuple):
 def _split(texts: pa.Array, splitter: WordSplitter) -> tuple[_Distinct, _Distinct]:
     """The pieces between the white space of ``texts``, and the words of each distinct piece."""
     pieces = _Distinct.of(pc.ascii_split_whitespace(texts))
-    words = pa.array(splitter.split(pieces.values.to_pylist()), pa.list_(pa.string()))
-    return pieces, _Distinct.of(words)
+    return pieces, _Distinct.of(splitter.split(pieces.values))
 
 
 def _readable(text: Column | str) -> Column:
@@ -78,7 +77,7 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(counts: DataFrame, max_words: int) -> list[bytes]:
+def _most_frequent(counts: DataFrame, max_words: int) -> pa.Array:
     """The repeated words above the lowest count that leaves at most ``max_words`` of them."""
     fits = f"count > 1 AND octet_length(word) <= {MAX_LEXICON_WORD_BYTES}"
     repeated = step(counts.where(fits), "word-counts")
@@ -87,7 +86,7 @@ def _most_frequent(counts: DataFrame, max_words: int) -> list[bytes]:
     levels = levels.sort_by([("count", "descending")])
     too_low = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) > max_words]
     chosen = repeated.where(F.col("count") > int(too_low.max(initial=0)))
-    return chosen.select(F.col("word").cast("binary")).toArrow().column(0).to_pylist()
+    return chosen.select(F.col("word").cast("binary")).toArrow().column(0).combine_chunks()
 
 
 @dataclass(frozen=True)
@@ -110,10 +109,7 @@ class BytePairCodec:
 
     def _word_ids(self, words: pa.Array, lexicon: Lexicon) -> pa.ListArray:
         known, listed = lexicon.look_up(words)
-        unseen = words.filter(~known).cast(pa.binary()).to_pylist()
-        merged = pa.array(map(self.vocabulary.merge, unseen), listed.type)
-        places = np.where(known, np.cumsum(known), len(listed) + np.cumsum(~known)) - 1
-        return pa.concat_arrays([listed, merged]).take(places)
+        return interleave(known, listed, self.vocabulary.merge_all(words.filter(~known)))
 
     def _encode(self, batches: Arrays) -> Arrays:
         lexicon = self._mapped_lexicon()
@@ -166,6 +162,6 @@ def codec_for_corpus(
     """A codec whose lexicon holds up to ``max_words`` of the most frequent words of ``docs``."""
     spark, vocabulary = docs.sparkSession, Vocabulary(tokenizer_path)
     words = _most_frequent(word_counts(docs, vocabulary, text_col), max_words)
-    content = compile_lexicon({word: vocabulary.merge(word) for word in words})
+    content = compile_lexicon(dict(zip(words.to_pylist(), vocabulary.merge_all(words).to_pylist())))
     name = f"lexicon-{hashlib.sha256(content).hexdigest()}.arrow"
     return BytePairCodec(vocabulary, spark.sparkContext.broadcast(content), name)

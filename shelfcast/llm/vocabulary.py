@@ -8,10 +8,14 @@ from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
+from shelfcast.llm.arrays import interleave, lists_of, offsets_of
+
 # The only normaliser that is supported. Like the word pattern, it never looks across white space.
 _NORMALIZER = {
     "type": "Sequence",
@@ -30,6 +34,14 @@ _BYTE_OF_SYMBOL = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
     chr(0x100 + number): byte for number, byte in enumerate(_HIDDEN_BYTES)
 }
 
+# Merging side by side takes time by the square of a word's length, so longer words use a queue.
+_SHORT_WORD_BYTES = 32
+
+
+def _spaced(pieces: pa.Array) -> str:
+    """The pieces in a row, each followed by a space."""
+    return " ".join([*pieces.to_numpy(zero_copy_only=False), ""])
+
 
 def _is_settled(character: str) -> bool:
     """Whether Unicode has had this character, in its present category, since version 3.2."""
@@ -42,7 +54,7 @@ class WordSplitter:
     def __init__(self, spec: dict):
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len)[::-1]
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self._word = regex.compile(_WORD_PATTERN)
+        self._gap_or_word = regex.compile(f" |{_WORD_PATTERN}")
         no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._rules_json = json.dumps(spec | no_model)
 
@@ -50,20 +62,28 @@ class WordSplitter:
     def _rules(self) -> Tokenizer:
         return Tokenizer.from_str(self._rules_json)
 
-    def split(self, pieces: list[str]) -> Iterator[list[str]]:
+    def split(self, pieces: pa.Array) -> pa.ListArray:
         """The words of each piece. A special token is a word of its own."""
-        joined = " ".join(pieces)
-        recent = {character for character in set(joined) if not _is_settled(character)}
-        needs_care = recent or self._special.search(joined)
-        for piece in pieces:
-            if piece.isascii() and piece.isalpha():
-                yield [piece.lower()]
-            elif needs_care and (not recent.isdisjoint(piece) or self._special.search(piece)):
-                yield list(self._split_by_library(piece))
-            else:
-                # The vocabulary lowers each character alone, so a sigma never takes its final form.
-                composed = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
-                yield self._word.findall(composed.lower())
+        unusual = self._are_unusual(pieces)
+        singly = [list(self._split_by_library(piece.as_py())) for piece in pieces.filter(unusual)]
+        at_once = self._split_at_once(pieces.filter(~unusual))
+        return interleave(unusual, pa.array(singly, at_once.type), at_once)
+
+    def _are_unusual(self, pieces: pa.Array) -> np.ndarray:
+        """Whether each piece holds a special token or a recent character."""
+        text = _spaced(pieces)
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        recent = [code for code in np.flatnonzero(np.bincount(codes)) if not _is_settled(chr(code))]
+        marked = np.isin(codes, recent)
+        marked[[special.start() for special in self._special.finditer(text)]] = True
+        return np.diff(np.cumsum(marked)[codes == ord(" ")], prepend=0) > 0
+
+    def _split_at_once(self, pieces: pa.Array) -> pa.ListArray:
+        # The vocabulary lowers each character alone, so a sigma never takes its final form.
+        composed = unicodedata.normalize("NFC", _spaced(pieces)).replace("Σ", "σ")
+        found = pa.array(self._gap_or_word.findall(composed.lower()), pa.string())
+        is_word = pc.not_equal(found, " ").to_numpy(zero_copy_only=False)
+        return lists_of(found.filter(is_word), np.append(0, np.cumsum(is_word)[~is_word]))
 
     def _split_by_library(self, piece: str) -> Iterator[str]:
         """For recent characters, Python's Unicode tables may differ from the library's."""
@@ -96,8 +116,39 @@ class Vocabulary:
         self._final_ids = [ids[symbol + suffix] for symbol in symbols]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        self._pairs = pa.array([ids[left] << 32 | ids[right] for left, right in merges], pa.int64())
         self._merged_ids = [ids[left + right] for left, right in merges]
 
+    def merge_all(self, words: pa.Array) -> pa.ListArray:
+        """The ids that :meth:`merge` gives for each of ``words``."""
+        words = words.cast(pa.binary())
+        is_special = pc.is_in(words, pa.array(list(self._special_ids), pa.binary()))
+        is_long = pc.greater(pc.binary_length(words), _SHORT_WORD_BYTES)
+        singly = pc.or_(is_special, is_long).to_numpy(zero_copy_only=False)
+        short = self._merge_side_by_side(words.filter(~singly))
+        others = pa.array(map(self.merge, words.filter(singly).to_pylist()), short.type)
+        return interleave(singly, others, short)
+
+    def _merge_side_by_side(self, words: pa.Array) -> pa.ListArray:
+        """The words with most tokens each merge one pair, and so join those with one token less."""
+        counts = pc.binary_length(words).to_numpy().copy()
+        offsets, merged_ids = offsets_of(counts), np.array(self._merged_ids)
+        data = np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)
+        flat, lasts = np.take(self._inner_ids, data), offsets[1:] - 1
+        flat[lasts] = np.take(self._final_ids, data[lasts])
+        for count in range(counts.max(initial=0), 1, -1):
+            rows = np.flatnonzero(counts == count)
+            places = offsets[rows, None] + np.arange(count - 1)
+            ranks = pc.index_in((flat[places] << 32 | flat[places + 1]).ravel(), self._pairs)
+            ranks = ranks.fill_null(len(merged_ids)).to_numpy().reshape(places.shape)
+            merges = ranks.min(axis=1) < len(merged_ids)
+            rows, places, ranks = rows[merges], places[merges], ranks[merges]
+            best = offsets[rows] + ranks.argmin(axis=1)
+            flat[places] = flat[places + (places > best[:, None])]
+            flat[best], flat[offsets[rows] + count - 1] = merged_ids[ranks.min(axis=1)], -1
+            counts[rows] -= 1
+        return lists_of(flat[flat >= 0].astype(np.int32), offsets_of(counts))
+
     def merge(self, word: bytes) -> list[int]:
         """The ids of a word: its bytes, merged pair by pair, best rank and then leftmost first.
 

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from shelfcast.llm.arrays import join_lists
 from shelfcast.llm.bpe import codec_for_corpus, word_counts
 from shelfcast.llm.lexicon import Lexicon, compile_lexicon
 from shelfcast.llm.queries import token_round_trip, tokenizer_path
@@ -60,8 +61,19 @@ def test_every_character_of_the_first_two_planes_is_cut_as_the_library_cuts_it(l
     characters = [chr(code) for code in range(0x21, 0x20000) if not 0xD800 <= code < 0xE000]
     pieces = [f"a{c}̣.{c}{c}{draw.choice(characters[:9000])}" for c in characters]
     expected = library.encode_batch(pieces, add_special_tokens=False)
-    for piece, words, encoding in zip(pieces, vocabulary.splitter.split(pieces), expected):
-        assert [n for word in words for n in vocabulary.merge(word.encode())] == encoding.ids, piece
+    words = vocabulary.splitter.split(pa.array(pieces))
+    found = join_lists(vocabulary.merge_all(words.flatten()), words.offsets.to_numpy())
+    for piece, ids, encoding in zip(pieces, found.to_pylist(), expected, strict=True):
+        assert ids == encoding.ids, piece
+
+
+def test_words_of_any_length_and_with_tied_pairs_merge_as_in_the_library(library):
+    vocabulary, draw = Vocabulary(tokenizer_path()), random.Random(4)
+    alphabets = ["a", "ha", "eint", "!.", "éя漢"] * 20
+    words = ["".join(draw.choices(own, k=length)) for own in alphabets for length in range(1, 40)]
+    expected = [encoding.ids for encoding in library.encode_batch(words, add_special_tokens=False)]
+    assert vocabulary.merge_all(pa.array(words)).to_pylist() == expected
+    assert [vocabulary.merge(word.encode()) for word in words] == expected
 
 
 def test_an_empty_table_gives_a_codec_that_skips_what_is_no_id(spark):
