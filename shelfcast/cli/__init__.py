@@ -9,23 +9,28 @@ from shelfcast.cli import batch, questions, streams
 from shelfcast.scratch import clear_scratch
 from shelfcast.session import build_session
 
+COMMANDS = (*batch.COMMANDS, *streams.COMMANDS, *questions.COMMANDS)
+PROGRAM = "shelfcast"
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(commands: Sequence = COMMANDS, program: str = PROGRAM) -> argparse.ArgumentParser:
     """A parser whose result has the chosen command's function as ``run``."""
-    parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for run, options in (*batch.COMMANDS, *streams.COMMANDS, *questions.COMMANDS):
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
+    choices = parser.add_subparsers(required=True, metavar="command")
+    for run, options in commands:
         name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
             option.add_to(command)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, commands: Sequence = COMMANDS, program: str = PROGRAM
+) -> None:
     """Run one command. Whether it succeeds or raises, its intermediate results are cleared."""
-    args = build_parser().parse_args(arguments)
+    args = build_parser(commands, program).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     spark = build_session()
