@@ -10,14 +10,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from shelfcast.llm.arrays import changes
-from shelfcast.scratch import materialize_observed
+from shelfcast.scratch import materialize_observed, observed
 from shelfcast.session import default_settings
+from shelfcast.storage.versions import VersionedFolder
 
 BATCH_BYTES = 4 << 20
 
@@ -42,6 +43,36 @@ def step(rows: DataFrame, purpose: str) -> DataFrame:
     return counted_step(rows, purpose)[0]
 
 
+def write_rows(rows: DataFrame, path: str) -> int:
+    """Write ``rows`` as Parquet to a folder that doesn't exist yet, and return their number."""
+    rows, written = observed(rows)
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
+        rows.write.parquet(path)
+    return written.get["rows"]
+
+
+def lasting_step(
+    spark: SparkSession, path: str, make_rows: Callable[[], DataFrame]
+) -> tuple[DataFrame, int]:
+    """A :func:`counted_step` that outlives the application, at ``path``.
+
+    ``make_rows`` is called only if no earlier run has finished there. Half a write is never read.
+    """
+    folder = VersionedFolder(spark, path)
+    if folder.latest() is None:
+        part = folder.new_part()
+        folder.publish(part, rows=write_rows(make_rows(), folder.location(part)))
+    finished = folder.require_latest()
+    return spark.read.parquet(folder.location(finished["parts"][0])), finished["rows"]
+
+
+def files_version(table: DataFrame) -> str:
+    """A name that changes with the paths, sizes and times of the files that hold a table's rows."""
+    about_file = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    marks = table.select(F.xxhash64(*about_file).alias("mark")).distinct()
+    return marks.agg(F.hex(F.bit_xor("mark"))).first()[0] or "empty"
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text. A null text is empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
