@@ -3,22 +3,27 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py DATA_DIR OUTPUT
 
 Every stage takes all that the one before it kept. All but the last return rows of ``documents``
-unchanged. Null texts count as empty, and an empty table stays empty.
+unchanged. Null texts count as empty, and an empty table stays empty. With ``--work-dir``, a run
+that was stopped goes on after its last finished stage.
 """
 
 import argparse
+import json
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.bpe import codec_for_corpus
 from shelfcast.llm.exact_dedup import drop_exact_duplicates
-from shelfcast.llm.execution import step
+from shelfcast.llm.execution import files_version, lasting_step, step, write_rows
 from shelfcast.llm.mixing import mix_sources
 from shelfcast.llm.near_dedup import drop_near_duplicates
 from shelfcast.llm.queries import MIN_QUALITY, fit_quality, read_corpus_table, tokenizer_path
-from shelfcast.scratch import clear_scratch
+from shelfcast.scratch import clear_scratch, passing_scratch, scratch_folder
 from shelfcast.session import build_session
+from shelfcast.storage import files
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,15 +72,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
-    """Run the pipeline and write its result to a folder that doesn't exist yet."""
+def run_to_folder(spark: SparkSession, data_dir: str, output: str, work_dir: str) -> dict[str, int]:
+    """Write what :func:`run` gives to the new folder ``output``; return each stage's row count.
+
+    The earlier stages stay in ``work_dir``, and a later run on the same input files takes them
+    from there. Each stage's scratch space is freed as soon as it has finished.
+    """
+    if files.exists(spark, output):
+        raise FileExistsError(f"{output} exists already")
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    kept_at, counts = f"{work_dir}/{files_version(docs)}-{files_version(labels)}", {}
+    *earlier, (last_name, last_stage) = STAGES
+    for name, stage in earlier:
+        with passing_scratch(spark):
+            make_rows = partial(stage, spark, docs, data_dir)
+            docs, counts[name] = lasting_step(spark, f"{kept_at}/{name}", make_rows)
+    with passing_scratch(spark):
+        counts[last_name] = write_rows(last_stage(spark, docs, data_dir), output)
+    return counts
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and print how many rows each stage gave as a line of JSON."""
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the encoded documents")
-    args = parser.parse_args()
+    parser.add_argument("--work-dir", help="a shared folder that keeps finished stages for a rerun")
+    args = parser.parse_args(arguments)
     spark = build_session("corpus-pipeline")
     try:
-        run(spark, args.data_dir).write.parquet(args.output)
+        work_dir = args.work_dir or scratch_folder(spark, "stages")
+        print(json.dumps(run_to_folder(spark, args.data_dir, args.output, work_dir)))
     finally:
         clear_scratch(spark)
 
