@@ -1,6 +1,9 @@
 """The corpus pipeline from documents to token ids."""
 
+import json
+
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -50,3 +53,53 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_labels(tmp_path, []))
     assert result.columns == ["doc_id", "source", "ids", "n_tokens", "decoded"]
     assert result.count() == 0
+
+
+def write_documents(folder, count: int) -> None:
+    rows = [(n, prose(60, n), "rare" if n < 3 else "common") for n in range(count)]
+    table = arrow_table("doc_id long, text string, source string", rows)
+    pq.write_table(table, folder / "documents.parquet")
+
+
+def test_the_command_writes_what_run_gives(spark, tmp_path, capsys):
+    write_documents(tmp_path, 20)
+    data_dir, output = write_labels(tmp_path, []), str(tmp_path / "tokens")
+    corpus_pipeline.main([data_dir, output])
+    counts = json.loads(capsys.readouterr().out.splitlines()[-1])
+
+    expected = rows_of(corpus_pipeline.run(spark, data_dir))
+    assert_rows(spark.read.parquet(output), expected)
+    assert list(counts.values()) == [20, 20, 20, len(expected), len(expected)]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main([data_dir, output])
+
+
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name: str, condition: str):
+        def apply(spark, docs, data_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    def attempt(output: str, second: str) -> dict:
+        started.clear()
+        stages = [stage("first", "doc_id > 0"), stage("second", second), stage("last", "true")]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        folders = (str(tmp_path / name) for name in ("", output, "work"))
+        return corpus_pipeline.run_to_folder(spark, *folders)
+
+    write_documents(tmp_path, 5)
+    write_labels(tmp_path, [(0, 1)])
+    with pytest.raises(Exception, match="stopped"):
+        attempt("one", "assert_true(doc_id < 4, 'stopped') IS NULL")
+    assert attempt("one", "doc_id > 1") == {"first": 4, "second": 3, "last": 3}
+    assert started == ["second", "last"]
+
+    write_documents(tmp_path, 7)
+    assert attempt("two", "doc_id > 1") == {"first": 6, "second": 5, "last": 5}
+    write_labels(tmp_path, [(0, 1), (1, 0)])
+    assert attempt("three", "doc_id > 9") == {"first": 6, "second": 0, "last": 0}
+    assert started == ["first", "second", "last"]
