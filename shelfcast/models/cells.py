@@ -33,12 +33,14 @@ class SalesCells:
         return SalesCells(table, *table.agg(F.count("*"), *_totals().values()).first())
 
 
-def _totals() -> dict[str, Column]:
+def _totals(
+    mean: str = "mean_sales", least: str = "least_sales", most: str = "most_sales"
+) -> dict[str, Column]:
     return {
         "row_count": sum_or_zero("row_count"),
-        "mean_sales": mean_over_rows("mean_sales"),
-        "least_sales": F.min("least_sales"),
-        "most_sales": F.max("most_sales"),
+        "mean_sales": mean_over_rows(mean),
+        "least_sales": F.min(least),
+        "most_sales": F.max(most),
         "last_date": F.max("sale_date"),
     }
 
@@ -57,8 +59,16 @@ def sales_cells(sales: DataFrame, *features: Column | str) -> SalesCells:
 
 
 def row_cells(sales: DataFrame, *features: Column | str) -> SalesCells:
-    """Cells whose rows also agree on their ``sales``, so that a forest can have every row back."""
-    return sales_cells(sales, *features, "sales")
+    """Cells whose rows also agree on their ``sales``, so that a forest can have every row back.
+
+    Only their counts are shuffled and kept, since the other figures follow from ``sales``.
+    """
+    cells = sales.groupBy("sale_date", "family", *features, "sales")
+    cells = cells.agg(F.count("*").alias("row_count"))
+    table, totals = materialize_observed(cells, "cells", **_totals("sales", "sales", "sales"))
+    figures = dict.fromkeys(("mean_sales", "least_sales", "most_sales"), F.col("sales"))
+    table = table.withColumns(figures | {"variance": F.lit(0.0)})
+    return SalesCells(table, size=totals.pop("rows"), **totals)
 
 
 def mean_over_rows(expression: str) -> Column:
