@@ -7,10 +7,12 @@ them. So text is first sent where its matches are:
    has can't be part of a match. Every other anchor gets a *home*: a block of one of the documents
    that have it. The anchors of a copied passage agree on it, so the passage travels in one piece.
 2. Each chunk sends its passages to their homes. All occurrences of a window meet there. The
-   windows of a *crowded* anchor are dealt out one by one instead, so no home grows with the corpus.
+   passages of a *crowded* anchor meet only their copies, so no home grows with the corpus.
 3. A task builds run-length indexes of its homes' distinct passages, streams their matching
    statistics, and marks the long matches with earlier documents.
-4. The marked spans return to their chunks and are cut out.
+4. The first copy of each crowded passage is dealt out window by window, to meet its partial
+   matches. A larger corpus has more crowded anchors, but their copies add nothing to this step.
+5. The marked spans return to their chunks and are cut out.
 
 Hashes only decide where text goes. Whether it matches is decided on its bytes. All that a chunk and
 a bucket of anchors or homes exchange travels as one row.
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfcast.llm import single_windows
 from shelfcast.llm.anchors import WORD_BYTES, Chunk, Runs
 from shelfcast.llm.arrays import changes, flat_values, lists_of, mix64, offsets_of
 from shelfcast.llm.execution import utf8
@@ -50,7 +53,8 @@ _PASSAGES = pa.schema(
     {"chunk": pa.int32(), "bucket": pa.int32(), "homes": _INTS, "texts": pa.list_(pa.binary())}
     | {"counts": _INTS, "ranks": _LONGS, "starts": _LONGS}
 )
-_SPANS = pa.schema({"chunk": pa.int32(), "starts": _LONGS, "ends": _LONGS})
+# A row holds either spans for a chunk, or single windows for the bucket with that chunk's number.
+_SPANS = pa.schema({"chunk": pa.int32(), "starts": _LONGS, "ends": _LONGS, "windows": pa.binary()})
 _RESULT = pa.schema(
     {
         "doc": pa.int64(),
@@ -74,7 +78,7 @@ def _by_chunk(spans: Iterable[Span]) -> pa.RecordBatch:
     borders = defaultdict(list)
     for chunk, start, end in spans:
         borders[chunk].append((start, end))
-    return _batch([(chunk, *zip(*own)) for chunk, own in borders.items()], _SPANS)
+    return _batch([(chunk, *zip(*own), b"") for chunk, own in borders.items()], _SPANS)
 
 
 class _Homes:
@@ -99,9 +103,11 @@ class _Homes:
                         yield from ((later, start, start + len(text)) for later, start in places)
 
     def _shards(self, index_bytes: int) -> Iterator[list[tuple]]:
-        """The passages, in groups of whole homes that each fill an index."""
+        """The passages that share a home, in groups of whole homes that each fill an index."""
         shard, size = [], 0
-        for passages in self.firsts.values():
+        for home, passages in self.firsts.items():
+            if home == _CROWDED or len(passages) == 1:
+                continue
             shard += [(text, rank, places) for text, (rank, places) in passages.items()]
             size += sum(map(len, passages))
             if size >= index_bytes:
@@ -118,6 +124,19 @@ class _Homes:
             for passage, start, end in zip(*(column.tolist() for column in found)):
                 yield from ((chunk, at + start, at + end) for chunk, at in places[passage])
 
+    def crowded(self, group_bytes: int) -> Iterator[list[single_windows.Occurrence]]:
+        """The first occurrences of the crowded passages, in groups of about ``group_bytes``."""
+        group, size = [], 0
+        for text, (rank, places) in self.firsts.get(_CROWDED, {}).items():
+            for chunk, at in places:
+                group.append((text, rank, chunk, at))
+                size += len(text)
+                if size >= group_bytes:
+                    yield group
+                    group, size = [], 0
+        if group:
+            yield group
+
 
 def _home_of(text: bytes, seed: int = 0) -> int:
     return xxhash.xxh32_intdigest(text, seed) >> 1
@@ -125,7 +144,7 @@ def _home_of(text: bytes, seed: int = 0) -> int:
 
 @dataclass(frozen=True)
 class _Search:
-    """The work of the tasks in steps 1 to 3."""
+    """The work of the tasks in steps 1 to 4."""
 
     window: int
     buckets: int
@@ -204,13 +223,11 @@ class _Search:
             firsts = [(rank, at) for rank, at in places if rank == places[0][0]]
             if len(firsts) < len(places):
                 passages[_home_of(text, chunk_id + 1), text] += places
-            for skip in range(len(text) - self.window + 1):
-                window = text[skip : skip + self.window]
-                moved = [(rank, at + skip) for rank, at in firsts]
-                passages[_home_of(window), window] += moved
+            passages[_CROWDED, text] = firsts
         parcels, rows = defaultdict(list), []
         for (home, text), places in passages.items():
-            parcels[(home >> 1) % self.buckets].append((home, text, places))
+            address = _home_of(text) if home == _CROWDED else home
+            parcels[(address >> 1) % self.buckets].append((home, text, places))
         for bucket, parcel in parcels.items():
             homes, texts, places = zip(*parcel)
             ranks, starts = zip(*chain.from_iterable(places))
@@ -218,11 +235,26 @@ class _Search:
         return pa.table(_batch(rows, _PASSAGES))
 
     def mark(self, parcels: Batches) -> Batches:
-        """The repeated spans among the passages of a bucket."""
+        """The repeated spans among the passages of a bucket, and the windows that travel on."""
         homes = _Homes()
         for batch in parcels:
             yield _by_chunk(homes.take_in(batch))
         yield _by_chunk(homes.matches(self.window, self.index_bytes))
+        for passages in homes.crowded(self.index_bytes):
+            windows = single_windows.windows_of(passages, self.window)
+            is_later = single_windows.is_later(windows)
+            yield _by_chunk(single_windows.spans_of(windows[is_later]))
+            dealt = single_windows.by_bucket(windows[~is_later], self.buckets)
+            yield _batch([(bucket, [], [], packed) for bucket, packed in dealt], _SPANS)
+
+    def settle(self, marked: pa.Table) -> pa.Table:
+        """The spans marked for one chunk, and the repeats among one bucket's single windows."""
+        packed = b"".join(marked["windows"].to_pylist())
+        windows = np.frombuffer(packed, single_windows.record_type(self.window))
+        repeats = _by_chunk(single_windows.spans_of(windows[single_windows.is_later(windows)]))
+        borders = flat_values(marked["starts"]), flat_values(marked["ends"])
+        known = _batch([(marked["chunk"][0].as_py(), *borders, b"")], _SPANS)
+        return pa.Table.from_batches([known, repeats])
 
 
 def _cut(docs: pa.Table, spans: pa.Table) -> pa.Table:
@@ -288,6 +320,9 @@ def remove_repeated_substrings(
     passages = chunks.cogroup(grouped(replies, "chunk")).applyInArrow(
         lambda rows, homes: search.send(rows, homes), from_arrow_schema(_PASSAGES)
     )
-    spans = grouped(passages, "bucket").applyInArrow(mark, from_arrow_schema(_SPANS))
+    marked = grouped(passages, "bucket").applyInArrow(mark, from_arrow_schema(_SPANS))
+    spans = grouped(marked, "chunk").applyInArrow(
+        lambda rows: search.settle(rows), from_arrow_schema(_SPANS)
+    )
     result = chunks.cogroup(grouped(spans, "chunk")).applyInArrow(_cut, from_arrow_schema(_RESULT))
     return result.withColumnRenamed("doc", id_col)

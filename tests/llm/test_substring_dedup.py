@@ -6,13 +6,14 @@ import re
 from itertools import groupby
 from os.path import commonprefix
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.llm.queries import repeated_substrings
 from shelfcast.llm.run_length_index import RunLengthIndex
-from shelfcast.llm.substring_dedup import remove_repeated_substrings
+from shelfcast.llm.substring_dedup import _Search, remove_repeated_substrings
 from tests.helpers import assert_rows
 from tests.llm.corpus import documents, edited, prose, table_rows
 
@@ -65,6 +66,7 @@ def test_the_query_removes_what_a_set_of_windows_does(spark, sample_dir):
         (50, {"chunk_bytes": 9000, "index_bytes": 700, "max_load": 5}),
         (8, {"max_load": 50}),
         (37, {}),
+        (37, {"index_bytes": 5000, "max_load": 1}),
     ],
 )
 def test_the_result_is_exact_however_the_work_is_cut(spark, width, limits):
@@ -73,6 +75,21 @@ def test_the_result_is_exact_however_the_work_is_cut(spark, width, limits):
     assert_rows(result, by_all_windows(rows, width))
 
 
+def test_a_much_copied_passage_is_not_sent_window_by_window():
+    text = prose(500, 9).encode()
+    search = _Search(window=50, buckets=1, max_load=2, index_bytes=1 << 19)
+    chunks = [pa.table({"doc": [n], "text": [text], "chunk": [n]}) for n in range(5)]
+    replies = search.reply(pa.concat_tables(map(search.report, chunks)))
+    sent = pa.concat_tables(search.send(docs, replies[n : n + 1]) for n, docs in enumerate(chunks))
+    assert sent["texts"].nbytes < 6 * len(chunks) * len(text)
+
+    def window_bytes(parcels: pa.Table) -> int:
+        marked = pa.Table.from_batches(search.mark(parcels.to_batches()))
+        return sum(map(len, marked["windows"].to_pylist()))
+
+    assert window_bytes(sent) == window_bytes(sent[:1]) > 0
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_substrings(documents(spark, [])).count() == 0
 
