@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
@@ -14,21 +14,27 @@ from pyspark.sql import functions as F
 from shelfcast.models.cells import SalesCells
 from shelfcast.models.inputs import FEATURES, model_inputs
 from shelfcast.models.numbering import FamilyNumbering
+from shelfcast.models.resamples import drawn_by, summed_resamples
 from shelfcast.operators.cleaning import all_filled
-from shelfcast.scratch import scratch_folder
+from shelfcast.scratch import materialize_observed, scratch_folder
 from shelfcast.session import cached, concurrently
 from shelfcast.storage.versions import VersionedFolder
 
 # Every level of the trees is one pass over the rows. With n tasks for n * n times this many rows,
 # the tasks' work and the cost of merging their statistics grow alike.
 _ROWS_FOR_ONE_TASK = 12_000
-_MAX_ROWS_PER_TASK = 2_000_000
+
+# MLlib holds every row with a count per tree, and visits it for each level of each tree. With more
+# rows than this, it costs less to sum each tree's draws first and hand it one tree at a time.
+MAX_UNSUMMED_ROWS = 2_000_000
+_SUMS_PER_TASK = 250_000
 
 # Equal rows travel as one with a count, in bundles of at most this many.
 _ROWS_PER_BUNDLE = 1_000
 
 _VECTOR = "_features"
 _DEVIATION = "_deviation"
+_DRAWS = "_draws"
 _PREDICTION = "_prediction"
 
 
@@ -140,16 +146,94 @@ def fit_forests(
     if not cells.size:
         return [SalesForest(None, numbering, features) for _ in candidates]
 
-    vectors = _with_vector(_laid_out_rows(cells, features, numbering), features, numbering)
     # The last digits of a sum depend on the order of adding, and must not reach the trees.
     mean = float(f"{cells.mean_sales:.6g}")
+    fit = _fit_to_rows if cells.row_count <= MAX_UNSUMMED_ROWS else _fit_to_sums
+    models = fit(cells, features, numbering, mean, candidates)
+    learned = cells.last_date, mean, (cells.least_sales, cells.most_sales)
+    return [SalesForest(model, numbering, features, *learned) for model in models]
+
+
+def _fit_to_rows(
+    cells: SalesCells,
+    features: Sequence[str],
+    numbering: FamilyNumbering,
+    mean: float,
+    candidates: Sequence[ForestSettings],
+) -> list[RandomForestRegressionModel]:
+    vectors = _with_vector(_laid_out_rows(cells, features, numbering), features, numbering)
     deviation = (F.col("sales") - mean).alias(_DEVIATION)
     with cached(vectors.select(_VECTOR, deviation)) as training:
         regressors = [_regressor(settings, numbering.size) for settings in candidates]
         fits = [partial(regressor.fit, training) for regressor in regressors]
-        models = concurrently(training.sparkSession, *fits)
-    learned = cells.last_date, mean, (cells.least_sales, cells.most_sales)
-    return [SalesForest(model, numbering, features, *learned) for model in models]
+        return concurrently(training.sparkSession, *fits)
+
+
+def _fit_to_sums(
+    cells: SalesCells,
+    features: Sequence[str],
+    numbering: FamilyNumbering,
+    mean: float,
+    candidates: Sequence[ForestSettings],
+) -> list[RandomForestRegressionModel]:
+    """Grow each tree on its summed resample of all rows. Candidates share the trees they can."""
+    spark, inputs = cells.table.sparkSession, model_inputs(cells.table, numbering)
+    wanted = dict.fromkeys(tree for settings in candidates for tree in _trees_of(settings))
+    grown = {}
+    for seed, bins in {(settings.seed, settings.bins) for settings in candidates}:
+        trees = [(n, tree) for n, tree in wanted if (tree.seed, tree.bins) == (seed, bins)]
+        sums = summed_resamples(
+            inputs,
+            features,
+            size=cells.size,
+            row_count=cells.row_count,
+            trees=1 + max(n for n, _ in trees),
+            bins=bins,
+            seed=seed,
+        )
+        sums, written = materialize_observed(sums, "resamples")
+        tasks = math.ceil(written["rows"] / _SUMS_PER_TASK)
+        laid_out = sums.repartition(tasks, *features).sortWithinPartitions(*features)
+        with cached(_with_vector(laid_out, features, numbering).drop(*features)) as training:
+            fits = [partial(_grow_tree, training, numbering.size, mean, *tree) for tree in trees]
+            grown.update(zip(trees, concurrently(spark, *fits)))
+    return [_joined(spark, [grown[tree] for tree in _trees_of(each)]) for each in candidates]
+
+
+def _trees_of(settings: ForestSettings) -> list[tuple[int, ForestSettings]]:
+    """The number and the settings of each tree. To a lone tree, ``auto`` means every feature."""
+    if settings.features_per_split == "auto" and settings.trees > 1:
+        settings = replace(settings, features_per_split="onethird")
+    return [(number, replace(settings, trees=1)) for number in range(settings.trees)]
+
+
+def _grow_tree(
+    sums: DataFrame, families: int, mean: float, number: int, settings: ForestSettings
+) -> RandomForestRegressionModel:
+    draws, sales = drawn_by(number)
+    drawn = sums.select(_VECTOR, draws.alias(_DRAWS), F.zeroifnull(sales - mean).alias(_DEVIATION))
+    # MLlib may add a bin for zero. The least weight rules out only a leaf without any drawn row.
+    seed = hash((settings.seed, number))
+    regressor = _regressor(replace(settings, bins=settings.bins + 1, seed=seed), families)
+    regressor.setParams(bootstrap=False, weightCol=_DRAWS, minWeightFractionPerNode=1e-15)
+    return regressor.fit(drawn)
+
+
+def _joined(
+    spark: SparkSession, single_trees: Sequence[RandomForestRegressionModel]
+) -> RandomForestRegressionModel:
+    """Forests of one tree each as a single model. PySpark has no constructor for that."""
+    classes, first = spark._jvm.org.apache.spark.ml.regression, single_trees[0]
+    gateway = spark.sparkContext._gateway
+    trees = gateway.new_array(classes.DecisionTreeRegressionModel, len(single_trees))
+    for number, single in enumerate(single_trees):
+        trees[number] = single._java_obj.trees()[0]
+    model = RandomForestRegressionModel(
+        classes.RandomForestRegressionModel(first.uid, trees, first.numFeatures)
+    )
+    model.set(model.numTrees, len(single_trees))
+    model.set(model.maxDepth, first.getMaxDepth())
+    return model.setFeaturesCol(_VECTOR).setPredictionCol(_PREDICTION)
 
 
 def _laid_out_rows(
@@ -160,8 +244,7 @@ def _laid_out_rows(
     MLlib resamples partition by partition, so a seed then gives the same forest whatever the
     cluster's size or the input's files. The bundles of a much repeated row spread over all tasks.
     """
-    balanced = math.sqrt(cells.row_count / _ROWS_FOR_ONE_TASK)
-    tasks = math.ceil(max(balanced, cells.row_count / _MAX_ROWS_PER_TASK))
+    tasks = math.ceil(math.sqrt(cells.row_count / _ROWS_FOR_ONE_TASK))
     identity = [*features, "sales", "first_row", "row_count"]
     firsts = F.explode(F.expr(f"sequence(1L, row_count, {_ROWS_PER_BUNDLE}L)"))
     bundles = model_inputs(cells.table, numbering).withColumn("first_row", firsts).select(*identity)
