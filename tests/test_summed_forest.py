@@ -75,3 +75,10 @@ def test_tuning_grows_each_distinct_tree_once_and_on_sums(sales, fitted_rows):
     scores = selection.tune_forest(sales, (1, 2), (1, 2), SMALL).collect()
     assert max(fitted_rows) <= 2 * DAYS and len(fitted_rows) == len(scores) == 4
     assert all(row.train_rows == (DAYS - 7) * STORES * 2 and row.rmse < 3 for row in scores)
+
+
+def test_the_backtest_grows_fresh_trees_on_sums_for_each_origin(sales, fitted_rows):
+    scores = selection.backtest(sales, 2, SMALL).collect()
+    assert max(fitted_rows) <= 2 * DAYS and len(fitted_rows) == 2 * SMALL.trees
+    assert {row.train_rows for row in scores} == {(DAYS - n) * STORES * 2 for n in (7, 14)}
+    assert all(row.forest_rmse < 3 for row in scores)
