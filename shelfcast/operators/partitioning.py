@@ -3,6 +3,7 @@
 The estimates made here only choose which way rows take. Results are the same either way.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,14 @@ from shelfcast.scratch import materialize_observed
 MAX_GROUP_ROWS = "spark.shelfcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# Four megabytes of a history's files hold about a million rows, which fill 300 MB in a task.
+INPUT_BYTES_PER_TASK = "spark.shelfcast.inputBytesPerTask"
+DEFAULT_INPUT_BYTES_PER_TASK = 4 << 20
+_MAX_TASKS = 20_000
+
+# The optimizer's figure for an input whose size it can't tell.
+_UNKNOWN_BYTES = 2**63 - 1
+
 MAX_BROADCAST_ROWS = 100_000
 
 # At the default limit this makes 4 MB, the least that Spark ever gives one task to read.
@@ -43,6 +52,34 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _tasks_for(rows: DataFrame) -> int | None:
+    """A number of tasks in proportion to the input of ``rows``, or None if the cores suffice.
+
+    Adaptive execution sizes tasks by compressed bytes, and never makes more than the session's
+    number. Sales rows grow manifold when they are grouped or sorted, so that would be too few.
+    """
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size())]
+    per_task = int(spark.conf.get(INPUT_BYTES_PER_TASK, str(DEFAULT_INPUT_BYTES_PER_TASK)))
+    tasks = math.ceil(sum(size for size in sizes if size < _UNKNOWN_BYTES) / per_task)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return None
+    return min(tasks, max(_MAX_TASKS, shuffle_tasks(rows)))
+
+
+def deal_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` by ``key``. A larger input makes more tasks, not larger ones."""
+    tasks = _tasks_for(rows)
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+
+
+def deal_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """:func:`deal_by`, but into ranges of ``order``."""
+    tasks = _tasks_for(rows)
+    return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+
+
 def _fits_one_task(rows: DataFrame) -> bool:
     """Whether ``rows`` are so few that it doesn't matter how they are spread."""
     return estimated_bytes(rows) <= _BYTES_PER_ROW * max_group_rows(rows.sparkSession)
@@ -60,13 +97,13 @@ def _oversized_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def gather_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Prepare for an aggregation by more than ``key`` that is followed by work per ``key``.
+    """Prepare for an aggregation by at least ``key``, and for work per ``key`` after it.
 
     If every key fits a task, the rows are shuffled by it, and both steps then run without another
     shuffle. Otherwise they stay where they are, so that the aggregation shrinks them first.
     """
     is_even = _fits_one_task(rows) or _oversized_groups(rows, key).isEmpty()
-    return rows.repartition(*key) if is_even else rows
+    return deal_by(rows, key) if is_even else rows
 
 
 def is_few(row_count: int) -> bool:

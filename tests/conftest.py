@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The tests of costs look up every stage, and skipped ones are the first to be forgotten.
+        .config("spark.ui.retainedStages", "100000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
