@@ -70,6 +70,7 @@ def rows_per_task(spark, action) -> float:
         "daily_sales_grain",
         "demand_alert_runs",
         "moving_average_7_days",
+        "observed_demand_alerts",
     ],
 )
 def test_no_task_of_a_query_gets_much_of_the_history(spark, chain_dir, name):
