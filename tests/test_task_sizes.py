@@ -72,6 +72,7 @@ def rows_per_task(spark, action) -> float:
         "moving_average_7_days",
         "observed_demand_alerts",
         "recursive_average_forecast",
+        "series_calendar_fill",
     ],
 )
 def test_no_task_of_a_query_gets_much_of_the_history(spark, chain_dir, name):
