@@ -5,6 +5,8 @@ row, a later delivery beats an earlier one, and the greater id settles the rest.
 only on which revisions exist, never on the order in which they are applied.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +23,21 @@ from shelfcast.scratch import materialize_observed
 PRECEDENCE = ("delivered_at", "id")
 
 
+def _loaded_winners(history: DataFrame, dealt_by: Sequence[str], **summaries: Column) -> DataFrame:
+    # Few days are loaded twice, so grouping before the shuffle would hold a whole split in memory.
+    rows = gather_unless_skewed(keyed_rows(history), dealt_by)
+    winners = newest(rows, SERIES_DAY, ["id"], **summaries)
+    return winners.withColumn("delivered_at", F.lit(None).cast("timestamp"))
+
+
 def loaded_revisions(history: DataFrame, **summaries: Column) -> DataFrame:
     """The winning row of each series' day in a sales history."""
-    winners = newest(keyed_rows(history), SERIES_DAY, ["id"], **summaries)
-    return winners.withColumn("delivered_at", F.lit(None).cast("timestamp"))
+    return _loaded_winners(history, SERIES_DAY, **summaries)
 
 
 def loaded_revisions_by_series(history: DataFrame) -> DataFrame:
     """:func:`loaded_revisions`, partitioned for a window over each series to follow."""
-    return loaded_revisions(gather_unless_skewed(keyed_rows(history), SERIES))
+    return _loaded_winners(history, SERIES)
 
 
 def delivered_revisions(updates: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.keyed import newest
+from shelfcast.operators.partitioning import deal_in_order
 from shelfcast.schemas import SERIES_DAY
 from shelfcast.scratch import materialize_observed, observed
 from shelfcast.session import empty_frame
@@ -94,7 +95,7 @@ class DayTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
-        arranged = self.with_partition(rows).repartitionByRange(*_FILE_ORDER)
+        arranged = deal_in_order(self.with_partition(rows), _FILE_ORDER)
         arranged, seen = observed(arranged, partitions=F.collect_set(PARTITION))
         part = self._write(arranged)
         self._publish(dict.fromkeys(seen.get["partitions"], part), rows.schema.jsonValue())
@@ -121,7 +122,7 @@ class DayTable:
         )
         # One range shuffle both brings the rivals together and lays out the files.
         winners = newest(
-            rivals.repartitionByRange(*_FILE_ORDER),
+            deal_in_order(rivals, _FILE_ORDER),
             _FILE_ORDER,
             [*precedence, "is_new"],
             before=F.max(F.when(~F.col("is_new"), row)),
