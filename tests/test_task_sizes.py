@@ -74,6 +74,7 @@ def rows_per_task(spark, action) -> float:
         "recursive_average_forecast",
         "series_calendar_fill",
         "history_upsert_job",
+        "alert_hit_rates",
     ],
 )
 def test_no_task_of_a_query_gets_much_of_the_history(spark, chain_dir, name):
