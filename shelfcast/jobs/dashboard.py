@@ -26,7 +26,7 @@ from shelfcast.storage.layout import (
 from shelfcast.storage.tables import Table, Written, publish_together
 
 # About this many trend points are sorted and written by one task.
-POINTS_PER_FILE = 5_000_000
+POINTS_PER_FILE = 1_000_000
 
 # The folder column that sets apart the points which may be among their series' latest rows.
 _IS_RECENT = "is_recent"
@@ -60,7 +60,10 @@ def _sorted_points(points: DataFrame, history_rows: int, largest_series: int) ->
     shares = math.ceil(largest_series / POINTS_PER_FILE)
     files = max(shares, math.ceil(history_rows / (STORE_BUCKETS * POINTS_PER_FILE)))
     file = F.pmod(F.hash(*SERIES) + F.pmod(F.xxhash64("id"), F.lit(shares)), F.lit(files))
-    dealt = with_store_bucket(points).withColumn("file", file).repartition(STORE_BUCKET, "file")
+    # Files are numbered through, since a hash would give some tasks several of them.
+    number = (F.col(STORE_BUCKET) * files + file).cast("int")
+    numbered = with_store_bucket(points).withColumn("file", number)
+    dealt = numbered.repartitionById(STORE_BUCKETS * files, "file")
     line = Window.partitionBy(STORE_BUCKET, "file", *SERIES, "kind")
     recency = F.row_number().over(line.orderBy(*map(F.desc, panels.POINT_ORDER)))
     return dealt.withColumn(_IS_RECENT, recency <= panels.PANEL_ROWS).drop("file")
