@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.models import forest, resamples, selection
 from shelfcast.models.cells import row_cells
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest
+from shelfcast.models.what_if import answer_pooled
 from tests.helpers import assert_rows, day, rows_of
 
 DAYS, STORES = 40, 200
@@ -82,3 +83,11 @@ def test_the_backtest_grows_fresh_trees_on_sums_for_each_origin(sales, fitted_ro
     assert max(fitted_rows) <= 2 * DAYS and len(fitted_rows) == 2 * SMALL.trees
     assert {row.train_rows for row in scores} == {(DAYS - n) * STORES * 2 for n in (7, 14)}
     assert all(row.forest_rmse < 3 for row in scores)
+
+
+def test_the_pooled_forest_sums_over_stores_of_a_like_level(sales, fitted_rows):
+    asked = "id scenario_id", "store_nbr", "family", "sale_date target_date", "false is_promo"
+    answers = answer_pooled(sales, sales.where(f"id < {2 * STORES}").selectExpr(*asked), SMALL)
+    compared = answers.join(sales.selectExpr("id scenario_id", "sales"), "scenario_id").collect()
+    assert max(fitted_rows) <= DAYS * SMALL.bins and len(compared) == 2 * STORES
+    assert all(abs(row.predicted_sales - row.sales) < 3 for row in compared)
