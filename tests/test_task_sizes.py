@@ -76,6 +76,7 @@ def rows_per_task(spark, action) -> float:
         "history_upsert_job",
         "alert_hit_rates",
         "dashboard_refresh_job",
+        "stream_series_baselines",
     ],
 )
 def test_no_task_of_a_query_gets_much_of_the_history(spark, chain_dir, name):
