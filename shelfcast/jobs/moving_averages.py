@@ -10,6 +10,7 @@ from shelfcast.operators.averages import MOVING_AVERAGE, WEEK
 from shelfcast.operators.daily import series_by_day
 from shelfcast.operators.keyed import newest
 from shelfcast.operators.lookup import sieve
+from shelfcast.operators.partitioning import deal_by
 from shelfcast.operators.revisions import (
     PRECEDENCE,
     delivered_revisions,
@@ -58,7 +59,7 @@ def refresh_averages(updates: DataFrame, table_path: str) -> DataFrame:
     )
     # With at most two revisions a day, one shuffle by series can serve the merge and the window.
     days = newest(
-        revisions.repartition(*SERIES),
+        deal_by(revisions, SERIES),
         SERIES_DAY,
         PRECEDENCE,
         is_update=F.bool_or("is_update"),

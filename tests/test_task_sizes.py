@@ -77,6 +77,7 @@ def rows_per_task(spark, action) -> float:
         "alert_hit_rates",
         "dashboard_refresh_job",
         "stream_series_baselines",
+        "moving_average_refresh",
     ],
 )
 def test_no_task_of_a_query_gets_much_of_the_history(spark, chain_dir, name):
