@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.partitioning import estimated_bytes
+from shelfcast.operators.revisions import audit_corrections
 from shelfcast.plans.catalog import named_queries
 from shelfcast.session import default_settings
 from shelfcast.sources.tables import read_table, table_path
@@ -83,3 +84,11 @@ def rows_per_task(spark, action) -> float:
 def test_no_task_of_a_query_gets_much_of_the_history(spark, chain_dir, name):
     query = named_queries()[name]
     assert rows_per_task(spark, lambda: query(spark, chain_dir).collect()) < ROWS / 2
+
+
+def test_the_audit_is_spread_when_its_sieve_lets_everything_pass(spark, chain_dir, monkeypatch):
+    monkeypatch.setattr("shelfcast.operators.lookup.SIEVE_SLOTS", 1)
+    history = read_table(spark, chain_dir, "sales_history")
+    latest = read_table(spark, chain_dir, "sales_updates")
+    updates = latest.union(latest.withColumn("sale_date", F.lit(day(1))))
+    assert rows_per_task(spark, lambda: audit_corrections(history, updates).collect()) < ROWS / 2
