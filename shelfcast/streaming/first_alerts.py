@@ -10,6 +10,7 @@ from shelfcast.functions.rules import SurgeRule
 from shelfcast.operators.keyed import join_null_safe
 from shelfcast.operators.lookup import sieve
 from shelfcast.operators.ordered import running_total
+from shelfcast.operators.partitioning import gather_unless_skewed
 from shelfcast.operators.surges import purchased_units
 from shelfcast.schemas import PAIR
 from shelfcast.scratch import materialize, materialize_observed
@@ -25,7 +26,10 @@ _SCHEMA = (
 
 
 def _units_per_instant(sales: DataFrame, *also_by: str) -> DataFrame:
-    return sales.groupBy(*_GROUP, "received_at", *also_by).agg(F.sum("sales").alias("sales"))
+    # Few sales share an instant, so summing before the shuffle would hold a whole split in memory.
+    instant = (*_GROUP, "received_at")
+    instants = gather_unless_skewed(sales, instant).groupBy(*instant, *also_by)
+    return instants.agg(F.sum("sales").alias("sales"))
 
 
 class FirstAlerts:

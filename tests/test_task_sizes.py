@@ -8,6 +8,7 @@ from shelfcast.operators.revisions import audit_corrections
 from shelfcast.plans.catalog import named_queries
 from shelfcast.session import default_settings
 from shelfcast.sources.tables import read_table, table_path
+from shelfcast.streaming.first_alerts import _units_per_instant
 from tests.helpers import day, second
 
 DAYS, STORES = 100, 200
@@ -92,3 +93,10 @@ def test_the_audit_is_spread_when_its_sieve_lets_everything_pass(spark, chain_di
     latest = read_table(spark, chain_dir, "sales_updates")
     updates = latest.union(latest.withColumn("sale_date", F.lit(day(1))))
     assert rows_per_task(spark, lambda: audit_corrections(history, updates).collect()) < ROWS / 2
+
+
+def test_a_large_batch_of_till_events_is_summed_by_many_tasks(spark, chain_dir):
+    ids = "family product_id", "store_nbr store_id"
+    times = "timestamp(sale_date) window_end", "timestamp_seconds(id) received_at"
+    sales = read_table(spark, chain_dir, "sales_history").selectExpr(*ids, *times, "sales")
+    assert rows_per_task(spark, lambda: _units_per_instant(sales).collect()) < ROWS / 2
