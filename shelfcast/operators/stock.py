@@ -11,6 +11,7 @@ from shelfcast.operators.cleaning import measured_rows
 from shelfcast.operators.daily import series_by_day
 from shelfcast.operators.keyed import newest
 from shelfcast.operators.lookup import sieve
+from shelfcast.operators.partitioning import gather_unless_skewed
 from shelfcast.schemas import SERIES, SERIES_DAY
 
 
@@ -57,14 +58,13 @@ def lost_sales(
     counts = usable_counts(stock).withColumnRenamed("stock_date", "sale_date")
     sold = sieve(measured_rows(history), counts.where("on_hand <= 0"), SERIES)
     days = (
-        sold.unionByName(counts, allowMissingColumns=True)
+        gather_unless_skewed(sold.unionByName(counts, allowMissingColumns=True), SERIES)
         .groupBy(*SERIES_DAY)
         .agg(
             F.sum("sales").alias("sales"),
             (F.max_by("on_hand", "count_id") <= 0).eqNullSafe(True).alias("is_out"),
         )
         .where("is_out OR sales IS NOT NULL")
-        .repartition(*SERIES)
     )
     week = Window.partitionBy(*SERIES, "is_out").orderBy("sale_date").rowsBetween(1 - WEEK, 0)
     level = F.struct(F.avg("sales").over(week).alias("mean"), F.count("*").over(week).alias("days"))

@@ -42,7 +42,7 @@ SHUFFLES = {
     forecasting.weekday_average_forecast: 1,
     live.event_lateness_audit: 1,
     live.surge_episodes: 2,
-    stock.stockout_lost_sales: 3,
+    stock.stockout_lost_sales: 2,
 }
 
 

@@ -80,6 +80,7 @@ def rows_per_task(spark, action) -> float:
         "dashboard_refresh_job",
         "stream_series_baselines",
         "moving_average_refresh",
+        "stockout_lost_sales",
     ],
 )
 def test_no_task_of_a_query_gets_much_of_the_history(spark, chain_dir, name):
