@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import forest, resamples, selection
 from shelfcast.models.cells import row_cells
+from shelfcast.models.forecasts import by_store_level
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest
 from shelfcast.models.what_if import answer_pooled
 from tests.helpers import assert_rows, day, rows_of
@@ -91,3 +92,9 @@ def test_the_pooled_forest_sums_over_stores_of_a_like_level(sales, fitted_rows):
     compared = answers.join(sales.selectExpr("id scenario_id", "sales"), "scenario_id").collect()
     assert max(fitted_rows) <= DAYS * SMALL.bins and len(compared) == 2 * STORES
     assert all(abs(row.predicted_sales - row.sales) < 3 for row in compared)
+
+
+def test_the_store_aware_forest_sums_over_rows_of_a_like_level(sales, fitted_rows):
+    forecast = by_store_level(sales, SMALL, horizon=1).collect()
+    assert max(fitted_rows) <= DAYS * SMALL.bins and len(forecast) == 2 * STORES
+    assert all(abs(row.predicted_sales - row.recent_level) < 3 for row in forecast)
