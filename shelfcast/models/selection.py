@@ -14,7 +14,7 @@ from shelfcast.models.cells import SalesCells, rmse, row_cells
 from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest, fit_forests
 from shelfcast.models.inputs import FEATURES
 from shelfcast.models.linear import fit_plain_linear
-from shelfcast.operators.averages import WEEK, recent_mean
+from shelfcast.operators.averages import WEEK, recent_mean, rows_in_reach
 from shelfcast.operators.keyed import last_rows
 from shelfcast.operators.lookup import Lookup
 from shelfcast.schemas import HISTORY_ORDER, SERIES
@@ -164,7 +164,8 @@ def _levels_at(sales: DataFrame, origins: Sequence[dt.date]) -> Lookup:
     first_known_at = F.coalesce(*[F.when(F.col("sale_date") <= day, day) for day in origins])
     # Only the last rows before each origin can enter an average, so the history is cut down to
     # those before it is repeated for the later origins.
-    stretches = sales.withColumn("known_at", first_known_at).dropna(subset="known_at")
+    in_reach = rows_in_reach(sales, origins[0])
+    stretches = in_reach.withColumn("known_at", first_known_at).dropna(subset="known_at")
     candidates = (
         last_rows(stretches, [*SERIES, "known_at"], HISTORY_ORDER, WEEK)
         .withColumn("origin", F.explode(F.lit(origins)))

@@ -1,13 +1,17 @@
 """Trailing moving averages, and the baselines that alerts are measured against."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.keyed import last_rows
+from shelfcast.operators.lookup import sieve
 from shelfcast.operators.ordered import trailing_mean
+from shelfcast.operators.partitioning import gather_unless_skewed
 from shelfcast.schemas import HISTORY_ORDER, PAIR, SERIES
+from shelfcast.scratch import materialize
 
 WEEK = 7
 MOVING_AVERAGE = "moving_avg_7d"
@@ -53,6 +57,21 @@ def recent_mean(
     return last_rows(rows, key, order, width).groupBy(*key).agg(F.avg("sales").alias(name))
 
 
+def rows_in_reach(sales: DataFrame, day: dt.date | None, width: int = WEEK) -> DataFrame:
+    """At least each series' last ``width`` rows up to ``day`` and all after it, gathered by series.
+
+    Most series have those rows in the days just before. Older rows are kept only for the others, so
+    that a long history need not be sorted. ``sales`` must name their series and day.
+    """
+    sold_on, until = F.col("sale_date"), F.lit(day).cast("date")
+    is_recent = sold_on > F.date_sub(until, 2 * width)
+    rows = sales.select(*SERIES, *HISTORY_ORDER, "sales")
+    at_hand = F.count_if(is_recent & (sold_on <= until)).alias("at_hand")
+    sparse = rows.groupBy(*SERIES).agg(at_hand).where(F.col("at_hand") < width)
+    kept = rows.where(is_recent).unionByName(sieve(rows.where(~is_recent), sparse, SERIES))
+    return gather_unless_skewed(materialize(kept, "recent-rows"), SERIES)
+
+
 def baselines(averaged: DataFrame, order: Sequence[str] = HISTORY_ORDER) -> DataFrame:
     """Per series, its highest moving average (``max_ma``) and its last (``latest_ma``)."""
     return averaged.groupBy(*SERIES).agg(

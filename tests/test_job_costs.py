@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.dashboard import Dashboard
 from shelfcast.jobs.history import merge_updates, start_store
 from shelfcast.jobs.moving_averages import build_averages, refresh_averages
+from shelfcast.models.selection import _average_rmse
 from shelfcast.models.what_if import answer_per_series
 from shelfcast.operators.revisions import audit_corrections
 from shelfcast.sources.documents import alerts_at, forecasts_at
@@ -111,6 +112,25 @@ def test_what_if_reads_the_history_once_and_shuffles_the_asked_series(spark, lon
     assert cost.read < 1.1 * ROWS and cost.shuffled < 2 * DAYS
 
 
+def test_the_backtest_shuffles_old_rows_only_for_series_that_need_them(spark):
+    # Each partition holds one week. Store 0 pauses from day 11 until the tested week.
+    sales = spark.range(DAYS * STORES, numPartitions=DAYS // 7).select(
+        "id",
+        F.date_add(F.lit(day(1)), F.expr(f"int(id DIV {STORES})")).alias("sale_date"),
+        F.expr(f"id % {STORES} AS store_nbr"),
+        F.lit("TEA").alias("family"),
+        F.expr(f"double(id DIV {STORES} + 1) AS sales"),
+    )
+    origin, errors = DAYS - 7, {}
+    sales = sales.where(f"store_nbr > 0 OR sales NOT BETWEEN 11 AND {origin}")
+    cost = cost_of(spark, lambda: errors.update(_average_rmse(sales, {day(origin): 0.0})))
+
+    levels = [7] + [origin - 3] * (STORES - 1)
+    squares = [(origin + n - level) ** 2 for level in levels for n in range(1, 8)]
+    assert errors == {day(origin): pytest.approx((sum(squares) / len(squares)) ** 0.5)}
+    assert cost.shuffled < DAYS * STORES / 2
+
+
 def test_equal_batches_of_till_events_cost_the_same(spark, run, tmp_path):
     def arrive(minute: int) -> None:
         at = 60 * minute
