@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.cleaning import keyed_rows, measured_rows
-from shelfcast.operators.partitioning import gather_unless_skewed
+from shelfcast.operators.partitioning import gather_unless_skewed, shrink_by_key
 from shelfcast.schemas import PAIR, SERIES, SERIES_DAY
 
 
@@ -37,7 +37,10 @@ def _summed_per_day(sales: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def deduplicated_daily_totals(history: DataFrame) -> DataFrame:
     """Daily totals in which a double load, a row that differs only in its id, counts once."""
-    rows = gather_unless_skewed(keyed_rows(history), SERIES)
+    return shrink_by_key(keyed_rows(history), SERIES, _summed_without_double_loads)
+
+
+def _summed_without_double_loads(rows: DataFrame) -> DataFrame:
     versions = rows.groupBy(*SERIES_DAY, "sales", "onpromotion").count()
     return versions.groupBy(*SERIES_DAY).agg(
         F.sum(finite("sales")).alias("sales"),

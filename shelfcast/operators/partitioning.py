@@ -4,11 +4,12 @@ The estimates made here only choose which way rows take. Results are the same ei
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators.keyed import join_null_safe
 from shelfcast.scratch import materialize_observed
@@ -21,6 +22,9 @@ INPUT_BYTES_PER_TASK = "spark.shelfcast.inputBytesPerTask"
 DEFAULT_INPUT_BYTES_PER_TASK = 4 << 20
 _MAX_TASKS = 20_000
 
+# Files that compress well hold many more rows in a megabyte, so rows are limited too where known.
+_ROWS_PER_TASK = 500_000
+
 # The optimizer's figure for an input whose size it can't tell.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -52,7 +56,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _tasks_for(rows: DataFrame) -> int | None:
+def _tasks_for(rows: DataFrame, row_count: float = 0) -> int | None:
     """A number of tasks in proportion to the input of ``rows``, or None if the cores suffice.
 
     Adaptive execution sizes tasks by compressed bytes, and never makes more than the session's
@@ -63,6 +67,7 @@ def _tasks_for(rows: DataFrame) -> int | None:
     sizes = [int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size())]
     per_task = int(spark.conf.get(INPUT_BYTES_PER_TASK, str(DEFAULT_INPUT_BYTES_PER_TASK)))
     tasks = math.ceil(sum(size for size in sizes if size < _UNKNOWN_BYTES) / per_task)
+    tasks = max(tasks, math.ceil(row_count / _ROWS_PER_TASK))
     if tasks <= spark.sparkContext.defaultParallelism:
         return None
     return min(tasks, max(_MAX_TASKS, shuffle_tasks(rows)))
@@ -70,8 +75,7 @@ def _tasks_for(rows: DataFrame) -> int | None:
 
 def deal_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Shuffle ``rows`` by ``key``. A larger input makes more tasks, not larger ones."""
-    tasks = _tasks_for(rows)
-    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+    return Spread(key, _tasks_for(rows)).deal(rows)
 
 
 def deal_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -85,25 +89,41 @@ def _fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _BYTES_PER_ROW * max_group_rows(rows.sparkSession)
 
 
-def _oversized_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that have too many rows for one task.
+def _group_sizes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """About how many rows each key has, as ``count``. Keys with few rows may be missing.
 
     Group sizes are estimated the way Spark finds range bounds. Counting them exactly would shuffle
     nearly every row of a history, where a file holds few days of very many series.
     """
-    limit = max_group_rows(rows.sparkSession)
-    share = min(1.0, _PROBED_ROWS / limit)
-    return rows.sample(share, seed=0).groupBy(*key).count().where(f"count > {limit * share}")
+    share = min(1.0, _PROBED_ROWS / max_group_rows(rows.sparkSession))
+    return rows.sample(share, seed=0).groupBy(*key).agg((F.count("*") / share).alias("count"))
+
+
+def _oversized_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that have too many rows for one task."""
+    return _group_sizes(rows, key).where(F.col("count") > max_group_rows(rows.sparkSession))
 
 
 def gather_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Prepare for an aggregation by at least ``key``, and for work per ``key`` after it.
 
     If every key fits a task, the rows are shuffled by it, and both steps then run without another
-    shuffle. Otherwise they stay where they are, so that the aggregation shrinks them first.
+    shuffle. The rows of oversized keys stay where they are, so that the aggregation shrinks them
+    first.
+    """
+    return Spread.of(rows, key).apply(rows, lambda part: part)
+
+
+def shrink_by_key(
+    rows: DataFrame, key: Sequence[str], shrink: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``shrink(rows)``, partitioned by ``key`` in tasks of bounded size, however skewed it is.
+
+    ``shrink`` must treat each key on its own, and leave it no more rows than fit a task.
     """
-    is_even = _fits_one_task(rows) or _oversized_groups(rows, key).isEmpty()
-    return deal_by(rows, key) if is_even else rows
+    spread = Spread.of(rows, key)
+    shrunk = spread.apply(rows, shrink)
+    return spread.deal(shrunk) if spread.hot else shrunk
 
 
 def is_few(row_count: int) -> bool:
@@ -141,6 +161,38 @@ class HotKeys:
         return join_null_safe(rows, broadcast_if_few(self.table, self.count), self.key, "anti")
 
 
+@dataclass(frozen=True)
+class Spread:
+    """How many ``tasks`` a shuffle by ``key`` takes, and the ``hot`` keys to keep out of it."""
+
+    key: Sequence[str]
+    tasks: int | None
+    hot: HotKeys | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> "Spread":
+        """Size up ``rows``, in one pass unless they have hot keys."""
+        if _fits_one_task(rows):
+            return cls(key, _tasks_for(rows))
+        row_count, largest = _group_sizes(rows, key).agg(F.sum("count"), F.max("count")).first()
+        is_even = (largest or 0) <= max_group_rows(rows.sparkSession)
+        hot = None if is_even else HotKeys.find(rows, key)
+        return cls(key, _tasks_for(rows, row_count or 0), hot)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` by the key."""
+        if self.tasks is None:
+            return rows.repartition(*self.key)
+        return rows.repartition(self.tasks, *self.key)
+
+    def apply(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Run ``step`` on the ordinary keys after their shuffle, and on the hot ones in place."""
+        if self.hot is None:
+            return step(self.deal(rows))
+        ordinary = step(self.deal(self.hot.others_in(rows)))
+        return ordinary.unionByName(step(self.hot.rows_in(rows)))
+
+
 def over_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Share ``rows`` out evenly. Without a unique key, Spark has to sort them first."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *unique_key)

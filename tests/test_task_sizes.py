@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.partitioning import estimated_bytes
+from shelfcast.operators import partitioning
+from shelfcast.operators.partitioning import INPUT_BYTES_PER_TASK, MAX_GROUP_ROWS, estimated_bytes
 from shelfcast.operators.revisions import audit_corrections
 from shelfcast.plans.catalog import named_queries
 from shelfcast.session import default_settings
 from shelfcast.sources.tables import read_table, table_path
 from shelfcast.streaming.first_alerts import _units_per_instant
-from tests.helpers import day, second
+from tests.helpers import assert_rows, day, rows_of, second
 
 DAYS, STORES = 100, 200
 ROWS = DAYS * STORES
@@ -46,6 +47,19 @@ def chain_dir(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def lopsided_dir(spark, chain_dir, tmp_path_factory):
+    """The chain with every day of one store loaded ten more times."""
+    folder = str(tmp_path_factory.mktemp("lopsided"))
+    sales = read_table(spark, chain_dir, "sales_history")
+    new_ids = F.expr(f"explode(sequence(id + {ROWS}, id + {10 * ROWS}, {ROWS}))")
+    reloaded = sales.where("store_nbr = 7").withColumn("id", new_ids)
+    sales.union(reloaded).write.parquet(table_path(folder, "sales_history"))
+    for name in ("sales_updates", "stored_alerts"):
+        read_table(spark, chain_dir, name).write.parquet(table_path(folder, name))
+    return folder
+
+
 @pytest.fixture(autouse=True)
 def history_fills_many_tasks(spark, chain_dir):
     size = estimated_bytes(read_table(spark, chain_dir, "sales_history"))
@@ -88,6 +102,29 @@ def test_no_task_of_a_query_gets_much_of_the_history(spark, chain_dir, name):
     assert rows_per_task(spark, lambda: query(spark, chain_dir).collect()) < ROWS / 2
 
 
+BY_SERIES = [
+    "daily_sales_grain",
+]
+
+
+@pytest.mark.parametrize("name", BY_SERIES)
+def test_an_oversized_series_leaves_the_others_spread(spark, lopsided_dir, name):
+    query = named_queries()[name]
+    expected = rows_of(query(spark, lopsided_dir))
+    with default_settings(spark, {MAX_GROUP_ROWS: "500"}):
+        most = rows_per_task(spark, lambda: assert_rows(query(spark, lopsided_dir), expected))
+    assert most < ROWS / 2
+
+
+@pytest.mark.parametrize("name", BY_SERIES)
+def test_many_rows_in_few_bytes_are_spread(spark, chain_dir, large_plans, monkeypatch, name):
+    per_task = ROWS // (2 * spark.sparkContext.defaultParallelism + 4)
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", per_task)
+    spark.conf.set(INPUT_BYTES_PER_TASK, str(1 << 30))
+    query = named_queries()[name]
+    assert rows_per_task(spark, lambda: query(spark, chain_dir).collect()) < ROWS / 2
+
+
 def test_the_audit_is_spread_when_its_sieve_lets_everything_pass(spark, chain_dir, monkeypatch):
     monkeypatch.setattr("shelfcast.operators.lookup.SIEVE_SLOTS", 1)
     history = read_table(spark, chain_dir, "sales_history")
