@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.cleaning import keyed_rows, measured_rows
-from shelfcast.operators.partitioning import gather_unless_skewed, shrink_by_key
+from shelfcast.operators.partitioning import shrink_by_key
 from shelfcast.schemas import PAIR, SERIES, SERIES_DAY
 
 
@@ -31,8 +31,10 @@ def product_daily_totals(product_sales: DataFrame) -> DataFrame:
 
 
 def _summed_per_day(sales: DataFrame, key: Sequence[str]) -> DataFrame:
-    days = gather_unless_skewed(sales, key).groupBy(*key, "sale_date")
-    return days.agg(F.sum("sales").alias("sales"))
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key, "sale_date").agg(F.sum("sales").alias("sales"))
+
+    return shrink_by_key(sales, key, summed)
 
 
 def deduplicated_daily_totals(history: DataFrame) -> DataFrame:
