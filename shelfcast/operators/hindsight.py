@@ -9,7 +9,7 @@ from shelfcast.operators.alerts import FORECAST_KEY, current_forecasts
 from shelfcast.operators.averages import WEEK
 from shelfcast.operators.cleaning import measured_rows
 from shelfcast.operators.daily import daily_totals
-from shelfcast.operators.partitioning import gather_unless_skewed
+from shelfcast.operators.partitioning import shrink_by_key
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.scratch import materialize_observed
 
@@ -68,14 +68,18 @@ def _alerts_with_outcomes(alerts: DataFrame, history: DataFrame) -> DataFrame:
     )
     # Alerts travel with the sales, since a join after the window would shuffle the history again.
     sales = measured_rows(history).select(*SERIES_DAY, "sales")
-    facts = gather_unless_skewed(sales.unionByName(raised, allowMissingColumns=True), SERIES)
-    types = [F.when(F.bool_or(F.col("alert_type") == kind), kind) for kind in BATCH_ALERT_TYPES]
+    facts = sales.unionByName(raised, allowMissingColumns=True)
     # Days that have nothing but an alert are kept out of the frames of the days with sales.
     by_day = Window.partitionBy(*SERIES, F.isnull("sales")).orderBy("sale_date")
     return (
-        facts.groupBy(*SERIES_DAY)
-        .agg(F.sum("sales").alias("sales"), F.array(*types).alias("alert_types"))
+        shrink_by_key(facts, SERIES, _sales_and_alerts_per_day)
         .withColumn("level", F.avg("sales").over(by_day.rowsBetween(-WEEK, -1)))
         .withColumn("alert_type", F.explode("alert_types"))
         .dropna(subset="alert_type")
     )
+
+
+def _sales_and_alerts_per_day(facts: DataFrame) -> DataFrame:
+    types = [F.when(F.bool_or(F.col("alert_type") == kind), kind) for kind in BATCH_ALERT_TYPES]
+    days = facts.groupBy(*SERIES_DAY)
+    return days.agg(F.sum("sales").alias("sales"), F.array(*types).alias("alert_types"))

@@ -109,6 +109,7 @@ BY_SERIES = [
     "observed_demand_alerts",
     "recursive_average_forecast",
     "series_calendar_fill",
+    "alert_hit_rates",
 ]
 
 
