@@ -143,7 +143,8 @@ def answer_pooled(
     sales = measured_rows(history)
     figures = F.count("*").alias("history_rows"), F.avg("sales").alias("level")
     sizes = Lookup(sales.groupBy(*SERIES).agg(*figures), SERIES)
-    cells = row_cells(sizes.join_to(sales), promo_flag().alias("promo_flag"), "level")
+    # Few rows share a cell once it names the level, so grouping in place would hold a whole split.
+    cells = row_cells(sizes.join_in_small_tasks(sales), promo_flag().alias("promo_flag"), "level")
     forest = fit_forest(cells, (*_FEATURES, "family_idx", "level"), settings)
     questions = sizes.join_to(_questions(scenarios), "left").fillna({"history_rows": 0})
     scored = forest.predict(questions, day="target_date")

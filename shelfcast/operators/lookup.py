@@ -6,7 +6,7 @@ from copy import copy
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.partitioning import HotKeys, broadcast_if_few, is_few
+from shelfcast.operators.partitioning import HotKeys, Spread, broadcast_if_few, is_few
 from shelfcast.scratch import materialize_observed
 
 # A sieve is a broadcast table of at most this many numbers.
@@ -47,6 +47,21 @@ class Lookup:
         hot = None if is_few(self.size) else HotKeys.find(rows, self.key)
         if hot is None:
             return rows.join(broadcast_if_few(self.table, self.size), self.key, how)
-        hot_entries = broadcast_if_few(hot.rows_in(self.table), hot.count)
         ordinary = hot.others_in(rows).join(self.table, self.key, how)
-        return ordinary.unionByName(hot.rows_in(rows).join(hot_entries, self.key, how))
+        return ordinary.unionByName(self._join_in_place(rows, hot, how))
+
+    def join_in_small_tasks(self, rows: DataFrame) -> DataFrame:
+        """An inner :meth:`join_to`, for a next step that holds all of a task's rows in memory.
+
+        The rows of ordinary keys are dealt out first, in a shuffle that also serves the join.
+        """
+        spread = Spread.of(rows, self.key)
+        hot = spread.hot
+        dealt = spread.deal(hot.others_in(rows) if hot else rows)
+        table = self.table.hint("broadcast" if is_few(self.size) else "shuffle_hash")
+        ordinary = dealt.join(table, self.key)
+        return ordinary.unionByName(self._join_in_place(rows, hot, "inner")) if hot else ordinary
+
+    def _join_in_place(self, rows: DataFrame, hot: HotKeys, how: str) -> DataFrame:
+        hot_entries = broadcast_if_few(hot.rows_in(self.table), hot.count)
+        return hot.rows_in(rows).join(hot_entries, self.key, how)

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models.forest import ForestSettings
+from shelfcast.models.what_if import answer_pooled
 from shelfcast.operators import partitioning
 from shelfcast.operators.partitioning import INPUT_BYTES_PER_TASK, MAX_GROUP_ROWS, estimated_bytes
 from shelfcast.operators.revisions import audit_corrections
@@ -14,6 +16,7 @@ from tests.helpers import assert_rows, day, rows_of, second
 
 DAYS, STORES = 100, 200
 ROWS = DAYS * STORES
+STUMPS = ForestSettings(trees=2, depth=1, features_per_split="all")
 
 
 @pytest.fixture(scope="module")
@@ -144,3 +147,27 @@ def test_a_large_batch_of_till_events_is_summed_by_many_tasks(spark, chain_dir):
     times = "timestamp(sale_date) window_end", "timestamp_seconds(id) received_at"
     sales = read_table(spark, chain_dir, "sales_history").selectExpr(*ids, *times, "sales")
     assert rows_per_task(spark, lambda: _units_per_instant(sales).collect()) < ROWS / 2
+
+
+def two_level_sales(spark, folder):
+    """The history in ``folder``, with even stores selling nothing and odd ones 10 a day."""
+    sales = read_table(spark, folder, "sales_history")
+    return sales.withColumn("sales", F.expr("store_nbr % 2 * 10D"))
+
+
+@pytest.mark.parametrize("group_rows", [500, 100_000])
+def test_pooled_scenarios_are_prepared_by_many_tasks(spark, lopsided_dir, monkeypatch, group_rows):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 9)
+    sales = two_level_sales(spark, lopsided_dir)
+    asked = "id scenario_id", "store_nbr", "family", "sale_date target_date", "false is_promo"
+    scenarios = sales.where(f"id < {STORES}").selectExpr(*asked)
+
+    def answer():
+        answers = answer_pooled(sales, scenarios, STUMPS)
+        expected = [(n, DAYS * (11 if n == 7 else 1), n % 2 * 10.0) for n in range(STORES)]
+        figures = "history_rows", F.round("predicted_sales", 6)
+        assert_rows(answers.select("store_nbr", *figures), expected)
+
+    settings = {MAX_GROUP_ROWS: str(group_rows), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with default_settings(spark, settings):
+        assert rows_per_task(spark, answer) < ROWS / 2
