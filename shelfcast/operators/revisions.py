@@ -6,6 +6,7 @@ only on which revisions exist, never on the order in which they are applied.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from shelfcast.functions.numbers import finite, sum_or_zero
 from shelfcast.operators.cleaning import keyed_rows
 from shelfcast.operators.keyed import newest
 from shelfcast.operators.lookup import sieve
-from shelfcast.operators.partitioning import gather_unless_skewed
+from shelfcast.operators.partitioning import shrink_by_key
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.scratch import materialize_observed
 
@@ -25,8 +26,8 @@ PRECEDENCE = ("delivered_at", "id")
 
 def _loaded_winners(history: DataFrame, dealt_by: Sequence[str], **summaries: Column) -> DataFrame:
     # Few days are loaded twice, so grouping before the shuffle would hold a whole split in memory.
-    rows = gather_unless_skewed(keyed_rows(history), dealt_by)
-    winners = newest(rows, SERIES_DAY, ["id"], **summaries)
+    settle = partial(newest, key=SERIES_DAY, order=["id"], **summaries)
+    winners = shrink_by_key(keyed_rows(history), dealt_by, settle)
     return winners.withColumn("delivered_at", F.lit(None).cast("timestamp"))
 
 

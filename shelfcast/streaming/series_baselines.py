@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.functions.numbers import array_mean, is_finite
 from shelfcast.operators.averages import WEEK
 from shelfcast.operators.keyed import last_rows, newest
+from shelfcast.operators.partitioning import deal_by
 from shelfcast.operators.revisions import (
     PRECEDENCE,
     delivered_revisions,
@@ -60,5 +61,6 @@ class LiveBaselines:
         with cached(delivered_revisions(updates).select(*SERIES, *_DAY)) as delivered:
             touched = self._table.read().join(delivered, list(SERIES), "semi")
             known = touched.select(*SERIES, F.inline("recent_days"))
-            days = newest(known.unionByName(delivered), SERIES_DAY, PRECEDENCE)
-            self._table.upsert(_summarise(days))
+            # Either side has a day at most once, so no series is too large for a task.
+            revisions = deal_by(known.unionByName(delivered), SERIES)
+            self._table.upsert(_summarise(newest(revisions, SERIES_DAY, PRECEDENCE)))
