@@ -43,7 +43,8 @@ def loaded_revisions_by_series(history: DataFrame) -> DataFrame:
 
 def delivered_revisions(updates: DataFrame) -> DataFrame:
     """The winning update of each series' day in the nightly batches."""
-    return newest(keyed_rows(updates).withColumnRenamed("update_id", "id"), SERIES_DAY, PRECEDENCE)
+    rows = keyed_rows(updates).withColumnRenamed("update_id", "id")
+    return shrink_by_key(rows, SERIES_DAY, partial(newest, key=SERIES_DAY, order=PRECEDENCE))
 
 
 def audit_corrections(history: DataFrame, updates: DataFrame) -> DataFrame:

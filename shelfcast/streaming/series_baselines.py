@@ -58,7 +58,11 @@ class LiveBaselines:
         return self._table.read().drop("recent_days")
 
     def _apply(self, updates: DataFrame, _batch_id: int) -> None:
-        with cached(delivered_revisions(updates).select(*SERIES, *_DAY)) as delivered:
+        # A large batch is sized up before it is settled, and the stream must count its rows once.
+        with (
+            cached(updates),
+            cached(delivered_revisions(updates).select(*SERIES, *_DAY)) as delivered,
+        ):
             touched = self._table.read().join(delivered, list(SERIES), "semi")
             known = touched.select(*SERIES, F.inline("recent_days"))
             # Either side has a day at most once, so no series is too large for a task.

@@ -143,6 +143,17 @@ def test_the_audit_is_spread_when_its_sieve_lets_everything_pass(spark, chain_di
     assert rows_per_task(spark, lambda: audit_corrections(history, updates).collect()) < ROWS / 2
 
 
+def test_the_audit_is_spread_when_every_day_is_delivered_again(spark, chain_dir, monkeypatch):
+    # A large delivery has many more days than the sieve has slots.
+    monkeypatch.setattr("shelfcast.operators.lookup.SIEVE_SLOTS", 64)
+    history = read_table(spark, chain_dir, "sales_history")
+    delivery = {"delivered_at": F.lit(second(0)), "sales": F.col("sales") + 1}
+    updates = history.withColumnRenamed("id", "update_id").withColumns(delivery)
+    expected = [(n, 0, 0, DAYS, day(1), float(DAYS), float(DAYS)) for n in range(STORES)]
+    most = rows_per_task(spark, lambda: assert_rows(audit_corrections(history, updates), expected))
+    assert most < ROWS / 2
+
+
 def test_a_large_batch_of_till_events_is_summed_by_many_tasks(spark, chain_dir):
     ids = "family product_id", "store_nbr store_id"
     times = "timestamp(sale_date) window_end", "timestamp_seconds(id) received_at"
