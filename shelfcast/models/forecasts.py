@@ -10,7 +10,7 @@ from shelfcast.models.forest import ForestSettings, SalesForest, fit_forest
 from shelfcast.models.grid import HORIZON, for_every_store, with_coming_days
 from shelfcast.models.inputs import CALENDAR, FEATURES
 from shelfcast.models.linear import FamilyInterceptModel, fit_family_intercepts
-from shelfcast.operators.averages import WEEK, recent_mean
+from shelfcast.operators.averages import WEEK, recent_mean, rows_in_reach
 from shelfcast.operators.cleaning import measured_rows
 from shelfcast.operators.daily import daily_totals
 from shelfcast.operators.keyed import last_rows
@@ -62,7 +62,8 @@ def by_store_level(
     with_level = cells.where(F.isnotnull("recent_level"))
     forest = fit_forest(with_level, (*FEATURES, "recent_level"), settings)
 
-    levels = recent_mean(sales, SERIES, HISTORY_ORDER, "recent_level")
+    latest = rows_in_reach(sales, cells.last_date)
+    levels = recent_mean(latest, SERIES, HISTORY_ORDER, "recent_level")
     days = with_coming_days(levels, cells.last_date, horizon)
     scored = forest.predict(days, day="forecast_date")
     return scored.select(*SERIES, "forecast_date", "recent_level", "predicted_sales")

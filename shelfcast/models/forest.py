@@ -17,7 +17,7 @@ from shelfcast.models.numbering import FamilyNumbering
 from shelfcast.models.resamples import drawn_by, summed_resamples
 from shelfcast.operators.cleaning import all_filled
 from shelfcast.scratch import materialize_observed, scratch_folder
-from shelfcast.session import cached, concurrently
+from shelfcast.session import cached, concurrently, default_settings
 from shelfcast.storage.versions import VersionedFolder
 
 # Every level of the trees is one pass over the rows. With n tasks for n * n times this many rows,
@@ -29,6 +29,10 @@ _ROWS_FOR_ONE_TASK = 12_000
 MAX_UNSUMMED_ROWS = 2_000_000
 _SUMS_PER_TASK = 250_000
 
+# The JVM only interprets a method of over 8,000 bytes, and binning several features makes one. With
+# this limit Spark generates small methods for such a stage instead.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Equal rows travel as one with a count, in bundles of at most this many.
 _ROWS_PER_BUNDLE = 1_000
 
@@ -191,7 +195,8 @@ def _fit_to_sums(
             bins=bins,
             seed=seed,
         )
-        sums, written = materialize_observed(sums, "resamples")
+        with default_settings(spark, _COMPILABLE_METHODS):
+            sums, written = materialize_observed(sums, "resamples")
         tasks = math.ceil(written["rows"] / _SUMS_PER_TASK)
         laid_out = sums.repartition(tasks, *features).sortWithinPartitions(*features)
         with cached(_with_vector(laid_out, features, numbering).drop(*features)) as training:

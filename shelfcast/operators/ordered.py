@@ -18,6 +18,7 @@ from shelfcast.operators.keyed import join_null_safe
 from shelfcast.operators.partitioning import (
     HotKeys,
     broadcast_if_few,
+    deal_by,
     max_group_rows,
     shuffle_tasks,
 )
@@ -75,7 +76,7 @@ def trailing_mean(
         rows,
         key,
         order,
-        whole=lambda group: mean_within(group, key, order),
+        whole=lambda group: mean_within(deal_by(group, key) if key else group, key, order),
         split=in_overlapping_blocks,
     )
 

@@ -98,3 +98,15 @@ def test_the_store_aware_forest_sums_over_rows_of_a_like_level(sales, fitted_row
     forecast = by_store_level(sales, SMALL, horizon=1).collect()
     assert max(fitted_rows) <= DAYS * SMALL.bins and len(forecast) == 2 * STORES
     assert all(abs(row.predicted_sales - row.recent_level) < 3 for row in forecast)
+
+
+def test_rows_are_binned_in_methods_that_the_jvm_compiles(spark, sales, fitted_rows, monkeypatch):
+    setting, limits, write = "spark.sql.codegen.hugeMethodLimit", [], forest.materialize_observed
+
+    def noting_the_limit(rows, purpose):
+        limits.append(int(spark.conf.get(setting)))
+        return write(rows, purpose)
+
+    monkeypatch.setattr(forest, "materialize_observed", noting_the_limit)
+    fit_forest(row_cells(sales, "onpromotion"), settings=SMALL)
+    assert limits == [8000] and spark.conf.get(setting, None) is None

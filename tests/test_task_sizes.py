@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models.forecasts import by_store_level
 from shelfcast.models.forest import ForestSettings
 from shelfcast.models.what_if import answer_pooled
 from shelfcast.operators import partitioning
@@ -183,3 +184,14 @@ def test_pooled_scenarios_are_prepared_by_many_tasks(spark, lopsided_dir, monkey
     settings = {MAX_GROUP_ROWS: str(group_rows), "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with default_settings(spark, settings):
         assert rows_per_task(spark, answer) < ROWS / 2
+
+
+def test_store_levels_are_found_by_many_tasks_also_for_a_closed_store(spark, chain_dir):
+    is_open = (F.col("store_nbr") != 1) | (F.col("sale_date") <= day(9))
+    sales = two_level_sales(spark, chain_dir).where(is_open)
+
+    def forecast():
+        levels = by_store_level(sales, STUMPS, horizon=1).select("store_nbr", "recent_level")
+        assert_rows(levels, [(n, n % 2 * 10.0) for n in range(STORES)])
+
+    assert rows_per_task(spark, forecast) < ROWS / 2
