@@ -5,7 +5,7 @@ The estimates made here only choose which way rows take. Results are the same ei
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,12 @@ _MAX_TASKS = 20_000
 # Files that compress well hold many more rows in a megabyte, so rows are limited too where known.
 _ROWS_PER_TASK = 500_000
 
+# Spark streams a shuffle into up to this many partitions. For more, each task buffers its rows.
+_STREAMED_PARTITIONS = 200
+
+# A buffered row is small: the rows of this many tasks fill about 700 MB.
+_BUFFERED_TASKS = 16
+
 # The optimizer's figure for an input whose size it can't tell.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -56,6 +62,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are read from, as far as it is known."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size())]
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def _tasks_for(rows: DataFrame, row_count: float = 0) -> int | None:
     """A number of tasks in proportion to the input of ``rows``, or None if the cores suffice.
 
@@ -63,19 +76,27 @@ def _tasks_for(rows: DataFrame, row_count: float = 0) -> int | None:
     number. Sales rows grow manifold when they are grouped or sorted, so that would be too few.
     """
     spark = rows.sparkSession
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size())]
     per_task = int(spark.conf.get(INPUT_BYTES_PER_TASK, str(DEFAULT_INPUT_BYTES_PER_TASK)))
-    tasks = math.ceil(sum(size for size in sizes if size < _UNKNOWN_BYTES) / per_task)
+    tasks = math.ceil(_input_bytes(rows) / per_task)
     tasks = max(tasks, math.ceil(row_count / _ROWS_PER_TASK))
     if tasks <= spark.sparkContext.defaultParallelism:
         return None
     return min(tasks, max(_MAX_TASKS, shuffle_tasks(rows)))
 
 
+def _needs_relay(rows: DataFrame, tasks: int | None) -> bool:
+    """Whether a shuffle into ``tasks`` would make the readers of ``rows`` buffer too many."""
+    if tasks is None or tasks <= _STREAMED_PARTITIONS:
+        return False
+    spark = rows.sparkSession
+    to_read = _input_bytes(rows) + len(rows.inputFiles()) * spark._jconf.filesOpenCostInBytes()
+    splits = to_read / spark._jconf.filesMaxPartitionBytes()
+    return tasks > _BUFFERED_TASKS * max(splits, spark.sparkContext.defaultParallelism)
+
+
 def deal_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Shuffle ``rows`` by ``key``. A larger input makes more tasks, not larger ones."""
-    return Spread(key, _tasks_for(rows)).deal(rows)
+    return Spread.sized(rows, key).deal(rows)
 
 
 def deal_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -123,7 +144,7 @@ def shrink_by_key(
     """
     spread = Spread.of(rows, key)
     shrunk = spread.apply(rows, shrink)
-    return spread.deal(shrunk) if spread.hot else shrunk
+    return replace(spread, relay=False).deal(shrunk) if spread.hot else shrunk
 
 
 def is_few(row_count: int) -> bool:
@@ -163,26 +184,41 @@ class HotKeys:
 
 @dataclass(frozen=True)
 class Spread:
-    """How many ``tasks`` a shuffle by ``key`` takes, and the ``hot`` keys to keep out of it."""
+    """How many ``tasks`` a shuffle by ``key`` takes, and the ``hot`` keys to keep out of it.
+
+    A file split can hold tens of millions of rows, too many to buffer for a wide shuffle. With
+    ``relay`` they are first streamed into a narrow one, which Spark hands on in small pieces.
+    """
 
     key: Sequence[str]
     tasks: int | None
     hot: HotKeys | None = None
+    relay: bool = False
+
+    @classmethod
+    def sized(
+        cls, rows: DataFrame, key: Sequence[str], row_count: float = 0, hot: HotKeys | None = None
+    ) -> "Spread":
+        """Go by the input of ``rows`` and what is already known of them, which costs no job."""
+        tasks = _tasks_for(rows, row_count)
+        return cls(key, tasks, hot, _needs_relay(rows, tasks))
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> "Spread":
         """Size up ``rows``, in one pass unless they have hot keys."""
         if _fits_one_task(rows):
-            return cls(key, _tasks_for(rows))
+            return cls.sized(rows, key)
         row_count, largest = _group_sizes(rows, key).agg(F.sum("count"), F.max("count")).first()
         is_even = (largest or 0) <= max_group_rows(rows.sparkSession)
         hot = None if is_even else HotKeys.find(rows, key)
-        return cls(key, _tasks_for(rows, row_count or 0), hot)
+        return cls.sized(rows, key, row_count or 0, hot)
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows`` by the key."""
         if self.tasks is None:
             return rows.repartition(*self.key)
+        if self.relay:
+            rows = rows.hint("rebalance", _STREAMED_PARTITIONS, *map(F.col, self.key))
         return rows.repartition(self.tasks, *self.key)
 
     def apply(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

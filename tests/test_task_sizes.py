@@ -72,14 +72,19 @@ def history_fills_many_tasks(spark, chain_dir):
         yield
 
 
-def rows_per_task(spark, action) -> float:
-    """The most rows that the tasks of any stage of ``action`` get from a shuffle on average."""
+def stages_of(spark, action) -> list:
+    """Run ``action`` and give Spark's record of each of its stages."""
     context = spark.sparkContext._jsc.sc()
     first = int(context.dagScheduler().nextStageId())
     action()
     context.listenerBus().waitUntilEmpty()
     numbers = range(first, int(context.dagScheduler().nextStageId()))
-    stages = map(context.statusStore().lastStageAttempt, numbers)
+    return list(map(context.statusStore().lastStageAttempt, numbers))
+
+
+def rows_per_task(spark, action) -> float:
+    """The most rows that the tasks of any stage of ``action`` get from a shuffle on average."""
+    stages = stages_of(spark, action)
     return max(stage.shuffleReadRecords() / max(1, stage.numTasks()) for stage in stages)
 
 
@@ -136,6 +141,29 @@ def test_many_rows_in_few_bytes_are_spread(spark, chain_dir, large_plans, monkey
     assert rows_per_task(spark, lambda: query(spark, chain_dir).collect()) < ROWS / 2
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "moving_average_7_rows",
+        "moving_average_7_days",
+    ],
+)
+def test_no_task_buffers_a_whole_file_for_a_wide_shuffle(spark, chain_dir, name):
+    query = named_queries()[name]
+    expected = rows_of(query(spark, chain_dir))
+    size = estimated_bytes(read_table(spark, chain_dir, "sales_history"))
+    tasks = max(210, 20 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(INPUT_BYTES_PER_TASK, str(size // tasks))
+    small_pieces = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with default_settings(spark, small_pieces):
+        stages = stages_of(spark, lambda: assert_rows(query(spark, chain_dir), expected))
+    buffering = [stage for stage in stages if stage.peakExecutionMemory()]
+    assert max(stage.shuffleWriteRecords() / stage.numTasks() for stage in buffering) < ROWS / 4
+
+
 def test_the_audit_is_spread_when_its_sieve_lets_everything_pass(spark, chain_dir, monkeypatch):
     monkeypatch.setattr("shelfcast.operators.lookup.SIEVE_SLOTS", 1)
     history = read_table(spark, chain_dir, "sales_history")
