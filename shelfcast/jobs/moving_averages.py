@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.averages import MOVING_AVERAGE, WEEK
+from shelfcast.operators.cleaning import keyed_rows
 from shelfcast.operators.daily import series_by_day
 from shelfcast.operators.keyed import newest
 from shelfcast.operators.lookup import sieve
-from shelfcast.operators.partitioning import deal_by
+from shelfcast.operators.partitioning import deal_by, probe_of
 from shelfcast.operators.revisions import (
     PRECEDENCE,
     delivered_revisions,
@@ -41,8 +42,11 @@ def _with_average(days: DataFrame) -> DataFrame:
 
 def build_averages(history: DataFrame, table_path: str, grain: Grain = Grain()) -> int:
     """Replace the table with each day's winning sales and their mean over the last seven days."""
-    days = loaded_revisions_by_series(history).select(*_REVISION)
-    return DayTable(history.sparkSession, table_path, grain).replace(_with_average(days))
+    table = DayTable(history.sparkSession, table_path, grain)
+    # One probe sizes the tasks of both shuffles: that by series, and that into the table's files.
+    probe = materialize(probe_of(keyed_rows(history).select(*SERIES_DAY)), "probe")
+    days = loaded_revisions_by_series(history, probe).select(*_REVISION)
+    return table.replace(_with_average(days), table.count_by_partition(probe))
 
 
 def refresh_averages(updates: DataFrame, table_path: str) -> DataFrame:
@@ -67,7 +71,7 @@ def refresh_averages(updates: DataFrame, table_path: str) -> DataFrame:
     )
     reached = _with_average(days).withColumn("is_reached", _over_last_week(F.max("is_update")))
     refreshed = materialize(reached.where("is_reached").drop("is_update", "is_reached"), "averages")
-    table.merge(refreshed.drop("previous_avg"))
+    table.merge(refreshed.drop("previous_avg"), materialized=True)
     return refreshed.select(*SERIES_DAY, MOVING_AVERAGE, "previous_avg")
 
 

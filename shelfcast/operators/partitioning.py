@@ -4,8 +4,9 @@ The estimates made here only choose which way rows take. Results are the same ei
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,12 @@ INPUT_BYTES_PER_TASK = "spark.shelfcast.inputBytesPerTask"
 DEFAULT_INPUT_BYTES_PER_TASK = 4 << 20
 _MAX_TASKS = 20_000
 
+# This much of a file makes about a megabyte of shuffle, below which Spark merges tasks too.
+_LEAST_BYTES_PER_TASK = 1 << 17
+
+# The column in which deal_in_order names each row's task.
+TASK = "_task"
+
 # Files that compress well hold many more rows in a megabyte, so rows are limited too where known.
 _ROWS_PER_TASK = 500_000
 
@@ -99,10 +106,38 @@ def deal_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return Spread.sized(rows, key).deal(rows)
 
 
-def deal_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """:func:`deal_by`, but into ranges of ``order``."""
+def deal_in_order(
+    rows: DataFrame, order: Sequence[str], sizes: Mapping[int, float] | None = None
+) -> DataFrame:
+    """:func:`deal_by`, but into ranges of ``order``.
+
+    Spark computes ``rows`` an extra time to find the ranges. The relative ``sizes`` of the first
+    column's values save that pass. A value that fills several tasks is then shared among them by a
+    hash of the other columns, and the rows gain the column ``TASK``.
+    """
     tasks = _tasks_for(rows)
-    return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    if sizes is None:
+        return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    if tasks is None:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, math.ceil(_input_bytes(rows) / _LEAST_BYTES_PER_TASK))
+    return _deal_by_sizes(rows, order, sizes, tasks or shuffle_tasks(rows))
+
+
+def _deal_by_sizes(
+    rows: DataFrame, order: Sequence[str], sizes: Mapping[int, float], tasks: int
+) -> DataFrame:
+    """Lay the values of the first column end to end, and cut that line into equal tasks."""
+    first, values, total = order[0], sorted(sizes), sum(sizes.values())
+    widths = [tasks * sizes[value] / total for value in values]
+    line = pa.table({first: values, "_width": widths, "_start": [0.0, *accumulate(widths)][:-1]})
+    line = rows.sparkSession.createDataFrame(line, f"{first} long, _width double, _start double")
+    fraction = F.hash(*order) / 2**32 + 0.5
+    place = F.floor(F.col("_start") + F.col("_width") * fraction)
+    # A value that is too rare to have a size can go anywhere.
+    task = F.pmod(F.coalesce(place, F.hash(first)), F.lit(tasks)).cast("int")
+    placed = rows.join(F.broadcast(line), first, "left").select(*rows.columns, task.alias(TASK))
+    return placed.repartitionById(tasks, TASK)
 
 
 def _fits_one_task(rows: DataFrame) -> bool:
@@ -110,14 +145,23 @@ def _fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _BYTES_PER_ROW * max_group_rows(rows.sparkSession)
 
 
-def _group_sizes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _probed_share(spark: SparkSession) -> float:
+    return min(1.0, _PROBED_ROWS / max_group_rows(spark))
+
+
+def probe_of(rows: DataFrame) -> DataFrame:
+    """The few of ``rows`` by which groups are sized up. Written down, they serve several keys."""
+    return rows.sample(_probed_share(rows.sparkSession), seed=0)
+
+
+def _group_sizes(rows: DataFrame, key: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
     """About how many rows each key has, as ``count``. Keys with few rows may be missing.
 
     Group sizes are estimated the way Spark finds range bounds. Counting them exactly would shuffle
     nearly every row of a history, where a file holds few days of very many series.
     """
-    share = min(1.0, _PROBED_ROWS / max_group_rows(rows.sparkSession))
-    return rows.sample(share, seed=0).groupBy(*key).agg((F.count("*") / share).alias("count"))
+    groups = (probe_of(rows) if probe is None else probe).groupBy(*key)
+    return groups.agg((F.count("*") / _probed_share(rows.sparkSession)).alias("count"))
 
 
 def _oversized_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -136,13 +180,16 @@ def gather_unless_skewed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def shrink_by_key(
-    rows: DataFrame, key: Sequence[str], shrink: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    key: Sequence[str],
+    shrink: Callable[[DataFrame], DataFrame],
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """``shrink(rows)``, partitioned by ``key`` in tasks of bounded size, however skewed it is.
 
     ``shrink`` must treat each key on its own, and leave it no more rows than fit a task.
     """
-    spread = Spread.of(rows, key)
+    spread = Spread.of(rows, key, probe)
     shrunk = spread.apply(rows, shrink)
     return replace(spread, relay=False).deal(shrunk) if spread.hot else shrunk
 
@@ -204,11 +251,12 @@ class Spread:
         return cls(key, tasks, hot, _needs_relay(rows, tasks))
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str]) -> "Spread":
-        """Size up ``rows``, in one pass unless they have hot keys."""
+    def of(cls, rows: DataFrame, key: Sequence[str], probe: DataFrame | None = None) -> "Spread":
+        """Size up ``rows``, in one pass over them or their ``probe`` unless they have hot keys."""
         if _fits_one_task(rows):
             return cls.sized(rows, key)
-        row_count, largest = _group_sizes(rows, key).agg(F.sum("count"), F.max("count")).first()
+        sizes = _group_sizes(rows, key, probe)
+        row_count, largest = sizes.agg(F.sum("count"), F.max("count")).first()
         is_even = (largest or 0) <= max_group_rows(rows.sparkSession)
         hot = None if is_even else HotKeys.find(rows, key)
         return cls.sized(rows, key, row_count or 0, hot)

@@ -24,10 +24,12 @@ from shelfcast.scratch import materialize_observed
 PRECEDENCE = ("delivered_at", "id")
 
 
-def _loaded_winners(history: DataFrame, dealt_by: Sequence[str], **summaries: Column) -> DataFrame:
+def _loaded_winners(
+    history: DataFrame, dealt_by: Sequence[str], probe: DataFrame | None = None, **summaries: Column
+) -> DataFrame:
     # Few days are loaded twice, so grouping before the shuffle would hold a whole split in memory.
     settle = partial(newest, key=SERIES_DAY, order=["id"], **summaries)
-    winners = shrink_by_key(keyed_rows(history), dealt_by, settle)
+    winners = shrink_by_key(keyed_rows(history), dealt_by, settle, probe)
     return winners.withColumn("delivered_at", F.lit(None).cast("timestamp"))
 
 
@@ -36,9 +38,9 @@ def loaded_revisions(history: DataFrame, **summaries: Column) -> DataFrame:
     return _loaded_winners(history, SERIES_DAY, **summaries)
 
 
-def loaded_revisions_by_series(history: DataFrame) -> DataFrame:
+def loaded_revisions_by_series(history: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """:func:`loaded_revisions`, partitioned for a window over each series to follow."""
-    return _loaded_winners(history, SERIES)
+    return _loaded_winners(history, SERIES, probe)
 
 
 def delivered_revisions(updates: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Large tables of series and days, in which a merge costs only the partitions that it touches."""
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.keyed import newest
-from shelfcast.operators.partitioning import deal_in_order
-from shelfcast.schemas import SERIES_DAY
+from shelfcast.operators.partitioning import TASK, deal_in_order, estimated_bytes
+from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.scratch import materialize_observed, observed
 from shelfcast.session import empty_frame
 from shelfcast.storage import files
@@ -83,8 +83,8 @@ class DayTable:
 
     def read_partitions(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of these partitions, as far as they exist."""
-        homes, schema = self._homes(), StructType.fromJson(self._commit["schema"])
-        paths = [f"{self.folder.location(homes[n])}/{PARTITION}={n}" for n in numbers if n in homes]
+        paths = self._locations(numbers).values()
+        schema = StructType.fromJson(self._commit["schema"])
         if not paths:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -93,37 +93,59 @@ class DayTable:
         """Add the number of the partition that each row belongs in."""
         return rows.withColumn(PARTITION, self.grain.partition(self.grain.period("sale_date")))
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table, and return their number."""
-        arranged = deal_in_order(self.with_partition(rows), _FILE_ORDER)
+    def count_by_partition(self, rows: DataFrame) -> dict[int, int]:
+        """How many of ``rows`` belong in each partition."""
+        return dict(self.with_partition(rows).groupBy(PARTITION).count().collect())
+
+    def replace(self, rows: DataFrame, sizes: Mapping[int, float] | None = None) -> int:
+        """Make ``rows`` the whole table, and return their number.
+
+        Given roughly the partitions' relative ``sizes``, the rows are computed once, not twice.
+        """
+        arranged = _deal_into_files(self.with_partition(rows), sizes)
         arranged, seen = observed(arranged, partitions=F.collect_set(PARTITION))
         part = self._write(arranged)
         self._publish(dict.fromkeys(seen.get["partitions"], part), rows.schema.jsonValue())
         return seen.get["rows"]
 
-    def merge(self, rows: DataFrame, precedence: Sequence[str] = (), **summaries: Column) -> int:
+    def merge(
+        self,
+        rows: DataFrame,
+        precedence: Sequence[str] = (),
+        materialized: bool = False,
+        **summaries: Column,
+    ) -> int:
         """Merge in ``rows``, one per series and day, and return their number.
 
         A row replaces the stored one unless that is greater by ``precedence``. ``summaries`` are
         aggregates over both. Only the partitions of these rows are read, and only those in which
         something changes get a new version, so a replay leaves the table as it is.
+
+        Rows that are ``materialized`` already are counted rather than copied. Those counts and the
+        stored files' sizes lay out the new files, so the partitions are read once, not twice.
         """
         if not self.exists():
             return self.replace(rows)
         columns, row = rows.columns, F.struct(*rows.columns)
-        incoming, touched = materialize_observed(
-            self.with_partition(rows), "merge", partitions=F.collect_set(PARTITION)
-        )
+        incoming, sizes = self.with_partition(rows), None
+        if materialized:
+            counts = self.count_by_partition(rows)
+            touched = {"rows": sum(counts.values()), "partitions": sorted(counts)}
+            sizes = self._bytes_to_merge(counts, estimated_bytes(rows))
+        else:
+            incoming, touched = materialize_observed(
+                incoming, "merge", partitions=F.collect_set(PARTITION)
+            )
         if not touched["rows"]:
             return 0
         stored = self.with_partition(self.read_partitions(touched["partitions"]))
         rivals = stored.withColumn("is_new", F.lit(False)).unionByName(
             incoming.withColumn("is_new", F.lit(True))
         )
-        # One range shuffle both brings the rivals together and lays out the files.
+        # One shuffle both brings the rivals together and lays out the files.
         winners = newest(
-            deal_in_order(rivals, _FILE_ORDER),
-            _FILE_ORDER,
+            _deal_into_files(rivals, sizes),
+            [*_FILE_ORDER, TASK] if sizes else _FILE_ORDER,
             [*precedence, "is_new"],
             before=F.max(F.when(~F.col("is_new"), row)),
             **summaries,
@@ -149,9 +171,22 @@ class DayTable:
         superseded = [self.folder.location(name) for name in written if name not in in_use]
         return self.folder.unused_locations() + superseded
 
+    def _locations(self, numbers: Iterable[int]) -> dict[int, str]:
+        """The folders of these partitions, as far as they exist."""
+        homes, location = self._homes(), self.folder.location
+        return {n: location(f"{homes[n]}/{PARTITION}={n}") for n in numbers if n in homes}
+
+    def _bytes_to_merge(self, counts: Mapping[int, int], new_bytes: int) -> dict[int, float]:
+        """Per partition in ``counts``, the size of its files and of its share of the new rows."""
+        new_rows = sum(counts.values())
+        sizes = {number: new_bytes * count / new_rows for number, count in counts.items()}
+        for number, location in self._locations(counts).items():
+            sizes[number] += files.size(self.spark, location)
+        return sizes
+
     def _write(self, arranged: DataFrame) -> str:
         part = self.folder.new_part()
-        in_order = arranged.sortWithinPartitions(*_FILE_ORDER)
+        in_order = arranged.drop(TASK).sortWithinPartitions(*_FILE_ORDER)
         in_order.write.partitionBy(PARTITION).parquet(self.folder.location(part))
         return part
 
@@ -159,3 +194,8 @@ class DayTable:
         content = {"parts": sorted(set(homes.values())), "partitions": sorted(homes.items())}
         content |= {"grain": asdict(self.grain), "schema": schema}
         self._commit = self.folder.commit(content, after=self._commit)
+
+
+def _deal_into_files(rows: DataFrame, sizes: Mapping[int, float] | None) -> DataFrame:
+    # Where a hash shares out a partition, it must keep the days of a series in one file.
+    return deal_in_order(rows, _FILE_ORDER if sizes is None else [PARTITION, *SERIES], sizes)

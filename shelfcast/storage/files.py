@@ -29,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, target = resolve(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the entries that match a glob, in name order."""
     file_system, target = resolve(spark, pattern)

@@ -264,6 +264,21 @@ def test_refreshed_averages_reach_across_long_gaps(spark, tmp_path):
     assert_rows(refreshed, rows_of(rebuilt))
 
 
+def test_refreshed_averages_pass_over_keyless_rows_repeats_and_empty_batches(spark, tmp_path):
+    sold = [(day(1), 1, "", 2.0, 0), (day(1), 1, "", 4.0, 0), (day(2), 1, "", None, 0)]
+    keyless = [(None, 1, "", 9.0, 0), (day(1), None, "", 9.0, 0), (day(1), 1, None, 9.0, 0)]
+    assert moving_averages.build_averages(history(spark, sold + keyless), str(tmp_path)) == 2
+
+    def refresh(sales):
+        twice = [(n, second(0), *row) for n, row in enumerate(sales)] * 2
+        return moving_averages.refresh_averages(frame(spark, "sales_updates", twice), str(tmp_path))
+
+    assert_rows(refresh([]), [])
+    assert_rows(refresh([(day(2), 1, "", 8.0, 0), *keyless]), [(1, "", day(2), 6.0, 4.0)])
+    stored = DayTable(spark, str(tmp_path)).read()
+    assert_rows(stored.select("sale_date", "moving_avg_7d"), [(day(1), 4.0), (day(2), 6.0)])
+
+
 def test_stock_alerts_replace_only_each_other(spark, run, tmp_path):
     events = deliver(tmp_path / "events", "pos_events", [(1, second(1), second(0), "P", "S", 60)])
     documents = deliver(tmp_path / "f", "stored_forecasts", [("f1", 1, "TEA", str(day(2)), 8.0)])

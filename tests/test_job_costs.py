@@ -13,6 +13,7 @@ from shelfcast.models.selection import _average_rmse
 from shelfcast.models.what_if import answer_per_series
 from shelfcast.operators.revisions import audit_corrections
 from shelfcast.sources.documents import alerts_at, forecasts_at
+from shelfcast.storage.day_table import DayTable
 from shelfcast.storage.history_store import HistoryStore
 from tests.helpers import day, deliver, frame, physical_plan, second
 
@@ -26,6 +27,7 @@ ROWS = DAYS * STORES * FAMILIES
 class Cost:
     read: int = 0
     shuffled: int = 0
+    fetched: int = 0
 
 
 def cost_of(spark, action) -> Cost:
@@ -43,6 +45,7 @@ def cost_of(spark, action) -> Cost:
         stage = context.statusStore().lastStageAttempt(number)
         cost.read += stage.inputRecords()
         cost.shuffled += stage.shuffleWriteRecords()
+        cost.fetched += stage.shuffleReadRecords()
     return cost
 
 
@@ -94,6 +97,21 @@ def test_a_one_day_batch_leaves_the_older_averages_unread(spark, tmp_path, long_
     assert cost.read < ROWS / 2 and cost.shuffled < ROWS / 3
 
 
+def test_averages_are_computed_once_when_their_table_is_built(spark, tmp_path, long_history):
+    cost = cost_of(spark, lambda: build_averages(long_history, str(tmp_path)))
+    assert cost.read < 2.1 * ROWS and cost.fetched == cost.shuffled < 2.1 * ROWS
+
+
+def test_a_refresh_reads_a_partition_once_to_rewrite_it(spark, tmp_path, long_history):
+    build_averages(long_history, str(tmp_path))
+    before = set(DayTable(spark, str(tmp_path)).read().inputFiles())
+    # This day lies in the middle of its period.
+    cost = cost_of(spark, lambda: refresh_averages(batch(spark, 54, [7]), str(tmp_path)))
+    replaced = before - set(DayTable(spark, str(tmp_path)).read().inputFiles())
+    touched_rows = spark.read.parquet(*replaced).count()
+    assert cost.read < 2.8 * touched_rows
+
+
 def test_the_audit_shuffles_only_the_delivered_days(spark, long_history):
     updates = batch(spark, 1).union(batch(spark, DAYS))
     cost = cost_of(spark, lambda: audit_corrections(long_history, updates).collect())

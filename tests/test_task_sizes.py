@@ -167,6 +167,17 @@ def test_no_task_buffers_a_whole_file_for_a_wide_shuffle(spark, chain_dir, name)
     assert max(stage.shuffleWriteRecords() / stage.numTasks() for stage in buffering) < ROWS / 4
 
 
+def test_rows_dealt_by_known_sizes_fill_even_tasks_despite_a_dominant_value(spark, chain_dir):
+    # Part 0 holds over half of the rows, and part -1 a single row that has no size.
+    part = F.expr("CASE WHEN id = 0 THEN -1 WHEN id % 2 = 0 THEN 0 ELSE id % 5 END")
+    rows = read_table(spark, chain_dir, "sales_history").withColumn("part", part)
+    dealt = partitioning.deal_in_order(rows, ["part", "id"], {0: 6, 1: 1, 2: 1, 3: 1, 4: 1})
+    tasks = dealt.withColumn("task", F.spark_partition_id()).groupBy("task")
+    counts, parts = zip(*rows_of(tasks.agg(F.count("*"), F.count_distinct("part")).drop("task")))
+    assert sum(counts) == ROWS and len(counts) >= 12 and max(counts) < 1.2 * ROWS / len(counts)
+    assert sum(parts) < len(counts) + 6
+
+
 def test_the_audit_is_spread_when_its_sieve_lets_everything_pass(spark, chain_dir, monkeypatch):
     monkeypatch.setattr("shelfcast.operators.lookup.SIEVE_SLOTS", 1)
     history = read_table(spark, chain_dir, "sales_history")
