live_alert_feed_job: sum overlapping windows in shared rows

Symptom: The surge monitor shuffled more rows than it read, and kept as many in its state.
Evidence: Each sale was copied into its two windows before the shuffle, and few sales share a window, so 2.02M events became 3.15M partial sums.
Fix: Sum four consecutive windows as columns of one row and unstack them after the shuffle. Sums still combine before it, so hot keys stay cheap. Jobs with a lateness and existing checkpoints keep one window per row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 619 -> 510 s, shuffle 0.79 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 3030 -> 2755 s, shuffle 5.04 -> 3.40 GB, spill 3.26 -> 1.64 GB, read 1.32 -> 1.22 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 1208 -> 1074 MB; with hot keys, at 1 GB of input CPU 490 -> 476 s, shuffle 0.77 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -85,6 +85,11 @@ class SurgeRule:
             event_time, f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds"
         )
 
+    def spanning(self, count: int) -> "SurgeRule":
+        """The rule whose windows each cover the next ``count`` of these."""
+        length = self.window_seconds + (count - 1) * self.slide_seconds
+        return SurgeRule(self.threshold, length, count * self.slide_seconds)
+
     def first_to_close(self, event_time: str = "event_time") -> Column:
         """A window of one slide that holds an event and ends with its earliest sliding window."""
         slide, offset = self.slide_seconds, self.window_seconds % self.slide_seconds

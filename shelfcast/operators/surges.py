@@ -19,9 +19,10 @@ DELAY_STEPS = {"over_30s": 30, "over_2m": 120, "over_10m": 600, "over_1h": 3600}
 _MICROS_PER_SECOND = 1_000_000
 
 
-def purchased_units() -> Column:
+def purchased_units(where: Column | None = None) -> Column:
     """The sum of sales before returns: the highest that their running total can ever have been."""
-    return F.sum(F.greatest("sales", F.lit(0)))
+    units = F.greatest("sales", F.lit(0))
+    return F.sum(units if where is None else F.when(where, units))
 
 
 def _by_window(events: DataFrame, rule: SurgeRule, **figures: Column) -> DataFrame:
@@ -43,14 +44,35 @@ def window_totals(events: DataFrame, rule: SurgeRule = SurgeRule()) -> DataFrame
     return _by_window(events, rule, event_count=F.count("*"), total_sales=F.sum("sales"))
 
 
-def surge_candidates(events: DataFrame, rule: SurgeRule = SurgeRule()) -> DataFrame:
+def _sales_and_purchases(events: DataFrame, rule: SurgeRule, windows_per_row: int) -> DataFrame:
+    """Each window's sums, added up in rows that have columns for several consecutive windows."""
+    into_row = F.unix_seconds("event_time") - F.unix_seconds("window.start")
+    sums, windows = {}, []
+    for n in range(windows_per_row):
+        start = n * rule.slide_seconds
+        end = start + rule.window_seconds
+        is_inside = (into_row >= start) & (into_row < end)
+        sums[f"sales_{n}"] = F.sum(F.when(is_inside, F.col("sales")))
+        sums[f"purchases_{n}"] = purchased_units(where=is_inside)
+        window_end = F.timestamp_seconds(F.unix_seconds("window_start") + end)
+        windows += [window_end, f"sales_{n}", f"purchases_{n}"]
+    each = F.stack(F.lit(windows_per_row), *windows).alias("window_end", "total_sales", "purchases")
+    return _by_window(events, rule.spanning(windows_per_row), **sums).select(*PAIR, each)
+
+
+def surge_candidates(
+    events: DataFrame, rule: SurgeRule = SurgeRule(), windows_per_row: int = 1
+) -> DataFrame:
     """An alert for every window whose purchases, before any returns, exceed the threshold.
 
     Those with a ``total_sales`` above it are surges. The rest may have been until their returns
     came in. Purchases only add up, so no other window can ever have alerted, and a sink knows what
     to withdraw without looking up what it has raised.
+
+    A lone sale is shuffled once for each row of sums that it enters, so overlapping windows cost
+    less with several ``windows_per_row``. A watermark closes those together, with the last of them.
     """
-    totals = _by_window(events, rule, total_sales=F.sum("sales"), purchases=purchased_units())
+    totals = _sales_and_purchases(events, rule, windows_per_row)
     return totals.where(rule.is_surge("purchases")).select(
         *PAIR,
         F.col("window_end").alias("alert_date"),

@@ -19,11 +19,16 @@ from shelfcast.streaming.runner import (
     in_event_time,
     start_appends,
     start_upserts,
+    state_layout,
     with_late_count,
 )
 
 LATENESS = "2 minutes"
 
+# A sale that is in two windows then enters 1.25 rows on average. Much wider rows would take more
+# memory than their smaller number saves.
+WINDOWS_PER_ROW = 4
+
 _TOTALS_SCHEMA = (
     "window_start timestamp, window_end timestamp, product_id string, store_id string, "
     "event_count bigint, total_sales bigint"
@@ -43,8 +48,13 @@ def start_surge_monitor(
     and is withdrawn if returns take it back. Without ``lateness`` every event counts however late
     it is, at the price of remembering every window; with it, older windows are final and forgotten.
     """
-    table = AlertStore(events.sparkSession, alerts_path).realtime
-    candidates = surge_candidates(in_event_time(events, lateness), rule)
+    spark = events.sparkSession
+    table = AlertStore(spark, alerts_path).realtime
+    # Windows share a row only if they share their sales, and don't have to close one by one.
+    can_share = rule.window_seconds >= 2 * rule.slide_seconds and not lateness
+    preferred = WINDOWS_PER_ROW if can_share else 1
+    windows_per_row = state_layout(spark, options, "windows-per-row", preferred, unrecorded=1)
+    candidates = surge_candidates(in_event_time(events, lateness), rule, windows_per_row)
     return start_upserts(candidates, table, options, withdraw=~rule.is_surge("total_sales"))
 
 

@@ -1,11 +1,13 @@
 """Starting streaming jobs and waiting for them."""
 
+import json
 import logging
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -17,6 +19,8 @@ from shelfcast.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
+Choice = TypeVar("Choice")
+
 # State grows with the chain, so unless the session says otherwise it is kept in RocksDB, off the
 # heap, and checkpointed as changes rather than as whole snapshots.
 STATE_SETTINGS = {
@@ -48,6 +52,22 @@ class StreamOptions:
     debug_rows: int = 0
 
 
+def state_layout(
+    spark: SparkSession, options: StreamOptions, name: str, preferred: Choice, unrecorded: Choice
+) -> Choice:
+    """A choice that shapes a job's state, and so has to stay the same for all of its restarts.
+
+    A new checkpoint records the ``preferred`` one. A checkpoint that has run without such a record
+    goes on with ``unrecorded``.
+    """
+    record = f"{options.checkpoint}/{name}.json"
+    if not files.exists(spark, record):
+        if files.exists(spark, f"{options.checkpoint}/offsets"):
+            return unrecorded
+        files.create_text(spark, record, json.dumps(preferred))
+    return json.loads(files.read_text(spark, record))
+
+
 def in_event_time(events: DataFrame, lateness: str | None) -> DataFrame:
     """Count the events without a time as ``skipped_rows``, and wait no longer than ``lateness``.
 

@@ -149,6 +149,17 @@ def test_the_backtest_shuffles_old_rows_only_for_series_that_need_them(spark):
     assert cost.shuffled < DAYS * STORES / 2
 
 
+def test_the_live_feed_does_not_shuffle_a_sale_for_each_of_its_windows(spark, run, tmp_path):
+    lone_sales = [(n, second(n), second(n), f"P{n}", "S", 1) for n in range(1200)]
+    paths = {
+        "events": deliver(tmp_path / "inbox", "pos_events", lone_sales),
+        "documents": deliver(tmp_path / "stored", "stored_alerts", []),
+        "alerts": tmp_path / "alerts",
+        "checkpoint": tmp_path / "state",
+    }
+    assert cost_of(spark, lambda: run("live-feed", **paths)).shuffled < 1.3 * len(lone_sales)
+
+
 def test_equal_batches_of_till_events_cost_the_same(spark, run, tmp_path):
     def arrive(minute: int) -> None:
         at = 60 * minute

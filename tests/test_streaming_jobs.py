@@ -205,6 +205,33 @@ def test_an_alert_is_raised_at_once_and_withdrawn_after_a_return(spark, run, tmp
     assert rows_of(alerts.read(), "alert_date", "total_sales") == [(second(30), 60)]
 
 
+@pytest.fixture
+def alerts_after(spark, run, tmp_path, output):
+    """Run the live feed on more sales, each a second and its units, and give the alerts' totals."""
+    documents = deliver(tmp_path / "stored", "stored_alerts", [])
+    paths = {"documents": documents, "alerts": output, "checkpoint": tmp_path / "state"}
+
+    def arrive(*sales, **options):
+        events = [(1, second(0), second(at), "P", "S", units) for at, units in sales]
+        inbox = deliver(tmp_path / "inbox", "pos_events", events)
+        run("live-feed", events=inbox, **paths, **options)
+        return AlertStore(spark, output).realtime.read().select("alert_date", "total_sales")
+
+    return arrive
+
+
+def test_a_checkpoint_with_a_row_for_each_window_is_resumed(alerts_after, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr("shelfcast.streaming.monitor.state_layout", lambda *_, unrecorded: unrecorded)
+        assert_rows(alerts_after((0, 30)), [])
+    assert_rows(alerts_after((30, 30)), [(second(60), 60)])
+
+
+def test_with_a_lateness_each_surge_window_closes_on_its_own(alerts_after):
+    alerts_after((30, 60), (120, 1), lateness="1 minute")
+    assert_rows(alerts_after((30, 5), lateness="1 minute"), [(second(60), 60), (second(90), 65)])
+
+
 def test_a_return_that_is_read_late_counts_when_it_was_received(spark, run, tmp_path, output):
     def arrive(*sales):
         events = [(1, second(at), second(0), product, "S", units) for at, product, units in sales]

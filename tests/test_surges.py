@@ -55,6 +55,32 @@ def test_totals_and_episodes_equal_a_plain_loop(spark, sold, rule):
     assert_rows(surges.episodes(events(spark, sold), rule), expected)
 
 
+@pytest.mark.parametrize("windows_per_row", [1, 4])
+@pytest.mark.parametrize("rule", [SurgeRule(), SurgeRule(20, 45, 30), SurgeRule(-1, 50, 10)])
+def test_candidates_equal_a_plain_loop_however_windows_share_rows(spark, rule, windows_per_row):
+    sold = [(at, at % 47 - 9) for at in range(-130, 250, 5)] + [(900, 60), (900, 60), (2000, -3)]
+    totals = totals_by_start(sold, rule)
+    purchases = totals_by_start([(at, max(units, 0)) for at, units in sold], rule)
+    starts = [start for start, units in purchases.items() if units > rule.threshold]
+    found = surges.surge_candidates(events(spark, sold), rule, windows_per_row)
+    assert_rows(
+        found.select("alert_date", "total_sales"),
+        [(second(start + rule.window_seconds), totals[start]) for start in starts],
+    )
+
+
+@pytest.mark.parametrize("windows_per_row", [1, 4])
+def test_candidates_keep_null_ids_and_skip_sales_without_a_time_or_units(spark, windows_per_row):
+    before_1970 = -1_800_000_000
+    times = [second(119.999999), second(before_1970 - 0.5), None]
+    rows = [(1, second(0), at, None, "", units) for at in times for units in (30, 30, None)]
+    found = surges.surge_candidates(frame(spark, "pos_events", rows), SurgeRule(), windows_per_row)
+    assert_rows(
+        found.select("product_id", "store_id", "alert_date", "total_sales"),
+        [(None, "", second(end), 60) for end in (120, 150, before_1970, before_1970 + 30)],
+    )
+
+
 def test_episodes_refuse_a_window_that_ends_within_a_slide(spark):
     with pytest.raises(ValueError, match="whole number of slides"):
         surges.episodes(events(spark, []), SurgeRule(window_seconds=45, slide_seconds=30))
