@@ -13,19 +13,22 @@ from shelfcast.operators.partitioning import thin_out_copies
 from shelfcast.operators.surges import purchased_units
 from shelfcast.schemas import PAIR
 from shelfcast.storage.tables import Table
-from shelfcast.streaming.runner import StreamOptions, in_event_time, start_upserts
+from shelfcast.streaming.runner import StreamOptions, in_event_time, start_upserts, state_layout
 
 _SALE = ["event_time", *PAIR, "sales"]
 _PRODUCT_DAY = ("sale_date", *PAIR)
 
 
-def _by_product_day(events: DataFrame, **figures: Column) -> DataFrame:
-    """``figures`` per UTC day, product and store. As windows, days can expire with a watermark."""
-    return (
-        events.groupBy(F.window("event_time", "1 day"), *PAIR)
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .select(utc_day("window.start").alias("sale_date"), *PAIR, *figures)
-    )
+def _by_product_day(events: DataFrame, as_windows: bool = True, **figures: Column) -> DataFrame:
+    """``figures`` per UTC day, product and store.
+
+    As windows, days can expire with a watermark. As dates, they take less shuffle and state.
+    """
+    named = [figure.alias(name) for name, figure in figures.items()]
+    if not as_windows:
+        return events.groupBy(utc_day("event_time").alias("sale_date"), *PAIR).agg(*named)
+    totals = events.groupBy(F.window("event_time", "1 day"), *PAIR).agg(*named)
+    return totals.select(utc_day("window.start").alias("sale_date"), *PAIR, *figures)
 
 
 def start_daily_totals(
@@ -37,10 +40,13 @@ def start_daily_totals(
     reuse ids, so a redelivery is recognised by its id and its content together. With a ``lateness``
     older events are forgotten, and any that still arrive are dropped.
     """
+    spark = events.sparkSession
+    as_windows = state_layout(spark, options, "days-as-windows", bool(lateness), unrecorded=True)
     thinned = thin_out_copies(events.select("event_id", *_SALE))
     once_each = in_event_time(thinned, lateness).dropna(subset=_SALE).dropDuplicates()
-    totals = _by_product_day(once_each, sales=F.sum("sales"), event_count=F.count("*"))
-    return start_upserts(totals, Table(events.sparkSession, table_path, key=_PRODUCT_DAY), options)
+    # One shuffle for both steps would send all of a dominant product's day to a single task.
+    totals = _by_product_day(once_each, as_windows, sales=F.sum("sales"), event_count=F.count("*"))
+    return start_upserts(totals, Table(spark, table_path, key=_PRODUCT_DAY), options)
 
 
 class DailySpikes:

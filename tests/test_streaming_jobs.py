@@ -279,6 +279,32 @@ def test_daily_totals_with_a_lateness_forget_old_days_and_still_count_once(
     assert spark.read.load(str(state), format="statestore").count() == 1
 
 
+@pytest.mark.parametrize("day_type", ["date", "struct"])
+def test_daily_totals_are_kept_by_date_unless_their_checkpoint_has_windows(
+    spark, run, tmp_path, output, monkeypatch, day_type
+):
+    state, midnight, before_1970 = tmp_path / "state", 14 * 3600, -20_000 * 86_400
+
+    def arrive(*sales):
+        events = [(1, second(0), at, product, "S", units) for at, product, units in sales]
+        inbox = deliver(tmp_path / "inbox", "pos_events", events)
+        run("daily-totals", events=inbox, output=output, checkpoint=state)
+
+    last_of_day = (second(midnight - 0.000001), "", 2)
+    with monkeypatch.context() as patch:
+        if day_type == "struct":
+            layout = "shelfcast.streaming.product_days.state_layout"
+            patch.setattr(layout, lambda *_, unrecorded: unrecorded)
+        arrive(last_of_day, last_of_day, (None, "", 9), (second(0), None, 9), (second(0), "", None))
+    reset_clock = (second(before_1970 + midnight - 0.5), "", 4)
+    arrive(last_of_day, reset_clock, (second(0), "", -5), (second(midnight), "", 1))
+
+    totals = Table(spark, output).read().select("sale_date", "sales", "event_count")
+    assert_rows(totals, [(day(47), -3, 2), (day(48), 1, 1), (day(47 - 20_000), 4, 1)])
+    keys = spark.read.load(str(state), format="statestore").select("key.*")
+    assert keys.schema[0].dataType.typeName() == day_type
+
+
 def test_a_replay_leaves_nothing_but_late_events_out_of_closed_windows(spark, any_data_dir):
     bounds = f"""
         WITH marked AS (
