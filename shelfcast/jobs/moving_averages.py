@@ -46,7 +46,7 @@ def build_averages(history: DataFrame, table_path: str, grain: Grain = Grain())
     # One probe sizes the tasks of both shuffles: that by series, and that into the table's files.
     probe = materialize(probe_of(keyed_rows(history).select(*SERIES_DAY)), "probe")
     days = loaded_revisions_by_series(history, probe).select(*_REVISION)
-    return table.replace(_with_average(days), table.count_by_partition(probe))
+    return table.replace(_with_average(days), table.count_by_partition(probe.distinct()))
 
 
 def refresh_averages(updates: DataFrame, table_path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.jobs.moving_averages import build_averages
 from shelfcast.models.forecasts import by_store_level
 from shelfcast.models.forest import ForestSettings
 from shelfcast.models.what_if import answer_pooled
@@ -12,6 +13,7 @@ from shelfcast.operators.revisions import audit_corrections
 from shelfcast.plans.catalog import named_queries
 from shelfcast.session import default_settings
 from shelfcast.sources.tables import read_table, table_path
+from shelfcast.storage.day_table import DayTable
 from shelfcast.streaming.first_alerts import _units_per_instant
 from tests.helpers import assert_rows, day, rows_of, second
 
@@ -178,6 +180,17 @@ def test_rows_dealt_by_known_sizes_fill_even_tasks_despite_a_dominant_value(spar
     assert sum(parts) < len(counts) + 6
 
 
+def test_a_much_reloaded_series_leaves_the_writers_of_averages_even(spark, chain_dir, tmp_path):
+    sales = read_table(spark, chain_dir, "sales_history")
+    new_ids = F.expr(f"explode(sequence(id + {ROWS}, id + {900 * ROWS}, {ROWS}))")
+    reloaded = sales.where("store_nbr = 7").withColumn("id", new_ids)
+    with default_settings(spark, {MAX_GROUP_ROWS: "500"}):
+        assert build_averages(sales.union(reloaded), str(tmp_path)) == ROWS
+    writer = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    written = rows_of(DayTable(spark, str(tmp_path)).read().groupBy(writer).count(), "count")
+    assert max(written)[0] < 2 * ROWS / len(written)
+
+
 def test_the_audit_is_spread_when_its_sieve_lets_everything_pass(spark, chain_dir, monkeypatch):
     monkeypatch.setattr("shelfcast.operators.lookup.SIEVE_SLOTS", 1)
     history = read_table(spark, chain_dir, "sales_history")
